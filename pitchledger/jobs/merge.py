@@ -10,9 +10,9 @@ from pitchledger.operators.exports import repair
 from pitchledger.operators.matches import history_matches, latest_export_lines, overlay
 from pitchledger.operators.skew import id_list
 from pitchledger.schema import FIXTURE, MATCH_FIELDS, SCORES
+from pitchledger.sources import storage
 from pitchledger.sources.files import write_parquet
 from pitchledger.sources.partitioned import PartitionedTable
-from pitchledger.sources.storage import materialize
 
 _MATCH = "match_date date, home_team string, away_team string, home_goals int, away_goals int"
 
@@ -27,14 +27,17 @@ class MatchTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = PartitionedTable(spark, path, self._SCHEMA, "match_year")
+        self._started = f"{path}/_history_loaded.json"
 
     def read(self) -> DataFrame:
         """All stored matches."""
         return self._table.read()
 
-    def load_history(self, history: DataFrame) -> None:
-        """Fill the table from raw history lines, replacing the years that they cover."""
-        self._table.overwrite(enrich(history_matches(history)))
+    def start_from(self, history: DataFrame) -> None:
+        """Fill the table from raw history lines, unless an earlier run has finished doing so."""
+        if not storage.exists(history.sparkSession, self._started):
+            self._table.overwrite(enrich(history_matches(history)))
+            storage.write_note(history.sparkSession, self._started, {})
 
     def merge_exports(self, exports: DataFrame, rejects: str) -> DataFrame:
         """Add the exports' new fixtures and correct changed scores; nothing is ever deleted.
@@ -45,13 +48,13 @@ class MatchTable:
         """
         lines = repair(exports)
         write_parquet(invalid_rows(lines), rejects)
-        incoming = materialize(enrich(latest_export_lines(lines).drop("line_id")))
+        incoming = storage.materialize(enrich(latest_export_lines(lines).drop("line_id")))
 
         stored = self._table.read(self._table.partitions_of(incoming))
         action = F.when(F.col("stored").isNull(), "inserted").when(
             F.col("stored") != F.struct(*SCORES), "updated"
         )
-        changes = materialize(
+        changes = storage.materialize(
             incoming.join(stored.select(*FIXTURE, F.struct(*SCORES).alias("stored")), list(FIXTURE), "left")
             .select(*incoming.columns, action.alias("merge_action"))
             .where(F.col("merge_action").isNotNull())
@@ -92,14 +95,14 @@ class FileRowsTable:
         lose rows are rewritten.
         """
         loaded = self.loaded_files()
-        new = materialize(files.select(*self._FILE).join(loaded, "file_id", "left_anti"))
+        new = storage.materialize(files.select(*self._FILE).join(loaded, "file_id", "left_anti"))
         if new.isEmpty():
             return
 
         def latest_per_path(known: DataFrame, name: str) -> DataFrame:
             return known.groupBy("file_path").agg(F.max(F.struct("landed_at", "file_id")).alias(name))
 
-        successions = materialize(
+        successions = storage.materialize(
             latest_per_path(new, "incoming")
             .join(latest_per_path(loaded, "outgoing"), "file_path", "left")
             .where(F.col("outgoing").isNull() | (F.col("incoming") > F.col("outgoing")))

@@ -49,15 +49,22 @@ def named_queries() -> dict[str, Query]:
 def defining_sql(query: Query) -> str | None:
     """One DuckDB statement over the landed tables that gives the query's result, if there is one."""
     file = files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
-    if not file.is_file():
-        return None
-    statement, views = file.read_text(encoding="utf-8"), []
+    return with_shared_sql(file.read_text(encoding="utf-8")) if file.is_file() else None
+
+
+def with_shared_sql(statement: str) -> str:
+    """Make a statement self-contained by adding the shared views and expressions that it names."""
+    views = []
     for name in reversed(_SHARED_VIEWS):
         if any(re.search(rf"\b{name}\b", text) for text in (statement, *views)):
             views.insert(0, f"{name} AS (\n{_shared(name)}\n)")
     if views:
         statement = f"WITH {', '.join(views)}\nSELECT * FROM (\n{statement})"
-    return _SHARED_CALL.sub(lambda call: f"(\n{_shared(call[1]).replace('$column', call[2])}\n)", statement)
+
+    def expand(call: re.Match) -> str:
+        return f"(\n{_shared(call[1]).replace('$column', call[2])}\n)"
+
+    return _SHARED_CALL.sub(expand, statement)
 
 
 def _shared(name: str) -> str:

@@ -54,7 +54,7 @@ def upsert_season_into_history(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the season exports into the stored history, showing what happened to each fixture."""
     folder = new_workspace(spark, "upsert")
     table = MatchTable(spark, f"{folder}/matches")
-    table.load_history(read_table(spark, tables, "match_history"))
+    table.start_from(read_table(spark, tables, "match_history"))
     changes = table.merge_exports(read_table(spark, tables, "season_results"), f"{folder}/rejects")
     return table.read().join(changes, list(FIXTURE), "left").fillna({"merge_action": "kept"})
 
@@ -84,7 +84,9 @@ def season_results_repair(spark: SparkSession, tables: str) -> DataFrame:
     """Bring all season exports to one typed layout, undoing swapped away columns."""
     folder = new_workspace(spark, "repair")
     lines = read_table(spark, tables, "season_results")
-    return repair_exports(lines, f"{folder}/season", f"{folder}/repaired").drop("exported_at")
+    table = repair_exports(lines, f"{folder}/season", f"{folder}/repaired")
+    ids = ("line_id", "export_id", "competition_id")
+    return table.select(*ids, "season", *MATCH_FIELDS, "result", "repaired")
 
 
 def history_dedupe(spark: SparkSession, tables: str) -> DataFrame:

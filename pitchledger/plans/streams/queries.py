@@ -18,11 +18,11 @@ from pitchledger.jobs.totals import compact_totals, replay, run_totals
 from pitchledger.models.encoding import with_label
 from pitchledger.models.forest import OutcomeForest, TrainingSet
 from pitchledger.plans.inputs import read_history_matches
-from pitchledger.schema import SIDES, TABLE_SCHEMAS
+from pitchledger.schema import SIDES
 from pitchledger.sources.channels import MessageFolder
 from pitchledger.sources.deliveries import Deliveries
 from pitchledger.sources.storage import new_workspace
-from pitchledger.sources.tables import read_table, stream_files, table_path
+from pitchledger.sources.tables import read_table, stream_table, table_path
 from pitchledger.streaming import bursts, lateness, replays, scores, scoring, settlement, totals
 from pitchledger.streaming.running import StreamRun, await_all
 
@@ -141,8 +141,7 @@ def stream_new_results(spark: SparkSession, tables: str) -> DataFrame:
 def stream_request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
     """Settle each prediction request against the first result of its pair in the next seven days."""
     run = _new_run(spark)
-    name = "prediction_requests"
-    requests = stream_files(spark, table_path(tables, name), TABLE_SCHEMAS[name])
+    requests = stream_table(spark, tables, "prediction_requests")
     await_all(settlement.start_settlement(requests, _archive(tables).stream(spark), run))
     return settlement.read_settled(spark, run)
 

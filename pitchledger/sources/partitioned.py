@@ -53,10 +53,11 @@ class PartitionedTable:
 
         A ``change_id``, such as a stream's batch number, is applied once however often it comes.
         """
-        if change_id is not None and storage.exists(self._spark, self._receipt(change_id)):
-            return
+        applied = change_id is not None and storage.exists(self._spark, self._receipt(change_id))
         with storage.cached(changes):
-            if touched := self.partitions_of(changes):
+            # Even a change that is skipped is read, as only that saves a stream's state.
+            touched = self.partitions_of(changes)
+            if touched and not applied:
                 self.rewrite(combine(self.read(touched), changes), change_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:

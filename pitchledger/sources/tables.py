@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, name), TABLE_SCHEMAS[name])
 
 
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The named table as a stream, which also picks up files that land in it later."""
+    return stream_files(spark, table_path(folder, name), TABLE_SCHEMAS[name])
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
