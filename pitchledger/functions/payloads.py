@@ -42,5 +42,9 @@ def decode_payload(payload: ColumnOrName = "payload") -> Column:
     text = F.try_validate_utf8(as_column(payload).cast("string"))
     framed = F.concat(F.lit("["), text, F.lit(f',{{"season":"{_END_MARK}"}}]'))
     values = F.from_json(framed, f"array<{_MESSAGE_TYPE}>", _STRICT_JSON)
-    complete = (F.size(values) == 2) & (F.get(values, 1)["season"] == _END_MARK)
-    return F.when(complete, F.get(values, 0))
+
+    def complete(parsed: Column) -> Column:
+        return (F.size(parsed) == 2) & (F.get(parsed, 1)["season"] == _END_MARK)
+
+    # Each mention of ``values`` would run the parser again; a lambda's argument is computed once.
+    return F.get(F.flatten(F.filter(F.array(values), complete)), 0)
