@@ -1,118 +1,107 @@
-"""Finding HTML elements by tag and class, and reading their text, with Spark's own functions.
+"""Reading the text of HTML elements that are picked by tag and class.
 
-The patterns step through a page one token at a time, so markup quoted in a comment, a script or an
-attribute value is never taken for an element. They do not backtrack, which keeps the work linear
-in the page length. An element that is never closed runs to the end of its surroundings.
+Where an element ends depends on how its tags nest, which no built-in Spark function can follow. So
+each page is cut into text and tags once, in Python, and its tags are paired up with a stack. Pages
+reach Python in Arrow batches, and the work is linear in their length.
 """
 
-import json
-from html.entities import html5
+import html
+import re
+import sys
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchledger.functions import ColumnOrName, as_column
-
-# How many levels of its own tag an element may contain and still have its end found.
-MAX_NESTING = 24
-
-WHITE_SPACE = r"\p{IsWhite_Space}"
-
-_NAME_END = r"(?=[\s/>])"
-_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
-_REST_OF_TAG = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
-_MARKUP = (
-    r"<(?s:!--.*?(?:-->|\z)"
-    rf"|(?i:script{_NAME_END}.*?(?:</script\s*+>|\z)|style{_NAME_END}.*?(?:</style\s*+>|\z))"
-    rf"|/?[A-Za-z](?:{_REST_OF_TAG}|.*+)"
-    r"|[!?][^>]*+>?)"
+from pitchledger.functions import ColumnOrName
+
+# The helpers below travel with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A comment, a script and a style sheet are one token each, so that markup quoted in them is never
+# taken for an element. A token that is cut off runs to the end of the page.
+_MARKUP = re.compile(
+    r"""(<(?:
+        !--.*?(?:-->|\Z)
+      | script(?=[\s/>]).*?(?:</script\s*+>|\Z)
+      | style(?=[\s/>]).*?(?:</style\s*+>|\Z)
+      | /?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?
+      | [!?][^>]*+>?
+    ))""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_TOKEN = rf"(?>[^<]++|{_MARKUP}|<)"
-
-# A few old entity names also count without their semicolon; the longest one that fits wins.
-_BARE_ENTITIES = "|".join(sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True))
-
-# HTML reads the character numbers 128 to 159 as Windows-1252 where that has a character.
-_WINDOWS_1252 = {
-    chr(code): character
-    for code in range(0x80, 0xA0)
-    if (character := bytes([code]).decode("cp1252", errors="ignore"))
-}
+_TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
 
-def all_elements(html: ColumnOrName, tag: str, class_word: str) -> Column:
-    """The inner markup of every ``tag`` with that class, in document order.
+def select_records(page: ColumnOrName, record: str, fields: Mapping[str, Sequence[str]]) -> Column:
+    """One struct of texts per ``record`` element of a page, in document order.
 
-    Such elements are taken to follow one another: an unclosed one ends where the next begins.
+    A selector is a tag and one whole, case-sensitive class word, such as ``div.name``. A field is a
+    path of selectors, each taking the first match inside the one before. Its text is what a reader
+    sees: no tags, entities decoded, surrounding white space dropped. It is null if a step fails.
     """
-    opening = _opening(tag, class_word)
-    pattern = rf"\G(?:(?!{opening}){_TOKEN})*+{opening}({_content(tag, until=opening)})"
-    return F.regexp_extract_all(html, F.lit(pattern), 1)
-
-
-def first_element(html: ColumnOrName, tag: str, class_word: str) -> Column:
-    """The inner markup of the first ``tag`` with that class, or null if there is none."""
-    opening = _opening(tag, class_word)
-    pattern = rf"\A(?:(?!{opening}){_TOKEN})*+{opening}({_content(tag)})"
-    return F.get(F.regexp_extract_all(html, F.lit(pattern), 1), 0)
-
-
-def element_text(markup: ColumnOrName) -> Column:
-    """What a reader sees: tags removed, entities decoded, surrounding white space dropped."""
-    markup = as_column(markup)
-    pieces = F.split(markup, f"{_MARKUP}|(?=&)")
-    decoded = F.array_join(F.transform(pieces, _decode_leading_entity), "")
-    text = F.when(markup.contains("<") | markup.contains("&"), decoded).otherwise(markup)
-    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
-
-
-def _opening(tag: str, class_word: str) -> str:
-    """A start tag whose class attribute holds the whole, case-sensitive word."""
-    word = rf"\Q{class_word}\E"
-    quoted = "|".join(rf"{q}(?:[^{q}]*?\s)??{word}(?:\s[^{q}]*+)?{q}" for q in "\"'")
-    wanted = rf"[\s/]*+(?i:class)\s*+=\s*+(?:{quoted}|{word}(?=[\s>]))"
-    return rf"<(?i:{tag}){_NAME_END}(?:(?!{wanted}){_ATTRIBUTE})*+{wanted}{_REST_OF_TAG}"
-
-
-def _content(tag: str, until: str | None = None) -> str:
-    """Everything from just after a start tag up to its own end tag, or up to ``until``."""
-    start = rf"<(?i:{tag}){_NAME_END}{_REST_OF_TAG}(?<!/>)"
-    end = rf"</(?i:{tag}){_NAME_END}[^>]*+>"
-    stop = f"{end}|{until}" if until else end
-    content = f"(?:(?!{stop}){_TOKEN})*+"
-    for _ in range(MAX_NESTING):
-        content = f"(?:(?!{stop})(?:{start}{content}(?:{end})?+|{_TOKEN}))*+"
-    return f"(?<=/>)|{content}"
-
-
-def _decode_leading_entity(piece: Column) -> Column:
-    def replaced(pattern, character_of):
-        entity = F.nullif(F.regexp_extract(piece, rf"\A&{pattern}", 1), F.lit(""))
-        return F.concat(character_of(entity), F.regexp_replace(piece, rf"\A&{pattern}", ""))
-
-    decoded = F.coalesce(
-        replaced("([A-Za-z0-9]++;)", lambda name: _named_character(name, with_semicolon=True)),
-        replaced("#[xX]0*([0-9A-Fa-f]++);?", lambda digits: _numbered_character(digits, 16)),
-        replaced("#0*([0-9]++);?", lambda digits: _numbered_character(digits, 10)),
-        replaced(f"({_BARE_ENTITIES})", lambda name: _named_character(name, with_semicolon=False)),
-        piece,
-    )
-    return F.when(piece.startswith("&"), decoded).otherwise(piece)
-
-
-def _named_character(name: Column, with_semicolon: bool) -> Column:
-    names = {key: text for key, text in html5.items() if key.endswith(";") == with_semicolon}
-    return F.try_element_at(F.from_json(F.lit(json.dumps(names)), "map<string,string>"), name)
-
-
-def _numbered_character(digits: Column, base: int) -> Column:
-    code = F.when(F.length(digits) <= 8, F.conv(digits, base, 10).cast("bigint"))
-    exists = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    with_byte_order_mark = F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))
-    character = F.translate(
-        F.decode(F.unhex(with_byte_order_mark), "UTF-32"),
-        "".join(_WINDOWS_1252),
-        "".join(_WINDOWS_1252.values()),
-    )
-    return F.when(exists, character).when(digits.isNotNull(), "\N{REPLACEMENT CHARACTER}")
+    paths = dict(fields)
+    layout = pa.list_(pa.struct([(name, pa.string()) for name in paths]))
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: string' for name in paths)}>>")
+    def read_records(pages: pa.Array) -> pa.Array:
+        # A site's pages repeat the same few tags.
+        read_tag = cache(_read_tag)
+        outlines = (_Outline(markup.as_py() or "", read_tag) for markup in pages)
+        return pa.array([outline.records(record, paths.values()) for outline in outlines], layout)
+
+    return read_records(page)
+
+
+class _Outline:
+    """A page's texts, and where each element starts and ends among them."""
+
+    def __init__(self, markup: str, read_tag: Callable):
+        tokens = _MARKUP.split(markup)
+        self._texts = tokens[::2]
+        self._starts = defaultdict(list)
+        self._ends = {}
+        stack, depths = [], defaultdict(int)
+        for position, (name, closes, selectors) in enumerate(map(read_tag, tokens[1::2]), 1):
+            if selectors is not None:
+                stack.append((name, position))
+                depths[name] += 1
+                for selector in selectors:
+                    self._starts[selector].append(position)
+            # An end tag also ends whatever was left open inside its element.
+            while closes and depths[name]:
+                innermost, start = stack.pop()
+                depths[innermost] -= 1
+                self._ends[start] = position
+                closes = innermost != name
+        self._ends.update((start, len(self._texts)) for _, start in stack)
+
+    def records(self, selector: str, paths) -> list[tuple]:
+        return [tuple([self._text(at, path) for path in paths]) for at in self._starts[selector]]
+
+    def _text(self, start: int, path: Sequence[str]) -> str | None:
+        for selector in path:
+            candidates = self._starts[selector]
+            first = bisect_right(candidates, start)
+            if first == len(candidates) or candidates[first] >= self._ends[start]:
+                return None
+            start = candidates[first]
+        return "".join(map(html.unescape, self._texts[start : self._ends[start]])).strip()
+
+
+def _read_tag(token: str) -> tuple[str | None, bool, set[str] | None]:
+    """A token's tag name, whether it ends an element, and the selectors of one that it starts."""
+    tag = _TAG_NAME.match(token)
+    if not tag or (name := tag[2].lower()) in ("script", "style"):
+        return None, False, None
+    if tag[1] or not token.endswith(">"):
+        return name, bool(tag[1]), None
+    attributes = _ATTRIBUTE.findall(token, tag.end())
+    classes = next(("".join(value) for key, *value in attributes if key.lower() == "class"), "")
+    return name, token.endswith("/>"), {f"{name}.{word}" for word in html.unescape(classes).split()}

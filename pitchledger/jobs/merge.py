@@ -8,21 +8,24 @@ from pitchledger.operators.cleaning import enrich, invalid_rows, valid_rows
 from pitchledger.operators.csv_files import parse_files
 from pitchledger.operators.exports import repair
 from pitchledger.operators.matches import history_matches, latest_export_lines, overlay
-from pitchledger.operators.skew import id_list
-from pitchledger.schema import FIXTURE, MATCH_FIELDS, SCORES
+from pitchledger.operators.skew import lookup_table
+from pitchledger.schema import FIXTURE, MATCH_FIELDS, SCORES, TYPED_MATCH
+from pitchledger.session import concurrently
 from pitchledger.sources import storage
 from pitchledger.sources.files import write_parquet
 from pitchledger.sources.partitioned import PartitionedTable
 
-_MATCH = "match_date date, home_team string, away_team string, home_goals int, away_goals int"
-
 
 class MatchTable:
-    """One enriched row per fixture, stored by ``match_year``."""
+    """One enriched row per fixture, stored by ``match_year``.
+
+    ``merge_action`` tells where a row's scores come from: the history (``kept``), or an export that
+    added the fixture (``inserted``) or corrected it (``updated``).
+    """
 
     _SCHEMA = (
-        f"competition_id bigint, {_MATCH}, total_goals int, goal_difference int, result string, "
-        "match_year int"
+        f"competition_id bigint, {TYPED_MATCH}, total_goals int, goal_difference int, "
+        "result string, match_year int, merge_action string"
     )
 
     def __init__(self, spark: SparkSession, path: str):
@@ -36,7 +39,8 @@ class MatchTable:
     def start_from(self, history: DataFrame) -> None:
         """Fill the table from raw history lines, unless an earlier run has finished doing so."""
         if not storage.exists(history.sparkSession, self._started):
-            self._table.overwrite(enrich(history_matches(history)))
+            matches = enrich(history_matches(history))
+            self._table.overwrite(matches.withColumn("merge_action", F.lit("kept")))
             storage.write_note(history.sparkSession, self._started, {})
 
     def merge_exports(self, exports: DataFrame, rejects: str) -> DataFrame:
@@ -47,19 +51,24 @@ class MatchTable:
         ``merge_action``, ``inserted`` or ``updated``.
         """
         lines = repair(exports)
-        write_parquet(invalid_rows(lines), rejects)
-        incoming = storage.materialize(enrich(latest_export_lines(lines).drop("line_id")))
+        incoming, _ = concurrently(
+            exports.sparkSession,
+            lambda: storage.materialize(enrich(latest_export_lines(lines).drop("line_id"))),
+            lambda: write_parquet(invalid_rows(lines), rejects),
+        )
 
         stored = self._table.read(self._table.partitions_of(incoming))
+        stored_scores = stored.select(*FIXTURE, F.struct(*SCORES).alias("stored"))
         action = F.when(F.col("stored").isNull(), "inserted").when(
             F.col("stored") != F.struct(*SCORES), "updated"
         )
         changes = storage.materialize(
-            incoming.join(stored.select(*FIXTURE, F.struct(*SCORES).alias("stored")), list(FIXTURE), "left")
+            incoming.join(stored_scores, list(FIXTURE), "left")
             .select(*incoming.columns, action.alias("merge_action"))
             .where(F.col("merge_action").isNotNull())
         )
-        self._table.merge(changes.drop("merge_action"), overlay)
+        if years := self._table.partitions_of(changes):
+            self._table.rewrite(overlay(self._table.read(years), changes))
         return changes.select(*FIXTURE, "merge_action")
 
 
@@ -73,7 +82,7 @@ class FileRowsTable:
     _FILE = ("file_path", "file_id", "competition_id", "landed_at")
     _SCHEMA = (
         "file_path string, line_no int, file_id bigint, competition_id bigint, "
-        f"{_MATCH}, landed_at timestamp, landed_month date"
+        f"{TYPED_MATCH}, landed_at timestamp, landed_month date"
     )
 
     def __init__(self, spark: SparkSession, path: str):
@@ -100,21 +109,24 @@ class FileRowsTable:
             return
 
         def latest_per_path(known: DataFrame, name: str) -> DataFrame:
-            return known.groupBy("file_path").agg(F.max(F.struct("landed_at", "file_id")).alias(name))
+            latest = F.max(F.struct("landed_at", "file_id"))
+            return known.groupBy("file_path").agg(latest.alias(name))
 
         successions = storage.materialize(
             latest_per_path(new, "incoming")
             .join(latest_per_path(loaded, "outgoing"), "file_path", "left")
             .where(F.col("outgoing").isNull() | (F.col("incoming") > F.col("outgoing")))
         )
-        incoming = id_list(successions.select("incoming.file_id"))
+        incoming = lookup_table(successions.select("incoming.file_id"))
         outgoing = successions.where(F.col("outgoing").isNotNull()).select("outgoing.*")
+        outgoing_ids = lookup_table(outgoing.select(F.col("file_id").alias("outgoing_id")))
 
         month = utc_month("landed_at").alias("landed_month")
-        stored = self._table.read(self._table.partitions_of(new.select(month).union(outgoing.select(month))))
+        months = self._table.partitions_of(new.select(month).union(outgoing.select(month)))
         replaced = (F.col("file_id") == F.col("outgoing_id")) & F.col("line_no").isNotNull()
-        kept = stored.join(id_list(outgoing.select(F.col("file_id").alias("outgoing_id"))), replaced, "left_anti")
+        kept = self._table.read(months).join(outgoing_ids, replaced, "left_anti")
 
         lines = valid_rows(parse_files(files.join(incoming, "file_id", "left_semi")))
-        added = lines.select(*self._FILE, "line_no", *MATCH_FIELDS).unionByName(new, allowMissingColumns=True)
-        self._table.rewrite(kept.unionByName(added.select("*", month)))
+        lines = lines.select(*self._FILE, "line_no", *MATCH_FIELDS)
+        with_receipts = lines.unionByName(new, allowMissingColumns=True)
+        self._table.rewrite(kept.unionByName(with_receipts.select("*", month)))

@@ -1,11 +1,12 @@
 """Running, backfilling and compacting the windowed goal totals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchledger.functions.parsing import read_time
-from pitchledger.operators.messages import to_messages
-from pitchledger.operators.skew import with_positions
+from pitchledger.functions.parsing import read_day
+from pitchledger.operators.messages import to_messages, undated_messages
+from pitchledger.operators.shaping import computed_once
+from pitchledger.operators.skew import lookup_table
 from pitchledger.sources.channels import Channel
 from pitchledger.sources.deliveries import Deliveries
 from pitchledger.sources.files import write_parquet
@@ -42,21 +43,27 @@ def replay(
 ) -> DataFrame:
     """Backfill closed windows by sending stored result lines through the stream, oldest first.
 
-    Each batch has ``batch_size`` messages. As no message is older than those of the batch before,
-    none is late, and the state holds only the windows still open. Run again on the same folder, the
-    replay carries on where it stopped. Returns the closed windows.
+    A batch has about ``batch_size`` messages, as a day is never split. No message is older than
+    those of the batch before, so none is late, and the state holds only the windows still open.
+    Lines without a readable date have no place in that order and go straight to the rejects. Run
+    again on the same folder, the replay carries on where it stopped. Returns the closed windows.
     """
-    timed = lines.withColumn("event_time", read_time("match_date"))
-    ordered = with_positions(timed, ["event_time", "line_id"])
-    batches = Deliveries(
-        to_messages(ordered, keep=["position"]),
-        F.floor(F.col("position") / batch_size),
-        f"{folder}/replay",
-    )
+    if batch_size < 1:
+        raise ValueError("a batch holds at least one message")
     run = StreamRun(folder)
-    messages = batches.stream.drop("position")
+    lines = computed_once(lines, day=read_day("match_date"))
+    undated = to_messages(lines.where(F.col("day").isNull()))
+    write_parquet(undated_messages(undated), run.output(totals.REJECTED))
+
+    # One row per calendar day is all that this window orders.
+    days = lines.where(F.col("day").isNotNull()).groupBy("day").count()
+    lines_before = F.sum("count").over(Window.orderBy("day")) - F.col("count")
+    schedule = lookup_table(days.select("day", F.floor(lines_before / batch_size).alias("batch")))
+    messages = to_messages(lines.join(schedule, "day"), keep=["batch"])
+
+    batches = Deliveries(messages, F.col("batch"), run.output("replay"))
     for _ in batches:
-        await_all(totals.start_closed_windows(messages, run, rules), totals.start_rejects(messages, run))
+        await_all(totals.start_closed_windows(batches.stream, run, rules))
     return totals.read_closed_windows(lines.sparkSession, run)
 
 

@@ -26,6 +26,7 @@ from pitchledger.functions.outcomes import DRAW, LABELS, PROBABILITIES, RESULTS,
 from pitchledger.models.encoding import look_up_sides
 from pitchledger.operators.matches import mentions
 from pitchledger.operators.shaping import computed_once, sums
+from pitchledger.operators.skew import lookup_table
 from pitchledger.schema import PAIR, SIDES
 from pitchledger.session import concurrently
 from pitchledger.sources import storage
@@ -103,7 +104,7 @@ class TrainingSet:
         tendency = (lead + PRIOR_MATCHES * average) / (F.sum("weight") + PRIOR_MATCHES)
         level = F.rint(_on_level_scale(tendency)).alias("level")
         named = mentions(pairs).where(F.col("team").isNotNull())
-        dictionary = storage.materialize(named.groupBy("side", "team").agg(level))
+        dictionary = lookup_table(named.groupBy("side", "team").agg(level))
         levels = TeamLevels(dictionary, _on_level_scale(average))
 
         # A fixed order makes the bootstrap depend on the seed alone, not on the input's layout.

@@ -7,27 +7,34 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.outcomes import LABELS, PROBABILITIES, likeliest_label, score_label
-from pitchledger.operators.form import with_trends
+from pitchledger.functions.outcomes import LABELS, PROBABILITIES, likeliest_label
+from pitchledger.operators.form import look_back
 from pitchledger.operators.shaping import computed_once
 from pitchledger.schema import SIDES
 from pitchledger.sources.tables import literal_rows
 
-# Playing days looked back on: current form, about one season, and about three.
+# Matches looked back on: current form, about one season, and about three.
 HORIZONS = (6, 24, 72)
-FEATURES = tuple(
-    f"{side}_{measure}_{horizon}"
-    for side in SIDES
-    for measure in ("margin", "edge")
-    for horizon in HORIZONS
-)
+# One rout or typing error counts no more than a win by this many goals.
+MAX_MARGIN = 3
+# Each average takes in this many imaginary draws, so that a short past says little.
+DAMPING_MATCHES = 3
+
+FEATURES = tuple(f"{side}_margin_{horizon}" for side in SIDES for horizon in HORIZONS)
 
 
 def form_features(matches: DataFrame) -> DataFrame:
-    """Each match's ``line_id``, day, ``label`` and inputs, which use strictly earlier days only."""
-    return with_trends(matches, HORIZONS).select(
-        "line_id", "match_date", score_label().alias("label"), *FEATURES
+    """Each match's ``line_id``, day and ``label``, and both sides' mean margins before that day."""
+    margin = F.col("scored") - F.col("conceded")
+    measures = {
+        "played": F.lit(1),
+        "margin": F.greatest(F.least(margin, F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN)),
+    }
+    means = (
+        (F.col(name) / (F.col(name.replace("margin", "played")) + DAMPING_MATCHES)).alias(name)
+        for name in FEATURES
     )
+    return look_back(matches, measures, HORIZONS).select("line_id", "match_date", "label", *means)
 
 
 def fit_form_model(features: DataFrame) -> PipelineModel:

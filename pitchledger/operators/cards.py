@@ -14,28 +14,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.markup import WHITE_SPACE, all_elements, element_text, first_element
+from pitchledger.functions.markup import select_records
 from pitchledger.functions.parsing import fits, read_day
 from pitchledger.functions.periods import SEASON_START_MONTH
 from pitchledger.operators.cleaning import is_complete
 from pitchledger.operators.shaping import computed_once, spread
-from pitchledger.operators.skew import id_list, join_lookup
+from pitchledger.operators.skew import join_lookup, lookup_table
 from pitchledger.schema import FIXTURE, MATCH_FIELDS, SIDES
 from pitchledger.sources.storage import materialize
 
-# The class words by which the site marks a card and its parts.
-CARD_CLASS = "game_link"
-STATUS_CLASS = "status"
-SIDE_CLASSES = {"home": "ht", "away": "at"}
-NAME_CLASS = "name"
-SCORE_CLASS = "gls"
+# The tags and class words by which the site marks a card and its five fields.
+CARD = "a.game_link"
+CARD_FIELDS = {
+    "status_text": ("div.status",),
+    "home_team": ("div.ht", "div.name"),
+    "away_team": ("div.at", "div.name"),
+    "home_score": ("div.ht", "div.gls"),
+    "away_score": ("div.at", "div.gls"),
+}
 
 # What the site shows in place of a score before kick-off.
 UNPLAYED_SCORE = "-"
 
-CARD_FIELDS = ("status_text", "home_team", "away_team", "home_score", "away_score")
-
-_DAY_AND_MONTH = rf"\A([0-9]{{1,2}})\.([0-9]{{1,2}}){WHITE_SPACE}*+(?:,|\z)"
+_DAY_AND_MONTH = r"\A([0-9]{1,2})\.([0-9]{1,2})\p{IsWhite_Space}*+(?:,|\z)"
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def fetch_succeeded() -> Column:
 def latest_fetches(pages: DataFrame) -> DataFrame:
     """The last fetch of each url, even if it failed. It is chosen without reading any HTML."""
     latest = F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
-    ids = id_list(pages.groupBy("url").agg(latest).select("page_id"))
+    ids = lookup_table(pages.groupBy("url").agg(latest).select("page_id"))
     return pages.join(ids, "page_id", "left_semi")
 
 
@@ -76,19 +77,11 @@ def extract_cards(pages: DataFrame, calendar: SeasonCalendar = CURRENT_SEASON) -
     ``no_score`` and ``played``.
     """
     page_columns = [name for name in pages.columns if name != "html"]
-    cards = spread(pages.where(fetch_succeeded())).select(
-        *page_columns, F.posexplode(all_elements("html", "a", CARD_CLASS)).alias("index", "card")
-    )
-    # Each side is cut out first, so that a side without a name cannot borrow the other's.
-    cards = computed_once(
-        cards, **{side: first_element("card", "div", word) for side, word in SIDE_CLASSES.items()}
-    )
-    parts = [first_element("card", "div", STATUS_CLASS)]
-    parts += [first_element(side, "div", w) for w in (NAME_CLASS, SCORE_CLASS) for side in SIDES]
-    cards = computed_once(cards, texts=F.transform(F.array(*parts), element_text)).select(
-        *page_columns,
-        (F.col("index") + 1).alias("card_no"),
-        *(F.col("texts")[index].alias(name) for index, name in enumerate(CARD_FIELDS)),
+    numbered = F.posexplode(select_records("html", CARD, CARD_FIELDS)).alias("index", "card")
+    cards = (
+        spread(pages.where(fetch_succeeded()))
+        .select(*page_columns, numbered)
+        .select(*page_columns, (F.col("index") + 1).alias("card_no"), "card.*")
     )
     verdict = (
         F.when(~is_complete(CARD_FIELDS), "incomplete")
@@ -111,7 +104,8 @@ def upcoming_fixtures(pages: DataFrame, calendar: SeasonCalendar = CURRENT_SEASO
     """The distinct unplayed fixtures, with two names and a real day, on the latest pages."""
     cards = extract_cards(latest_fetches(pages), calendar)
     for side in SIDES:
-        cards = cards.where((F.col(f"{side}_score") == UNPLAYED_SCORE) & (F.col(f"{side}_team") != ""))
+        unplayed = F.col(f"{side}_score") == UNPLAYED_SCORE
+        cards = cards.where(unplayed & (F.col(f"{side}_team") != ""))
     dated = cards.withColumn("match_date", read_day("match_date"))
     return dated.where(F.col("match_date").isNotNull()).select(*FIXTURE).distinct()
 
@@ -127,10 +121,10 @@ def scraped_results(
 
 
 def with_fallback(scraped: DataFrame, fallback: DataFrame) -> DataFrame:
-    """Add the hand-kept rows of each competition that has no scraped row, and mark the ``origin``."""
+    """Add the hand-kept rows of each competition without a scraped row, and mark the ``origin``."""
     scraped = materialize(scraped)
     covered = scraped.select("competition_id").distinct()
-    stand_ins = join_lookup(fallback, covered, "competition_id", "left_anti").select(scraped.columns)
+    stand_ins = join_lookup(fallback, covered, "competition_id", "left_anti")
     return scraped.withColumn("origin", F.lit("page")).unionByName(
-        stand_ins.withColumn("origin", F.lit("fallback"))
+        stand_ins.select(*scraped.columns, F.lit("fallback").alias("origin"))
     )

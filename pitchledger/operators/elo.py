@@ -16,13 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.operators.skew import with_positions
+from pitchledger.operators.skew import MAX_GROUP_ROWS, per_group, with_positions
 from pitchledger.schema import FIXTURE
 from pitchledger.sources.storage import materialize, materialize_measured
 from pitchledger.sources.tables import literal_rows
 
-SLICE_ROWS = 500_000
-
 _SLICE = ("competition_id", "slice")
 _OPENINGS = "competition_id bigint, slice bigint, team string, opening double"
 _REPLAYED = f"{_OPENINGS}, closing double, peak double, carry double, played bigint"
@@ -41,28 +39,26 @@ class EloRules:
     scale: float = 400.0
 
 
-def elo(matches: DataFrame, rules: EloRules = EloRules(), slice_rows: int = SLICE_ROWS) -> DataFrame:
+def elo(
+    matches: DataFrame, rules: EloRules = EloRules(), slice_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
     """Each team's matches played, final rating and peak rating in each competition.
 
     No task holds more than ``slice_rows`` matches at a time.
     """
-    home_share = (F.signum(F.col("home_goals") - F.col("away_goals")) + 1) / 2
-    games = materialize(matches.select(*FIXTURE, "line_id", home_share.alias("home_share")))
-    oversized = materialize(games.groupBy("competition_id").count().where(F.col("count") > slice_rows))
-    no_openings = literal_rows(games.sparkSession, [], _OPENINGS)
+    no_openings = literal_rows(matches.sparkSession, [], _OPENINGS)
 
     def in_one_slice(ordinary: DataFrame) -> DataFrame:
         return _replay(ordinary.withColumn("slice", F.lit(0).cast("bigint")), no_openings, rules)
 
-    if oversized.isEmpty():
-        replayed = in_one_slice(games)
-    else:
-        large = games.join(oversized, "competition_id", "left_semi")
+    def in_many_slices(large: DataFrame) -> DataFrame:
         numbered = with_positions(large, ["competition_id", "match_date", "line_id"])
-        sliced = materialize(numbered.withColumn("slice", F.floor(F.col("position") / slice_rows)))
-        replayed = in_one_slice(games.join(oversized, "competition_id", "left_anti")).unionByName(
-            _settle(sliced, no_openings, rules)
-        )
+        sliced = numbered.withColumn("slice", F.floor(F.col("position") / slice_rows))
+        return _settle(materialize(sliced.drop("position")), no_openings, rules)
+
+    home_share = (F.signum(F.col("home_goals") - F.col("away_goals")) + 1) / 2
+    games = matches.select(*FIXTURE, "line_id", home_share.alias("home_share"))
+    replayed = per_group(games, ["competition_id"], in_one_slice, in_many_slices, slice_rows)
     return replayed.groupBy("competition_id", "team").agg(
         F.sum("played").alias("played"),
         F.max_by("closing", "slice").alias("rating"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.errors import SwappedExportError
 from pitchledger.functions.parsing import read_score
-from pitchledger.operators.skew import id_list
+from pitchledger.operators.skew import lookup_table
 from pitchledger.schema import SIDES
 from pitchledger.sources.storage import materialize_measured
 
@@ -45,7 +45,7 @@ def repair(lines: DataFrame) -> DataFrame:
     swapped = lines.groupBy("export_id").agg(_mostly_swapped().alias("repaired")).where("repaired")
     repaired = F.col("repaired").isNotNull()
     return (
-        lines.join(id_list(swapped), "export_id", "left")
+        lines.join(lookup_table(swapped), "export_id", "left")
         .withColumns(
             {
                 "away_team": F.when(repaired, F.col("away_goals")).otherwise(F.col("away_team")),

@@ -1,87 +1,83 @@
 """What was known about both teams before the day of a match, as features that leak no result."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.functions.outcomes import points
+from pitchledger.functions.outcomes import points, score_label
 from pitchledger.operators.matches import appearances
-from pitchledger.operators.skew import top_rows
+from pitchledger.operators.skew import join_lookup, per_group, top_rows
 from pitchledger.schema import SIDES
-from pitchledger.sources.storage import materialize
 
-RECENT_FORM = ("recent", "points", "goal_difference", "rest_days")
+_MATCH = ("line_id", "match_date", "label")
 
 
-def with_recent_form(matches: DataFrame, count: int = 5) -> DataFrame:
-    """Add, for each side, figures over its last ``count`` matches on earlier days.
+def recent_form(matches: DataFrame, count: int = 5) -> DataFrame:
+    """Per match its ``line_id``, ``label`` and each side's last ``count`` matches in four figures.
 
     They are ``<side>_recent`` (how many there were), ``<side>_points``, ``<side>_goal_difference``
-    and ``<side>_rest_days``. Only the last ``count`` matches of any one day can ever be looked back
-    on, so a team's window is bounded by the calendar even if its name is used by thousands of sides.
+    and ``<side>_rest_days``.
     """
-    matches = materialize(matches)
-    games = appearances(matches).select(
-        "team",
-        "match_date",
+    measures = {
+        "recent": F.lit(1),
+        "points": points(),
+        "goal_difference": F.col("scored") - F.col("conceded"),
+    }
+    sources = {name: f"{name}_{count}" for name in measures} | {"rest_days": "rest_days"}
+    return look_back(matches, measures, [count]).select(
         "line_id",
-        points().alias("earned"),
-        (F.col("scored") - F.col("conceded")).alias("margin"),
-    )
-    games = top_rows(games, ["team", "match_date"], [F.desc("line_id")], count)
-
-    career = Window.partitionBy("team").orderBy("match_date", "line_id")
-    recent = career.rowsBetween(-count, -1)
-    form = games.select(
-        "team",
-        "match_date",
-        F.count("*").over(recent).cast("int").alias("recent"),
-        F.zeroifnull(F.sum("earned").over(recent)).cast("int").alias("points"),
-        F.zeroifnull(F.sum("margin").over(recent)).cast("int").alias("goal_difference"),
-        F.datediff("match_date", F.lag("match_date").over(career)).alias("rest_days"),
+        "label",
+        *(
+            F.col(f"{side}_{source}").cast("int").alias(f"{side}_{name}")
+            for side in SIDES
+            for name, source in sources.items()
+        ),
     )
-    # Only a day's first match looks back on nothing but earlier days.
-    return _for_both_sides(matches, form.where(~F.col("rest_days").eqNullSafe(0)))
 
 
-def with_trends(matches: DataFrame, horizons: Sequence[int], damping_days: int = 3) -> DataFrame:
-    """Add, for each side and horizon, averages over that many of its earlier playing days.
+def look_back(
+    matches: DataFrame, measures: Mapping[str, Column], horizons: Sequence[int]
+) -> DataFrame:
+    """Sum whole-number ``measures`` of ``scored`` and ``conceded`` over each side's last matches.
 
-    ``<side>_margin_<n>`` is the goal margin, limited to three so that one rout or typing error does
-    not dominate, and ``<side>_edge_<n>`` is wins minus losses. Both are per playing day, and damped
-    toward 0 for a team with little past. Days are summed up first, so the calendar bounds a window.
+    Gives one row per match, with its ``line_id``, day and ``label``. ``<side>_<measure>_<n>``
+    covers that team's last ``n`` matches on strictly earlier days, for each ``n`` in ``horizons``;
+    ``<side>_rest_days`` is the time since the latest of them.
     """
-    matches = materialize(matches)
-    margin = F.col("scored") - F.col("conceded")
-    measures = {"margin": F.greatest(F.least(margin, F.lit(3)), F.lit(-3)), "edge": F.signum(margin)}
-    days = (
-        appearances(matches)
-        .groupBy("team", "match_date")
-        .agg(*(F.avg(value).alias(name) for name, value in measures.items()))
-    )
-
+    career = Window.partitionBy("team").orderBy("match_date", "line_id")
     # Running totals and their differences, since Spark adds up a sliding frame anew for every row.
-    career = Window.partitionBy("team").orderBy("match_date")
     earlier = career.rowsBetween(Window.unboundedPreceding, -1)
-    totals = days.select(
-        "team",
-        "match_date",
-        F.count("*").over(earlier).alias("days"),
-        *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in measures),
-    )
-    trends = {
-        f"{name}_{horizon}": (F.col(name) - F.lag(name, horizon, 0.0).over(career))
-        / (F.least("days", F.lit(horizon)) + damping_days)
+    totals = {name: F.zeroifnull(F.sum(name).over(earlier)) for name in measures}
+    figures = {
+        f"{name}_{horizon}": F.col(name) - F.lag(name, horizon, 0).over(career)
         for name in measures
         for horizon in horizons
     }
-    return _for_both_sides(matches, totals.withColumns(trends).drop("days", *measures))
+    figures["rest_days"] = F.datediff("match_date", F.lag("match_date").over(career))
+    # Only a day's first match looks back on nothing but earlier days; the others take its figures.
+    opens_day = ~F.col("rest_days").eqNullSafe(0)
+
+    def whole_careers(games: DataFrame) -> DataFrame:
+        so_far = career.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        at_dawn = {name: F.last(F.when(opens_day, F.col(name)), True) for name in figures}
+        formed = games.withColumns(totals).withColumns(figures)
+        return formed.withColumns({name: last.over(so_far) for name, last in at_dawn.items()})
 
+    def day_by_day(games: DataFrame) -> DataFrame:
+        # Only the last few matches of a day are ever looked back on, so the calendar bounds the
+        # window even for a name that thousands of sides share.
+        in_reach = top_rows(games, ["team", "match_date"], [F.desc("line_id")], max(horizons))
+        days = in_reach.withColumns(totals).withColumns(figures).where(opens_day)
+        team_day = ["team", "match_date"]
+        return join_lookup(games, days.select(*team_day, *figures), team_day)
 
-def _for_both_sides(matches: DataFrame, per_team_day: DataFrame) -> DataFrame:
-    per_team_day = materialize(per_team_day)
-    for side in SIDES:
-        names = [name if name == "match_date" else f"{side}_{name}" for name in per_team_day.columns]
-        matches = matches.join(per_team_day.toDF(*names), [f"{side}_team", "match_date"])
-    return matches
+    games = appearances(matches.withColumn("label", score_label())).select(
+        *_MATCH, "side", "team", *(value.alias(name) for name, value in measures.items())
+    )
+    by_side = (
+        F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
+        for side in SIDES
+        for name in figures
+    )
+    return per_group(games, ["team"], whole_careers, day_by_day).groupBy(*_MATCH).agg(*by_side)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +56,8 @@ def open_graph(
     """
     links = materialize(links)
     shards = F.ceil(F.count("*") / links_per_shard).cast("int").alias("shards")
-    nodes = materialize(
-        links.groupBy("key").agg(shards, *totals).withColumn("node", F.monotonically_increasing_id())
-    )
+    per_key = links.groupBy("key").agg(shards, *totals)
+    nodes = materialize(per_key.withColumn("node", F.monotonically_increasing_id()))
     targets = nodes.select(F.col("key").alias("target_key"), F.col("node").alias("target"))
     shard = F.pmod(F.hash("target"), F.col("shards")).alias("shard")
     numbered = (
@@ -67,17 +67,18 @@ def open_graph(
         .join(targets, "target_key")
         .select("node", shard, "target", "weight")
     )
-    with cached(numbered.repartition(max(links.rdd.getNumPartitions(), 1), "node", "shard")) as laid:
-        yield Graph(nodes, laid)
+    partitions = max(links.rdd.getNumPartitions(), 1)
+    with cached(numbered.repartition(partitions, "node", "shard")) as laid_out:
+        yield Graph(nodes, laid_out)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the undirected edges (``a``, ``b``), a node that names its ``component``.
+def connected_components(edges: DataFrame, last_edges: int = LINKS_PER_SHARD) -> DataFrame:
+    """Per ``node`` of the undirected edges (``a``, ``b``), a node that names its ``component``.
 
     Each step merges every node into its neighbour with the least hash and goes on with the smaller
     graph. A fresh hash per step shrinks it by a constant factor on average, so even a long chain
     takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    analysis", 2020). Once no more than ``last_edges`` are left, one task joins them up.
     """
     both_ways = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
@@ -103,12 +104,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct(),
             edges=F.count("*"),
         )
-        if not measured["edges"]:
+        if measured["edges"] <= last_edges:
             break
 
-    components = merges.pop()
+    components = _join_up(edges)
     for merge in reversed(merges):
         components = merge.join(components.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
+
+
+def _join_up(few_edges: DataFrame) -> DataFrame:
+    """The components of a graph that is known to be small, by union-find."""
+
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent = {}
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                least, other = sorted((root(a), root(b)))
+                parent[other] = least
+        if parent:
+            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
+
+    kind = dict(few_edges.dtypes)["a"]
+    return few_edges.coalesce(1).mapInArrow(union_find, f"node {kind}, component {kind}")

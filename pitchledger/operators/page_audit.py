@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.periods import slot_number
-from pitchledger.operators.cards import CURRENT_SEASON, SeasonCalendar, fetch_succeeded, played_cards
+from pitchledger.operators.cards import (
+    CURRENT_SEASON,
+    SeasonCalendar,
+    fetch_succeeded,
+    played_cards,
+)
 from pitchledger.operators.shaping import sums
 from pitchledger.operators.skew import with_previous
 from pitchledger.schema import PAIR, SCORES
@@ -25,7 +30,7 @@ def fetch_health(pages: DataFrame) -> DataFrame:
     good = F.col("cards").isNotNull()
     if_good = F.when(good, F.struct(*_FETCH_ORDER, "cards"))
     fetches = with_previous(
-        fetches.join(counts, "page_id", "left"), ["url"], _FETCH_ORDER, _fetch_hour(), if_good
+        fetches.join(counts, "page_id", "left"), ["url"], _FETCH_ORDER, _fetch_minute(), if_good
     )
 
     # A stretch is one good fetch and the bad ones that follow it.
@@ -55,7 +60,7 @@ def score_changes(pages: DataFrame, calendar: SeasonCalendar = CURRENT_SEASON) -
         .agg(*(F.min_by(name, "card_no").alias(name) for name in SCORES))
     )
     score = F.struct(*SCORES)
-    compared = with_previous(sightings, match, _FETCH_ORDER, _fetch_hour(), score)
+    compared = with_previous(sightings, match, _FETCH_ORDER, _fetch_minute(), score)
     return compared.where(F.col("previous") != score).select(
         "page_id",
         "match_date",
@@ -67,5 +72,5 @@ def score_changes(pages: DataFrame, calendar: SeasonCalendar = CURRENT_SEASON) -
     )
 
 
-def _fetch_hour() -> Column:
-    return slot_number("fetched_at", timedelta(hours=1))
+def _fetch_minute() -> Column:
+    return slot_number("fetched_at", timedelta(minutes=1))

@@ -1,5 +1,9 @@
 """Measures of strength that come from the whole graph of who played whom."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,10 +11,12 @@ from pitchledger.functions.periods import season_year
 from pitchledger.operators.graphs import LINKS_PER_SHARD, Graph, connected_components, open_graph
 from pitchledger.operators.matches import appearances
 from pitchledger.operators.shaping import sums
-from pitchledger.operators.skew import join_lookup
-from pitchledger.schema import PAIR
+from pitchledger.operators.skew import join_lookup, per_group
+from pitchledger.schema import PAIR, SCORES
 from pitchledger.sources.storage import materialize, materialize_measured
 
+_OFFSETS = "season_year int, team string, played bigint, goal_difference bigint, offset double"
+
 
 def pools(matches: DataFrame) -> DataFrame:
     """Each team's pool, the teams linked to it by any chain of matches, named by its first name."""
@@ -74,12 +80,59 @@ def schedule_adjusted(
 
     This is ridge regression: each team is also pulled toward ``average`` as if it had drawn
     ``prior_matches`` times with an average side. Every rating is within ``tolerance`` of the exact
-    solution.
+    solution. Seasons of ordinary size are solved side by side, one per task; larger ones as one
+    graph that is spread over the cluster.
     """
-    season = season_year().alias("season_year")
+    solver = {"ridge": prior_matches, "tolerance": tolerance}
+    solved = per_group(
+        matches.select(season_year().alias("season_year"), *PAIR, *SCORES),
+        ["season_year"],
+        partial(_offsets_per_task, **solver),
+        partial(_offsets_over_graph, **solver, links_per_shard=links_per_shard),
+    )
+    return solved.withColumn("rating", average + F.col("offset")).drop("offset")
+
+
+def _offsets_per_task(games: DataFrame, ridge: float, tolerance: float) -> DataFrame:
+    """The method and the stopping rule of :func:`_solve_ridge`, on one season's arrays."""
+
+    def solve(key, season):
+        names = pa.chunked_array(season["home_team"].chunks + season["away_team"].chunks)
+        names = names.combine_chunks().dictionary_encode()
+        team = names.indices.to_numpy().astype(np.intp)
+        opponent = np.roll(team, season.num_rows)
+        margin = season["home_goals"].to_numpy() - season["away_goals"].to_numpy()
+        played = np.bincount(team)
+        goal_difference = np.bincount(team, np.concatenate([margin, -margin]))
+
+        diagonal, residual = played + ridge, goal_difference
+        offset, direction, last_norm = np.zeros(len(played)), 0.0, np.inf
+        while np.abs(residual).max() > tolerance * ridge:
+            correction = residual / diagonal
+            norm = (residual * correction).sum()
+            direction = correction + norm / last_norm * direction
+            effect = diagonal * direction - np.bincount(team, direction[opponent])
+            step = norm / (direction * effect).sum()
+            offset, residual, last_norm = offset + step * direction, residual - step * effect, norm
+        return pa.table(
+            {
+                "season_year": pa.repeat(key[0], len(played)),
+                "team": names.dictionary,
+                "played": played,
+                "goal_difference": goal_difference.astype(np.int64),
+                "offset": offset,
+            }
+        )
+
+    return games.groupBy("season_year").applyInArrow(solve, _OFFSETS)
+
+
+def _offsets_over_graph(
+    games: DataFrame, ridge: float, tolerance: float, links_per_shard: int
+) -> DataFrame:
     links = (
-        appearances(matches)
-        .groupBy(season, "team", "opponent")
+        appearances(games)
+        .groupBy("season_year", "team", "opponent")
         .agg(
             F.count("*").alias("weight"),
             F.sum(F.col("scored") - F.col("conceded")).alias("goal_difference"),
@@ -93,10 +146,8 @@ def schedule_adjusted(
     )
     totals = [F.sum("weight").alias("played"), *sums("goal_difference")]
     with open_graph(links, *totals, links_per_shard=links_per_shard) as graph:
-        offsets = _solve_ridge(graph, prior_matches, tolerance)
-    return graph.nodes.join(offsets, "node").select(
-        "key.*", "played", "goal_difference", (average + F.col("offset")).alias("rating")
-    )
+        offsets = _solve_ridge(graph, ridge, tolerance)
+    return graph.nodes.join(offsets, "node").select("key.*", "played", "goal_difference", "offset")
 
 
 def _solve_ridge(graph: Graph, ridge: float, tolerance: float) -> DataFrame:

@@ -4,7 +4,7 @@ A cup, a name shared by scratch sides or one busy page can dominate a table. A w
 such a key would hand all its rows to one task; these helpers give the same answers without that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,22 @@ from pyspark.sql import functions as F
 from pitchledger.functions import ColumnOrName
 from pitchledger.sources.storage import materialize, materialize_measured
 
-# A hash table of this many 64-bit ids takes some tens of megabytes.
-MAX_BROADCAST_IDS = 2_000_000
+# The most that is sent to every executor, and the most rows of one group that one task is given.
+MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_GROUP_ROWS = 500_000
+
+_BYTES_PER_FIELD = 24
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join now, and mark it for broadcast if it measures small enough.
+
+    That spares the other side a shuffle. A larger table is joined the ordinary way, in which Spark
+    splits the partitions of hot keys.
+    """
+    return _measured_lookup(rows)[0]
 
 
 def join_lookup(
@@ -28,13 +42,30 @@ def join_lookup(
     return rows.join(lookup.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 
-def id_list(ids: DataFrame) -> DataFrame:
-    """Compute a column of ids now, and mark it for broadcast if the count shows it to be small.
+def per_group(
+    rows: DataFrame, group: Sequence[str], whole: Step, in_pieces: Step, limit: int | None = None
+) -> DataFrame:
+    """Apply ``whole`` to the groups of at most ``limit`` rows, and ``in_pieces`` to the others.
 
-    That spares the table it is joined to a shuffle. A longer list is joined the ordinary way.
+    Both steps compute the same thing. The first may give a group to one task, which is the cheap
+    way; the second must not, and its extra shuffles are paid only for the groups that need them.
     """
-    ids, measured = materialize_measured(ids, count=F.count("*"))
-    return F.broadcast(ids) if measured["count"] <= MAX_BROADCAST_IDS else ids
+    limit = limit or MAX_GROUP_ROWS
+    rows, measured = materialize_measured(rows, count=F.count("*"))
+    if measured["count"] <= limit:
+        return whole(rows)
+
+    # Compared as structs, null keys match each other.
+    key = F.struct(*group)
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
+    oversized, found = _measured_lookup(
+        sizes.where(F.col("_size") > limit).select(key.alias("_oversized"))
+    )
+    if not found:
+        return whole(rows)
+    ordinary = rows.join(oversized, key == F.col("_oversized"), "left_anti")
+    large = materialize(rows.join(oversized, key == F.col("_oversized"), "left_semi"))
+    return whole(ordinary).unionByName(in_pieces(large))
 
 
 def top_rows(
@@ -52,18 +83,20 @@ def top_rows(
 def with_shared_places(rows: DataFrame, group: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Add ``place`` by descending measures; ties share a place and skip the next (1, 2, 2, 4).
 
-    Only the distinct combinations of the measures are ranked. For small whole numbers such as
-    points and goals they are few, however many rows a group has.
+    Of a very large group only the distinct combinations of the measures are ranked. For small whole
+    numbers such as points and goals they are few, however many rows the group has.
     """
-    rows = materialize(rows)
-    better = (
-        Window.partitionBy(*group)
-        .orderBy(*(F.desc(measure) for measure in measures))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    place = F.coalesce(F.sum("count").over(better), F.lit(0)) + 1
-    tiers = rows.groupBy(*group, *measures).count().withColumn("place", place.cast("int"))
-    return join_lookup(rows, tiers, [*group, *measures], "inner").select(*rows.columns, "place")
+    best_first = Window.partitionBy(*group).orderBy(*map(F.desc, measures))
+
+    def rank_rows(ordinary: DataFrame) -> DataFrame:
+        return ordinary.withColumn("place", F.rank().over(best_first))
+
+    def rank_combinations(large: DataFrame) -> DataFrame:
+        place = F.sum("count").over(best_first) - F.col("count") + 1
+        tiers = large.groupBy(*group, *measures).count().withColumn("place", place.cast("int"))
+        return join_lookup(large, tiers.drop("count"), [*group, *measures], "inner")
+
+    return per_group(rows, group, rank_rows, rank_combinations)
 
 
 def with_positions(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -71,7 +104,9 @@ def with_positions(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     counters = {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ordered = materialize(rows.orderBy(*order).withColumns(counters))
     # One row per partition: the only data that is ordered in a single task and broadcast.
-    parts = ordered.groupBy("_part").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
+    parts = ordered.groupBy("_part").agg(
+        F.count("*").alias("size"), F.min("_serial").alias("first")
+    )
     rows_before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
     offsets = parts.select("_part", (rows_before - F.col("first")).alias("_offset"))
     return ordered.join(F.broadcast(offsets), "_part").select(
@@ -84,26 +119,39 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: the last non-null ``value`` among the earlier rows with the same keys.
 
-    Each key's rows are cut by ``block``, such as the hour, which must not fall as ``order`` rises.
-    Rows look back inside their block, and only one closing value per block crosses to the next.
-    Keys and blocks must not be null.
+    A very large group is cut by ``block``, such as the minute, which must not fall as ``order``
+    rises. Rows look back inside their block, and only one closing value per block crosses to the
+    next. Keys and blocks must not be null.
     """
-    blocked = materialize(rows.withColumns({"_block": block, "_value": value}))
 
-    def last_before(partition: Sequence[str], by: Sequence[str]) -> Column:
+    def last_before(wanted: Column, partition: Sequence[str], by: Sequence[str]) -> Column:
         frame = Window.partitionBy(*partition).orderBy(*by)
-        return F.last("_value", True).over(frame.rowsBetween(Window.unboundedPreceding, -1))
-
-    in_block = [*keys, "_block"]
-    closing = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order)))
-    openings = (
-        blocked.groupBy(*in_block)
-        .agg(closing.alias("_value"))
-        .select(*in_block, last_before(keys, ["_block"]).alias("_opening"))
-        .where(F.col("_opening").isNotNull())
-    )
-    return (
-        blocked.withColumn("_inside", last_before(in_block, order))
-        .join(openings, in_block, "left")
-        .select(*rows.columns, F.coalesce("_inside", "_opening").alias("previous"))
-    )
+        return F.last(wanted, True).over(frame.rowsBetween(Window.unboundedPreceding, -1))
+
+    def in_one_window(ordinary: DataFrame) -> DataFrame:
+        return ordinary.withColumn("previous", last_before(value, keys, order))
+
+    def block_by_block(large: DataFrame) -> DataFrame:
+        blocked, in_block = large.withColumn("_block", block), [*keys, "_block"]
+        closing = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
+        openings = (
+            blocked.groupBy(*in_block)
+            .agg(closing.alias("_closing"))
+            .select(*in_block, last_before(F.col("_closing"), keys, ["_block"]).alias("_opening"))
+        )
+        return (
+            blocked.withColumn("_inside", last_before(value, in_block, order))
+            .join(openings, in_block)
+            .select(*rows.columns, F.coalesce("_inside", "_opening").alias("previous"))
+        )
+
+    return per_group(rows, keys, in_one_window, block_by_block)
+
+
+def _measured_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`lookup_table`, along with a generous estimate of its size in memory."""
+    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(rows.columns)
+    rows, measured = materialize_measured(rows, size=F.zeroifnull(F.sum(row_bytes)))
+    size = measured["size"]
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows, size

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.functions import ColumnOrName
 from pitchledger.functions.outcomes import points
 from pitchledger.functions.periods import season_year
 from pitchledger.operators.matches import appearances
-from pitchledger.operators.skew import join_lookup, with_shared_places
+from pitchledger.operators.skew import lookup_table, with_shared_places
 from pitchledger.schema import LEAGUE_SEASON
 from pitchledger.sources.storage import materialize
 
@@ -48,28 +48,27 @@ def monthly_tables(matches: DataFrame) -> DataFrame:
     """
     measures = ("played", *TIE_BREAKERS)
     periods = {"season_year": season_year(), "month": F.trunc("match_date", "month")}
-    # Both lists collected here hold at most the twelve months of one season.
-    seasons = materialize(
-        team_records(matches.withColumns(periods), [*LEAGUE_SEASON, "month"])
-        .groupBy(*LEAGUE_SEASON, "team")
-        .agg(F.collect_list(F.struct("month", *measures)).alias("months"))
-    )
-    calendars = (
-        seasons.select(*LEAGUE_SEASON, F.explode("months.month").alias("month"))
+    records = team_records(matches.withColumns(periods), [*LEAGUE_SEASON, "month"])
+    records = materialize(records.select(*LEAGUE_SEASON, "month", "team", *measures))
+    # The lists collected here and the windows over a team hold at most one season's twelve months.
+    calendars = lookup_table(
+        records.select(*LEAGUE_SEASON, "month")
+        .distinct()
         .groupBy(*LEAGUE_SEASON)
-        .agg(F.collect_set("month").alias("calendar"))
+        .agg(F.collect_list("month").alias("calendar"))
     )
 
-    def to_date(measure: str) -> Column:
-        so_far = F.filter("months", lambda entry: entry["month"] <= F.col("month_start"))
-        return F.aggregate(so_far[measure], F.lit(0).cast("bigint"), lambda a, b: a + b)
-
+    # A team's running totals stand from a month in which it played until the next such month.
+    active_months = Window.partitionBy(*LEAGUE_SEASON, "team").orderBy("month")
+    to_date = {measure: F.sum(measure).over(active_months) for measure in measures}
+    shown, until = F.col("month_start"), F.col("until")
     table = [*LEAGUE_SEASON, "month_start"]
     running = (
-        join_lookup(seasons, calendars, LEAGUE_SEASON, "inner")
+        records.withColumns({**to_date, "until": F.lead("month").over(active_months)})
+        .join(calendars, list(LEAGUE_SEASON))
         .withColumn("month_start", F.explode("calendar"))
-        .where(F.col("month_start") >= F.array_min("months.month"))
-        .select(*table, "team", *(to_date(measure).alias(measure) for measure in measures))
+        .where((shown >= F.col("month")) & (until.isNull() | (shown < until)))
+        .select(*table, "team", *measures)
     )
     month_by_month = Window.partitionBy(*LEAGUE_SEASON, "team").orderBy("month_start")
     return (

@@ -1,84 +1,96 @@
 """Each team's longest runs of wins, of matches unbeaten and of defeats.
 
-A team's matches are never ordered in one task. All appearances are range-partitioned into slices
-of equal size, runs are found inside each slice, and only the few pieces that can still matter are
-joined up across slices.
+A team's matches are ordered in slices: one for an ordinary team, and many of equal size for a name
+with more matches than one task should sort. Runs are found inside each slice, and only the few
+pieces that can still matter are joined up across slices.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.operators.matches import appearances
+from pitchledger.operators.skew import per_group
 
 _SERIES = ("team", "streak_kind")
 
 
 def longest_streaks(matches: DataFrame) -> DataFrame:
-    """Per team and kind the longest run, the earliest among equals, and whether it is still going."""
-    in_order = Window.partitionBy(*_SERIES).orderBy("slice", "breaks")
-    # A piece with no break before it in its slice continues the last piece of the slice before.
-    run_no = F.count_if(F.col("breaks") > 0).over(in_order)
-    runs = (
-        _pieces(matches)
-        .withColumn("run_no", run_no)
-        .groupBy(*_SERIES, "run_no")
-        .agg(
-            F.sum("run_length").alias("run_length"),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
-    )
-    longest = F.max_by(
-        F.struct("run_no", "run_length", "first_date", "last_date"),
-        F.struct("run_length", -F.col("run_no")),
-    )
-    return (
-        runs.groupBy(*_SERIES)
-        .agg(
-            *(longest[name].alias(name) for name in ("run_length", "first_date", "last_date")),
-            (longest["run_no"] == F.max("run_no")).alias("ongoing"),
-        )
-        .where(F.col("run_length") > 0)
-    )
+    """Per team and kind the longest run, the earliest among equals, and whether it still lasts."""
+
+    def in_one_slice(games: DataFrame) -> DataFrame:
+        return _longest(_pieces(games, []).withColumnRenamed("breaks", "run_no"))
+
+    def in_many_slices(games: DataFrame) -> DataFrame:
+        ranges = games.repartitionByRange("team", "match_date", "line_id")
+        sliced = ranges.withColumn("slice", F.spark_partition_id())
+        return _longest(_join_pieces(_pieces(sliced, ["slice"])))
+
+    margin = (F.col("scored") - F.col("conceded")).alias("margin")
+    games = appearances(matches).select("team", "match_date", "line_id", margin)
+    return per_group(games, ["team"], in_one_slice, in_many_slices)
 
 
-def _pieces(matches: DataFrame) -> DataFrame:
-    """Per team, kind and slice: the run it starts with, the one it ends with and its longest.
+def _pieces(games: DataFrame, cut_by: list[str]) -> DataFrame:
+    """The runs of each team and kind inside each slice.
 
     A piece is named by the number of ``breaks`` up to its start, and is empty if one break directly
     follows another.
     """
     margin = F.col("margin")
     continues = {"winning": margin > 0, "unbeaten": margin >= 0, "losing": margin < 0}
-    games = (
-        appearances(matches)
-        .select("team", "match_date", "line_id", (F.col("scored") - F.col("conceded")).alias("margin"))
-        .repartitionByRange("team", "match_date", "line_id")
-        .withColumn("slice", F.spark_partition_id())
-    )
     so_far = (
-        Window.partitionBy("team", "slice")
+        Window.partitionBy("team", *cut_by)
         .orderBy("match_date", "line_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    games = games.withColumns({kind: F.count_if(~on).over(so_far) for kind, on in continues.items()})
-    per_kind = F.array(
-        *(
-            F.struct(F.lit(kind).alias("streak_kind"), F.col(kind).alias("breaks"), on.alias("on"))
-            for kind, on in continues.items()
-        )
+    per_kind = (
+        F.struct(F.lit(kind).alias("streak_kind"), F.col(kind).alias("breaks"), on.alias("on"))
+        for kind, on in continues.items()
     )
     day_in_run = F.when(F.col("on"), F.col("match_date"))
-    pieces = (
-        games.select("team", "slice", "match_date", F.inline(per_kind))
-        .groupBy(*_SERIES, "slice", "breaks")
+    return (
+        games.withColumns({kind: F.count_if(~on).over(so_far) for kind, on in continues.items()})
+        .select("team", *cut_by, "match_date", F.inline(F.array(*per_kind)))
+        .groupBy(*_SERIES, *cut_by, "breaks")
         .agg(
             F.count(day_in_run).alias("run_length"),
             F.min(day_in_run).alias("first_date"),
             F.max(day_in_run).alias("last_date"),
         )
     )
+
+
+def _join_pieces(pieces: DataFrame) -> DataFrame:
+    """Whole runs from the piece that each slice starts with, its last and its longest."""
     in_slice, breaks = Window.partitionBy(*_SERIES, "slice"), F.col("breaks")
     last = F.max(breaks).over(in_slice)
     longest = F.max_by(breaks, F.struct("run_length", -breaks)).over(in_slice)
-    return pieces.withColumn("matters", breaks.isin(F.lit(0), last, longest)).where("matters")
+    in_order = Window.partitionBy(*_SERIES).orderBy("slice", "breaks")
+    # A piece with no break before it in its slice continues the last piece of the slice before.
+    run_no = F.count_if(F.col("breaks") > 0).over(in_order)
+    return (
+        pieces.withColumn("matters", breaks.isin(F.lit(0), last, longest))
+        .where("matters")
+        .withColumn("run_no", run_no)
+        .groupBy(*_SERIES, "run_no")
+        .agg(
+            F.sum("run_length").alias("run_length"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+    )
+
+
+def _longest(runs: DataFrame) -> DataFrame:
+    longest = F.max_by(
+        F.struct("run_no", "run_length", "first_date", "last_date"),
+        F.struct("run_length", -F.col("run_no")),
+    )
+    return (
+        runs.groupBy(*_SERIES)
+        .agg(
+            *(longest[name].alias(name) for name in ("run_length", "first_date", "last_date")),
+            (longest["run_no"] == F.max("run_no")).alias("ongoing"),
+        )
+        .where(F.col("run_length") > 0)
+    )

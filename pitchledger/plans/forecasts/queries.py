@@ -19,7 +19,7 @@ from pitchledger.models.goals_model import GoalsModel
 from pitchledger.operators.cards import CURRENT_SEASON
 from pitchledger.operators.cleaning import is_complete, prepare
 from pitchledger.operators.exports import repair
-from pitchledger.operators.form import RECENT_FORM, with_recent_form
+from pitchledger.operators.form import recent_form
 from pitchledger.operators.matches import in_leagues, overlay
 from pitchledger.plans.inputs import read_history_matches, read_season_matches
 from pitchledger.schema import PAIR, SCORES, SIDES
@@ -80,8 +80,7 @@ def encode_season_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def prematch_form_features(spark: SparkSession, tables: str) -> DataFrame:
     """Give every match both teams' form in their last five, as known the day before."""
-    features = with_recent_form(with_label(read_history_matches(spark, tables)))
-    return features.select("line_id", "label", *(f"{s}_{name}" for s in SIDES for name in RECENT_FORM))
+    return recent_form(read_history_matches(spark, tables))
 
 
 def baseline_accuracy(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,7 @@ EXTERNAL_DATE = "date"
 _RAW_MATCH = (
     "match_date string, home_team string, away_team string, home_goals string, away_goals string"
 )
+TYPED_MATCH = "match_date date, home_team string, away_team string, home_goals int, away_goals int"
 
 TABLE_SCHEMAS = {
     "match_history": f"line_id bigint, competition_id bigint, {_RAW_MATCH}",

@@ -48,10 +48,11 @@ class PartitionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         change_id: int | str | None = None,
-    ) -> None:
+    ) -> list:
         """Set the partitions that ``changes`` touch to ``combine(their stored rows, changes)``.
 
         A ``change_id``, such as a stream's batch number, is applied once however often it comes.
+        Returns the partitions touched.
         """
         applied = change_id is not None and storage.exists(self._spark, self._receipt(change_id))
         with storage.cached(changes):
@@ -59,6 +60,7 @@ class PartitionedTable:
             touched = self.partitions_of(changes)
             if touched and not applied:
                 self.rewrite(combine(self.read(touched), changes), change_id)
+        return touched
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add ``rows``, replacing stored rows with equal keys. Null keys equal each other."""
@@ -67,10 +69,10 @@ class PartitionedTable:
             same_key = [stored[key].eqNullSafe(new[key]) for key in keys]
             return stored.join(new, same_key, "left_anti").unionByName(new)
 
-        if self._is_empty():
-            self.overwrite(rows)
-        else:
+        if self._partition_folders(self._path):
             self.merge(rows.select(*self._schema.names), replace)
+        else:
+            self.overwrite(rows)
 
     def rewrite(self, rows: DataFrame, change_id: int | str | None = None) -> None:
         """Replace the partitions present in ``rows``, which may be computed from this table."""
@@ -92,14 +94,21 @@ class PartitionedTable:
         self._write(self._clustered(rows), self._path, "append")
 
     def _finish_pending(self) -> None:
-        if note := storage.read_note(self._spark, self._pending):
-            rows = read_parquet(self._spark, f"{self._journal}/{note['rows']}", self._schema)
-            self._write(rows, self._path, "overwrite")
-            storage.move(self._spark, self._pending, self._receipt(note["change_id"]))
-
-    def _is_empty(self) -> bool:
-        names = storage.list_names(self._spark, self._path)
-        return not any(name.startswith(f"{self._partition_column}=") for name in names)
+        if not (note := storage.read_note(self._spark, self._pending)):
+            return
+        staged = f"{self._journal}/{note['rows']}"
+        folders = self._partition_folders(staged)
+        # A partition that the table does not have yet needs no second writing.
+        added = folders - self._partition_folders(self._path)
+        for name in added:
+            storage.move(self._spark, f"{staged}/{name}", f"{self._path}/{name}")
+        if folders - added:
+            self._write(read_parquet(self._spark, staged, self._schema), self._path, "overwrite")
+        storage.move(self._spark, self._pending, self._receipt(note["change_id"]))
+
+    def _partition_folders(self, path: str) -> set[str]:
+        names = storage.list_names(self._spark, path)
+        return {name for name in names if name.startswith(f"{self._partition_column}=")}
 
     def _receipt(self, change_id: int | str) -> str:
         return f"{self._journal}/applied/{change_id}.json"

@@ -11,35 +11,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchledger.functions.parsing import read_day
-from pitchledger.functions.periods import season_year
+from pitchledger.functions.periods import season_start, season_year
 from pitchledger.operators.cards import CURRENT_SEASON, SeasonCalendar, played_cards
 from pitchledger.operators.cleaning import enrich
 from pitchledger.operators.messages import invalid_messages, valid_messages
 from pitchledger.operators.shaping import sums
-from pitchledger.operators.skew import join_lookup
 from pitchledger.operators.standings import league_tables
-from pitchledger.schema import FIXTURE, LEAGUE_SEASON, MATCH_FIELDS, SCORES
-from pitchledger.sources import storage
+from pitchledger.schema import FIXTURE, MATCH_FIELDS, SCORES, TYPED_MATCH
 from pitchledger.sources.partitioned import PartitionedTable
 from pitchledger.streaming.running import StreamRun
 
 MATCHES, QUARANTINE = "matches", "quarantine"
 LATEST_SCORES, STANDINGS, FIRST_SIGHTINGS = "latest_scores", "standings", "first_sightings"
 
-_MATCH = "match_date date, home_team string, away_team string, home_goals int, away_goals int"
 _MATCHES_SCHEMA = (
-    f"message_id bigint, competition_id bigint, competition_name string, tier int, {_MATCH}, "
-    "total_goals int, goal_difference int, result string, match_year int"
+    "message_id bigint, competition_id bigint, competition_name string, tier int, "
+    f"{TYPED_MATCH}, total_goals int, goal_difference int, result string, match_year int"
 )
 _LATEST_SCHEMA = (
-    f"competition_id bigint, {_MATCH}, message_id bigint, updated_at timestamp, "
+    f"competition_id bigint, {TYPED_MATCH}, message_id bigint, updated_at timestamp, "
     "first_seen_at timestamp, n_messages bigint"
 )
 _STANDINGS_SCHEMA = (
     "competition_id bigint, season_year int, team string, played bigint, points bigint, "
     "goals_for bigint, goals_against bigint, place int"
 )
-_SIGHTINGS_SCHEMA = f"competition_id bigint, {_MATCH}, page_id bigint, first_seen_at timestamp"
+_SIGHTINGS_SCHEMA = f"competition_id bigint, {TYPED_MATCH}, page_id bigint, first_seen_at timestamp"
 
 
 def start_prepared_matches(
@@ -77,23 +74,18 @@ def read_latest_scores(spark: SparkSession, run: StreamRun) -> DataFrame:
 def start_live_standings(messages: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep league tables over the latest score of each fixture.
 
-    After each batch, only the leagues and seasons that it mentions are tabulated again.
+    After each batch, the seasons that it mentions are tabulated again from the stored scores.
     """
     spark = messages.sparkSession
     scores = run.table(spark, f"{STANDINGS}_scores", _LATEST_SCHEMA)
     standings = PartitionedTable(spark, run.output(STANDINGS), _STANDINGS_SCHEMA, "season_year")
+    season = season_year().alias("season_year")
 
     def refresh(reports: DataFrame, batch_id: int) -> None:
-        reports = storage.materialize(reports)
-        scores.merge(reports, _keep_latest, batch_id)
-        touched = reports.select("competition_id", season_year().alias("season_year")).distinct()
-        if seasons := standings.partitions_of(touched):
-            # A season's matches lie in partitions that begin in its first year or the next.
-            years = {year for season in seasons for year in (season, season + 1)}
-            matches = scores.read().where(F.year("period").isin(*years))
-            matches = matches.withColumn("season_year", season_year())
-            tables = league_tables(join_lookup(matches, touched, LEAGUE_SEASON, "left_semi"))
-            standings.upsert(tables, [*LEAGUE_SEASON, "team"])
+        touched = scores.merge(reports, _keep_latest, batch_id)
+        if seasons := standings.partitions_of(scores.read(touched).select(season)):
+            matches = scores.read().where(F.col("match_date") >= season_start(min(seasons)))
+            standings.overwrite(league_tables(matches.where(season_year().isin(seasons))))
 
     return run.for_each_batch(_score_reports(messages, run), STANDINGS, refresh)
 
@@ -118,7 +110,8 @@ def start_first_sightings(
     def record(batch: DataFrame, batch_id: int) -> None:
         sightings = (
             played_cards(batch, calendar)
-            .withColumns({"match_date": read_day("match_date"), "first_seen_at": F.col("fetched_at")})
+            .withColumn("match_date", read_day("match_date"))
+            .withColumnRenamed("fetched_at", "first_seen_at")
             .where(F.col("match_date").isNotNull())
             .select(*FIXTURE, *details, "card_no", run.partition("match_date"))
         )

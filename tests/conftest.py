@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from pitchledger.operators import skew
 from pitchledger.session import build_session
 from tests.awkward_tables import awkward_rows
 from tests.support import write_tables
@@ -67,6 +68,13 @@ def set_conf(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture(params=["whole groups", "split groups"])
+def either_way(request, monkeypatch):
+    """Run a test twice, the second time with groups of more than 70 rows counting as oversized."""
+    if request.param == "split groups":
+        monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 70)
+
+
 @pytest.fixture
 def many_partitions(set_conf):
     """Keep tiny inputs spread over partitions and their joins shuffled, as large ones are."""

@@ -6,9 +6,8 @@ from dataclasses import dataclass, field
 from html.entities import html5
 from html.parser import HTMLParser
 
-from pitchledger.functions.markup import element_text
 from pitchledger.operators.cards import CARD_FIELDS, SeasonCalendar, extract_cards, upcoming_fixtures
-from pitchledger.sources.tables import literal_rows, read_table
+from pitchledger.sources.tables import read_table
 from tests.support import rows_of, table, utc
 
 
@@ -133,7 +132,7 @@ def test_tangled_and_cut_off_pages_read_as_a_parser_reads_them(spark):
 
 
 def test_very_long_pages_and_fields_are_read_whole(spark):
-    nested = "<div>" * 20 + "deep" + "</div>" * 20
+    nested = "<div>" * 200 + "deep" + "</div>" * 200
     long_page = "<p>x</p>" * 50_000 + card(home="<i>y</i>" * 20_000) + card(away=nested) * 2_000
     assert_parser_agrees(fetched(spark, [long_page]))
 
@@ -142,9 +141,8 @@ def test_every_entity_is_decoded(spark):
     numbered = ["#39;", "#x27;", "#X1F333;", "#0000065", "#150;", "#0;", "#xD800;", "#" + "9" * 30 + ";"]
     others = ["", " ", "#;", "unknown;", "amp;lt;", "notit;", "ampersand"]
     texts = [f"[&{entity}]" for entity in (*html5, *numbered, *others)]
-    markup = literal_rows(spark, [(text,) for text in texts], "text string")
-    decoded = rows_of(markup, "text", element_text("text").alias("decoded"))
-    assert dict(decoded) == {text: html.unescape(text) for text in texts}
+    cards = extract_cards(fetched(spark, ["".join(card(home=text) for text in texts)]))
+    assert rows_of(cards, "card_no", "home_team") == list(enumerate(map(html.unescape, texts), 1))
 
 
 def test_verdicts_and_the_season_calendar(spark):

@@ -8,14 +8,17 @@ import numpy as np
 import pytest
 
 from pitchledger.operators import ratings
-from pitchledger.operators.elo import SLICE_ROWS, elo
+from pitchledger.operators.elo import elo
+from pitchledger.operators.graphs import connected_components
+from pitchledger.operators.skew import MAX_GROUP_ROWS
 from pitchledger.sources.tables import literal_rows
 from tests.support import MATCHES, random_matches, rows_of
 
 
 def sequential_elo(matches):
     rating, peak, played = defaultdict(lambda: 1500.0), defaultdict(lambda: 1500.0), Counter()
-    for _, competition, _, *teams, home_goals, away_goals in sorted(matches, key=lambda m: (m[2], m[0])):
+    in_order = sorted(matches, key=lambda match: (match[2], match[0]))
+    for _, competition, _, *teams, home_goals, away_goals in in_order:
         home, away = ((competition, team) for team in teams)
         share = 0.5 if home_goals == away_goals else float(home_goals > away_goals)
         gain = 20 * (share - 1 / (1 + 10 ** ((rating[away] - rating[home]) / 400)))
@@ -33,7 +36,7 @@ def assert_close(rows, expected, tolerance):
     assert rows == [tuple(map(about, row)) for row in expected]
 
 
-@pytest.mark.parametrize("slice_rows", [SLICE_ROWS, 25])
+@pytest.mark.parametrize("slice_rows", [MAX_GROUP_ROWS, 25])
 def test_elo_equals_a_sequential_replay_however_it_is_sliced(spark, slice_rows):
     matches = random_matches(900, teams=60, competitions=2, days=90)
     matches += [(10_000, 7, date(1960, 1, 1), "Team 00", "Ясень", 0, 0)]
@@ -41,7 +44,7 @@ def test_elo_equals_a_sequential_replay_however_it_is_sliced(spark, slice_rows):
     assert_close(rows_of(rated), sequential_elo(matches), 1e-8)
 
 
-def test_schedule_adjusted_ratings_solve_the_normal_equations(spark):
+def test_schedule_adjusted_ratings_solve_the_normal_equations(spark, either_way):
     matches = random_matches(150, teams=6)
     expected = []
     for season in (2020, 2021):
@@ -50,7 +53,8 @@ def test_schedule_adjusted_ratings_solve_the_normal_equations(spark):
         design = np.array([[(t == game[3]) - (t == game[4]) for t in teams] for game in games])
         differences = design.T @ [game[5] - game[6] for game in games]
         solution = np.linalg.solve(design.T @ design + 5 * np.eye(len(teams)), differences + 500)
-        expected += zip(itertools.repeat(season), teams, abs(design).sum(axis=0), differences, solution)
+        played = abs(design).sum(axis=0)
+        expected += zip(itertools.repeat(season), teams, played, differences, solution)
     rated = ratings.schedule_adjusted(literal_rows(spark, matches, MATCHES), links_per_shard=2)
     assert_close(rows_of(rated), expected, 1e-6)
 
@@ -81,3 +85,12 @@ def test_pools_follow_chains_of_any_length(spark):
     expected += [(team, "Ray 00", 51, 50) for team in (*star, "Sun")]
     expected += [(team, "B", 2, 2) for team in "Bb"]
     assert rows_of(ratings.pools(literal_rows(spark, matches, MATCHES))) == sorted(expected)
+
+
+@pytest.mark.parametrize("last_edges", [0, 20])
+def test_components_are_found_however_far_the_graph_is_contracted(spark, last_edges):
+    chains = literal_rows(spark, [(n, n + 3) for n in range(240)], "a bigint, b bigint")
+    members = defaultdict(list)
+    for node, component in rows_of(connected_components(chains, last_edges)):
+        members[component].append(node)
+    assert sorted(members.values()) == [list(range(first, 243, 3)) for first in range(3)]

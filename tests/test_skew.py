@@ -10,19 +10,21 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchledger.operators import skew
+from pitchledger.operators.form import recent_form
 from pitchledger.operators.leagues import unplayed_pairings
 from pitchledger.operators.streaks import longest_streaks
+from pitchledger.plans.catalog import defining_sql, named_queries
 from pitchledger.sources.tables import literal_rows
-from tests.support import MATCHES, random_matches, rows_of, table
+from tests.support import MATCHES, assert_same_table, random_matches, rows_of, run_sql, table
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 @pytest.fixture
 def rows(spark):
-    chance = random.Random(2)
+    chance, sparse = random.Random(2), [None] * 6 + [1, 2, 3]
     values = [
-        (number, chance.choice("aaabcd"), chance.randrange(4), chance.choice([None] * 6 + [1, 2, 3]))
+        (number, chance.choice("aaaabcd"), chance.randrange(4), chance.choice(sparse))
         for number in range(400)
     ]
     return literal_rows(spark, values, "id int, key string, points int, value int")
@@ -34,10 +36,23 @@ def final_plan(frame, capsys):
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-def test_shared_places_are_ranks(rows):
+def test_only_oversized_groups_are_split_even_if_their_key_is_null(spark):
+    keys = literal_rows(spark, [(None,)] * 4 + [("hot",)] * 4 + [("mild",)] * 3, "key string")
+    handled = skew.per_group(
+        keys,
+        ["key"],
+        lambda ordinary: ordinary.withColumn("split", F.lit(False)),
+        lambda large: large.withColumn("split", F.lit(True)),
+        limit=3,
+    )
+    assert rows_of(handled) == [(None, True)] * 4 + [("hot", True)] * 4 + [("mild", False)] * 3
+
+
+def test_shared_places_are_ranks(rows, either_way):
     rows = rows.fillna(0)
     rank = F.rank().over(Window.partitionBy("key").orderBy(F.desc("points"), F.desc("value")))
-    assert rows_of(skew.with_shared_places(rows, ["key"], ["points", "value"])) == rows_of(rows, "*", rank)
+    placed = skew.with_shared_places(rows, ["key"], ["points", "value"])
+    assert rows_of(placed) == rows_of(rows, "*", rank)
 
 
 def test_positions_are_row_numbers(rows):
@@ -46,7 +61,7 @@ def test_positions_are_row_numbers(rows):
     assert rows_of(skew.with_positions(rows, order)) == rows_of(rows, "*", number)
 
 
-def test_previous_values_cross_blocks(rows):
+def test_previous_values_cross_blocks(rows, either_way):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     blocked = skew.with_previous(rows, ["key"], ["id"], F.floor(F.col("id") / 7), F.col("value"))
     assert rows_of(blocked) == rows_of(rows, "*", F.last("value", True).over(earlier))
@@ -62,13 +77,18 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, set_conf, ca
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     facts = spark.range(0, 60_000, 1, 8).withColumn("key", key)
-    assert "skew=true" in final_plan(skew.join_lookup(facts, facts.groupBy("key").count(), "key"), capsys)
+    joined = skew.join_lookup(facts, facts.groupBy("key").count(), "key")
+    assert "skew=true" in final_plan(joined, capsys)
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_ids_are_broadcast_only_up_to_the_limit(spark, monkeypatch, capsys, limit, join):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_IDS", limit)
-    assert join in final_plan(spark.range(100).join(skew.id_list(spark.range(10)), "id"), capsys)
+@pytest.mark.parametrize(
+    ("count", "length", "join"),
+    [(10, 5, "BroadcastHashJoin"), (50, 5, "SortMergeJoin"), (1, 1000, "SortMergeJoin")],
+)
+def test_lookups_are_broadcast_only_up_to_a_size(spark, monkeypatch, capsys, count, length, join):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    lookup = skew.lookup_table(spark.range(count).withColumn("name", F.lit("x" * length)))
+    assert join in final_plan(spark.range(100).join(lookup, "id"), capsys)
 
 
 def test_top_rows_are_limited_before_the_shuffle(rows, capsys):
@@ -76,15 +96,20 @@ def test_top_rows_are_limited_before_the_shuffle(rows, capsys):
     assert "row_number(), 2, Partial" in plan.split("Exchange")[1]
 
 
-def test_streaks_are_joined_up_across_slices(spark):
+def test_streaks_are_joined_up_across_slices(spark, either_way):
     matches = random_matches(300, teams=5, days=40)
-    matches += [(5000 + n, 1, date(2020, 8, 20), "Team 00", "Victim", 1, n // 390) for n in range(400)]
+    busy_day = date(2020, 8, 20)
+    matches += [(5000 + n, 1, busy_day, "Team 00", "Victim", 1, n // 390) for n in range(400)]
     games = defaultdict(list)
     for line_id, _, day, home, away, home_goals, away_goals in matches:
         games[home].append((day, line_id, home_goals - away_goals))
         games[away].append((day, line_id, away_goals - home_goals))
 
-    kinds = {"winning": lambda g: g[2] > 0, "unbeaten": lambda g: g[2] >= 0, "losing": lambda g: g[2] < 0}
+    kinds = {
+        "winning": lambda game: game[2] > 0,
+        "unbeaten": lambda game: game[2] >= 0,
+        "losing": lambda game: game[2] < 0,
+    }
     expected = []
     for (team, played), (kind, holds) in itertools.product(games.items(), kinds.items()):
         runs = [list(run) for held, run in itertools.groupby(sorted(played), holds) if held]
@@ -93,6 +118,36 @@ def test_streaks_are_joined_up_across_slices(spark):
     assert rows_of(longest_streaks(literal_rows(spark, matches, MATCHES))) == sorted(expected)
 
 
+def test_recent_form_holds_on_days_with_many_matches(spark, either_way):
+    matches = random_matches(400, teams=16, days=12)
+
+    def form(team, today):
+        games = sorted(
+            (day, line_id, (home_goals - away_goals) * (1 if team == home else -1))
+            for line_id, _, day, home, away, home_goals, away_goals in matches
+            if team in (home, away) and day < today
+        )[-5:]
+        margins = [margin for *_, margin in games]
+        earned = sum(3 if margin > 0 else margin == 0 for margin in margins)
+        return len(games), earned, sum(margins), (today - games[-1][0]).days if games else None
+
+    expected = [(n, *form(home, day), *form(away, day)) for n, _, day, home, away, *_ in matches]
+    found = recent_form(literal_rows(spark, matches, MATCHES)).drop("label")
+    assert rows_of(found) == sorted(expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["standings_progression", "page_fetch_health", "page_score_changes", "stream_request_outcomes"],
+)
+def test_queries_hold_when_nothing_counts_as_small(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    query = named_queries()[name]
+    expected = run_sql(awkward_tables, defining_sql(query))
+    assert_same_table(query(spark, awkward_tables).toArrow(), expected)
+
+
 def test_unplayed_pairings_are_found_across_rosters(spark):
     matches = random_matches(400, teams=25, days=300)
     league = table(spark, "competitions", [(0, "League", "league", None, 1, None, None)])
