@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from pitchledger.errors import PitchledgerError
 from pitchledger.jobs import end_to_end, merge, prepare, publish, scrape, totals, training
-from pitchledger.models.forest import ForestSettings
+from pitchledger.models.classifiers import ForestSettings
 from pitchledger.models.registry import load_model
 from pitchledger.operators.cards import SeasonCalendar
 from pitchledger.plans.catalog import named_queries
@@ -43,8 +43,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pitchledger").setLevel(logging.INFO)
+    spark = build_session(f"pitchledger {arguments.command}", arguments.master)
     try:
-        arguments.run(build_session(f"pitchledger {arguments.command}", arguments.master), arguments)
+        arguments.run(spark, arguments)
     except PitchledgerError as error:
         print(f"pitchledger: {error}", file=sys.stderr)
         return 1
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> Parser:
     """The parser of all commands."""
     parser = Parser(prog="pitchledger", description="Football results on Spark.")
-    parser.add_argument("--master", help="Spark master; by default the one Spark is configured with")
+    parser.add_argument("--master", help="Spark master; by default the configured one")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *option_groups: Callable[[Parser], None]) -> Parser:
@@ -80,18 +81,19 @@ def build_parser() -> Parser:
     command("replay", _replay, _tables, _output, _window_options).add_argument(
         "--batch-size", type=int, required=True, help="messages per batch"
     )
-    command("compact", _compact, _output).add_argument(
-        "--totals", required=True, help="the output folder of totals or replay"
+    command("compact", _compact, _totals_folder, _output)
+    command("backfill", _backfill, _tables, _totals_folder, _output, _window_options)
+    command("follow", _follow, _channel, _run_options).add_argument(
+        "job", choices=_MESSAGE_FOLLOWERS
     )
-    command("follow", _follow, _channel, _run_options).add_argument("job", choices=_MESSAGE_FOLLOWERS)
     command("follow-matches", _follow_matches, _channel, _tables, _run_options)
     command("follow-requests", _follow_requests, _channel, _tables, _run_options)
     command("follow-pages", _follow_pages, _tables, _run_options, _calendar_options)
     command("follow-model", _follow_model, _channel, _model, _run_options)
 
-    command("train", _train, _csv_options, _model, _forest_options).add_argument(
-        "--prepared", required=True, help="the output of prepare"
-    )
+    train = command("train", _train, _csv_options, _model, _forest_options)
+    train.add_argument("--prepared", required=True, help="the output of prepare")
+    train.add_argument("--portable", action="store_true", help="save a plain MLlib pipeline")
     command("predict", _predict, _model).add_argument("teams", nargs=2, help="home and away team")
     command("predict-table", _predict_table, _model, _output).add_argument(
         "--pairs", required=True, help="a Parquet table with home_team and away_team"
@@ -154,6 +156,12 @@ def _compact(spark: SparkSession, given: Arguments) -> None:
     totals.compact_totals(spark, StreamRun(given.totals), given.output)
 
 
+def _backfill(spark: SparkSession, given: Arguments) -> None:
+    """Store corrections to the closed windows for messages that came too late."""
+    archive = read_table(spark, given.tables, "match_messages")
+    totals.backfill_totals(archive, StreamRun(given.totals), given.output, _window_rules(given))
+
+
 def _follow(spark: SparkSession, given: Arguments) -> None:
     """Keep one of several tables up to date from the result messages."""
     await_all(_MESSAGE_FOLLOWERS[given.job](given.channel.stream(spark), _run(given)))
@@ -162,7 +170,8 @@ def _follow(spark: SparkSession, given: Arguments) -> None:
 def _follow_matches(spark: SparkSession, given: Arguments) -> None:
     """Append valid messages, enriched, to a table, and the others to a quarantine."""
     competitions = read_table(spark, given.tables, "competitions")
-    await_all(*scores.start_prepared_matches(given.channel.stream(spark), competitions, _run(given)))
+    messages = given.channel.stream(spark)
+    await_all(*scores.start_prepared_matches(messages, competitions, _run(given)))
 
 
 def _follow_requests(spark: SparkSession, given: Arguments) -> None:
@@ -185,7 +194,9 @@ def _follow_model(spark: SparkSession, given: Arguments) -> None:
 
 def _train(spark: SparkSession, given: Arguments) -> None:
     """Train the outcome model on a prepared table, test it on CSV results and save it."""
-    training.train_and_test(spark, given.prepared, _csv(given), given.model, _forest(given))
+    training.train_and_test(
+        spark, given.prepared, _csv(given), given.model, _forest(given), given.portable
+    )
 
 
 def _predict(spark: SparkSession, given: Arguments) -> None:
@@ -232,6 +243,10 @@ def _output(parser: Parser) -> None:
     parser.add_argument("--output", required=True, help="the folder to write to")
 
 
+def _totals_folder(parser: Parser) -> None:
+    parser.add_argument("--totals", required=True, help="the output folder of totals or replay")
+
+
 def _model(parser: Parser) -> None:
     parser.add_argument("--model", required=True, help="the folder of the model or model registry")
 

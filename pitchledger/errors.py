@@ -21,6 +21,10 @@ class NoTrainingDataError(PitchledgerError, ValueError):
     """A model was asked to learn from no matches."""
 
 
+class TooManyTeamsError(PitchledgerError, ValueError):
+    """A model that keeps every team name in memory was given more names than it can hold."""
+
+
 class ModelLoadError(PitchledgerError):
     """A saved model is absent, incomplete or unreadable."""
 

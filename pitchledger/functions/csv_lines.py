@@ -15,6 +15,11 @@ def split_lines(text: ColumnOrName) -> Column:
     return F.split(text, r"\r?\n")
 
 
+def split_chunks(text: ColumnOrName, lines: int) -> Column:
+    """A file in pieces of that many whole lines, endings included; the last may have fewer."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{lines}}}+"), 0)
+
+
 def header_line(text: ColumnOrName) -> Column:
     """The first line of a file, without byte order mark and ending."""
     return F.regexp_extract(text, r"\A\x{FEFF}?+([^\n]*?)(?:\r?\n|\z)", 1)

@@ -10,7 +10,7 @@ from pitchledger.functions.outcomes import PROBABILITIES
 from pitchledger.jobs.publish import publish_csv
 from pitchledger.jobs.scrape import export_season
 from pitchledger.jobs.training import predict, train
-from pitchledger.models.forest import ForestSettings
+from pitchledger.models.classifiers import ForestSettings
 from pitchledger.operators.cards import CURRENT_SEASON, SeasonCalendar, upcoming_fixtures
 from pitchledger.operators.cleaning import prepare
 from pitchledger.schema import FIXTURE

@@ -74,3 +74,15 @@ def compact_totals(spark: SparkSession, run: StreamRun, output: str) -> DataFram
     """
     monthly = totals.monthly_totals(totals.read_closed_windows(spark, run))
     return write_parquet(monthly.hint("rebalance", "month_start"), output)
+
+
+def backfill_totals(
+    archive: DataFrame, run: StreamRun, output: str, rules: WindowRules = WindowRules()
+) -> DataFrame:
+    """Store the corrections to the closed windows that late messages call for, and return them.
+
+    They come from the archive of all messages and replace the earlier corrections, so the job can
+    run at any time and as often as wanted. The stream's own files stay as they are.
+    """
+    closed = totals.read_closed_windows(archive.sparkSession, run)
+    return write_parquet(totals.missed_totals(closed, archive, rules), output)

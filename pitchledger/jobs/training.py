@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.functions.outcomes import PROBABILITIES, label_caption
+from pitchledger.models.categorical import CategoricalForest
+from pitchledger.models.classifiers import ForestSettings
 from pitchledger.models.encoding import with_label
 from pitchledger.models.evaluation import accuracy, evaluate
-from pitchledger.models.forest import LEVEL_COLUMNS, ForestSettings, OutcomeForest, TrainingSet
-from pitchledger.models.registry import ModelRegistry, load_model
+from pitchledger.models.forest import LEVEL_COLUMNS, OutcomeForest, TrainingSet
+from pitchledger.models.registry import ModelRegistry, OutcomeModel, load_model
 from pitchledger.operators.exports import repair
 from pitchledger.operators.matches import overlay
 from pitchledger.schema import PAIR, SCORES
@@ -29,13 +31,23 @@ _REFRESH_SCHEMA = (
 
 
 def train(
-    spark: SparkSession, prepared: str, model_path: str, settings: ForestSettings = ForestSettings()
-) -> OutcomeForest:
-    """Fit the forest on a prepared Parquet table and save it, in place of any earlier model."""
-    training = TrainingSet.of(with_label(read_parquet(spark, prepared)))
-    model = OutcomeForest.fit(training, settings)
+    spark: SparkSession,
+    prepared: str,
+    model_path: str,
+    settings: ForestSettings = ForestSettings(),
+    portable: bool = False,
+) -> OutcomeModel:
+    """Fit the forest on a prepared Parquet table and save it, in place of any earlier model.
+
+    A ``portable`` model is a plain MLlib pipeline, which limits the number of team names.
+    """
+    labelled = with_label(read_parquet(spark, prepared))
+    if portable:
+        model = CategoricalForest.fit(labelled, settings)
+    else:
+        model = OutcomeForest.fit(TrainingSet.of(labelled), settings)
     model.save(model_path)
-    logger.info("saved a forest trained on %d matches at %s", training.rows, model_path)
+    logger.info("saved a forest trained on %s at %s", prepared, model_path)
     return model
 
 
@@ -45,6 +57,7 @@ def train_and_test(
     test: CsvInput,
     model_path: str,
     settings: ForestSettings = ForestSettings(),
+    portable: bool = False,
 ) -> DataFrame:
     """:func:`train`, then score the test CSV; returns its rows with the overall ``accuracy``.
 
@@ -52,7 +65,7 @@ def train_and_test(
     Swapped exports are repaired first; without an ``export_id`` column each file is one export.
     """
     labelled = with_label(_read_test_rows(spark, test))
-    model = train(spark, prepared, model_path, settings)
+    model = train(spark, prepared, model_path, settings, portable)
     scored, measured = materialize_measured(
         model.predict(labelled).select(*labelled.columns, *PROBABILITIES, "prediction"),
         accuracy=accuracy(),
@@ -97,7 +110,8 @@ def refresh(
 
     def judged(model: OutcomeForest, train_rows: int) -> tuple[OutcomeForest, dict]:
         tested = evaluate(model.predict(test))
-        return model, {"train_rows": train_rows, "test_rows": tested.rows, "accuracy": tested.accuracy}
+        facts = {"train_rows": train_rows, "test_rows": tested.rows, "accuracy": tested.accuracy}
+        return model, facts
 
     def fitted(matches: DataFrame) -> tuple[OutcomeForest, dict]:
         training = TrainingSet.of(with_label(matches.where(before)))
@@ -110,7 +124,9 @@ def refresh(
         registry.put_in_service(registry.add(model, facts))
         return facts
 
-    old, (candidate, new) = concurrently(spark, judge_incumbent, lambda: fitted(overlay(history, season)))
+    old, (candidate, new) = concurrently(
+        spark, judge_incumbent, lambda: fitted(overlay(history, season))
+    )
     version = registry.add(candidate, new)
     if better := bool(new["test_rows"]) and new["accuracy"] > old["accuracy"]:
         registry.put_in_service(version)

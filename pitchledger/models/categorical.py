@@ -1,0 +1,75 @@
+"""The outcome forest as one self-contained MLlib pipeline, for a league or a few.
+
+Here each team name is a category of its own inside the trees. The saved pipeline needs nothing but
+MLlib to be applied, and pipelines of the same shape that were fitted elsewhere load here. It holds
+all names in memory, so beyond a few thousand of them use ``OutcomeForest``.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StringIndexer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pitchledger.errors import NoTrainingDataError, TooManyTeamsError
+from pitchledger.models.classifiers import (
+    ForestSettings,
+    classify,
+    forest_stages,
+    reading_model,
+    with_three_classes,
+)
+from pitchledger.operators.matches import mentions
+from pitchledger.schema import PAIR
+from pitchledger.sources.storage import materialize
+
+MAX_CATEGORIES = 2000
+
+
+@dataclass(frozen=True)
+class CategoricalForest:
+    """A fitted pipeline from ``home_team`` and ``away_team`` to outcome probabilities."""
+
+    pipeline: PipelineModel
+
+    @classmethod
+    def fit(
+        cls, labelled: DataFrame, settings: ForestSettings = ForestSettings()
+    ) -> "CategoricalForest":
+        """Index the names and grow the forest. Unseen and null names share one extra category.
+
+        Raises:
+            NoTrainingDataError: if a side has no names.
+            TooManyTeamsError: if a side has more than ``MAX_CATEGORIES``.
+        """
+        rows = materialize(labelled.select(*PAIR, "label"))
+        per_side = mentions(rows).groupBy("side").agg(F.count_distinct("team")).collect()
+        sizes = [size for _, size in per_side]
+        if not min(sizes, default=0):
+            raise NoTrainingDataError("there are no matches to learn from")
+        if max(sizes) > MAX_CATEGORIES:
+            raise TooManyTeamsError(f"{max(sizes)} names are too many to be categories of a tree")
+
+        indexes = [f"{name}_index" for name in PAIR]
+        indexer = StringIndexer(inputCols=list(PAIR), outputCols=indexes, handleInvalid="keep")
+        stages = [indexer, *forest_stages(indexes, settings, bins=max(sizes) + 1)]
+        return cls(Pipeline(stages=stages).fit(with_three_classes(rows)))
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add the three probabilities and the ``prediction``."""
+        return classify(self.pipeline, pairs)
+
+    def save(self, path: str) -> None:
+        """Store the pipeline in MLlib's own layout, in place of any earlier model."""
+        self.pipeline.write().overwrite().save(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CategoricalForest":
+        """Read a saved pipeline.
+
+        Raises:
+            ModelLoadError: if it is absent or damaged.
+        """
+        with reading_model(path):
+            return cls(PipelineModel.read().session(spark).load(path))

@@ -5,7 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.outcomes import LABELS, OUTCOME_COUNTS, PROBABILITIES, outcome_counts
+from pitchledger.functions.outcomes import (
+    LABELS,
+    OUTCOME_COUNTS,
+    PROBABILITIES,
+    RESULTS,
+    outcome_counts,
+)
 
 # A probability is raised to this before its logarithm is taken.
 MIN_PROBABILITY = 1e-15
@@ -52,12 +58,38 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
         actual = F.col("label") == label
         split = [F.count_if(actual & (F.col("prediction") == guess)) for guess in LABELS]
         correct, support = split[LABELS.index(label)], F.count_if(actual)
+        predicted = F.count_if(F.col("prediction") == label)
         return F.struct(
             F.lit(label).alias("label"),
             support.alias("support"),
             *(count.alias(name) for count, name in zip(split, _PREDICTED)),
-            F.try_divide(correct, F.count_if(F.col("prediction") == label)).alias("class_precision"),
+            F.try_divide(correct, predicted).alias("class_precision"),
             F.try_divide(correct, support).alias("class_recall"),
         )
 
     return scored.agg(F.array(*map(row, LABELS)).alias("rows")).select(F.inline("rows"))
+
+
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """Per outcome and band of predicted probability, how often that outcome really came.
+
+    A model can be taken at its word where ``mean_probability`` and ``observed_share`` agree.
+    """
+    per_outcome = (
+        F.struct(
+            F.lit(result).alias("result"),
+            F.col(name).alias("probability"),
+            (F.col("label") == label).cast("double").alias("happened"),
+        )
+        for result, name, label in zip(RESULTS, PROBABILITIES, LABELS)
+    )
+    band = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)) / bins
+    return (
+        scored.select(F.inline(F.array(*per_outcome)))
+        .groupBy("result", band.alias("band_start"))
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg("happened").alias("observed_share"),
+        )
+    )

@@ -12,20 +12,22 @@ its results, and the forest cuts the levels. Two things follow:
 
 from dataclasses import asdict, dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchledger.errors import MissingInputError, ModelLoadError, NoTrainingDataError
-from pitchledger.functions.outcomes import DRAW, LABELS, PROBABILITIES, RESULTS, likeliest_label
+from pitchledger.errors import ModelLoadError, NoTrainingDataError
+from pitchledger.functions.outcomes import DRAW, LABELS, PROBABILITIES, RESULTS
+from pitchledger.models.classifiers import (
+    ForestSettings,
+    classify,
+    forest_stages,
+    reading_model,
+    with_three_classes,
+)
 from pitchledger.models.encoding import look_up_sides
 from pitchledger.operators.matches import mentions
-from pitchledger.operators.shaping import computed_once, sums
+from pitchledger.operators.shaping import sums
 from pitchledger.operators.skew import lookup_table
 from pitchledger.schema import PAIR, SIDES
 from pitchledger.session import concurrently
@@ -41,17 +43,6 @@ LEVEL_COLUMNS = ("home_level", "away_level")
 PRIOR_MATCHES = 20
 
 _DICTIONARY_SCHEMA = "side string, team string, level double"
-# Tells MLlib that there are three classes even if the training data lacks one.
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(RESULTS)}}
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """The size of the forest and the seed of its random choices."""
-
-    num_trees: int = 100
-    max_depth: int = 5
-    seed: int = 42
 
 
 @dataclass(frozen=True)
@@ -133,25 +124,18 @@ class OutcomeForest:
     settings: ForestSettings
 
     @classmethod
-    def fit(cls, training: TrainingSet, settings: ForestSettings = ForestSettings()) -> "OutcomeForest":
+    def fit(
+        cls, training: TrainingSet, settings: ForestSettings = ForestSettings()
+    ) -> "OutcomeForest":
         """Grow the forest."""
-        classifier = RandomForestClassifier(
-            numTrees=settings.num_trees,
-            maxDepth=settings.max_depth,
-            maxBins=LEVELS,
-            weightCol="weight",
-            seed=settings.seed,
-        )
-        assembler = VectorAssembler(inputCols=list(LEVEL_COLUMNS), outputCol="features")
-        cells = training.cells.withMetadata("label", _LABEL_METADATA)
-        return cls(training.levels, Pipeline(stages=[assembler, classifier]).fit(cells), settings)
+        pipeline = Pipeline(stages=forest_stages(LEVEL_COLUMNS, settings, LEVELS, "weight"))
+        return cls(training.levels, pipeline.fit(with_three_classes(training.cells)), settings)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the three probabilities and the ``prediction``, besides levels and known flags."""
         encoded = self.levels.encode(pairs)
         scored = encoded.join(self.answers(), list(LEVEL_COLUMNS), "left")
-        prediction = likeliest_label(*PROBABILITIES).alias("prediction")
-        return scored.select(*encoded.columns, *PROBABILITIES, prediction)
+        return scored.select(*encoded.columns, *PROBABILITIES, "prediction")
 
     def answers(self) -> DataFrame:
         """The probabilities for every possible input: at most 51 x 51 rows, marked for broadcast.
@@ -164,9 +148,7 @@ class OutcomeForest:
             .withColumn("home_level", F.explode("levels"))
             .select("home_level", F.explode("levels").alias("away_level"))
         )
-        scored = computed_once(self.pipeline.transform(inputs), p=vector_to_array("probability"))
-        probabilities = (F.col("p")[index].alias(name) for index, name in enumerate(PROBABILITIES))
-        return F.broadcast(scored.select(*LEVEL_COLUMNS, *probabilities))
+        return F.broadcast(classify(self.pipeline, inputs))
 
     @property
     def importances(self) -> dict[str, float]:
@@ -195,7 +177,7 @@ class OutcomeForest:
         Raises:
             ModelLoadError: if it is absent, incomplete or damaged.
         """
-        try:
+        with reading_model(path):
             note = storage.read_note(spark, f"{path}/model.json")
             if not note or not note["complete"]:
                 raise ModelLoadError(f"no complete outcome model at {path}")
@@ -205,8 +187,6 @@ class OutcomeForest:
                 PipelineModel.load(f"{path}/pipeline"),
                 ForestSettings(**note["settings"]),
             )
-        except (KeyError, ValueError, MissingInputError, PySparkException, Py4JJavaError) as error:
-            raise ModelLoadError(f"the outcome model at {path} is damaged: {error}") from error
 
     @property
     def _spark(self) -> SparkSession:

@@ -3,13 +3,12 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.outcomes import LABELS, PROBABILITIES, likeliest_label
+from pitchledger.functions.outcomes import LABELS, PROBABILITIES
+from pitchledger.models.classifiers import classify
 from pitchledger.operators.form import look_back
-from pitchledger.operators.shaping import computed_once
 from pitchledger.schema import SIDES
 from pitchledger.sources.tables import literal_rows
 
@@ -54,8 +53,4 @@ def fit_form_model(features: DataFrame) -> PipelineModel:
 
 def predict_from_form(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Each match's ``line_id`` and ``label``, with three probabilities and the ``prediction``."""
-    scored = computed_once(model.transform(features), p=vector_to_array("probability"))
-    probabilities = (F.col("p")[index].alias(name) for index, name in enumerate(PROBABILITIES))
-    return scored.select("line_id", "label", *probabilities).withColumn(
-        "prediction", likeliest_label(*PROBABILITIES)
-    )
+    return classify(model, features).select("line_id", "label", *PROBABILITIES, "prediction")

@@ -4,15 +4,18 @@ This is Maher's Poisson model ("Modelling association football scores", 1982) wi
 that pulls every strength toward 1. A defence above 1 concedes more than the average.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.errors import ModelLoadError
+from pitchledger.functions.validity import MAX_SCORE
 from pitchledger.operators.graphs import open_graph
 from pitchledger.operators.matches import appearances
 from pitchledger.operators.shaping import sums
+from pitchledger.operators.skew import lookup_table
 from pitchledger.schema import PAIR, SCORES, SIDES
 from pitchledger.sources import storage
 from pitchledger.sources.files import read_parquet, write_parquet
@@ -43,16 +46,18 @@ class GoalsModel:
 
         with open_graph(_duels(pairs, venue_goals), *sums("goals")) as graph:
             attacks = (F.col("key.role") == "attack").alias("attacks")
-            state = graph.nodes.select("node", "shards", "goals", attacks, F.lit(1.0).alias("value"))
+            state = graph.nodes.select("node", "shards", "goals", attacks)
+            state = state.withColumn("value", F.lit(1.0))
             estimate = (F.col("goals") + prior_goals) / (F.col("received") + prior_goals)
             for attackers_turn in (True, False) * sweeps:
-                value = F.when(F.col("attacks") == attackers_turn, estimate).otherwise(F.col("value"))
+                its_turn = F.col("attacks") == attackers_turn
+                value = F.when(its_turn, estimate).otherwise(F.col("value"))
                 exchanged = graph.exchange(state, F.col("value"))
                 state = storage.materialize(exchanged.withColumn("value", value).drop("received"))
 
         by_role = (F.max(F.when(F.col("key.role") == r, F.col("value"))).alias(r) for r in ROLES)
         strengths = graph.nodes.join(state, "node").groupBy(F.col("key.team").alias("team"))
-        return cls(storage.materialize(strengths.agg(*by_role)), venue_goals)
+        return cls(lookup_table(strengths.agg(*by_role)), venue_goals)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``expected_home_goals`` and ``expected_away_goals``. Unseen teams are average."""
@@ -68,6 +73,16 @@ class GoalsModel:
 
         return joined.select(*pairs.columns, expected("home", "away"), expected("away", "home"))
 
+    def with_score_probability(self, matches: DataFrame) -> DataFrame:
+        """:meth:`predict` for valid matches, adding the ``probability`` of their exact score."""
+        log_factorials = F.lit([math.lgamma(goals + 1) for goals in range(MAX_SCORE + 1)])
+
+        def log_poisson(side: str) -> Column:
+            goals, expected = F.col(f"{side}_goals"), F.col(f"expected_{side}_goals")
+            return goals * F.log(expected) - expected - log_factorials[goals]
+
+        return self.predict(matches).withColumn("probability", F.exp(sum(map(log_poisson, SIDES))))
+
     def save(self, path: str) -> None:
         """Store the strengths and the venue averages, in place of any earlier ones."""
         write_parquet(self.strengths, f"{path}/strengths")

@@ -6,16 +6,19 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from pitchledger.errors import ModelLoadError
+from pitchledger.models.categorical import CategoricalForest
 from pitchledger.models.forest import OutcomeForest
 from pitchledger.sources import storage
 
+OutcomeModel = OutcomeForest | CategoricalForest
+
 
 @dataclass(frozen=True)
 class ModelRegistry:
     """A folder in which nothing is ever overwritten, written by one job at a time.
 
     A version counts once its description exists, which is written after the model. Putting one in
-    service adds a single small file. So wherever a job stops, the last model in service still loads.
+    service adds one small file. So wherever a job stops, the last model in service still loads.
     """
 
     spark: SparkSession
@@ -60,9 +63,12 @@ class ModelRegistry:
         return max((int(stem) for stem in stems if stem.isdigit()), default=0)
 
 
-def load_model(spark: SparkSession, path: str) -> OutcomeForest:
-    """The model saved at ``path``, or the one in service if ``path`` is a registry."""
+def load_model(spark: SparkSession, path: str) -> OutcomeModel:
+    """The model of either kind saved at ``path``, or the one in service if it is a registry."""
     registry = ModelRegistry(spark, path)
     if registry.version_in_service() is not None:
         return registry.load_in_service()
+    parts = storage.list_names(spark, path)
+    if "stages" in parts and "model.json" not in parts:
+        return CategoricalForest.load(spark, path)
     return OutcomeForest.load(spark, path)

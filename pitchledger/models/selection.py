@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.outcomes import score_label
 from pitchledger.functions.periods import season_year
+from pitchledger.models.classifiers import ForestSettings
 from pitchledger.models.evaluation import Evaluation, evaluate
-from pitchledger.models.forest import ForestSettings, OutcomeForest, TrainingSet
+from pitchledger.models.forest import OutcomeForest, TrainingSet
 from pitchledger.schema import PAIR
 from pitchledger.session import concurrently
 from pitchledger.sources.storage import materialize_measured

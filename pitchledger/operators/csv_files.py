@@ -7,6 +7,7 @@ from pitchledger.functions.csv_lines import (
     column_names,
     header_line,
     narrowest_type,
+    split_chunks,
     split_fields,
     split_lines,
 )
@@ -87,22 +88,13 @@ def _data_lines(files: DataFrame) -> DataFrame:
     Lines are dealt out in chunks before they are parsed, so one huge file is work for many tasks.
     """
     kept = [*_file_columns(files), "header"]
-    split = computed_once(
-        files.where(F.col("csv_text").isNotNull()),
-        header=column_names(header_line("csv_text")),
-        lines=split_lines("csv_text"),
-    )
-    chunks = F.transform(
-        F.sequence(F.lit(1), F.size("lines"), F.lit(_LINES_PER_CHUNK)),
-        lambda first: F.struct(
-            first.alias("first_line_no"), F.slice("lines", first, _LINES_PER_CHUNK).alias("chunk")
-        ),
-    )
+    chunks = F.posexplode(split_chunks("csv_text", _LINES_PER_CHUNK)).alias("chunk_no", "chunk")
     lines = (
-        split.select(*kept, F.inline(chunks))
+        files.withColumn("header", column_names(header_line("csv_text")))
+        .select(*kept, chunks)
         .hint("rebalance")
-        .select(*kept, "first_line_no", F.posexplode("chunk").alias("offset", "line"))
-        .withColumn("line_no", F.col("first_line_no") + F.col("offset"))
+        .select(*kept, "chunk_no", F.posexplode(split_lines("chunk")).alias("offset", "line"))
+        .withColumn("line_no", F.col("chunk_no") * _LINES_PER_CHUNK + F.col("offset") + 1)
         .where((F.col("line_no") > 1) & (F.col("line") != ""))
     )
     fits_header = F.array_size("fields") == F.array_size("header")

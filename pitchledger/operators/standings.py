@@ -10,7 +10,7 @@ from pitchledger.functions.outcomes import points
 from pitchledger.functions.periods import season_year
 from pitchledger.operators.matches import appearances
 from pitchledger.operators.skew import lookup_table, with_shared_places
-from pitchledger.schema import LEAGUE_SEASON
+from pitchledger.schema import LEAGUE_SEASON, PAIR, SCORES, SIDES
 from pitchledger.sources.storage import materialize
 
 TIE_BREAKERS = ("points", "goal_difference", "goals_for")
@@ -41,6 +41,29 @@ def league_tables(matches: DataFrame) -> DataFrame:
     return with_shared_places(records, LEAGUE_SEASON, TIE_BREAKERS)
 
 
+def head_to_head_tables(matches: DataFrame) -> DataFrame:
+    """:func:`league_tables` by the rule that many leagues use for teams that are level on points.
+
+    Such teams are ordered first by the points and the goal difference from their matches among
+    themselves, ``tie_points`` and ``tie_goal_difference``, and only then by all their goals.
+    """
+    team = [*LEAGUE_SEASON, "team"]
+    games = materialize(
+        matches.select("competition_id", season_year().alias("season_year"), *PAIR, *SCORES)
+    )
+    records = materialize(team_records(games, LEAGUE_SEASON).select(*team, "played", *TIE_BREAKERS))
+    for side in SIDES:
+        key = [*LEAGUE_SEASON, f"{side}_team"]
+        games = games.join(records.select(*team, "points").toDF(*key, f"{side}_points"), key)
+    among_level = team_records(games.where("home_points = away_points"), LEAGUE_SEASON)
+
+    ties = {f"tie_{name}": F.col(name) for name in ("points", "goal_difference")}
+    order = ["points", *ties, "goal_difference", "goals_for"]
+    tables = records.join(among_level.withColumns(ties).select(*team, *ties), team, "left")
+    tables = tables.fillna(0, list(ties)).select(*team, "played", *order)
+    return with_shared_places(tables, LEAGUE_SEASON, order)
+
+
 def monthly_tables(matches: DataFrame) -> DataFrame:
     """The table at the end of each month in which a competition played, with places gained.
 

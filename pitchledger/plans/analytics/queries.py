@@ -18,6 +18,7 @@ from pitchledger.plans.inputs import read_history_matches, read_season_matches
 from pitchledger.sources.files import write_parquet
 from pitchledger.sources.storage import new_workspace
 from pitchledger.sources.tables import read_table
+from pitchledger.streaming.totals import window_totals
 
 
 def league_standings(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,6 +26,11 @@ def league_standings(spark: SparkSession, tables: str) -> DataFrame:
     return standings.league_tables(read_history_matches(spark, tables))
 
 
+def head_to_head_standings(spark: SparkSession, tables: str) -> DataFrame:
+    """Build the final tables with ties on points decided by the matches among the tied teams."""
+    return standings.head_to_head_tables(read_history_matches(spark, tables))
+
+
 def standings_progression(spark: SparkSession, tables: str) -> DataFrame:
     """Trace every team's points and place from month to month."""
     return standings.monthly_tables(read_history_matches(spark, tables))
@@ -56,6 +62,12 @@ def team_goal_totals(spark: SparkSession, tables: str) -> DataFrame:
     return team_stats.yearly_goal_totals(read_history_matches(spark, tables))
 
 
+def window_goal_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Total home goals per team and ten minutes straight from the archive, without a stream."""
+    totals = window_totals(read_table(spark, tables, "match_messages"))
+    return totals.select("window_start", "window_end", "team", "total_goals")
+
+
 def head_to_head(spark: SparkSession, tables: str) -> DataFrame:
     """Give the record between every two teams that have met."""
     return team_stats.pair_records(read_history_matches(spark, tables))

@@ -38,10 +38,12 @@ FIRST_HELD_OUT_SEASON = 2023
 def train_outcome_model(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save the outcome forest on the prepared history, and test it on the season CSV."""
     folder = new_workspace(spark, "train")
+    history = read_table(spark, tables, "match_history")
+    season = read_table(spark, tables, "season_results").drop("exported_at")
     _, test = concurrently(
         spark,
-        lambda: write_parquet(prepare(read_table(spark, tables, "match_history")), f"{folder}/prepared"),
-        lambda: write_csv(read_table(spark, tables, "season_results").drop("exported_at"), f"{folder}/season"),
+        lambda: write_parquet(prepare(history), f"{folder}/prepared"),
+        lambda: write_csv(season, f"{folder}/season"),
     )
     scored = training.train_and_test(spark, f"{folder}/prepared", test, f"{folder}/model")
     return scored.select("line_id", *PAIR, "label", "prediction", "p_home", "accuracy")
@@ -56,7 +58,8 @@ def predict_requested_matches(spark: SparkSession, tables: str) -> DataFrame:
 
 def prediction_explanations(spark: SparkSession, tables: str) -> DataFrame:
     """Explain each requested prediction by how far the home and the away team moved it."""
-    return explain(_forest_from(_complete_history(spark, tables)), _distinct_requests(spark, tables))
+    model = _forest_from(_complete_history(spark, tables))
+    return explain(model, _distinct_requests(spark, tables))
 
 
 def predict_upcoming_fixtures(spark: SparkSession, tables: str) -> DataFrame:
@@ -99,6 +102,12 @@ def model_confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.confusion_matrix(_forest_from(past).predict(with_label(current)))
 
 
+def model_calibration(spark: SparkSession, tables: str) -> DataFrame:
+    """Check on the current season whether outcomes come as often as the forest says they will."""
+    past, current = _past_and_current(spark, tables)
+    return evaluation.calibration(_forest_from(past).predict(with_label(current)))
+
+
 def model_backtest(spark: SparkSession, tables: str) -> DataFrame:
     """Test the forest on each of the last three seasons, training only on the ones before."""
     return selection.backtest(read_history_matches(spark, tables))
@@ -142,15 +151,21 @@ def expected_goals_model(spark: SparkSession, tables: str) -> DataFrame:
     return model.predict(held_out.select("line_id", *PAIR, *SCORES))
 
 
+def unlikely_scores(spark: SparkSession, tables: str, below: float = 1e-4) -> DataFrame:
+    """Find this season's valid scores that are too improbable for their teams to pass unchecked."""
+    past, current = _past_and_current(spark, tables)
+    judged = GoalsModel.fit(past).with_score_probability(current)
+    return judged.where(F.col("probability") < below)
+
+
 def per_competition_models(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save one outcome classifier per competition, and score the current season."""
     past, current = _past_and_current(spark, tables)
     folder = new_workspace(spark, "competition-models")
     CompetitionModels.fit(with_label(past)).save(f"{folder}/models")
     scored = CompetitionModels.load(spark, f"{folder}/models").predict(with_label(current))
-    scored = materialize(
-        scored.select("line_id", "competition_id", "train_rows", "label", *PROBABILITIES, "prediction")
-    )
+    columns = ["line_id", "competition_id", "train_rows", "label", *PROBABILITIES, "prediction"]
+    scored = materialize(scored.select(columns))
     write_parquet(accuracy_by_competition(scored), f"{folder}/accuracy")
     logger.info("saved the models and each competition's accuracy under %s", folder)
     return scored

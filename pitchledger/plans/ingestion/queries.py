@@ -13,7 +13,7 @@ from pitchledger.operators.cards import CARD_FIELDS, extract_cards
 from pitchledger.operators.csv_files import VALUE_COLUMNS
 from pitchledger.operators.matches import history_versions
 from pitchledger.operators.messages import decode_messages
-from pitchledger.schema import FIXTURE, MATCH_FIELDS, PAIR, SCORES
+from pitchledger.schema import MATCH_FIELDS, PAIR, SCORES
 from pitchledger.sources.channels import MessageFolder
 from pitchledger.sources.files import write_csv
 from pitchledger.sources.storage import new_workspace
@@ -21,7 +21,7 @@ from pitchledger.sources.tables import read_table
 
 
 def scrape_results_to_csv(spark: SparkSession, tables: str) -> DataFrame:
-    """Export the results on the latest pages as CSV, with hand-kept rows where a scrape is empty."""
+    """Export the latest pages' results as CSV, with hand-kept rows where a scrape is empty."""
     export = export_season(spark, tables, new_workspace(spark, "export")).export
     rows = export.read(spark).withColumns({name: F.col(name).cast("int") for name in SCORES})
     return rows.select("competition_id", "season", *MATCH_FIELDS, "origin")
@@ -55,8 +55,8 @@ def upsert_season_into_history(spark: SparkSession, tables: str) -> DataFrame:
     folder = new_workspace(spark, "upsert")
     table = MatchTable(spark, f"{folder}/matches")
     table.start_from(read_table(spark, tables, "match_history"))
-    changes = table.merge_exports(read_table(spark, tables, "season_results"), f"{folder}/rejects")
-    return table.read().join(changes, list(FIXTURE), "left").fillna({"merge_action": "kept"})
+    table.merge_exports(read_table(spark, tables, "season_results"), f"{folder}/rejects")
+    return table.read()
 
 
 def csv_files_ingest(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,14 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.jobs.prepare import prepare_with_quarantine
-from pitchledger.operators import csv_files, exports, identity, leagues, page_audit, quality, spellings
+from pitchledger.operators import (
+    csv_files,
+    exports,
+    identity,
+    leagues,
+    page_audit,
+    provenance,
+    quality,
+    spellings,
+)
 from pitchledger.operators.cards import played_cards
 from pitchledger.operators.cleaning import valid_rows
 from pitchledger.operators.matches import feed_matches
+from pitchledger.operators.messages import valid_messages
 from pitchledger.plans.inputs import read_history_matches, read_season_matches
 from pitchledger.schema import PAIR
 from pitchledger.sources.storage import new_workspace
 from pitchledger.sources.tables import read_table
+from pitchledger.streaming.lateness import lateness_tradeoff
 
 
 def csv_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,6 +58,30 @@ def feed_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return quality.reconcile(feed, read_season_matches(spark, tables))
 
 
+def source_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Compare pages, feed and exports by how many results each has, and which has them first."""
+    cards = valid_rows(played_cards(read_table(spark, tables, "result_pages")))
+    keyed = read_table(spark, tables, "match_messages").where("competition_id IS NOT NULL")
+    lines = valid_rows(exports.repair(read_table(spark, tables, "season_results")))
+    return provenance.source_coverage(
+        {
+            "pages": cards.withColumnRenamed("fetched_at", "reported_at"),
+            "feed": valid_messages(keyed).withColumnRenamed("received_at", "reported_at"),
+            "exports": lines.withColumnRenamed("exported_at", "reported_at"),
+        }
+    )
+
+
+def export_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Count what each season export adds to, corrects in and drops from the one before."""
+    return provenance.export_changes(read_table(spark, tables, "season_results"))
+
+
+def watermark_tradeoff(spark: SparkSession, tables: str) -> DataFrame:
+    """Show how many messages and goals each of several watermark delays would have cost."""
+    return lateness_tradeoff(read_table(spark, tables, "match_messages"))
+
+
 def page_fetch_health(spark: SparkSession, tables: str) -> DataFrame:
     """Show how often each page fails or comes back empty, before the fallback hides it."""
     return page_audit.fetch_health(read_table(spark, tables, "result_pages"))
@@ -79,7 +114,7 @@ def unseen_team_suggestions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def team_identity_resolution(spark: SparkSession, tables: str) -> DataFrame:
-    """Name the real club behind each side of every match in the history, exports, pages and feed."""
+    """Name the real club behind each side of every match in history, exports, pages and feed."""
     return identity.resolve_clubs(
         {
             "history": valid_rows(read_table(spark, tables, "match_history")),

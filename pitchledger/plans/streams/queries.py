@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchledger.functions.periods import utc_month
 from pitchledger.jobs.end_to_end import run_live_path
-from pitchledger.jobs.totals import compact_totals, replay, run_totals
+from pitchledger.jobs.totals import backfill_totals, compact_totals, replay, run_totals
 from pitchledger.models.encoding import with_label
 from pitchledger.models.forest import OutcomeForest, TrainingSet
 from pitchledger.plans.inputs import read_history_matches
@@ -27,6 +27,7 @@ from pitchledger.streaming import bursts, lateness, replays, scores, scoring, se
 from pitchledger.streaming.running import StreamRun, await_all
 
 DELIVERIES = 3
+RESTART_AT = datetime(2026, 1, 1, tzinfo=UTC)
 
 _WINDOW = ("window_start", "window_end", "team")
 
@@ -41,18 +42,23 @@ def stream_goal_totals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_goal_totals_restart(
-    spark: SparkSession, tables: str, restart_at: datetime = datetime(2026, 1, 1, tzinfo=UTC)
+    spark: SparkSession, tables: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
     """Stop and resume the totals: open windows carry on, closed ones are final, late rows drop."""
-    run = _new_run(spark)
-    run_no = F.when(F.col("received_at") < restart_at, 1).otherwise(2)
-    deliveries = Deliveries(read_table(spark, tables, "match_messages"), run_no, run.output("inbox"))
-    for number in deliveries:
-        await_all(totals.start_closed_windows(deliveries.stream, run, tags={"closed_in": number}))
+    run = _close_windows_in_two_runs(read_table(spark, tables, "match_messages"), restart_at)
     closed = totals.read_closed_windows(spark, run, "closed_in int")
     return closed.select(*_WINDOW, "total_goals", "closed_in")
 
 
+def window_totals_backfill(
+    spark: SparkSession, tables: str, restart_at: datetime = RESTART_AT
+) -> DataFrame:
+    """Correct the closed windows for the messages that reached the stream too late."""
+    archive = read_table(spark, tables, "match_messages")
+    run = _close_windows_in_two_runs(archive, restart_at)
+    return backfill_totals(archive, run, run.output("corrections"))
+
+
 def stream_totals_both_sides(spark: SparkSession, tables: str) -> DataFrame:
     """Keep goals scored and conceded per team and ten minutes, counting away sides too."""
     run = _new_run(spark)
@@ -74,7 +80,8 @@ def replay_history_stream(
     """Backfill the closed windows by replaying the history as messages, in time order."""
     history = read_table(spark, tables, "match_history")
     batch_size = batch_size or max(math.ceil(history.count() / DELIVERIES), 1)
-    return replay(history, new_workspace(spark, "replay"), batch_size).select(*_WINDOW, "total_goals")
+    closed = replay(history, new_workspace(spark, "replay"), batch_size)
+    return closed.select(*_WINDOW, "total_goals")
 
 
 def pages_to_live_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -135,11 +142,12 @@ def stream_feed_sessions(spark: SparkSession, tables: str) -> DataFrame:
 def stream_new_results(spark: SparkSession, tables: str) -> DataFrame:
     """Scrape pages as they are fetched, and record each result with the fetch that first had it."""
     pages = read_table(spark, tables, "result_pages")
-    return scores.read_first_sightings(spark, _catch_up(pages, scores.start_first_sightings, "fetched_at"))
+    run = _catch_up(pages, scores.start_first_sightings, "fetched_at")
+    return scores.read_first_sightings(spark, run)
 
 
 def stream_request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
-    """Settle each prediction request against the first result of its pair in the next seven days."""
+    """Settle each prediction request against its pair's first result in the next seven days."""
     run = _new_run(spark)
     requests = stream_table(spark, tables, "prediction_requests")
     await_all(settlement.start_settlement(requests, _archive(tables).stream(spark), run))
@@ -164,6 +172,15 @@ def _new_run(spark: SparkSession) -> StreamRun:
     return StreamRun(new_workspace(spark, "stream"))
 
 
+def _close_windows_in_two_runs(messages: DataFrame, restart_at: datetime) -> StreamRun:
+    run = _new_run(messages.sparkSession)
+    run_no = F.when(F.col("received_at") < restart_at, 1).otherwise(2)
+    deliveries = Deliveries(messages, run_no, run.output("inbox"))
+    for number in deliveries:
+        await_all(totals.start_closed_windows(deliveries.stream, run, tags={"closed_in": number}))
+    return run
+
+
 def _catch_up(
     rows: DataFrame,
     start: Callable[[DataFrame, StreamRun], StreamingQuery],

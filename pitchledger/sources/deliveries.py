@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from pitchledger.sources import storage
 from pitchledger.sources.tables import stream_files
@@ -23,7 +22,7 @@ class Deliveries:
             run_job(deliveries.stream)
 
     Args:
-        rows: the table to deliver, with an id as its first column.
+        rows: the table to deliver, with a unique id as its first column.
         number: a whole number per row, never null; lower numbers are delivered first.
         folder: where the deliveries wait and arrive. Given the same folder again, the deliveries
             carry on from the last one that had arrived.
@@ -34,7 +33,10 @@ class Deliveries:
         self._waiting = f"{folder}/waiting"
         self._arrived = f"{folder}/arrived"
         if not storage.exists(self._spark, self._arrived):
-            self._store(rows, number)
+            # Dealt out by id, each delivery is several even files and keeps as many cores busy.
+            numbered = rows.withColumn("delivery", number.cast("bigint"))
+            writer = numbered.repartition(rows.columns[0]).write.partitionBy("delivery")
+            writer.mode("overwrite").parquet(self._waiting)
             storage.make_folder(self._spark, self._arrived)
         self.stream = stream_files(self._spark, self._arrived, rows.schema)
 
@@ -48,14 +50,6 @@ class Deliveries:
             storage.move(self._spark, f"{self._waiting}/{name}", f"{self._arrived}/{name}")
             yield number
 
-    def _store(self, rows: DataFrame, number: Column) -> None:
-        """Write each delivery in several files, so that its batch keeps all cores busy."""
-        cores = self._spark.sparkContext.defaultParallelism
-        lane = F.pmod(F.xxhash64(rows.columns[0]), F.lit(cores))
-        numbered = rows.withColumns({"delivery": number.cast("bigint"), "_lane": lane})
-        writer = numbered.hint("rebalance", "delivery", "_lane").drop("_lane").write
-        writer.partitionBy("delivery").mode("overwrite").parquet(self._waiting)
-
     def _numbers(self, folder: str) -> list[int]:
         names = storage.list_names(self._spark, folder)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))

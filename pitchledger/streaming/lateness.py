@@ -4,17 +4,29 @@ Spark reports only how many pre-aggregated groups it dropped, and keeps none of
 follows the same watermark, so it can count the messages themselves and keep them for a backfill.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchledger.functions.periods import utc_month
-from pitchledger.operators.messages import decode_messages
+from pitchledger.functions.periods import slot_number, utc_month
+from pitchledger.operators.messages import dated_messages, decode_messages
+from pitchledger.operators.shaping import sums
+from pitchledger.operators.skew import lookup_table
+from pitchledger.sources.storage import materialize
 from pitchledger.streaming.running import BatchLedger, StreamRun
 from pitchledger.streaming.totals import WindowRules
 
 SET_ASIDE, LEDGER = "set_aside", "lateness"
 
+CANDIDATE_WAITS = (
+    timedelta(minutes=10),
+    *(timedelta(hours=hours) for hours in (1, 6)),
+    *(timedelta(days=days) for days in (1, 3, 7, 30, 90)),
+)
+
 _STATUSES = ("rejected", "late", "accepted")
 _COUNTS = ("received", *_STATUSES, "late_home_goals")
 
@@ -48,7 +60,7 @@ def start_lateness_audit(
             *(F.count_if(F.col("status") == name).alias(name) for name in _STATUSES),
             F.coalesce(late_goals, F.lit(0)).alias("late_home_goals"),
         )
-        kept = judged.where(F.col("status") != "accepted").select(*messages.columns, "status", "batch")
+        kept = judged.where("status != 'accepted'").select(*messages.columns, "status", "batch")
         writer = kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("status", "batch").parquet(run.output(SET_ASIDE))
         ledger.record(batch_id, {"watermark": watermark, **figures.get})
@@ -58,7 +70,44 @@ def start_lateness_audit(
 
 def read_lateness_report(spark: SparkSession, run: StreamRun) -> DataFrame:
     """One row per batch: the month it began to arrive in, the watermark it met, and its counts."""
-    schema = ", ".join(["delivery_month date", "watermark double", *(f"{n} bigint" for n in _COUNTS)])
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    schema = f"delivery_month date, watermark double, {counts}"
     entries = BatchLedger(spark, run.output(LEDGER)).read(schema).where(F.col("received") > 0)
     watermark = F.timestamp_seconds("watermark").alias("watermark_at")
     return entries.select("delivery_month", watermark, *_COUNTS)
+
+
+def lateness_tradeoff(
+    archive: DataFrame,
+    waits: Sequence[timedelta] = CANDIDATE_WAITS,
+    every: timedelta = timedelta(minutes=1),
+    rules: WindowRules = WindowRules(),
+) -> DataFrame:
+    """How many archived messages each of the ``waits`` would have lost as the watermark's delay.
+
+    A job that starts a batch ``every`` so often judges each message by the greatest event time of
+    the batches before. That follows from the arrival times, so one pass tries all waits at once.
+    """
+    arrivals = materialize(
+        dated_messages(archive)
+        .groupBy(slot_number("received_at", every).alias("batch"), rules.window_end().alias("end"))
+        .agg(F.count("*").alias("messages"), *sums("home_goals"), F.max("event_time").alias("last"))
+    )
+    # One row per batch is all that this window orders, however many messages a batch has.
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.unix_seconds(F.max(F.max("last")).over(earlier))
+    progress = lookup_table(arrivals.groupBy("batch").agg(reached.alias("reached")))
+
+    minutes = F.lit([wait // timedelta(minutes=1) for wait in waits])
+    late = F.col("end") <= F.col("reached") - 60 * F.col("lateness_minutes")
+    return (
+        arrivals.join(progress, "batch")
+        .withColumn("lateness_minutes", F.explode(minutes))
+        .groupBy("lateness_minutes")
+        .agg(
+            *sums("messages"),
+            F.zeroifnull(F.sum(F.when(late, F.col("messages")))).alias("late"),
+            F.zeroifnull(F.sum(F.when(late, F.col("home_goals")))).alias("late_home_goals"),
+        )
+        .withColumn("late_share", F.col("late") / F.col("messages"))
+    )

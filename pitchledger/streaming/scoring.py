@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchledger.functions.outcomes import score_label
-from pitchledger.models.forest import OutcomeForest
+from pitchledger.models.registry import OutcomeModel
 from pitchledger.operators.messages import valid_messages
 from pitchledger.schema import PAIR
 from pitchledger.sources import storage
@@ -23,7 +23,7 @@ _SCHEMA = (
 )
 
 
-def start_scoring(messages: DataFrame, model: OutcomeForest, run: StreamRun) -> StreamingQuery:
+def start_scoring(messages: DataFrame, model: OutcomeModel, run: StreamRun) -> StreamingQuery:
     """Append each valid message with the model's prediction, and record the accuracy so far."""
     spark = messages.sparkSession
     ledger = BatchLedger(spark, run.output(ACCURACY))
@@ -35,7 +35,9 @@ def start_scoring(messages: DataFrame, model: OutcomeForest, run: StreamRun) ->
             return
         counts = Observation()
         scored = model.predict(batch).select(*results.columns, "prediction", hit)
-        scored = scored.observe(counts, F.count("*").alias("scored"), F.count_if("hit").alias("hits"))
+        scored = scored.observe(
+            counts, F.count("*").alias("scored"), F.count_if("hit").alias("hits")
+        )
         scored.write.mode("overwrite").parquet(f"{run.output(SCORED)}/batch={batch_id}")
 
         before = ledger.entry(batch_id - 1)
@@ -54,5 +56,6 @@ def read_scored(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 def read_running_accuracy(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Per batch, the messages ``scored`` up to and including it, the ``hits`` and their share."""
-    entries = BatchLedger(spark, run.output(ACCURACY)).read("batch_id int, scored bigint, hits bigint")
+    ledger = BatchLedger(spark, run.output(ACCURACY))
+    entries = ledger.read("batch_id int, scored bigint, hits bigint")
     return entries.withColumn("accuracy", F.try_divide("hits", "scored"))

@@ -88,7 +88,7 @@ def settle(events: DataFrame, within: timedelta = SETTLE_WITHIN) -> DataFrame:
         events.distinct().withColumns(backward),
         keys=PAIR,
         order=list(backward),
-        block=-slot_number("at", timedelta(hours=1)),
+        block=-slot_number("at", timedelta(minutes=1)),
         value=F.when(~is_request, F.struct("id", "at", "result")),
     )
     waited = F.unix_micros("previous.at") - F.unix_micros("at")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchledger.functions.periods import slot_number, utc_day, utc_month
 from pitchledger.operators.matches import appearances
 from pitchledger.operators.messages import dated_messages, undated_messages
+from pitchledger.operators.shaping import sums
 from pitchledger.schema import SIDES
 from pitchledger.streaming.running import StreamRun, as_interval
 
@@ -138,3 +139,24 @@ def monthly_totals(windows: DataFrame) -> DataFrame:
         F.sum("total_goals").alias("total_goals"),
         F.max("total_goals").alias("best_window_goals"),
     )
+
+
+def missed_totals(
+    closed: DataFrame, archive: DataFrame, rules: WindowRules = WindowRules()
+) -> DataFrame:
+    """The totals, up to the last closed window, that lack messages which the archive has.
+
+    ``streamed_goals`` is what the stream wrote, null if it wrote nothing; ``total_goals`` is right.
+    """
+    last_end = closed.agg(F.max(F.unix_seconds("window_end"))).first()[0]
+    complete = window_totals(archive, rules).where(F.unix_seconds("window_end") <= F.lit(last_end))
+    key = ["window_start", "window_end", "team"]
+    streamed = closed.select(
+        *key, (-F.col("entries")).alias("entries"), F.col("total_goals").alias("streamed_goals")
+    )
+    return (
+        complete.unionByName(streamed, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.sum("entries").alias("missed_entries"), *sums("streamed_goals", "total_goals"))
+        .where(F.col("missed_entries") > 0)
+    )

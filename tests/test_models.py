@@ -5,20 +5,23 @@ import math
 from datetime import date, timedelta
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from pitchledger.errors import ModelLoadError, NoTrainingDataError
+from pitchledger.errors import ModelLoadError, NoTrainingDataError, TooManyTeamsError
 from pitchledger.functions.outcomes import PROBABILITIES
 from pitchledger.jobs import training
-from pitchledger.models import form_model, selection
+from pitchledger.models import categorical, form_model, selection
+from pitchledger.models.categorical import CategoricalForest
+from pitchledger.models.classifiers import ForestSettings
 from pitchledger.models.competition_models import CompetitionModels
 from pitchledger.models.encoding import encode_teams, team_dictionaries, with_label
-from pitchledger.models.evaluation import confusion_matrix, evaluate
+from pitchledger.models.evaluation import calibration, confusion_matrix, evaluate
 from pitchledger.models.explanations import explain
-from pitchledger.models.forest import ForestSettings, OutcomeForest, TrainingSet
+from pitchledger.models.forest import OutcomeForest, TrainingSet
 from pitchledger.models.goals_model import GoalsModel
 from pitchledger.models.projection import project_points
 from pitchledger.models.registry import ModelRegistry, load_model
@@ -125,6 +128,58 @@ def test_a_saved_forest_replaces_the_last_and_predicts_the_same(spark, forest, m
         OutcomeForest.load(spark, str(tmp_path))
 
 
+def test_a_portable_forest_is_a_plain_pipeline(spark, matches, pairs, tmp_path):
+    model = CategoricalForest.fit(matches, ForestSettings(num_trees=30))
+    assert evaluate(model.predict(matches)).accuracy == 1
+    model.save(str(tmp_path))
+    answers = rows_of(model.predict(pairs), *pairs.columns, "prediction")
+    assert len(answers) == pairs.count()
+    for scored in (
+        load_model(spark, str(tmp_path)).predict(pairs),
+        PipelineModel.load(str(tmp_path)).transform(pairs),
+    ):
+        assert rows_of(scored, *pairs.columns, "prediction") == answers
+
+
+def test_a_portable_forest_needs_some_names_but_not_too_many(matches, monkeypatch):
+    with pytest.raises(NoTrainingDataError):
+        CategoricalForest.fit(matches.limit(0))
+    monkeypatch.setattr(categorical, "MAX_CATEGORIES", len(GOALS) - 1)
+    with pytest.raises(TooManyTeamsError):
+        CategoricalForest.fit(matches)
+
+
+def test_calibration_sets_forecasts_against_what_happened(spark):
+    scored = literal_rows(
+        spark,
+        [(0.0, 1.0, 0.0, 0.0), (1.0, 0.5, 0.25, 0.25), (2.0, 0.25, 0.5, 0.25), (2.0, 0.0, 0.5, 0.5)],
+        "label double, p_home double, p_draw double, p_away double",
+    )
+    assert rows_of(calibration(scored, bins=2)) == [
+        ("away_win", 0.0, 3, 0.5 / 3, 1 / 3),
+        ("away_win", 0.5, 1, 0.5, 1.0),
+        ("draw", 0.0, 2, 0.125, 0.5),
+        ("draw", 0.5, 2, 0.5, 0.0),
+        ("home_win", 0.0, 2, 0.125, 0.0),
+        ("home_win", 0.5, 2, 0.75, 0.5),
+    ]
+
+
+def test_score_probabilities_are_poisson_and_expose_a_slipped_digit(spark, matches):
+    scores = [("Strong", "Weak", 3, 0), ("Weak", "Strong", 11, 3), ("New", "Newer", 0, 99)]
+    reported = literal_rows(spark, scores, f"{PAIRS}, home_goals int, away_goals int")
+    judged = GoalsModel.fit(matches).with_score_probability(reported).collect()
+
+    def poisson(goals, expected):
+        return expected**goals * math.exp(-expected) / math.factorial(goals)
+
+    for row in judged:
+        home = poisson(row.home_goals, row.expected_home_goals)
+        away = poisson(row.away_goals, row.expected_away_goals)
+        assert row.probability == pytest.approx(home * away, rel=1e-9, abs=0)
+    assert {row.home_team for row in judged if row.probability < 1e-4} == {"Weak", "New"}
+
+
 def test_contributions_add_up_and_unknown_teams_have_none(forest, pairs):
     rows = {(row.home_team, row.away_team): row for row in explain(forest, pairs).collect()}
     assert len(rows) == pairs.count()
