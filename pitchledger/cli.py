@@ -13,6 +13,7 @@ from pitchledger.jobs import end_to_end, merge, prepare, publish, scrape, totals
 from pitchledger.models.classifiers import ForestSettings
 from pitchledger.models.registry import load_model
 from pitchledger.operators.cards import SeasonCalendar
+from pitchledger.operators.exports import role_check
 from pitchledger.plans.catalog import named_queries
 from pitchledger.plans.inputs import read_history_matches, read_season_matches
 from pitchledger.schema import SIDES
@@ -70,6 +71,9 @@ def build_parser() -> Parser:
         "--quarantine", help="keep only valid matches, and store the other lines here"
     )
     command("publish", _publish, _csv_options, _channel)
+    command("check-exports", _check_exports, _tables, _output).add_argument(
+        "--strict", action="store_true", help="fail, naming them, if any exports are swapped"
+    )
     command("merge", _merge, _tables, _output).add_argument(
         "--rejects", required=True, help="where invalid export lines go"
     )
@@ -128,6 +132,12 @@ def _publish(spark: SparkSession, given: Arguments) -> None:
     publish.publish_csv(spark, _csv(given), given.channel)
 
 
+def _check_exports(spark: SparkSession, given: Arguments) -> None:
+    """Report for each season export whether its values fit their headers."""
+    lines = read_table(spark, given.tables, "season_results")
+    write_parquet(role_check(lines, given.strict), given.output)
+
+
 def _merge(spark: SparkSession, given: Arguments) -> None:
     """Merge the season exports into the match table, which starts from the history."""
     table = merge.MatchTable(spark, given.output)
@@ -223,7 +233,9 @@ def _live_path(spark: SparkSession, given: Arguments) -> None:
 
 def _forecast_path(spark: SparkSession, given: Arguments) -> None:
     """Prepare, train and predict the unplayed fixtures in one go."""
-    end_to_end.run_forecast_path(spark, given.tables, given.output, _calendar(given), _forest(given))
+    end_to_end.run_forecast_path(
+        spark, given.tables, given.output, _calendar(given), _forest(given)
+    )
 
 
 def _query(spark: SparkSession, given: Arguments) -> None:

@@ -35,9 +35,8 @@ def export_season(
     A competition whose pages yield nothing gets its hand-kept rows instead. ``tables`` is the
     folder with ``result_pages``, ``competitions`` and ``fallback_results``.
     """
-    scraped = scraped_results(
-        read_table(spark, tables, "result_pages"), read_table(spark, tables, "competitions"), calendar
-    )
+    pages = read_table(spark, tables, "result_pages")
+    scraped = scraped_results(pages, read_table(spark, tables, "competitions"), calendar)
     results = with_fallback(scraped, read_table(spark, tables, "fallback_results"))
     counts = Observation()
     results = results.select(*EXPORT_COLUMNS, "competition_id", "origin").observe(

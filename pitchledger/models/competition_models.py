@@ -49,10 +49,11 @@ class CompetitionModels:
             .groupBy("competition_id")
             .agg(total.alias("train_rows"), shares.alias("shares"))
         )
+        evidence = F.col("played") + prior_matches
         lift = F.zip_with(
             F.array(*OUTCOME_COUNTS),
             "shares",
-            lambda count, share: (count / share + prior_matches) / (F.col("played") + prior_matches),
+            lambda count, share: (count / share + prior_matches) / evidence,
         )
         teams = records.join(priors, "competition_id")
         return cls(priors, teams.select("competition_id", "side", "team", lift.alias("lift")))
@@ -82,7 +83,7 @@ class CompetitionModels:
         )
 
     def save(self, path: str) -> None:
-        """Store both tables in competition order, so that reading one model skips the other files."""
+        """Store both tables in competition order, so that reading one model skips most files."""
         write_parquet(self.priors.orderBy("competition_id"), f"{path}/priors")
         write_parquet(self.teams.orderBy("competition_id", "team"), f"{path}/teams")
 

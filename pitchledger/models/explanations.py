@@ -16,7 +16,11 @@ def explain(model: OutcomeForest, pairs: DataFrame) -> DataFrame:
     The two importances describe the whole forest and are the same on every row.
     """
     home, away, unknown = F.col("home_level"), F.col("away_level"), F.lit(model.levels.unseen)
-    what_ifs = {"neither": (unknown, unknown), "only_home": (home, unknown), "only_away": (unknown, away)}
+    what_ifs = {
+        "neither": (unknown, unknown),
+        "only_home": (home, unknown),
+        "only_away": (unknown, away),
+    }
     answers = model.answers().select(F.array(*LEVEL_COLUMNS), F.array(*PROBABILITIES))
     scored = model.predict(pairs)
     for name, levels in what_ifs.items():

@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.outcomes import LABELS, PROBABILITIES
@@ -25,14 +25,13 @@ FEATURES = tuple(f"{side}_margin_{horizon}" for side in SIDES for horizon in HOR
 def form_features(matches: DataFrame) -> DataFrame:
     """Each match's ``line_id``, day and ``label``, and both sides' mean margins before that day."""
     margin = F.col("scored") - F.col("conceded")
-    measures = {
-        "played": F.lit(1),
-        "margin": F.greatest(F.least(margin, F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN)),
-    }
-    means = (
-        (F.col(name) / (F.col(name.replace("margin", "played")) + DAMPING_MATCHES)).alias(name)
-        for name in FEATURES
-    )
+    measures = {"margin": F.greatest(F.least(margin, F.lit(MAX_MARGIN)), F.lit(-MAX_MARGIN))}
+
+    def mean_margin(side: str, horizon: int) -> Column:
+        name, played = f"{side}_margin_{horizon}", F.least(f"{side}_played", F.lit(horizon))
+        return (F.col(name) / (played + DAMPING_MATCHES)).alias(name)
+
+    means = (mean_margin(side, horizon) for side in SIDES for horizon in HORIZONS)
     return look_back(matches, measures, HORIZONS).select("line_id", "match_date", "label", *means)
 
 

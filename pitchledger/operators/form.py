@@ -19,20 +19,16 @@ def recent_form(matches: DataFrame, count: int = 5) -> DataFrame:
     They are ``<side>_recent`` (how many there were), ``<side>_points``, ``<side>_goal_difference``
     and ``<side>_rest_days``.
     """
-    measures = {
-        "recent": F.lit(1),
-        "points": points(),
-        "goal_difference": F.col("scored") - F.col("conceded"),
-    }
-    sources = {name: f"{name}_{count}" for name in measures} | {"rest_days": "rest_days"}
+    measures = {"points": points(), "goal_difference": F.col("scored") - F.col("conceded")}
+
+    def figures(side: str) -> list[Column]:
+        named = {"recent": F.least(f"{side}_played", F.lit(count))}
+        named |= {name: F.col(f"{side}_{name}_{count}") for name in measures}
+        named["rest_days"] = F.col(f"{side}_rest_days")
+        return [value.cast("int").alias(f"{side}_{name}") for name, value in named.items()]
+
     return look_back(matches, measures, [count]).select(
-        "line_id",
-        "label",
-        *(
-            F.col(f"{side}_{source}").cast("int").alias(f"{side}_{name}")
-            for side in SIDES
-            for name, source in sources.items()
-        ),
+        "line_id", "label", *figures("home"), *figures("away")
     )
 
 
@@ -43,26 +39,28 @@ def look_back(
 
     Gives one row per match, with its ``line_id``, day and ``label``. ``<side>_<measure>_<n>``
     covers that team's last ``n`` matches on strictly earlier days, for each ``n`` in ``horizons``;
-    ``<side>_rest_days`` is the time since the latest of them.
+    ``<side>_played`` counts all such matches, and ``<side>_rest_days`` the days since the latest.
     """
     career = Window.partitionBy("team").orderBy("match_date", "line_id")
     # Running totals and their differences, since Spark adds up a sliding frame anew for every row.
     earlier = career.rowsBetween(Window.unboundedPreceding, -1)
     totals = {name: F.zeroifnull(F.sum(name).over(earlier)) for name in measures}
+    totals["played"] = F.count("*").over(earlier)
     figures = {
         f"{name}_{horizon}": F.col(name) - F.lag(name, horizon, 0).over(career)
         for name in measures
         for horizon in horizons
     }
+    figures["played"] = F.col("played")
     figures["rest_days"] = F.datediff("match_date", F.lag("match_date").over(career))
     # Only a day's first match looks back on nothing but earlier days; the others take its figures.
     opens_day = ~F.col("rest_days").eqNullSafe(0)
 
     def whole_careers(games: DataFrame) -> DataFrame:
         so_far = career.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        at_dawn = {name: F.last(F.when(opens_day, F.col(name)), True) for name in figures}
-        formed = games.withColumns(totals).withColumns(figures)
-        return formed.withColumns({name: last.over(so_far) for name, last in at_dawn.items()})
+        at_dawn = F.last(F.when(opens_day, F.struct(*figures)), True).over(so_far)
+        formed = games.withColumns(totals).withColumns(figures).withColumn("form", at_dawn)
+        return formed.select(*_MATCH, "side", "form.*")
 
     def day_by_day(games: DataFrame) -> DataFrame:
         # Only the last few matches of a day are ever looked back on, so the calendar bounds the
@@ -70,7 +68,8 @@ def look_back(
         in_reach = top_rows(games, ["team", "match_date"], [F.desc("line_id")], max(horizons))
         days = in_reach.withColumns(totals).withColumns(figures).where(opens_day)
         team_day = ["team", "match_date"]
-        return join_lookup(games, days.select(*team_day, *figures), team_day)
+        formed = join_lookup(games, days.select(*team_day, *figures), team_day)
+        return formed.select(*_MATCH, "side", *figures)
 
     games = appearances(matches.withColumn("label", score_label())).select(
         *_MATCH, "side", "team", *(value.alias(name) for name, value in measures.items())

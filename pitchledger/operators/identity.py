@@ -18,7 +18,7 @@ from pitchledger.functions.names import name_key
 from pitchledger.operators.matches import mentions
 from pitchledger.operators.shaping import sums
 from pitchledger.operators.similarity import close_texts
-from pitchledger.operators.skew import join_lookup
+from pitchledger.operators.skew import join_lookup, lookup_table
 from pitchledger.operators.spellings import by_popularity
 from pitchledger.schema import FIXTURE, SCORES
 from pitchledger.sources.storage import materialize
@@ -46,7 +46,7 @@ class IdentityRules:
 def resolve_clubs(
     sources: Mapping[str, DataFrame], rules: IdentityRules = IdentityRules()
 ) -> DataFrame:
-    """Give both sides of every distinct fixture in the named sources a ``club_id`` and ``club_name``.
+    """Give both sides of each distinct fixture in the sources a ``club_id`` and a ``club_name``.
 
     ``resolution`` says how: ``canonical``, ``variant``, ``misspelling``, ``namesake`` or
     ``scratch_side``. Ids are hashes of the identity, so they are the same in every run.
@@ -64,14 +64,11 @@ def resolve_clubs(
         mentions(fixtures).groupBy("competition_id", "team").agg(F.count("*").alias("mentions"))
     )
     sides = mentions(fixtures).join(_merge_spellings(entries, rules), "team")
-    judged = sides.join(_shared_names(sides, rules), ["club", "competition_id"], "left")
+    judged = sides.join(_shared_names(sides, rules), ["club_id", "competition_id"], "left")
 
     shared = F.col("shared")
-    identity = F.struct(
-        "club",
-        F.when(shared.isNotNull(), F.col("competition_id")).alias("competition"),
-        F.when(shared == "scratch_side", F.struct(*FIXTURE, "side")).alias("match"),
-    )
+    one_match = F.when(shared == "scratch_side", F.struct(*FIXTURE, "side")).alias("match")
+    split_id = F.md5(F.to_json(F.struct("club_id", "competition_id", one_match)))
     source_names = (
         F.when(F.bit_get("seen_in", F.lit(bit)) == 1, name) for bit, name in enumerate(sources)
     )
@@ -79,7 +76,7 @@ def resolve_clubs(
         *FIXTURE,
         "side",
         "team",
-        F.md5(F.to_json(identity)).alias("club_id"),
+        F.when(shared.isNull(), F.col("club_id")).otherwise(split_id).alias("club_id"),
         "club_name",
         F.coalesce(shared, "spelling").alias("resolution"),
         F.concat_ws(",", *source_names).alias("sources"),
@@ -87,7 +84,7 @@ def resolve_clubs(
 
 
 def _merge_spellings(entries: DataFrame, rules: IdentityRules) -> DataFrame:
-    """Per exact ``team``: its ``club`` key, that club's usual name, and the kind of ``spelling``."""
+    """Per exact ``team``: its ``club_id``, that club's usual name and the kind of ``spelling``."""
     key = F.coalesce(F.nullif(name_key("team"), F.lit("")), F.col("team"))
     names = materialize(
         entries.groupBy("team")
@@ -108,11 +105,11 @@ def _merge_spellings(entries: DataFrame, rules: IdentityRules) -> DataFrame:
         .when(F.col("team") == F.col("club_name"), "canonical")
         .otherwise("variant")
     )
-    return materialize(
+    return lookup_table(
         join_lookup(names, corrections, "key")
         .withColumn("club", F.coalesce("meant", "key"))
         .join(keys.select(F.col("key").alias("club"), "club_name"), "club")
-        .select("team", "club", "club_name", spelling.alias("spelling"))
+        .select("team", F.md5("club").alias("club_id"), "club_name", spelling.alias("spelling"))
     )
 
 
@@ -148,23 +145,36 @@ def _corrections(profiles: DataFrame, rules: IdentityRules) -> DataFrame:
 
 
 def _shared_names(sides: DataFrame, rules: IdentityRules) -> DataFrame:
-    """Per ``club`` key and competition in which it is not one club: how it is ``shared``."""
+    """Per ``club_id`` and competition in which it is not one club: how it is ``shared``."""
+
+    def clash(*columns: str) -> Column:
+        return (F.min(F.xxhash64(*columns)) != F.max(F.xxhash64(*columns))).alias("clash")
+
     # Sources that spell the opponent differently list one match twice, but agree on side and score.
-    version = F.xxhash64("side", "score")
+    version = ("side", "score")
+    clashes = F.count_if("clash")
+    # Few names clash at all, and only those are looked at competition by competition.
+    suspects = lookup_table(
+        sides.groupBy(F.xxhash64("club_id").alias("suspect"), "match_date")
+        .agg(clash("competition_id", *version))
+        .groupBy("suspect")
+        .agg(clashes.alias("clashes"))
+        .where(F.col("clashes") >= rules.min_clashes)
+    )
     days = materialize(
-        sides.groupBy("club", "competition_id", "match_date").agg(
-            (F.min(version) != F.max(version)).alias("clash")
-        )
+        sides.join(suspects, F.xxhash64("club_id") == F.col("suspect"), "left_semi")
+        .groupBy("club_id", "competition_id", "match_date")
+        .agg(clash(*version))
     )
-    clashes = F.count_if("clash")
+
     often = (clashes >= rules.min_clashes) & (clashes >= rules.min_clash_share * F.count("*"))
-    within = days.groupBy("club", "competition_id").agg(often.alias("lent"))
+    within = days.groupBy("club_id", "competition_id").agg(often.alias("lent"))
     across = (
-        days.groupBy("club", "match_date")
-        .agg((F.count("*") > 1).alias("clash"))
-        .groupBy("club")
+        days.groupBy("club_id", "match_date")
+        .agg(clash("competition_id"))
+        .groupBy("club_id")
         .agg(often.alias("namesakes"))
     )
     shared = F.when(F.col("lent"), "scratch_side").when(F.col("namesakes"), "namesake")
-    verdicts = join_lookup(within, across, "club").select("club", "competition_id", shared.alias("shared"))
-    return materialize(verdicts.where(F.col("shared").isNotNull()))
+    verdicts = join_lookup(within, across, "club_id").where(shared.isNotNull())
+    return lookup_table(verdicts.select("club_id", "competition_id", shared.alias("shared")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.operators.cleaning import valid_rows
 from pitchledger.operators.exports import repair
-from pitchledger.operators.messages import valid_messages
+from pitchledger.operators.messages import keyed_results
 from pitchledger.schema import FIXTURE, SCORES, SIDES
 
 
@@ -43,9 +43,8 @@ def latest_export_lines(repaired_exports: DataFrame) -> DataFrame:
 
 
 def feed_matches(messages: DataFrame) -> DataFrame:
-    """Per fixture, the valid message received last. A message without a key names no fixture."""
-    keyed = messages.where(F.col("competition_id").isNotNull())
-    return _latest(valid_messages(keyed), ["received_at", "message_id"])
+    """Per fixture, the valid message that was received last."""
+    return _latest(keyed_results(messages), ["received_at", "message_id"])
 
 
 def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:

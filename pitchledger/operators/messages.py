@@ -70,6 +70,11 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return valid.withColumn("match_date", utc_day("event_time"))
 
 
+def keyed_results(messages: DataFrame) -> DataFrame:
+    """:func:`valid_messages` that have a competition as their key, and so name a fixture."""
+    return valid_messages(messages.where(F.col("competition_id").isNotNull()))
+
+
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """The messages that :func:`valid_messages` leaves out, unchanged, with the first ``reason``."""
     reason = (

@@ -24,9 +24,9 @@ def source_coverage(sources: Mapping[str, DataFrame]) -> DataFrame:
     ``only_here`` counts the fixtures that no other source has and ``first_here`` those that none
     had earlier. ``mean_lag_hours`` is how long after the earliest source this one follows.
     """
+    second = F.unix_seconds("reported_at").alias("at")
     reports = (
-        rows.select(*FIXTURE, F.lit(name).alias("source"), F.unix_seconds("reported_at").alias("at"))
-        for name, rows in sources.items()
+        rows.select(*FIXTURE, F.lit(name).alias("source"), second) for name, rows in sources.items()
     )
     first_reports = (
         reduce(DataFrame.union, reports)

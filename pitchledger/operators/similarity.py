@@ -26,58 +26,61 @@ def close_texts(probes: DataFrame, known: DataFrame, width: int = WINDOW_WIDTH)
     # A probe's last two characters may lie beyond the end of its match, so no window starts there.
     probe_windows = _windows(probes, "probe", width, spare=MAX_EDITS)
     known_windows = _windows(known, "known", width, spare=0)
-    probe_key, known_key = ["start", "probe_window"], ["start", "known_window"]
 
-    def by_form(windows: DataFrame, column: str) -> DataFrame:
-        return spread(materialize(windows)).withColumn("form", F.explode(_shortened_forms(column)))
+    # Spark sizes the forms as if there were one per window, and must not broadcast them on that.
+    probe_forms = _shortened_forms(probe_windows, "probe_window").drop("count").hint("merge")
+    known_forms = _shortened_forms(known_windows, "known_window")
+    facing = materialize(probe_forms.join(known_forms, "form").drop("form").distinct())
 
-    facing = materialize(
-        by_form(probe_windows.select(*probe_key).distinct(), "probe_window")
-        .join(by_form(known_windows.groupBy(*known_key).count(), "known_window"), ["start", "form"])
-        .drop("form")
-        .distinct()
-    )
-    costs = facing.groupBy(*probe_key).agg(F.sum("count").alias("candidates"))
+    costs = facing.groupBy("probe_window").agg(F.sum("count").alias("candidates"))
     # A window that faces nothing has a null cost, sorts first and rules its probe out.
     cheapest = (
-        join_lookup(probe_windows, costs, probe_key)
+        join_lookup(probe_windows, costs, "probe_window")
         .groupBy("probe")
-        .agg(F.min(F.struct("candidates", *probe_key)).alias("window"))
-        .select("probe", "window.*")
+        .agg(F.min(F.struct("candidates", "probe_window"))["probe_window"].alias("probe_window"))
     )
     distance = F.levenshtein("probe", "known", MAX_EDITS)
     return (
-        cheapest.join(facing, probe_key)
-        .join(known_windows, known_key)
+        cheapest.join(facing, "probe_window")
+        .join(known_windows, "known_window")
         .select("probe", "known", distance.alias("distance"))
         .where(F.col("distance") >= 0)
     )
 
 
 def _windows(texts: DataFrame, name: str, width: int, spare: int) -> DataFrame:
+    """Each text with the ``start``, the ``part`` and a hash of each of its windows."""
     last_start = F.greatest(F.length(name) - spare, F.lit(1))
     return (
         texts.toDF(name)
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(width))))
-        .withColumn(f"{name}_window", F.substring(name, F.col("start"), width))
+        .withColumn("part", F.substring(name, F.col("start"), width))
+        .withColumn(f"{name}_window", F.xxhash64("start", "part"))
     )
 
 
-def _shortened_forms(column: str) -> Column:
-    """Hashes of the text without any two of its positions, counting two beyond its end."""
-    text, length = F.col(column), F.length(column)
+def _shortened_forms(windows: DataFrame, window: str) -> DataFrame:
+    """Each distinct window with its ``count``, once per hash of it without two of its positions.
+
+    Two positions beyond the end stand for deleting nothing. Within a run of equal characters every
+    deletion gives the same text, so only the one at its start is made.
+    """
+    part, first, second = F.col("part"), F.col("first"), F.col("second")
 
-    def without(first: Column, second: Column) -> Column:
-        return F.concat(
-            F.left(text, first - 1),
-            F.substr(text, first + 1, second - first - 1),
-            F.substr(text, second + 1),
-        )
+    def starts_run(position: Column) -> Column:
+        before, here = (F.substring(part, at, 1) for at in (position - 1, position))
+        return (position == 1) | (here != before)
 
-    forms = F.transform(
-        F.sequence(F.lit(1), length + 1),
-        lambda first: F.transform(
-            F.sequence(first + 1, length + 2), lambda second: F.xxhash64(without(first, second))
-        ),
+    shortened = F.concat(
+        F.left(part, first - 1),
+        F.substr(part, first + 1, second - first - 1),
+        F.substr(part, second + 1),
+    )
+    return (
+        spread(materialize(windows.groupBy(window, "start", "part").count()))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.length(part) + 1)))
+        .where(starts_run(first))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.length(part) + 2)))
+        .where(starts_run(second) | (second == first + 1))
+        .select(window, "count", F.xxhash64("start", shortened).alias("form"))
     )
-    return F.array_distinct(F.flatten(forms))

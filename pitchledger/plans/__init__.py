@@ -1,4 +1,4 @@
-"""Named queries: each takes ``(spark, tables)``, the folder of landed tables, and gives a DataFrame.
+"""Named queries: each takes a session and the folder of landed tables, and gives a DataFrame.
 
 A query that stands for a job runs that job for real, in a new workspace under
 ``spark.checkpoint.dir``, and returns what the job stored. Where a result can be stated in SQL, a

@@ -1,5 +1,6 @@
 SELECT competition_id,
-       row_number() OVER (competition ORDER BY match_date DESC, home_team, away_team)::INTEGER AS place,
+       row_number() OVER (competition ORDER BY match_date DESC, home_team, away_team)::INTEGER
+           AS place,
        match_date, home_team, away_team,
        home_goals || '-' || away_goals AS score,
        count(*) OVER competition AS competition_matches

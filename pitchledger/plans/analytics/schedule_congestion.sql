@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT team, season_year, count(*) AS matches,
-           match_date - lag(match_date) OVER (PARTITION BY team, season_year ORDER BY match_date) AS gap
+           match_date - lag(match_date) OVER (PARTITION BY team, season_year ORDER BY match_date)
+               AS gap
     FROM history_appearances
     GROUP BY team, season_year, match_date
 )

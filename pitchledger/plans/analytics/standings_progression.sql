@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT DISTINCT competition_id, season_year, date_trunc('month', match_date)::DATE AS month_start
+    SELECT DISTINCT competition_id, season_year,
+           date_trunc('month', match_date)::DATE AS month_start
     FROM history_matches
 ), placed AS (
     SELECT competition_id, season_year, month_start, team,

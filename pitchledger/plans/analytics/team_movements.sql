@@ -12,7 +12,8 @@ SELECT team, season_year, earlier.tier AS old_tier, placed.tier AS new_tier,
        CASE WHEN old_tier IS NULL THEN 'entered' WHEN new_tier IS NULL THEN 'left'
             WHEN new_tier < old_tier THEN 'promoted' ELSE 'relegated' END AS movement
 FROM placed
-FULL JOIN (SELECT team, season_year + 1 AS season_year, tier FROM placed) earlier USING (team, season_year)
+FULL JOIN (SELECT team, season_year + 1 AS season_year, tier FROM placed) earlier
+    USING (team, season_year)
 WHERE old_tier IS DISTINCT FROM new_tier
   AND season_year > (SELECT min(season_year) FROM counted)
   AND season_year <= (SELECT max(season_year) FROM counted)

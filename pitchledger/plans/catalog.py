@@ -47,7 +47,7 @@ def named_queries() -> dict[str, Query]:
 
 
 def defining_sql(query: Query) -> str | None:
-    """One DuckDB statement over the landed tables that gives the query's result, if there is one."""
+    """A DuckDB statement over the landed tables that gives the query's result, if there is one."""
     file = files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
     return with_shared_sql(file.read_text(encoding="utf-8")) if file.is_file() else None
 

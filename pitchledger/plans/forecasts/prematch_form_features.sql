@@ -1,6 +1,7 @@
 WITH earlier AS (
     SELECT line_id, label, at_home, match_date,
-           coalesce(arg_max((match_date, earned, scored - conceded), (match_date, line_id), 5) OVER (
+           coalesce(arg_max((match_date, earned, scored - conceded), (match_date, line_id), 5)
+               OVER (
                PARTITION BY team ORDER BY match_date
                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
            ), []) AS games

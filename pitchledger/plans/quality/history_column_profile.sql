@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT competition_id,
-           unnest(['match_date', 'home_team', 'away_team', 'home_goals', 'away_goals']) AS column_name,
+           unnest(['match_date', 'home_team', 'away_team', 'home_goals', 'away_goals'])
+               AS column_name,
            unnest([match_date, home_team, away_team, home_goals, away_goals]) AS cell
     FROM match_history
 ), judged AS (

@@ -16,7 +16,7 @@ from pitchledger.operators import (
 from pitchledger.operators.cards import played_cards
 from pitchledger.operators.cleaning import valid_rows
 from pitchledger.operators.matches import feed_matches
-from pitchledger.operators.messages import valid_messages
+from pitchledger.operators.messages import keyed_results
 from pitchledger.plans.inputs import read_history_matches, read_season_matches
 from pitchledger.schema import PAIR
 from pitchledger.sources.storage import new_workspace
@@ -60,16 +60,7 @@ def feed_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Compare pages, feed and exports by how many results each has, and which has them first."""
-    cards = valid_rows(played_cards(read_table(spark, tables, "result_pages")))
-    keyed = read_table(spark, tables, "match_messages").where("competition_id IS NOT NULL")
-    lines = valid_rows(exports.repair(read_table(spark, tables, "season_results")))
-    return provenance.source_coverage(
-        {
-            "pages": cards.withColumnRenamed("fetched_at", "reported_at"),
-            "feed": valid_messages(keyed).withColumnRenamed("received_at", "reported_at"),
-            "exports": lines.withColumnRenamed("exported_at", "reported_at"),
-        }
-    )
+    return provenance.source_coverage(_season_reports(spark, tables))
 
 
 def export_changes(spark: SparkSession, tables: str) -> DataFrame:
@@ -115,11 +106,17 @@ def unseen_team_suggestions(spark: SparkSession, tables: str) -> DataFrame:
 
 def team_identity_resolution(spark: SparkSession, tables: str) -> DataFrame:
     """Name the real club behind each side of every match in history, exports, pages and feed."""
-    return identity.resolve_clubs(
-        {
-            "history": valid_rows(read_table(spark, tables, "match_history")),
-            "exports": valid_rows(exports.repair(read_table(spark, tables, "season_results"))),
-            "pages": valid_rows(played_cards(read_table(spark, tables, "result_pages"))),
-            "messages": feed_matches(read_table(spark, tables, "match_messages")),
-        }
-    )
+    history = valid_rows(read_table(spark, tables, "match_history"))
+    return identity.resolve_clubs({"history": history, **_season_reports(spark, tables)})
+
+
+def _season_reports(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
+    """The valid results in each source of the current season, and when they were reported."""
+    cards = valid_rows(played_cards(read_table(spark, tables, "result_pages")))
+    messages = keyed_results(read_table(spark, tables, "match_messages"))
+    lines = valid_rows(exports.repair(read_table(spark, tables, "season_results")))
+    return {
+        "pages": cards.withColumnRenamed("fetched_at", "reported_at"),
+        "feed": messages.withColumnRenamed("received_at", "reported_at"),
+        "exports": lines.withColumnRenamed("exported_at", "reported_at"),
+    }

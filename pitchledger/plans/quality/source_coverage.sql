@@ -12,7 +12,8 @@ WITH dated_cards AS (
     SELECT competition_id, match_date, home_team, away_team, 'exports', epoch_us(exported_at)
     FROM season_lines s WHERE match_fault(s) IS NULL
 ), first_reports AS (
-    SELECT * EXCLUDE (reported_us), min(reported_us) // 1000000 AS reported FROM reports GROUP BY ALL
+    SELECT * EXCLUDE (reported_us), min(reported_us) // 1000000 AS reported
+    FROM reports GROUP BY ALL
 ), fixtures AS (
     SELECT competition_id, match_date, home_team, away_team,
            min(reported) AS earliest, count(*) AS reporters

@@ -2,7 +2,8 @@
 WITH lines AS (
     SELECT file_id, unnest(parts) AS line, generate_subscripts(parts, 1)::INTEGER AS line_no
     FROM (
-        SELECT file_id, string_split_regex(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n') AS parts
+        SELECT file_id, string_split_regex(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n')
+            AS parts
         FROM result_files
     )
 ), split AS (

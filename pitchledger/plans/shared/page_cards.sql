@@ -4,7 +4,8 @@ WITH tokens AS (
     SELECT page_id, unnest(parts) AS token, generate_subscripts(parts, 1) AS pos
     FROM (
         SELECT page_id, regexp_extract_all(
-            regexp_replace(html, '(?is)<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>', '', 'g'),
+            regexp_replace(html, '(?is)<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>',
+                           '', 'g'),
             '<[^>]*>?|&#?\w+;|&|[^<&]+'
         ) AS parts
         FROM result_pages WHERE http_status < 400
@@ -12,17 +13,20 @@ WITH tokens AS (
 ), described AS (
     SELECT page_id, pos,
            lower(regexp_extract(token, '^<(/?\w+)', 1)) AS tag,
-           string_split_regex(regexp_extract(token, '(?i)^<.*\sclass=["'']([^"'']*)', 1), '\s+') AS classes,
+           string_split_regex(regexp_extract(token, '(?i)^<.*\sclass=["'']([^"'']*)', 1), '\s+')
+               AS classes,
            CASE WHEN token LIKE '<%' THEN ''
                 WHEN token LIKE '&#%' THEN chr(('0' || token[3:-2])::INTEGER)
                 ELSE coalesce(MAP {
                     '&amp;': '&', '&quot;': '"', '&apos;': '''', '&lt;': '<', '&gt;': '>',
-                    '&nbsp;': chr(160), '&Eacute;': 'É', '&eacute;': 'é', '&ntilde;': 'ñ', '&uuml;': 'ü'
+                    '&nbsp;': chr(160), '&Eacute;': 'É', '&eacute;': 'é', '&ntilde;': 'ñ',
+                    '&uuml;': 'ü'
                 }[token], token)
            END AS shown
     FROM tokens
 ), numbered AS (
-    SELECT *, sum((tag = 'a' AND list_contains(classes, 'game_link'))::INTEGER) OVER so_far AS card_no,
+    SELECT *, sum((tag = 'a' AND list_contains(classes, 'game_link'))::INTEGER) OVER so_far
+        AS card_no,
            sum(CASE tag WHEN 'div' THEN 1 WHEN '/div' THEN -1 ELSE 0 END) OVER so_far AS depth
     FROM described
     WINDOW so_far AS (PARTITION BY page_id ORDER BY pos)
@@ -37,16 +41,19 @@ WITH tokens AS (
     GROUP BY ALL
 ), divs AS (
     SELECT page_id, card_no, s.classes, opens, closes,
-           regexp_replace(string_agg(shown, '' ORDER BY pos), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS shown
+           regexp_replace(string_agg(shown, '' ORDER BY pos), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')
+               AS shown
     FROM spans s JOIN inside USING (page_id, card_no)
     WHERE pos BETWEEN opens AND closes
     GROUP BY page_id, card_no, s.classes, opens, closes
 ), placed AS (
     SELECT *,
            opens > min(opens) FILTER (list_contains(classes, 'ht')) OVER card
-               AND opens <= arg_min(closes, opens) FILTER (list_contains(classes, 'ht')) OVER card AS home,
+               AND opens <= arg_min(closes, opens) FILTER (list_contains(classes, 'ht')) OVER card
+                   AS home,
            opens > min(opens) FILTER (list_contains(classes, 'at')) OVER card
-               AND opens <= arg_min(closes, opens) FILTER (list_contains(classes, 'at')) OVER card AS away
+               AND opens <= arg_min(closes, opens) FILTER (list_contains(classes, 'at')) OVER card
+                   AS away
     FROM divs
     WINDOW card AS (PARTITION BY page_id, card_no)
 ), fields AS (

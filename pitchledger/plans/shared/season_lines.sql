@@ -1,7 +1,8 @@
 -- Every export line, typed, with the away columns of swapped exports exchanged.
 WITH judged AS (
     SELECT *, avg((
-        read_score(away_team) IS NOT NULL AND away_goals IS NOT NULL AND read_score(away_goals) IS NULL
+        read_score(away_team) IS NOT NULL AND away_goals IS NOT NULL
+            AND read_score(away_goals) IS NULL
     )::INTEGER) OVER (PARTITION BY export_id) > 0.5 AS repaired
     FROM season_results
 ), exchanged AS (

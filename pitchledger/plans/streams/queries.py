@@ -155,7 +155,7 @@ def stream_request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stream_score_matches(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply a saved outcome model to the results as they arrive, and track how often it is right."""
+    """Apply a saved outcome model to results as they arrive, and track how often it is right."""
     run = _new_run(spark)
     training = TrainingSet.of(with_label(read_history_matches(spark, tables)))
     OutcomeForest.fit(training).save(run.output("model"))

@@ -3,7 +3,8 @@ WITH gaps AS (
     FROM decoded_messages
     WINDOW in_order AS (PARTITION BY competition_id ORDER BY received_at)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY competition_id ORDER BY received_at) AS burst
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY competition_id ORDER BY received_at)
+        AS burst
     FROM gaps
 )
 SELECT competition_id, min(received_at) AS first_at, max(received_at) AS last_at,

@@ -10,7 +10,8 @@ WITH marked AS (
                    WHEN window_end <= second_watermark THEN 2 END AS closed_in
     FROM marked
 )
-SELECT window_start, window_end, home_team AS team, sum(home_goals)::BIGINT AS total_goals, closed_in
+SELECT window_start, window_end, home_team AS team, sum(home_goals)::BIGINT AS total_goals,
+       closed_in
 FROM closing
 WHERE closed_in = 2 OR (closed_in = 1 AND in_first_run)
 GROUP BY ALL

@@ -115,7 +115,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def open_channel(address: str) -> Channel:
-    """The channel at ``kafka://host:port[,host:port]/topic``, ``jsonl:<folder>`` or ``<folder>``."""
+    """The channel at ``kafka://host:port[,host:port]/topic``, ``jsonl:folder`` or ``folder``."""
     if address.startswith("kafka://"):
         parts = urlsplit(address)
         return KafkaTopic(parts.netloc, parts.path.strip("/"))

@@ -125,8 +125,9 @@ def write_csv(rows: DataFrame, path: str) -> CsvInput:
     among tasks only if some text did contain a line break.
     """
     texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    has_break = texts.contains("\n") | texts.contains("\r")
     seen = Observation()
-    rows = rows.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("breaks"))
+    rows = rows.observe(seen, F.count_if(has_break).alias("breaks"))
     writer = rows.withColumnRenamed("match_date", EXTERNAL_DATE).write.mode("overwrite")
     writer.options(**_CSV_DIALECT).csv(path)
     return CsvInput(path, multiline=seen.get["breaks"] > 0, keep_empty_text=True)

@@ -1 +1 @@
-"""Structured Streaming jobs. Each takes a stream and a ``StreamRun`` and returns what it started."""
+"""Structured Streaming jobs. Each takes a stream and a ``StreamRun`` and returns its queries."""

@@ -66,7 +66,7 @@ def read_bursts(spark: SparkSession, run: StreamRun, gap: timedelta = BURST_GAP)
 
 
 def join_spans(spans: DataFrame, by: Sequence[str], gap: timedelta) -> DataFrame:
-    """Join the spans of each group that overlap or lie at most ``gap`` apart, adding their counts."""
+    """Join each group's spans that overlap or lie at most ``gap`` apart, adding their counts."""
     in_order = Window.partitionBy(*by).orderBy("first_at")
     reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.unix_micros("first_at") - F.unix_micros(reach) > gap // _MICROSECOND
@@ -74,6 +74,8 @@ def join_spans(spans: DataFrame, by: Sequence[str], gap: timedelta) -> DataFrame
         spans.withColumn("opens", opens)
         .withColumn("burst", F.count_if("opens").over(in_order))
         .groupBy(*by, "burst")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *sums(*_COUNTS))
+        .agg(
+            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), *sums(*_COUNTS)
+        )
         .drop("burst")
     )

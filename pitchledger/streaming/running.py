@@ -69,9 +69,11 @@ class StreamRun:
 
     def writer(self, rows: DataFrame, name: str, mode: str) -> DataStreamWriter:
         """A writer with this run's trigger and the named output's checkpoint."""
-        trigger = {"processingTime": as_interval(self.every)} if self.every else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoints/{name}"
-        return rows.writeStream.outputMode(mode).trigger(**trigger).option("checkpointLocation", checkpoint)
+        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+        if self.every:
+            return writer.trigger(processingTime=as_interval(self.every))
+        return writer.trigger(availableNow=True)
 
 
 @dataclass(frozen=True)

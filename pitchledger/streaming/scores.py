@@ -14,7 +14,7 @@ from pitchledger.functions.parsing import read_day
 from pitchledger.functions.periods import season_start, season_year
 from pitchledger.operators.cards import CURRENT_SEASON, SeasonCalendar, played_cards
 from pitchledger.operators.cleaning import enrich
-from pitchledger.operators.messages import invalid_messages, valid_messages
+from pitchledger.operators.messages import invalid_messages, keyed_results, valid_messages
 from pitchledger.operators.shaping import sums
 from pitchledger.operators.standings import league_tables
 from pitchledger.schema import FIXTURE, MATCH_FIELDS, SCORES, TYPED_MATCH
@@ -127,7 +127,7 @@ def read_first_sightings(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 def _score_reports(messages: DataFrame, run: StreamRun) -> DataFrame:
     """Each valid, keyed message as the row that its fixture would have if it were the only one."""
-    return valid_messages(messages.where(F.col("competition_id").isNotNull())).select(
+    return keyed_results(messages).select(
         *FIXTURE,
         *SCORES,
         "message_id",

@@ -36,7 +36,7 @@ def start_settlement(
 ) -> StreamingQuery:
     """Keep, for each request, the first valid result of its pair received ``within`` after it.
 
-    A batch settles again the partitions whose requests it can affect, so either stream may be ahead.
+    A batch settles anew the partitions whose requests it can affect, so either stream may lead.
     """
     log = run.table(messages.sparkSession, EVENTS, _EVENTS_SCHEMA)
     settled = run.table(messages.sparkSession, SETTLED, _SETTLED_SCHEMA)
@@ -47,7 +47,8 @@ def start_settlement(
             # A batch that comes twice leaves copies in the log, which change no answer.
             log.append(events)
             days = F.explode(F.sequence(F.date_sub(utc_day("at"), reach), utc_day("at")))
-            affected = log.partitions_of(events.select(days.alias("day")).select(run.partition("day")))
+            request_days = events.select(days.alias("day"))
+            affected = log.partitions_of(request_days.select(run.partition("day")))
         if affected:
             # Partitions from the first affected one up to the last within reach of its requests.
             earliest_request = run.partition(F.date_sub("period", reach))
@@ -83,7 +84,11 @@ def settle(events: DataFrame, within: timedelta = SETTLE_WITHIN) -> DataFrame:
     """Each distinct request with the first result of its pair from its time to ``within`` after."""
     is_request = F.col("result").isNull()
     # Time runs backward here, so that the previous result in this order is the next one in time.
-    backward = {"time_left": -F.unix_micros("at"), "is_request": is_request, "id_left": F.bitwise_not("id")}
+    backward = {
+        "time_left": -F.unix_micros("at"),
+        "is_request": is_request,
+        "id_left": F.bitwise_not("id"),
+    }
     looked_ahead = with_previous(
         events.distinct().withColumns(backward),
         keys=PAIR,

@@ -12,15 +12,18 @@ from tests.support import payload, utc
 
 CLUBS = ["FC Alder", "Birch Town", "Peña Cedar", 'Damson "Reds"', "Elm, Old Boys", "Ясень", "🌳 Oak"]
 ODD_NAMES = [
-    *(None, "", " ", "7", " 12 ", "1.5", "FC", "sc", "Alder", "fc alder ", "Pena  Cedar", "Birch Twn"),
+    *(None, "", " ", "7", " 12 ", "1.5", "FC", "sc"),
+    *("Alder", "fc alder ", "Pena  Cedar", "Birch Twn"),
     *("Two\nLines", "Carriage\r\nReturn", "Back\\slash", "#Hash", "Ｗide", "Long " * 40 + "Name"),
 ]
 ODD_SCORES = [
-    *(None, "", "-", "2.0", "3.7", "-0.5", " 1 ", "+2", "1e1", "1e12", "-1", "100", "99", "2 (aet)"),
+    *(None, "", "-", "2.0", "3.7", "-0.5", " 1 ", "+2", "1e1"),
+    *("1e12", "-1", "100", "99", "2 (aet)"),
     *("2147483647", "-2147483648", "2147483648", "NaN", "Infinity", "1d", "0x1", "\t1", "１", ".5"),
 ]
 ODD_DATES = [
-    *(None, "", "?", "2024-02-30", "31.02.2025", "2024-2-3", "14/03/12", "00.00.0000", "0000-01-01"),
+    *(None, "", "?", "2024-02-30", "31.02.2025", "2024-2-3"),
+    *("14/03/12", "00.00.0000", "0000-01-01"),
     *("2024-03-01T10:00:00", "2024-03-01 24:00:00", " 2024-03-01 ", "1966-07-30", "29.02.2024"),
     *("1969-12-31 23:55:00", "2024-07-31 23:59:59", "2024-08-01 00:00:00"),
 ]
@@ -108,7 +111,15 @@ def _files(chance, history):
         "date,home_team,away_team,home_goals,away_goals,home_goals,crowd",
         "date,home_team,away_team,home_goals",
     ]
-    broken = ["", "-- interval --", 'a,"b,c,d,e', 'a,"b"x,c,d,e', 'a,b"c,d,e,f', ",,,,", "1,2,3,4,5,6,7,8"]
+    broken = [
+        "",
+        "-- interval --",
+        'a,"b,c,d,e',
+        'a,"b"x,c,d,e',
+        'a,b"c,d,e,f',
+        ",,,,",
+        "1,2,3,4,5,6,7,8",
+    ]
 
     def quoted(value):
         value = value or ""
@@ -118,23 +129,41 @@ def _files(chance, history):
         names = [name.strip('\ufeff" ').lower() for name in header.split(",")]
         lines = [header]
         for line in chance.sample(history, 9):
-            values = dict(zip(["date", "home_team", "away_team", "home_goals", "away_goals"], line[1:]))
+            values = dict(
+                zip(["date", "home_team", "away_team", "home_goals", "away_goals"], line[1:])
+            )
             values["crowd"] = chance.choice(["", "12", "3000000000"])
-            lines.append(_mostly(chance, ",".join(quoted(values.get(n)) for n in names), broken, 0.2))
+            lines.append(
+                _mostly(chance, ",".join(quoted(values.get(n)) for n in names), broken, 0.2)
+            )
         return chance.choice(["\n", "\r\n"]).join(lines) + chance.choice(["", "\n"])
 
     texts = [text_of(chance.choice(headers)) for _ in range(20)]
-    texts += [None, "", "date,home_team\n", '"date,x\n1,2', "n,x,d\n99999999999999999999,1.5,2024-02-30"]
+    texts += [
+        None,
+        "",
+        "date,home_team\n",
+        '"date,x\n1,2',
+        "n,x,d\n99999999999999999999,1.5,2024-02-30",
+    ]
     chance.shuffle(texts)
     return [
-        (number, chance.choice(COMPETITIONS), f"inbox/{chance.randrange(12)}.csv", _moment(chance), text)
+        (
+            number,
+            chance.choice(COMPETITIONS),
+            f"inbox/{chance.randrange(12)}.csv",
+            _moment(chance),
+            text,
+        )
         for number, text in enumerate(texts)
     ]
 
 
 def _card(chance):
     def part(word, text):
-        wrapped = chance.choice(["{}", "{}", "\n {}&nbsp;", "<b>{}</b>", '<div class="crest"></div>{}'])
+        wrapped = chance.choice(
+            ["{}", "{}", "\n {}&nbsp;", "<b>{}</b>", '<div class="crest"></div>{}']
+        )
         element = f'<div class="{word}">{wrapped.format(html.escape(text))}</div>'
         return _mostly(chance, element, [""], 0.03)
 
@@ -144,10 +173,13 @@ def _card(chance):
         return f"<DIV CLASS='{word}'>{name}{part('gls', '-' if unplayed else score)}</DIV>"
 
     unplayed = chance.random() < 0.15
-    status = _mostly(chance, chance.choice(["9.8, 15:00", "01.02"]), ["31.02 , x", "67'", "1.2.3"], 0.2)
+    status = _mostly(
+        chance, chance.choice(["9.8, 15:00", "01.02"]), ["31.02 , x", "67'", "1.2.3"], 0.2
+    )
     parts = [part("status", status), side("ht", CLUBS[:2]), side("at", CLUBS[2:4])]
     chance.shuffle(parts)
-    card = f'<a href="/m" class="{_mostly(chance, "row game_link", ["game_link_ad"])}">{"".join(parts)}</a>'
+    classes = _mostly(chance, "row game_link", ["game_link_ad"])
+    card = f'<a href="/m" class="{classes}">{"".join(parts)}</a>'
     return _mostly(chance, card, [f"<!-- {card} -->", f"<script>x = `{card}`</script>"])
 
 
@@ -165,7 +197,8 @@ def _pages(chance):
 def _messages(chance, season):
     sound = payload("2025-11-01", "FC Alder", "Birch Town", 1, 0)
     broken = [
-        *(None, b"", b"{}", b"[]", b"42", b"null", b"\xff\xfe", sound[:-1], sound + b" x", sound * 2),
+        *(None, b"", b"{}", b"[]", b"42", b"null", b"\xff\xfe"),
+        *(sound[:-1], sound + b" x", sound * 2),
         *(b"[" + sound + b"]", sound.replace(b'"', b"'"), sound.replace(b"Alder", b"\xe9")),
         payload("2025-11-01", 17, True, "2", 1.5),
         payload("2025-11-01", "FC Alder", "Birch Town", 2**31, 2**31 - 1, extra={"date": "x"}),
@@ -183,7 +216,11 @@ def _messages(chance, season):
 def _requests(chance):
     typos = [*ODD_NAMES, "FC Aldre", "BIRCH TOWN", "ясен", "Oak", "Long " * 40 + "Nme", "Nobody"]
     rows = [
-        (number, _moment(chance), *(_mostly(chance, chance.choice(CLUBS), typos, 0.3) for _ in "ha"))
+        (
+            number,
+            _moment(chance),
+            *(_mostly(chance, chance.choice(CLUBS), typos, 0.3) for _ in "ha"),
+        )
         for number in range(150)
     ]
     return rows + chance.sample(rows, 20)

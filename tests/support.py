@@ -33,7 +33,9 @@ def utc(text):
 
 def payload(day, home, away, home_goals, away_goals, **more):
     fields = {"date": day, "season": "2025-2026", "home_team": home, "away_team": away}
-    return json.dumps({**fields, "home_goals": home_goals, "away_goals": away_goals, **more}).encode()
+    return json.dumps(
+        {**fields, "home_goals": home_goals, "away_goals": away_goals, **more}
+    ).encode()
 
 
 def write_rows(path, table_name, rows):

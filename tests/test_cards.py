@@ -6,7 +6,12 @@ from dataclasses import dataclass, field
 from html.entities import html5
 from html.parser import HTMLParser
 
-from pitchledger.operators.cards import CARD_FIELDS, SeasonCalendar, extract_cards, upcoming_fixtures
+from pitchledger.operators.cards import (
+    CARD_FIELDS,
+    SeasonCalendar,
+    extract_cards,
+    upcoming_fixtures,
+)
 from pitchledger.sources.tables import read_table
 from tests.support import rows_of, table, utc
 
@@ -82,7 +87,8 @@ def card(status="9.8, 15:00", home="A", away="B", home_score="1", away_score="0"
     return (
         f'<a class="game_link"><div class="status">{status}</div>'
         f'<div class="ht"><div class="name">{home}</div><div class="gls">{home_score}</div></div>'
-        f'<div class="at"><div class="name">{away}</div><div class="gls">{away_score}</div></div></a>'
+        f'<div class="at"><div class="name">{away}</div><div class="gls">{away_score}</div></div>'
+        "</a>"
     )
 
 
@@ -100,7 +106,11 @@ def tangled_page(chance):
         return chance.choice(
             [""] * 10
             + ["\n ", "&nbsp;", "<br>", '<div class="crest"/>', "<div><div>x</div></div>", "1 < 2"]
-            + ['<!-- </div><div class="name"> -->', "<script>'</div></a>'</script>", "<b>&lt;i&gt;</b>"]
+            + [
+                '<!-- </div><div class="name"> -->',
+                "<script>'</div></a>'</script>",
+                "<b>&lt;i&gt;</b>",
+            ]
             + ["<img alt='<div class=\"gls\">'>", '<a href="/t">link</a>', "<divider>-</divider>"]
         )
 
@@ -127,7 +137,9 @@ def test_archived_pages_read_as_a_parser_reads_them(spark, small_tables):
 def test_tangled_and_cut_off_pages_read_as_a_parser_reads_them(spark):
     chance = random.Random(3)
     pages = [tangled_page(chance) for _ in range(60)]
-    cut_off = [page[: page.rindex("</div>", 0, chance.randrange(1500, len(page)))] for page in pages]
+    cut_off = [
+        page[: page.rindex("</div>", 0, chance.randrange(1500, len(page)))] for page in pages
+    ]
     assert_parser_agrees(fetched(spark, pages + cut_off))
 
 
@@ -138,7 +150,16 @@ def test_very_long_pages_and_fields_are_read_whole(spark):
 
 
 def test_every_entity_is_decoded(spark):
-    numbered = ["#39;", "#x27;", "#X1F333;", "#0000065", "#150;", "#0;", "#xD800;", "#" + "9" * 30 + ";"]
+    numbered = [
+        "#39;",
+        "#x27;",
+        "#X1F333;",
+        "#0000065",
+        "#150;",
+        "#0;",
+        "#xD800;",
+        "#" + "9" * 30 + ";",
+    ]
     others = ["", " ", "#;", "unknown;", "amp;lt;", "notit;", "ampersand"]
     texts = [f"[&{entity}]" for entity in (*html5, *numbered, *others)]
     cards = extract_cards(fetched(spark, ["".join(card(home=text) for text in texts)]))

@@ -19,7 +19,9 @@ def run(command):
 
 
 def lines_in(folder):
-    return [line for file in sorted(folder.glob("part-*")) for line in file.read_text().splitlines()]
+    return [
+        line for file in sorted(folder.glob("part-*")) for line in file.read_text().splitlines()
+    ]
 
 
 def test_from_pages_to_monthly_totals(spark, small_tables, tmp_path, caplog):
@@ -39,21 +41,23 @@ def test_from_pages_to_monthly_totals(spark, small_tables, tmp_path, caplog):
     assert months[-1][0].year == 2031
 
 
-def test_from_csv_history_to_a_prediction(spark, tmp_path, caplog, capsys):
+@pytest.mark.parametrize("kind", ["", "--portable"])
+def test_from_csv_history_to_a_prediction(spark, tmp_path, caplog, capsys, kind):
     results = "2024-11-05,Strong,Weak,2,0\n06.11.2024,Weak,Strong,0,1\n"
     (tmp_path / "history.csv").write_text(HEADER + results * 30 + "2024-11-07,Weak,Strong,-,-\n")
     # The away team and its goals stand under each other's header.
     (tmp_path / "season.csv").write_text(HEADER + "2025-11-05,Weak,3,0,Strong\n")
 
-    run(f"prepare --csv {tmp_path}/history.csv --output {tmp_path}/prepared --quarantine {tmp_path}/bad")
+    prepared, model = tmp_path / "prepared", tmp_path / "model"
+    run(f"prepare --csv {tmp_path}/history.csv --output {prepared} --quarantine {tmp_path}/bad")
     assert "{'bad_score': 1}" in caplog.text
-    run(f"train --prepared {tmp_path}/prepared --csv {tmp_path}/season.csv --model {tmp_path}/model --seed 1")
+    run(f"train --prepared {prepared} --csv {tmp_path}/season.csv --model {model} --seed 1 {kind}")
     assert "season.csv: 1.0" in caplog.text
 
     capsys.readouterr()
-    run(f"predict --model {tmp_path}/model Weak Strong")
+    run(f"predict --model {model} Weak Strong")
     assert capsys.readouterr().out == "Away Win\n"
-    run(f"predict-table --model {tmp_path}/model --pairs {tmp_path}/prepared --output {tmp_path}/answers")
+    run(f"predict-table --model {model} --pairs {prepared} --output {tmp_path}/answers")
     answers = rows_of(spark.read.parquet(f"{tmp_path}/answers"), "home_team", "predicted_result")
     assert set(answers) == {("Strong", "Home Win"), ("Weak", "Away Win")}
 
@@ -63,6 +67,13 @@ def test_a_named_query_can_be_stored(spark, small_tables, tmp_path):
     assert "verdict" in spark.read.parquet(f"{tmp_path}/report").columns
 
 
+def test_swapped_exports_fail_the_strict_check_only(awkward_tables, tmp_path, capsys):
+    command = f"check-exports --tables {awkward_tables} --output {tmp_path}/report"
+    run(command)
+    assert main(f"{command} --strict".split()) == 1
+    assert "exports 2, 5" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -17,7 +17,9 @@ from tests.support import MATCHES, random_matches, rows_of, utc
 def test_stored_sketches_combine_into_distinct_counts(spark, tmp_path):
     matches = random_matches(30_000, teams=300, days=1000)
     halves = [literal_rows(spark, half, MATCHES) for half in (matches[:15_000], matches[15_000:])]
-    stored = [write_parquet(estimates.yearly_sketches(h), f"{tmp_path}/{n}") for n, h in enumerate(halves)]
+    stored = [
+        write_parquet(estimates.yearly_sketches(h), f"{tmp_path}/{n}") for n, h in enumerate(halves)
+    ]
 
     def distinct(rows):
         counts = len({team for row in rows for team in row[3:5]}), len({row[3:5] for row in rows})
@@ -37,7 +39,9 @@ def test_delay_quantiles_are_real_delays_near_their_rank(spark):
     rows = [(None, played, played + timedelta(seconds=delay + 0.9)) for delay in delays]
     rows += [(1, played, played - timedelta(seconds=0.1))]
     chance.shuffle(rows)
-    messages = literal_rows(spark, rows, "competition_id bigint, event_time timestamp, received_at timestamp")
+    messages = literal_rows(
+        spark, rows, "competition_id bigint, event_time timestamp, received_at timestamp"
+    )
     unkeyed, single = rows_of(estimates.delay_quantiles(messages))
     assert single == (1, 1, -1, -1, -1, -1)
     assert (unkeyed[1], unkeyed[5]) == (len(delays), delays[-1])
@@ -61,12 +65,16 @@ def test_popular_teams_stand_out_from_more_names_than_the_sketch_holds(spark):
 
 def test_popular_teams_are_exact_among_few_names(spark):
     pairs = [(f"T{n % 199}", None) for n in range(995)]
-    found = estimates.popular_teams(literal_rows(spark, pairs, "home_team string, away_team string"))
+    found = estimates.popular_teams(
+        literal_rows(spark, pairs, "home_team string, away_team string")
+    )
     assert dict(rows_of(found, "team", "mentions")) == Counter(home for home, _ in pairs)
 
 
 def test_bootstrap_bounds_match_the_normal_interval_and_repeat(spark):
-    matches = random_matches(3000, teams=10, competitions=3) + [(-1, -1, date(2020, 1, 1), "A", "B", 2, 0)]
+    matches = random_matches(3000, teams=10, competitions=3) + [
+        (-1, -1, date(2020, 1, 1), "A", "B", 2, 0)
+    ]
     frame = literal_rows(spark, matches, MATCHES)
     single, *others = bounds = rows_of(estimates.home_advantage_bounds(frame))
     assert single == (-1, 1, 2.0, 2.0, 2.0)
@@ -74,5 +82,7 @@ def test_bootstrap_bounds_match_the_normal_interval_and_repeat(spark):
         margins = np.array([m[5] - m[6] for m in matches if m[1] == competition])
         error = margins.std() / len(margins) ** 0.5
         assert (played, mean) == (len(margins), pytest.approx(margins.mean()))
-        assert (lower, upper) == pytest.approx((mean - 1.96 * error, mean + 1.96 * error), abs=error)
+        assert (lower, upper) == pytest.approx(
+            (mean - 1.96 * error, mean + 1.96 * error), abs=error
+        )
     assert rows_of(estimates.home_advantage_bounds(frame.repartition(5, "home_team"))) == bounds

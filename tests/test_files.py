@@ -23,8 +23,12 @@ def test_any_text_survives_writing_and_reading(spark, tmp_path, line_breaks):
     def text():
         return chance.choice([None, *["".join(chance.choices(letters, k=chance.randrange(5)))] * 9])
 
-    lines = table(spark, "match_history", [(n, 1, *(text() for _ in range(5))) for n in range(3000)])
-    source = write_csv(lines.select(*MATCH_FIELDS, "line_id", "competition_id"), str(tmp_path / "csv"))
+    lines = table(
+        spark, "match_history", [(n, 1, *(text() for _ in range(5))) for n in range(3000)]
+    )
+    source = write_csv(
+        lines.select(*MATCH_FIELDS, "line_id", "competition_id"), str(tmp_path / "csv")
+    )
     assert source.multiline == bool(line_breaks)
     assert rows_of(source.read(spark), *lines.columns) == rows_of(lines)
 
@@ -40,7 +44,13 @@ def test_inferred_types_prepare_like_text(spark, tmp_path):
     path = tmp_path / "history.csv"
     path.write_text(HEADER + "2024-11-05,A,B,2,0.5\n2024-11-06,B,A,,1\n")
     inferred = CsvInput(str(path), infer_types=True)
-    assert [kind for _, kind in inferred.read(spark).dtypes] == ["date", "string", "string", "int", "double"]
+    assert [kind for _, kind in inferred.read(spark).dtypes] == [
+        "date",
+        "string",
+        "string",
+        "int",
+        "double",
+    ]
     expected = [(utc("2024-11-05").date(), "A", "B", 2, 0, 2, 2, "home_win", 2024)]
     for source in (inferred, CsvInput(str(path))):
         assert rows_of(prepare_csv(spark, source, str(tmp_path / "prepared"))) == expected
@@ -48,7 +58,9 @@ def test_inferred_types_prepare_like_text(spark, tmp_path):
 
 def test_files_with_different_headers_are_not_misread(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER + "2024-11-05,A,B,2,0\n")
-    (tmp_path / "b.csv").write_text("date,home_team,home_goals,away_team,away_goals\n2024-11-06,A,2,B,0\n")
+    (tmp_path / "b.csv").write_text(
+        "date,home_team,home_goals,away_team,away_goals\n2024-11-06,A,2,B,0\n"
+    )
     with pytest.raises(Exception, match="header"):
         CsvInput(str(tmp_path)).read(spark).collect()
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pitchledger.functions.outcomes import PROBABILITIES, RESULT_CAPTIONS
+from pitchledger.functions.outcomes import PROBABILITIES, RESULT_CAPTIONS, RESULTS
 from pitchledger.plans.catalog import defining_sql, named_queries, with_shared_sql
 from pitchledger.plans.forecasts import queries as forecasts
 from pitchledger.plans.streams.queries import stream_score_matches
@@ -26,7 +26,11 @@ def result(spark, medium_tables):
 
     models = [q for q in named_queries().values() if q.__module__ == forecasts.__name__]
     with ThreadPoolExecutor(5) as pool:
-        runs = {q.__name__: pool.submit(run, q) for q in (*models, stream_score_matches) if not defining_sql(q)}
+        runs = {
+            q.__name__: pool.submit(run, q)
+            for q in (*models, stream_score_matches)
+            if not defining_sql(q)
+        }
     return lambda name: runs[name].result()
 
 
@@ -41,7 +45,9 @@ def history(sql):
 
 
 def assert_same_rows(actual, expected, *columns):
-    first, second = (f[list(columns)].sort_values(list(columns)).values.tolist() for f in (actual, expected))
+    first, second = (
+        f[list(columns)].sort_values(list(columns)).values.tolist() for f in (actual, expected)
+    )
     assert first == second
 
 
@@ -59,7 +65,9 @@ def assert_has_skill(scored):
 
 def test_train_outcome_model(result, sql):
     scored = result("train_outcome_model")
-    lines = sql("SELECT *, coalesce(1 - sign(home_goals - away_goals), 1) AS label FROM season_lines")
+    lines = sql(
+        "SELECT *, coalesce(1 - sign(home_goals - away_goals), 1) AS label FROM season_lines"
+    )
     assert_same_rows(scored, lines, "line_id", *PAIR, "label")
     assert scored.accuracy.unique() == pytest.approx([(scored.prediction == scored.label).mean()])
     assert scored.groupby(PAIR).p_home.nunique().max() == 1
@@ -81,9 +89,11 @@ def test_predict_requested_matches(result, sql):
 def test_predict_upcoming_fixtures(result, sql):
     forecast = result("predict_upcoming_fixtures")
     fixtures = sql(
-        """SELECT DISTINCT competition_id, read_time(match_date)::DATE AS match_date, home_team, away_team
+        """SELECT DISTINCT competition_id, read_time(match_date)::DATE AS match_date,
+               home_team, away_team
         FROM page_cards
-        WHERE page_id IN (SELECT arg_max(page_id, (fetched_at, page_id)) FROM result_pages GROUP BY url)
+        WHERE page_id IN (SELECT arg_max(page_id, (fetched_at, page_id))
+                          FROM result_pages GROUP BY url)
           AND home_score = '-' AND away_score = '-' AND home_team <> '' AND away_team <> ''"""
     ).dropna()
     assert_same_rows(forecast, fixtures, *fixtures.columns)
@@ -100,12 +110,31 @@ def test_model_confusion_matrix(result, sql):
     assert counts.trace() / counts.sum() >= matrix.support[0] / counts.sum() - SLACK
 
 
+def test_model_calibration(result, sql):
+    bands, current = result("model_calibration"), sql(CURRENT)
+    happened = (bands.forecasts * bands.observed_share).groupby(bands.result).sum()
+    assert set(bands.groupby("result").forecasts.sum()) == {len(current)}
+    assert list(happened[list(RESULTS)]) == pytest.approx(
+        list(np.bincount(current.label.astype(int)))
+    )
+    assert (bands.mean_probability - bands.band_start).between(0, 0.1).all()
+
+
+def test_unlikely_scores(result, sql):
+    flagged, current = result("unlikely_scores"), sql(CURRENT)
+    assert 0 < len(flagged) < len(current) / 100
+    assert flagged.line_id.isin(current.line_id).all()
+    assert (flagged.home_goals + flagged.away_goals).min() > 5
+
+
 def test_model_backtest(result, history):
     tests = result("model_backtest")
     assert sorted(tests.season_year) == sorted(history.season_year.unique())[-3:]
     for row in tests.itertuples():
         season = history[history.season_year == row.season_year]
-        assert (row.train_rows, row.test_rows) == ((history.season_year < row.season_year).sum(), len(season))
+        assert (row.train_rows, row.test_rows) == (
+            (history.season_year < row.season_year).sum(), len(season)
+        )
         assert row.baseline_accuracy == pytest.approx((season.label == 0).mean())
         assert row.accuracy >= row.baseline_accuracy - SLACK
 
@@ -113,8 +142,15 @@ def test_model_backtest(result, history):
 def test_model_tuning(result, history):
     trials = result("model_tuning").sort_values(["num_trees", "max_depth"], ignore_index=True)
     season = history[history.season_year == history.season_year.max()]
-    assert trials[["num_trees", "max_depth"]].values.tolist() == [[20, 5], [20, 8], [100, 5], [100, 8]]
-    assert set(zip(trials.train_rows, trials.validation_rows)) == {(len(history) - len(season), len(season))}
+    assert trials[["num_trees", "max_depth"]].values.tolist() == [
+        [20, 5],
+        [20, 8],
+        [100, 5],
+        [100, 8],
+    ]
+    assert set(zip(trials.train_rows, trials.validation_rows)) == {
+        (len(history) - len(season), len(season))
+    }
     assert list(trials.index[trials.chosen]) == [trials.accuracy.idxmax()]
     assert trials.accuracy.max() >= (season.label == 0).mean() - SLACK
 
@@ -122,7 +158,9 @@ def test_model_tuning(result, history):
 def test_model_refresh(result, sql, history):
     models = result("model_refresh").set_index("model_role")
     test = sql("SELECT * FROM season_matches WHERE match_date >= '2026-02-01'")
-    known = pd.concat([history, sql("SELECT * FROM season_matches WHERE match_date < '2026-02-01'")])
+    known = pd.concat(
+        [history, sql("SELECT * FROM season_matches WHERE match_date < '2026-02-01'")]
+    )
     fixtures = known.drop_duplicates(["competition_id", "match_date", *PAIR])
     assert models.train_rows.to_dict() == {"incumbent": len(history), "candidate": len(fixtures)}
     assert set(models.test_rows) == {len(test)}
@@ -191,7 +229,9 @@ def test_season_points_projection(result, sql):
 
 def test_team_style_clusters(result, sql):
     teams = result("team_style_clusters")
-    regulars = sql("SELECT team, count(*) AS played FROM history_appearances GROUP BY team HAVING played >= 30")
+    regulars = sql(
+        "SELECT team, count(*) AS played FROM history_appearances GROUP BY team HAVING played >= 30"
+    )
     assert_same_rows(teams, regulars, "team", "played")
     points = teams[["scored", "conceded"]].to_numpy()
     clusters = teams.groupby("cluster_id").mean(numeric_only=True)

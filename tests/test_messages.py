@@ -5,13 +5,20 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from pitchledger.operators.messages import decode_messages, invalid_messages, to_messages, valid_messages
+from pitchledger.operators.messages import (
+    decode_messages,
+    invalid_messages,
+    to_messages,
+    valid_messages,
+)
 from pitchledger.sources import channels
 from pitchledger.sources.tables import literal_rows, read_table
 from pitchledger.streaming.running import StreamRun, await_all
 from tests.support import payload, rows_of, table, utc
 
-LINES = "match_date string, home_team string, away_team string, home_goals string, away_goals string"
+LINES = (
+    "match_date string, home_team string, away_team string, home_goals string, away_goals string"
+)
 
 
 def decoded(spark, payloads, *columns):
@@ -46,7 +53,9 @@ def test_one_bad_field_leaves_the_others(spark):
         payload("2025-09-01", 17, {"a": [True]}, "2", 1),
         payload("31.09.2025", "A", None, 1.0, 2**31, extra={"away_team": "X"}),
     ]
-    assert decoded(spark, payloads, "home_team", "away_team", "home_goals", "away_goals", "verdict") == [
+    assert decoded(
+        spark, payloads, "home_team", "away_team", "home_goals", "away_goals", "verdict"
+    ) == [
         (None, None, None, None, "bad_date"),
         ("17", '{"a":[true]}', None, 1, "ok"),
         ("A", None, None, None, "bad_date"),
@@ -61,7 +70,9 @@ def test_every_message_is_either_valid_or_has_a_reason(spark, awkward_tables):
 
 
 @pytest.mark.parametrize("prefix", ["", "jsonl:"])
-def test_published_messages_come_out_of_the_channel_unchanged(spark, awkward_tables, tmp_path, prefix):
+def test_published_messages_come_out_of_the_channel_unchanged(
+    spark, awkward_tables, tmp_path, prefix
+):
     messages = to_messages(read_table(spark, awkward_tables, "season_results"))
     channel, run = channels.open_channel(f"{prefix}{tmp_path}/topic"), StreamRun(str(tmp_path))
     channel.publish(messages)
@@ -80,8 +91,16 @@ def test_kafka_topics_are_read_from_the_earliest_offset():
 
 
 def test_kafka_records_keep_key_and_payload(spark):
-    sent = table(spark, "match_messages", [(1, 7, utc("2025-09-01"), b"a"), (2, None, utc("2025-09-01"), None)])
-    from_broker = {"partition": F.lit(3), "offset": F.lit(2**40), "timestamp": F.lit(utc("2025-09-02"))}
+    sent = table(
+        spark,
+        "match_messages",
+        [(1, 7, utc("2025-09-01"), b"a"), (2, None, utc("2025-09-01"), None)],
+    )
+    from_broker = {
+        "partition": F.lit(3),
+        "offset": F.lit(2**40),
+        "timestamp": F.lit(utc("2025-09-02")),
+    }
     received = channels.from_kafka_records(channels.to_kafka_records(sent).withColumns(from_broker))
     assert received.dtypes == sent.dtypes
     assert rows_of(received, "competition_id", "payload") == [(None, None), (7, b"a")]

@@ -56,7 +56,9 @@ def forest(matches):
 
 @pytest.fixture(scope="module")
 def pairs(spark):
-    return literal_rows(spark, list(itertools.product([*GOALS, "strong", "", None], repeat=2)), PAIRS)
+    return literal_rows(
+        spark, list(itertools.product([*GOALS, "strong", "", None], repeat=2)), PAIRS
+    )
 
 
 def test_dictionaries_number_names_as_the_string_indexer_does(spark):
@@ -81,7 +83,9 @@ def test_the_forest_learns_a_predictable_league(forest, matches):
 def test_looked_up_answers_are_those_of_the_trees(forest, pairs):
     walked = forest.pipeline.transform(forest.levels.encode(pairs))
     expected = rows_of(walked, *pairs.columns, vector_to_array("probability"), "prediction")
-    assert rows_of(forest.predict(pairs), *pairs.columns, F.array(*PROBABILITIES), "prediction") == expected
+    assert rows_of(
+        forest.predict(pairs), *pairs.columns, F.array(*PROBABILITIES), "prediction"
+    ) == expected
 
 
 def test_all_unknown_names_are_scored_alike(forest, pairs):
@@ -99,7 +103,9 @@ def test_the_seed_alone_decides_the_forest(forest, matches, pairs):
 def test_the_forest_takes_any_number_of_names(spark):
     team = F.col("id") % 20_000
     labelled = spark.range(200_000).select(
-        team.cast("string").alias("home_team"), F.lit("x").alias("away_team"), (team % 3 * 1.0).alias("label")
+        team.cast("string").alias("home_team"),
+        F.lit("x").alias("away_team"),
+        (team % 3 * 1.0).alias("label"),
     )
     training_set = TrainingSet.of(labelled)
     assert (training_set.rows, training_set.cells.count()) == (200_000, 3)
@@ -113,7 +119,9 @@ def test_one_outcome_is_enough_to_train_but_none_is_not(matches, pairs):
         TrainingSet.of(matches.limit(0))
 
 
-def test_a_saved_forest_replaces_the_last_and_predicts_the_same(spark, forest, matches, pairs, tmp_path):
+def test_a_saved_forest_replaces_the_last_and_predicts_the_same(
+    spark, forest, matches, pairs, tmp_path
+):
     with pytest.raises(ModelLoadError, match=str(tmp_path)):
         OutcomeForest.load(spark, str(tmp_path))
     OutcomeForest.fit(TrainingSet.of(matches.limit(5)), SMALL_FOREST).save(str(tmp_path))
@@ -152,7 +160,12 @@ def test_a_portable_forest_needs_some_names_but_not_too_many(matches, monkeypatc
 def test_calibration_sets_forecasts_against_what_happened(spark):
     scored = literal_rows(
         spark,
-        [(0.0, 1.0, 0.0, 0.0), (1.0, 0.5, 0.25, 0.25), (2.0, 0.25, 0.5, 0.25), (2.0, 0.0, 0.5, 0.5)],
+        [
+            (0.0, 1.0, 0.0, 0.0),
+            (1.0, 0.5, 0.25, 0.25),
+            (2.0, 0.25, 0.5, 0.25),
+            (2.0, 0.0, 0.5, 0.5),
+        ],
         "label double, p_home double, p_draw double, p_away double",
     )
     assert rows_of(calibration(scored, bins=2)) == [
@@ -196,7 +209,9 @@ def test_measures_agree_with_hand_counts_and_with_mllib(spark):
     schema = ", ".join(f"{name} double" for name in ("label", "prediction", *PROBABILITIES))
     scored = literal_rows(spark, rows, schema)
     tested = evaluate(scored)
-    assert tested.accuracy == MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
+    assert tested.accuracy == MulticlassClassificationEvaluator(
+        metricName="accuracy"
+    ).evaluate(scored)
     assert tested.log_loss == pytest.approx(-math.log(0.5 * 0.25 * 1e-15) / 3)
     assert rows_of(confusion_matrix(scored)) == [
         (0.0, 2, 1, 1, 0, 0.5, 0.5),
@@ -240,16 +255,21 @@ def test_form_features_ignore_the_same_and_later_days(spark):
     games, day = random_matches(400, teams=6, days=60), date(2020, 9, 1)
     rigged = [(*game[:5], 9, 0) if game[2] >= day else game for game in games]
     first, second = (
-        form_model.form_features(literal_rows(spark, rows, MATCHES)).drop("label") for rows in (games, rigged)
+        form_model.form_features(literal_rows(spark, rows, MATCHES)).drop("label")
+        for rows in (games, rigged)
     )
     known = F.col("match_date") <= day
     assert rows_of(first.where(known)) == rows_of(second.where(known))
     assert rows_of(first) != rows_of(second)
 
 
-def test_goal_strengths_are_learned_stored_and_average_for_strangers(spark, matches, pairs, tmp_path):
+def test_goal_strengths_are_learned_stored_and_average_for_strangers(
+    spark, matches, pairs, tmp_path
+):
     GoalsModel.fit(matches, prior_goals=1).save(str(tmp_path))
-    forecasts = {row[:2]: row[2:] for row in rows_of(GoalsModel.load(spark, str(tmp_path)).predict(pairs))}
+    forecasts = {
+        row[:2]: row[2:] for row in rows_of(GoalsModel.load(spark, str(tmp_path)).predict(pairs))
+    }
     assert forecasts["Strong", "Fair"] == pytest.approx((3, 1), abs=0.1)
     assert forecasts["", None] == forecasts["strong", ""] == pytest.approx((1.25, 1.25), abs=0.01)
     assert min(map(min, forecasts.values())) > 0
@@ -260,7 +280,9 @@ def test_each_competition_has_a_model_of_its_own(spark, matches, tmp_path):
     both = with_label(literal_rows(spark, league() + upside_down, MATCHES))
     CompetitionModels.fit(both).save(str(tmp_path))
     models = CompetitionModels.load(spark, str(tmp_path))
-    fixtures = literal_rows(spark, [(n, "Strong", "Weak") for n in (1, 2, 3)], f"competition_id bigint, {PAIRS}")
+    fixtures = literal_rows(
+        spark, [(n, "Strong", "Weak") for n in (1, 2, 3)], f"competition_id bigint, {PAIRS}"
+    )
     predictions = rows_of(models.predict(fixtures), "competition_id", "train_rows", "prediction")
     assert predictions == [(1, 144, 0.0), (2, 144, 2.0), (3, 0, None)]
     alone = CompetitionModels.fit(matches)
@@ -268,8 +290,12 @@ def test_each_competition_has_a_model_of_its_own(spark, matches, tmp_path):
 
 
 def test_projection_equals_the_sum_over_listed_fixtures(spark, forest, pairs):
-    games = league(laps=1)[:7] + league(laps=1)[:1] + [(99, 1, date(2025, 1, 1), "Weak", "Stray", 1, 0)]
-    chances = {row[:2]: row[2:] for row in rows_of(forest.predict(pairs), *pairs.columns, *PROBABILITIES)}
+    games = league(laps=1)[:7] + league(laps=1)[:1] + [
+        (99, 1, date(2025, 1, 1), "Weak", "Stray", 1, 0)
+    ]
+    chances = {
+        row[:2]: row[2:] for row in rows_of(forest.predict(pairs), *pairs.columns, *PROBABILITIES)
+    }
     to_come = {team: [] for team in GOALS}
     for home, away in set(itertools.permutations(GOALS, 2)) - {game[3:5] for game in games}:
         home_win, draw, away_win = chances[home, away]
@@ -284,5 +310,10 @@ def test_projection_equals_the_sum_over_listed_fixtures(spark, forest, pairs):
 
 def test_fewer_distinct_styles_give_fewer_clusters(matches):
     clustered = rows_of(style_clusters(matches), "team", "cluster_id", "centre_scored")
-    assert clustered == [("Also fair", 1, 1.0), ("Fair", 1, 1.0), ("Strong", 2, 3.0), ("Weak", 0, 0.0)]
+    assert clustered == [
+        ("Also fair", 1, 1.0),
+        ("Fair", 1, 1.0),
+        ("Strong", 2, 3.0),
+        ("Weak", 0, 0.0),
+    ]
     assert style_clusters(matches, min_matches=1000).isEmpty()

@@ -35,7 +35,9 @@ def test_close_texts_are_exactly_those_within_two_edits(spark, width):
     known = {*stems, *(f"Works Sports Club {stem}" for stem in stems), ""}
     probes = {mistyped(text) for text in sorted(known) * 4}
     distances = ((probe, text, edit_distance(probe, text)) for probe in probes for text in known)
-    frames = (literal_rows(spark, [(text,) for text in texts], "text string") for texts in (probes, known))
+    frames = (
+        literal_rows(spark, [(text,) for text in texts], "text string") for texts in (probes, known)
+    )
     assert rows_of(close_texts(*frames, width)) == sorted(row for row in distances if row[2] <= 2)
 
 
@@ -58,11 +60,21 @@ def test_spellings_are_merged_and_shared_names_split(spark):
         (3, "Guests", "Damson", 1),
         (3, "Elmstead", "Guests", 3),
     ]
-    one_off = [(1, "ALDERTON"), (1, "FC Aldertn"), (2, "FC Alderten"), (1, "Birchwood 2"), (1, "Cedarville B")]
-    history = [(0, c, day, home, away, goals, 0) for day in weeks for c, home, away, goals in weekly]
+    one_off = [
+        (1, "ALDERTON"),
+        (1, "FC Aldertn"),
+        (2, "FC Alderten"),
+        (1, "Birchwood 2"),
+        (1, "Cedarville B"),
+    ]
+    history = [
+        (0, c, day, home, away, goals, 0) for day in weeks for c, home, away, goals in weekly
+    ]
     feed = [(0, c, date(2025, 1, 1 + n), name, "Fir", 0, 0) for n, (c, name) in enumerate(one_off)]
     sources = {"history": history, "feed": feed + history[:1]}
-    sides = resolve_clubs({name: literal_rows(spark, rows, MATCHES) for name, rows in sources.items()}).collect()
+    sides = resolve_clubs(
+        {name: literal_rows(spark, rows, MATCHES) for name, rows in sources.items()}
+    ).collect()
 
     ids = defaultdict(set)
     for side in sides:

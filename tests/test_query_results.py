@@ -17,7 +17,9 @@ def results(request, spark):
     def run(name, tables):
         return QUERIES[name](spark, tables).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(

@@ -114,7 +114,9 @@ def test_streaks_are_joined_up_across_slices(spark, either_way):
     for (team, played), (kind, holds) in itertools.product(games.items(), kinds.items()):
         runs = [list(run) for held, run in itertools.groupby(sorted(played), holds) if held]
         if best := max(runs, key=len, default=None):
-            expected.append((team, kind, len(best), best[0][0], best[-1][0], best[-1] == max(played)))
+            expected.append(
+                (team, kind, len(best), best[0][0], best[-1][0], best[-1] == max(played))
+            )
     assert rows_of(longest_streaks(literal_rows(spark, matches, MATCHES))) == sorted(expected)
 
 

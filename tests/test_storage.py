@@ -60,7 +60,9 @@ def test_upserts_match_null_keys(spark, tmp_path):
     assert rows_of(counts.read()) == [(None, 2, 1), ("a", 1, 1)]
 
 
-def test_a_rewrite_that_stops_with_its_partition_gone_is_finished_later(spark, tmp_path, monkeypatch):
+def test_a_rewrite_that_stops_with_its_partition_gone_is_finished_later(
+    spark, tmp_path, monkeypatch
+):
     counts = PartitionedTable(spark, str(tmp_path), COUNTS, "part")
     counts.overwrite(literal_rows(spark, [("a", 1, 1), ("b", 1, 1)], COUNTS))
     change = literal_rows(spark, [("a", 5, 1)], COUNTS)
@@ -89,19 +91,27 @@ def test_deliveries_arrive_in_order_and_carry_on_after_a_stop(spark, tmp_path):
 
 
 def test_merging_exports_leaves_unchanged_years_alone_and_can_be_repeated(spark, tmp_path):
-    history = [(n, 1, f"{year}-05-01", "A", "B", "1", "0") for n, year in enumerate((2023, 2024, 2025))]
+    history = [
+        (n, 1, f"{year}-05-01", "A", "B", "1", "0") for n, year in enumerate((2023, 2024, 2025))
+    ]
     lines = [("01.05.2024", "1"), ("01.05.2025", "2"), ("01.05.2026", "3"), ("01.06.2026", "-")]
     exports = table(
         spark,
         "season_results",
-        [(n, 1, 1, utc("2026-07-01"), None, day, "A", "B", goals, "0") for n, (day, goals) in enumerate(lines)],
+        [
+            (n, 1, 1, utc("2026-07-01"), None, day, "A", "B", goals, "0")
+            for n, (day, goals) in enumerate(lines)
+        ],
     )
     folder, rejects = tmp_path / "matches", str(tmp_path / "rejects")
     matches = MatchTable(spark, str(folder))
     matches.start_from(table(spark, "match_history", history))
     initial = data_files(folder)
 
-    assert rows_of(matches.merge_exports(exports, rejects), "merge_action") == [("inserted",), ("updated",)]
+    assert rows_of(matches.merge_exports(exports, rejects), "merge_action") == [
+        ("inserted",),
+        ("updated",),
+    ]
     merged = data_files(folder)
     assert {file.parent.name for file in initial & merged} == {"match_year=2023", "match_year=2024"}
     assert rows_of(spark.read.parquet(rejects), "line_id", "reason") == [(3, "bad_score")]
@@ -109,7 +119,12 @@ def test_merging_exports_leaves_unchanged_years_alone_and_can_be_repeated(spark,
     matches.start_from(table(spark, "match_history", history))
     assert matches.merge_exports(exports, rejects).isEmpty()
     assert data_files(folder) == merged
-    assert rows_of(matches.read(), "match_year", "home_goals") == [(2023, 1), (2024, 1), (2025, 2), (2026, 3)]
+    assert rows_of(matches.read(), "match_year", "home_goals") == [
+        (2023, 1),
+        (2024, 1),
+        (2025, 2),
+        (2026, 3),
+    ]
 
 
 def test_a_file_sent_again_replaces_its_rows_and_an_older_one_does_not(spark, tmp_path):

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pitchledger.jobs.totals import compact_totals, replay, run_totals
+from pitchledger.jobs.totals import backfill_totals, compact_totals, replay, run_totals
 from pitchledger.plans.catalog import defining_sql, named_queries
 from pitchledger.sources.channels import MessageFolder
 from pitchledger.sources.tables import stream_table
@@ -21,12 +21,16 @@ MESSAGES = ("match_messages",)
 
 # Jobs whose result does not depend on the order of arrival, by the query whose SQL states it.
 ORDER_FREE_JOBS = {
-    "stream_drop_replays": (MESSAGES, replays.start_distinct_results, replays.read_distinct_results),
+    "stream_drop_replays": (
+        MESSAGES, replays.start_distinct_results, replays.read_distinct_results
+    ),
     "stream_sliding_goals": (MESSAGES, replays.start_scoring_trends, replays.read_scoring_trends),
     "stream_latest_scores": (MESSAGES, scores.start_latest_scores, scores.read_latest_scores),
     "stream_live_standings": (MESSAGES, scores.start_live_standings, scores.read_live_standings),
     "stream_feed_sessions": (MESSAGES, bursts.start_bursts, bursts.read_bursts),
-    "stream_new_results": (("result_pages",), scores.start_first_sightings, scores.read_first_sightings),
+    "stream_new_results": (
+        ("result_pages",), scores.start_first_sightings, scores.read_first_sightings
+    ),
     "stream_request_outcomes": (
         ("prediction_requests", "match_messages"),
         settlement.start_settlement,
@@ -34,7 +38,9 @@ ORDER_FREE_JOBS = {
     ),
     "stream_totals_both_sides": (
         MESSAGES,
-        lambda rows, run: totals.start_live_totals(rows, run, totals.WindowRules(sides=("home", "away"))),
+        lambda rows, run: totals.start_live_totals(
+            rows, run, totals.WindowRules(sides=("home", "away"))
+        ),
         totals.read_live_totals,
     ),
 }
@@ -57,7 +63,7 @@ def home_goals(day, goals):
 
 
 def forget_last_commit(run):
-    """Leave the checkpoint as a crash after the batch's output would, so that the batch comes again."""
+    """Leave the checkpoint as a crash after a batch's output would, so that it comes again."""
     for commits in Path(run.folder).glob("checkpoints/*/commits"):
         last = max(int(file.name) for file in commits.glob("[0-9]*"))
         for name in (str(last), f".{last}.crc"):
@@ -97,9 +103,14 @@ def test_closed_windows_are_final_while_the_live_table_takes_late_messages(spark
     def catch_up():
         run_totals(spark, topic.channel, run, console_rows=1)
         outputs = totals.read_closed_windows(spark, run), totals.read_live_totals(spark, run)
-        return [{start.day: goals for start, goals in rows_of(o, "window_start", "total_goals")} for o in outputs]
-
-    topic.send(home_goals("2025-03-01", 1), home_goals("10.03.2025", 2), home_goals("2025-03-20", 3))
+        return [
+            {start.day: goals for start, goals in rows_of(o, "window_start", "total_goals")}
+            for o in outputs
+        ]
+
+    topic.send(
+        home_goals("2025-03-01", 1), home_goals("10.03.2025", 2), home_goals("2025-03-20", 3)
+    )
     assert catch_up() == [{1: 1, 10: 2}, {1: 1, 10: 2, 20: 3}]
     assert "|A   |1      |3 " in capsys.readouterr().out
 
@@ -114,14 +125,21 @@ def test_closed_windows_are_final_while_the_live_table_takes_late_messages(spark
     rejected = spark.read.parquet(run.output(totals.REJECTED))
     assert rows_of(rejected, "reason", "payload") == list(zip(["bad_date", "bad_json"], unusable))
 
+    corrections = backfill_totals(topic.channel.read(spark), run, f"{tmp_path}/corrections")
+    assert rows_of(corrections, "missed_entries", "streamed_goals", "total_goals") == [(1, 1, 11)]
+
 
 def test_the_lateness_audit_keeps_what_the_watermark_drops(spark, tmp_path):
     topic, run = Topic(tmp_path), StreamRun(f"{tmp_path}/out")
     late, in_time = home_goals("2025-03-01 12:09:59", 2), home_goals("2025-03-01 12:10:00", 4)
-    for batch in ([home_goals("2025-03-01 12:20:00", 1)], [late, in_time, None, home_goals("2025-03-02", 0)]):
+    for batch in (
+        [home_goals("2025-03-01 12:20:00", 1)], [late, in_time, None, home_goals("2025-03-02", 0)]
+    ):
         topic.send(*batch)
         messages = topic.channel.stream(spark)
-        await_all(totals.start_closed_windows(messages, run), lateness.start_lateness_audit(messages, run))
+        await_all(
+            totals.start_closed_windows(messages, run), lateness.start_lateness_audit(messages, run)
+        )
 
     assert rows_of(totals.read_closed_windows(spark, run), "total_goals") == [(1,), (4,)]
     assert rows_of(lateness.read_lateness_report(spark, run).drop("delivery_month")) == [
@@ -139,9 +157,13 @@ def test_compaction_ignores_uncommitted_files_and_leaves_the_stream_usable(spark
         await_all(totals.start_closed_windows(topic.channel.stream(spark), run))
         for file in list(Path(run.output(totals.CLOSED)).glob("part-*")):
             file.with_name(f"leftover-{file.name}").write_bytes(file.read_bytes())
-        return rows_of(compact_totals(spark, run, f"{tmp_path}/monthly"), "n_windows", "total_goals")
+        return rows_of(
+            compact_totals(spark, run, f"{tmp_path}/monthly"), "n_windows", "total_goals"
+        )
 
-    topic.send(home_goals("2025-03-01", 1), home_goals("2025-03-02", 2), home_goals("2025-03-03", 4))
+    topic.send(
+        home_goals("2025-03-01", 1), home_goals("2025-03-02", 2), home_goals("2025-03-03", 4)
+    )
     assert compacted() == [(2, 3)]
     topic.send(home_goals("2025-03-04", 8))
     assert compacted() == [(3, 7)]
@@ -149,10 +171,23 @@ def test_compaction_ignores_uncommitted_files_and_leaves_the_stream_usable(spark
 
 @pytest.mark.parametrize("batch_size", [2, 100])
 def test_replay_loses_nothing_at_any_batch_size(spark, tmp_path, batch_size):
-    days = ["2025-03-09", "1950-07-16", "2025-03-02", "never", "2025-03-02", "1950-07-16", "2025-03-02"]
-    lines = table(spark, "match_history", [(n, 1, day, "A", "B", "1", "0") for n, day in enumerate(days)])
+    days = [
+        "2025-03-09",
+        "1950-07-16",
+        "2025-03-02",
+        "never",
+        "2025-03-02",
+        "1950-07-16",
+        "2025-03-02",
+    ]
+    lines = table(
+        spark, "match_history", [(n, 1, day, "A", "B", "1", "0") for n, day in enumerate(days)]
+    )
     closed = replay(lines, str(tmp_path), batch_size, totals.WindowRules(length=timedelta(days=1)))
-    assert rows_of(closed, "window_end", "total_goals") == [(utc("1950-07-17"), 2), (utc("2025-03-03"), 3)]
+    assert rows_of(closed, "window_end", "total_goals") == [
+        (utc("1950-07-17"), 2),
+        (utc("2025-03-03"), 3),
+    ]
     assert rows_of(spark.read.parquet(f"{tmp_path}/{totals.REJECTED}"), "message_id") == [(3,)]
 
 

@@ -19,9 +19,33 @@ def assert_maps(spark, function, expected, kind="string"):
 
 
 def test_scores_are_decimal_numbers_cut_toward_zero(spark):
-    readable = {"0": 0, " 1 ": 1, "+2": 2, "03": 3, "3.7": 3, "-3.7": -3, ".5": 0, "4.": 4, "1E2": 100}
+    readable = {
+        "0": 0,
+        " 1 ": 1,
+        "+2": 2,
+        "03": 3,
+        "3.7": 3,
+        "-3.7": -3,
+        ".5": 0,
+        "4.": 4,
+        "1E2": 100,
+    }
     limits = {"2147483647.9": 2**31 - 1, "-2147483648": -(2**31), "2147483648": None, "1e999": None}
-    unreadable = [None, "", " ", "-", "2 (aet)", "2,0", "NaN", "Infinity", "1d", "\t1", "1\n", "１", ":"]
+    unreadable = [
+        None,
+        "",
+        " ",
+        "-",
+        "2 (aet)",
+        "2,0",
+        "NaN",
+        "Infinity",
+        "1d",
+        "\t1",
+        "1\n",
+        "１",
+        ":",
+    ]
     assert_maps(spark, read_score, readable | limits | dict.fromkeys(unreadable))
 
 
@@ -46,7 +70,9 @@ def test_days_are_those_of_utc(spark):
 
 
 def test_seasons_begin_in_august(spark):
-    assert_maps(spark, periods.season_year, {date(2025, 7, 31): 2024, date(2025, 8, 1): 2025}, "date")
+    assert_maps(
+        spark, periods.season_year, {date(2025, 7, 31): 2024, date(2025, 8, 1): 2025}, "date"
+    )
 
 
 def test_blank_and_numeric_text_names_no_team(spark):
