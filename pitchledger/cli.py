@@ -280,10 +280,14 @@ def _csv_options(parser: Parser) -> None:
     )
     parser.add_argument("--infer-types", action="store_true", help="guess the column types first")
     parser.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
+    parser.add_argument(
+        "--date-format", action="append", default=[], help="a further layout, such as M/d/yyyy"
+    )
 
 
 def _csv(given: Arguments) -> CsvInput:
-    return CsvInput(given.csv, dict(given.role), given.infer_types, given.multiline)
+    roles = dict(given.role)
+    return CsvInput(given.csv, roles, given.infer_types, given.multiline, given.date_format)
 
 
 def _calendar_options(parser: Parser) -> None:

@@ -92,7 +92,15 @@ class _Outline:
             if first == len(candidates) or candidates[first] >= self._ends[start]:
                 return None
             start = candidates[first]
-        return "".join(map(html.unescape, self._texts[start : self._ends[start]])).strip()
+        return "".join(map(_decode, self._texts[start : self._ends[start]])).strip()
+
+
+def _decode(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # A character number with thousands of digits; one such page must not fail the job.
+        return text
 
 
 def _read_tag(token: str) -> tuple[str | None, bool, set[str] | None]:
@@ -104,4 +112,4 @@ def _read_tag(token: str) -> tuple[str | None, bool, set[str] | None]:
         return name, bool(tag[1]), None
     attributes = _ATTRIBUTE.findall(token, tag.end())
     classes = next(("".join(value) for key, *value in attributes if key.lower() == "class"), "")
-    return name, token.endswith("/>"), {f"{name}.{word}" for word in html.unescape(classes).split()}
+    return name, token.endswith("/>"), {f"{name}.{word}" for word in _decode(classes).split()}

@@ -9,6 +9,22 @@ from pitchledger.functions import ColumnOrName
 # Abbreviations for "football club" and the like, which sources add and drop at will.
 CLUB_WORDS = ("fc", "ac", "as", "sc")
 
+# What programs write in place of a name that they do not have.
+PLACEHOLDERS = ("nan", "null", "none", "n/a")
+
+
+def is_placeholder(name: ColumnOrName) -> Column:
+    """Whether the text only stands for a missing name."""
+    return F.lower(F.trim(name)).isin(*PLACEHOLDERS)
+
+
+def without_remark(name: ColumnOrName) -> Column:
+    """The name without a closing remark in brackets.
+
+    It takes three words to make a remark, since ``(Reserves)`` and ``(Under 19)`` name other sides.
+    """
+    return F.regexp_replace(name, r" \((?:[^ ()]++ ++){2}[^()]++\)\z", "")
+
 
 def name_key(name: ColumnOrName) -> Column:
     """The name's words without case, accents, punctuation and club abbreviations.

@@ -21,7 +21,7 @@ def explain(model: OutcomeForest, pairs: DataFrame) -> DataFrame:
         "only_home": (home, unknown),
         "only_away": (unknown, away),
     }
-    answers = model.answers().select(F.array(*LEVEL_COLUMNS), F.array(*PROBABILITIES))
+    answers = model.answers.select(F.array(*LEVEL_COLUMNS), F.array(*PROBABILITIES))
     scored = model.predict(pairs)
     for name, levels in what_ifs.items():
         scored = scored.withColumn("levels", F.array(*levels))

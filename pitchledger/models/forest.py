@@ -11,6 +11,7 @@ its results, and the forest cuts the levels. Two things follow:
 """
 
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,9 +135,10 @@ class OutcomeForest:
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the three probabilities and the ``prediction``, besides levels and known flags."""
         encoded = self.levels.encode(pairs)
-        scored = encoded.join(self.answers(), list(LEVEL_COLUMNS), "left")
+        scored = encoded.join(self.answers, list(LEVEL_COLUMNS), "left")
         return scored.select(*encoded.columns, *PROBABILITIES, "prediction")
 
+    @cached_property
     def answers(self) -> DataFrame:
         """The probabilities for every possible input: at most 51 x 51 rows, marked for broadcast.
 
@@ -148,7 +150,7 @@ class OutcomeForest:
             .withColumn("home_level", F.explode("levels"))
             .select("home_level", F.explode("levels").alias("away_level"))
         )
-        return F.broadcast(classify(self.pipeline, inputs))
+        return F.broadcast(storage.materialize(classify(self.pipeline, inputs)))
 
     @property
     def importances(self) -> dict[str, float]:

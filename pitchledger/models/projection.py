@@ -41,7 +41,7 @@ def project_points(
     expected = WIN_POINTS * win + DRAW_POINTS * F.col("p_draw")
     outlook = (
         _remaining_by_level(members, matches)
-        .join(model.answers(), list(LEVEL_COLUMNS))
+        .join(model.answers, list(LEVEL_COLUMNS))
         .groupBy(*_MEMBER)
         .agg(F.sum("count").alias("remaining"), F.sum(F.col("count") * expected).alias("to_come"))
     )

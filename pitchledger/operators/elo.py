@@ -108,11 +108,13 @@ def _replay(games: DataFrame, openings: DataFrame, rules: EloRules) -> DataFrame
             expected = 1 / (1 + 10 ** ((rating[away] - rating[home]) / scale))
             gain = k_factor * (share - expected)
             kept = 1 - slope * expected * (1 - expected)
-            for team, change in ((home, gain), (away, -gain)):
-                rating[team] += change
-                carry[team] *= kept
-                if rating[team] > peak[team]:
-                    peak[team] = rating[team]
+            rating[home] += gain
+            rating[away] -= gain
+            carry[home] *= kept
+            carry[away] *= kept
+            riser = home if gain > 0 else away
+            if rating[riser] > peak[riser]:
+                peak[riser] = rating[riser]
         return pa.table(
             {
                 "competition_id": pa.repeat(key[0], len(teams)),

@@ -4,7 +4,8 @@ Spellings are merged in two steps: those with the same name key, then rare ones
 near-identical name of the same competition. Names are split by the calendar, since a club plays
 once a day. A name that keeps playing in two competitions on the same day belongs to namesakes, one
 per competition. A name that keeps playing twice a day in one competition is lent to scratch sides,
-and as nothing links one of its matches to another, each gets an identity of its own.
+and as nothing links one of its matches to another, each gets an identity of its own. The same goes
+for a placeholder such as ``nan``.
 """
 
 from collections.abc import Mapping
@@ -14,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.names import name_key
+from pitchledger.functions.names import is_placeholder, name_key, without_remark
 from pitchledger.operators.matches import mentions
 from pitchledger.operators.shaping import sums
 from pitchledger.operators.similarity import close_texts
@@ -48,8 +49,8 @@ def resolve_clubs(
 ) -> DataFrame:
     """Give both sides of each distinct fixture in the sources a ``club_id`` and a ``club_name``.
 
-    ``resolution`` says how: ``canonical``, ``variant``, ``misspelling``, ``namesake`` or
-    ``scratch_side``. Ids are hashes of the identity, so they are the same in every run.
+    ``resolution`` says how: ``canonical``, ``variant``, ``misspelling``, ``namesake``,
+    ``scratch_side`` or ``unnamed``. Ids are hashes of the identity, and so the same in every run.
     """
     tagged = (
         matches.select(*FIXTURE, *SCORES, F.lit(1 << bit).alias("seen_in"))
@@ -66,8 +67,8 @@ def resolve_clubs(
     sides = mentions(fixtures).join(_merge_spellings(entries, rules), "team")
     judged = sides.join(_shared_names(sides, rules), ["club_id", "competition_id"], "left")
 
-    shared = F.col("shared")
-    one_match = F.when(shared == "scratch_side", F.struct(*FIXTURE, "side")).alias("match")
+    shared = F.when(F.col("spelling") == "unnamed", "unnamed").otherwise(F.col("shared"))
+    one_match = F.when(shared != "namesake", F.struct(*FIXTURE, "side")).alias("match")
     split_id = F.md5(F.to_json(F.struct("club_id", "competition_id", one_match)))
     source_names = (
         F.when(F.bit_get("seen_in", F.lit(bit)) == 1, name) for bit, name in enumerate(sources)
@@ -85,7 +86,7 @@ def resolve_clubs(
 
 def _merge_spellings(entries: DataFrame, rules: IdentityRules) -> DataFrame:
     """Per exact ``team``: its ``club_id``, that club's usual name and the kind of ``spelling``."""
-    key = F.coalesce(F.nullif(name_key("team"), F.lit("")), F.col("team"))
+    key = F.coalesce(F.nullif(name_key(without_remark("team")), F.lit("")), F.col("team"))
     names = materialize(
         entries.groupBy("team")
         .agg(*sums("mentions"))
@@ -101,7 +102,8 @@ def _merge_spellings(entries: DataFrame, rules: IdentityRules) -> DataFrame:
         materialize(profiles.select("competition_id", "folded", "key", "weight").distinct()), rules
     )
     spelling = (
-        F.when(F.col("meant").isNotNull(), "misspelling")
+        F.when(is_placeholder("team"), "unnamed")
+        .when(F.col("meant").isNotNull(), "misspelling")
         .when(F.col("team") == F.col("club_name"), "canonical")
         .otherwise("variant")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.periods import season_year
 from pitchledger.operators.matches import in_leagues, mentions
-from pitchledger.operators.skew import join_lookup
+from pitchledger.operators.skew import join_lookup, lookup_table
 from pitchledger.schema import LEAGUE_SEASON, PAIR
 from pitchledger.sources.storage import materialize, materialize_measured
 
@@ -33,15 +33,12 @@ def unplayed_pairings(
     counts = mentions(games).groupBy(*LEAGUE_SEASON, "team").count()
     members = materialize(counts.where(F.col("count") >= min_matches))
     sizes = members.groupBy(*LEAGUE_SEASON).agg(F.ceil(F.count("*") / roster_size).alias("rosters"))
-
-    def with_roster(rows: DataFrame, name: str) -> DataFrame:
-        sized = join_lookup(rows, sizes, LEAGUE_SEASON, "inner")
-        return sized.withColumn("roster", F.pmod(F.xxhash64(name), F.col("rosters")))
+    members = members.join(lookup_table(sizes), list(LEAGUE_SEASON))
+    members = members.withColumn("roster", F.pmod(F.xxhash64("team"), F.col("rosters")))
 
     roster = [*LEAGUE_SEASON, "roster"]
-    members = with_roster(members, "team")
     rosters = members.groupBy(*roster).agg(F.collect_list("team").alias("names"))
-    as_guests = members.select(*roster, F.col("team").alias("away_team"))
+    as_guests = lookup_table(members.select(*roster, F.col("team").alias("away_team")))
     hosted = (
         games.join(as_guests, [*LEAGUE_SEASON, "away_team"])
         .groupBy(*roster, "home_team")

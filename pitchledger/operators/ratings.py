@@ -15,6 +15,9 @@ from pitchledger.operators.skew import join_lookup, per_group
 from pitchledger.schema import PAIR, SCORES
 from pitchledger.sources.storage import materialize, materialize_measured
 
+# The most matches of a season that one task solves, in some 300 MB of arrays.
+SEASON_ROWS = 3_000_000
+
 _OFFSETS = "season_year int, team string, played bigint, goal_difference bigint, offset double"
 
 
@@ -74,14 +77,15 @@ def schedule_adjusted(
     average: float = 100.0,
     prior_matches: float = 5.0,
     tolerance: float = 1e-6,
+    season_rows: int = SEASON_ROWS,
     links_per_shard: int = LINKS_PER_SHARD,
 ) -> DataFrame:
     """Per season, the ratings whose differences best explain the goal margins of all matches.
 
     This is ridge regression: each team is also pulled toward ``average`` as if it had drawn
     ``prior_matches`` times with an average side. Every rating is within ``tolerance`` of the exact
-    solution. Seasons of ordinary size are solved side by side, one per task; larger ones as one
-    graph that is spread over the cluster.
+    solution. Seasons of up to ``season_rows`` matches are solved side by side, one per task; larger
+    ones as one graph that is spread over the cluster.
     """
     solver = {"ridge": prior_matches, "tolerance": tolerance}
     solved = per_group(
@@ -89,6 +93,7 @@ def schedule_adjusted(
         ["season_year"],
         partial(_offsets_per_task, **solver),
         partial(_offsets_over_graph, **solver, links_per_shard=links_per_shard),
+        season_rows,
     )
     return solved.withColumn("rating", average + F.col("offset")).drop("offset")
 

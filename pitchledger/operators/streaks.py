@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from pitchledger.operators.matches import appearances
 from pitchledger.operators.skew import per_group
 
+SLICE_ROWS = 50_000
+
 _SERIES = ("team", "streak_kind")
 
 
-def longest_streaks(matches: DataFrame) -> DataFrame:
+def longest_streaks(matches: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Per team and kind the longest run, the earliest among equals, and whether it still lasts."""
 
     def in_one_slice(games: DataFrame) -> DataFrame:
         return _longest(_pieces(games, []).withColumnRenamed("breaks", "run_no"))
 
     def in_many_slices(games: DataFrame) -> DataFrame:
-        ranges = games.repartitionByRange("team", "match_date", "line_id")
-        sliced = ranges.withColumn("slice", F.spark_partition_id())
+        # Over sorted rows this id never falls, and no two partitions share a slice.
+        slice_no = F.floor(F.monotonically_increasing_id() / slice_rows)
+        sliced = games.orderBy("team", "match_date", "line_id").withColumn("slice", slice_no)
         return _longest(_join_pieces(_pieces(sliced, ["slice"])))
 
     margin = (F.col("scored") - F.col("conceded")).alias("margin")
@@ -33,24 +36,23 @@ def longest_streaks(matches: DataFrame) -> DataFrame:
 def _pieces(games: DataFrame, cut_by: list[str]) -> DataFrame:
     """The runs of each team and kind inside each slice.
 
-    A piece is named by the number of ``breaks`` up to its start, and is empty if one break directly
-    follows another.
+    A piece is named by the number of ``breaks`` up to its start, and a slice that ends with a
+    break has an empty last one.
     """
     margin = F.col("margin")
     continues = {"winning": margin > 0, "unbeaten": margin >= 0, "losing": margin < 0}
-    so_far = (
-        Window.partitionBy("team", *cut_by)
-        .orderBy("match_date", "line_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_order = Window.partitionBy("team", *cut_by).orderBy("match_date", "line_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    breaks = {kind: F.count_if(~on).over(so_far) for kind, on in continues.items()}
     per_kind = (
         F.struct(F.lit(kind).alias("streak_kind"), F.col(kind).alias("breaks"), on.alias("on"))
         for kind, on in continues.items()
     )
     day_in_run = F.when(F.col("on"), F.col("match_date"))
     return (
-        games.withColumns({kind: F.count_if(~on).over(so_far) for kind, on in continues.items()})
-        .select("team", *cut_by, "match_date", F.inline(F.array(*per_kind)))
+        games.withColumns({**breaks, "is_last": F.lead("line_id").over(in_order).isNull()})
+        .select("team", *cut_by, "match_date", "is_last", F.inline(F.array(*per_kind)))
+        .where(F.col("on") | F.col("is_last"))
         .groupBy(*_SERIES, *cut_by, "breaks")
         .agg(
             F.count(day_in_run).alias("run_length"),

@@ -2,15 +2,13 @@ WITH records AS (
     SELECT competition_id, season_year, team, count(*) AS played, sum(earned)::BIGINT AS points,
            sum(scored - conceded)::BIGINT AS goal_difference, sum(scored)::BIGINT AS goals_for
     FROM history_appearances GROUP BY ALL
+), level_games AS (
+    SELECT * FROM history_appearances JOIN records USING (competition_id, season_year, team)
+    QUALIFY min(points) OVER (PARTITION BY line_id) = max(points) OVER (PARTITION BY line_id)
 ), among_level AS (
-    SELECT a.competition_id, a.season_year, a.team,
+    SELECT competition_id, season_year, team,
            sum(earned) AS earned, sum(scored - conceded) AS margin
-    FROM history_appearances a
-    JOIN records own USING (competition_id, season_year, team)
-    JOIN records other
-      ON other.competition_id = a.competition_id AND other.season_year = a.season_year
-     AND other.team = a.opponent AND other.points = own.points
-    GROUP BY ALL
+    FROM level_games GROUP BY ALL
 )
 SELECT competition_id, season_year, team, played, points,
        coalesce(earned, 0)::BIGINT AS tie_points,

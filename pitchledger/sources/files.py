@@ -83,6 +83,7 @@ class CsvInput:
         roles: header name to column name, for files whose header is foreign or wrong.
         infer_types: spend an extra pass on guessing types; otherwise the values stay text.
         multiline: allow line breaks in quoted fields. Each file is then read by a single task.
+        date_formats: Spark date patterns, such as ``M/d/yyyy``, for dates in a foreign layout.
         keep_empty_text: read ``""`` as empty text. A field with nothing in it is always null.
     """
 
@@ -90,6 +91,7 @@ class CsvInput:
     roles: Mapping[str, str] = field(default_factory=dict)
     infer_types: bool = False
     multiline: bool = False
+    date_formats: Sequence[str] = ()
     keep_empty_text: bool = False
 
     def read(self, spark: SparkSession, required: Iterable[str] = MATCH_FIELDS) -> DataFrame:
@@ -115,6 +117,10 @@ class CsvInput:
             for name, kind in _BOOKKEEPING_TYPES.items()
             if name in rows.columns
         }
+        if self.date_formats:
+            text = F.col("match_date").cast("string")
+            days = (F.try_to_date(F.trim(text), pattern) for pattern in self.date_formats)
+            typed["match_date"] = F.coalesce(F.coalesce(*days).cast("string"), text)
         return require_columns(rows, required, self.path).withColumns(typed)
 
 

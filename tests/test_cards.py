@@ -166,6 +166,13 @@ def test_every_entity_is_decoded(spark):
     assert rows_of(cards, "card_no", "home_team") == list(enumerate(map(html.unescape, texts), 1))
 
 
+def test_hostile_markup_neither_fails_nor_hides_other_cards(spark):
+    endless_number = "&#" + "9" * 5000 + ";"
+    clutter = "</p>" * 50_000 + "<p>" * 50_000 + "<" * 50_000
+    pages = fetched(spark, [card(home=endless_number) + clutter + card() + '<a x="' * 50_000])
+    assert rows_of(extract_cards(pages), "home_team") == [(endless_number,), ("A",)]
+
+
 def test_verdicts_and_the_season_calendar(spark):
     cards = [card("9.7"), card("31.06 , late"), card("67'"), card("1.2.2026"), card(home_score="-")]
     pages = fetched(spark, ["".join(cards) + '<a class="game_link"></a>'])

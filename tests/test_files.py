@@ -40,6 +40,15 @@ def test_columns_are_taken_by_name_and_roles_correct_a_wrong_header(spark, tmp_p
     assert rows_of(source.read(spark), *MATCH_FIELDS) == [("2024-11-05", "A", "B", "2", "0")]
 
 
+def test_foreign_date_layouts_can_be_named(spark, tmp_path):
+    path = tmp_path / "history.csv"
+    days = ["11/5/2024", "6 Nov 2024", "07.11.2024", "2/30/2024", "11/8/2024 or so"]
+    path.write_text(HEADER + "".join(f"{day},A,B,{n},0\n" for n, day in enumerate(days)))
+    lines = CsvInput(str(path), date_formats=["M/d/yyyy", "d MMM yyyy"]).read(spark)
+    read = [day for _, day in rows_of(lines, "home_goals", "match_date")]
+    assert read == ["2024-11-05", "2024-11-06", *days[2:]]
+
+
 def test_inferred_types_prepare_like_text(spark, tmp_path):
     path = tmp_path / "history.csv"
     path.write_text(HEADER + "2024-11-05,A,B,2,0.5\n2024-11-06,B,A,,1\n")

@@ -89,3 +89,13 @@ def test_spellings_are_merged_and_shared_names_split(spark):
         assert (how[distinct], len(ids[distinct])) == ((distinct, "canonical"), 1)
     assert (how["City"][1], len(ids["City"])) == ("namesake", 2)
     assert (how["Guests"][1], len(ids["Guests"])) == ("scratch_side", 24)
+
+
+def test_remarks_are_no_part_of_a_name_and_placeholders_are_no_club(spark):
+    names = ["Alder", "Alder", "Alder (awarded after a protest)", "Alder (Under 19)", "nan", "nan"]
+    matches = [(n, 1, date(2025, 1, 1 + n), name, "Fir", 0, 0) for n, name in enumerate(names)]
+    sides = resolve_clubs({"feed": literal_rows(spark, matches, MATCHES)})
+    homes = sides.where("side = 'home'").orderBy("match_date").collect()
+    ids = [home.club_id for home in homes]
+    assert [ids.index(club) for club in ids] == [0, 0, 0, 3, 4, 5]
+    assert homes[-1].resolution == "unnamed"

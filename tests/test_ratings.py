@@ -44,7 +44,8 @@ def test_elo_equals_a_sequential_replay_however_it_is_sliced(spark, slice_rows):
     assert_close(rows_of(rated), sequential_elo(matches), 1e-8)
 
 
-def test_schedule_adjusted_ratings_solve_the_normal_equations(spark, either_way):
+@pytest.mark.parametrize("season_rows", [ratings.SEASON_ROWS, 1])
+def test_schedule_adjusted_ratings_solve_the_normal_equations(spark, season_rows):
     matches = random_matches(150, teams=6)
     expected = []
     for season in (2020, 2021):
@@ -55,7 +56,9 @@ def test_schedule_adjusted_ratings_solve_the_normal_equations(spark, either_way)
         solution = np.linalg.solve(design.T @ design + 5 * np.eye(len(teams)), differences + 500)
         played = abs(design).sum(axis=0)
         expected += zip(itertools.repeat(season), teams, played, differences, solution)
-    rated = ratings.schedule_adjusted(literal_rows(spark, matches, MATCHES), links_per_shard=2)
+    rated = ratings.schedule_adjusted(
+        literal_rows(spark, matches, MATCHES), season_rows=season_rows, links_per_shard=2
+    )
     assert_close(rows_of(rated), expected, 1e-6)
 
 

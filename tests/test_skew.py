@@ -117,7 +117,8 @@ def test_streaks_are_joined_up_across_slices(spark, either_way):
             expected.append(
                 (team, kind, len(best), best[0][0], best[-1][0], best[-1] == max(played))
             )
-    assert rows_of(longest_streaks(literal_rows(spark, matches, MATCHES))) == sorted(expected)
+    found = longest_streaks(literal_rows(spark, matches, MATCHES), slice_rows=9)
+    assert rows_of(found) == sorted(expected)
 
 
 def test_recent_form_holds_on_days_with_many_matches(spark, either_way):
