@@ -44,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pitchledger").setLevel(logging.INFO)
-    spark = build_session(f"pitchledger {arguments.command}", arguments.master)
+    settings = dict(arguments.conf)
+    spark = build_session(f"pitchledger {arguments.command}", arguments.master, settings)
     try:
         arguments.run(spark, arguments)
     except PitchledgerError as error:
@@ -57,6 +58,14 @@ def build_parser() -> Parser:
     """The parser of all commands."""
     parser = Parser(prog="pitchledger", description="Football results on Spark.")
     parser.add_argument("--master", help="Spark master; by default the configured one")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="a Spark setting",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *option_groups: Callable[[Parser], None]) -> Parser:

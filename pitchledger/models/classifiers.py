@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -27,11 +27,28 @@ class ForestSettings:
     seed: int = 42
 
 
+class _Forest(RandomForestClassificationModel):
+    """A forest that wraps its trees for Python only when asked.
+
+    A new PySpark model reads each of its attributes that is not a plain property. For ``trees``
+    that means thousands of calls to the JVM, which take as long as growing them.
+    """
+
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _ForestLearner(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
+
 def forest_stages(
     inputs: Sequence[str], settings: ForestSettings, bins: int, weight: str | None = None
 ) -> list:
     """The pipeline stages that learn ``label`` from numeric ``inputs`` with a random forest."""
-    classifier = RandomForestClassifier(
+    classifier = _ForestLearner(
         numTrees=settings.num_trees, maxDepth=settings.max_depth, maxBins=bins, seed=settings.seed
     )
     if weight:

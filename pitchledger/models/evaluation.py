@@ -12,6 +12,7 @@ from pitchledger.functions.outcomes import (
     RESULTS,
     outcome_counts,
 )
+from pitchledger.functions.periods import period_start, utc_day
 
 # A probability is raised to this before its logarithm is taken.
 MIN_PROBABILITY = 1e-15
@@ -70,6 +71,16 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
     return scored.agg(F.array(*map(row, LABELS)).alias("rows")).select(F.inline("rows"))
 
 
+def weekly_accuracy(scored_requests: DataFrame) -> DataFrame:
+    """Per week of asking: the settled requests, those naming two known teams, and the accuracy."""
+    week = period_start(utc_day("requested_at"), "week").alias("week_start")
+    return scored_requests.groupBy(week).agg(
+        F.count("*").alias("settled"),
+        F.count_if(F.col("home_known") & F.col("away_known")).alias("both_known"),
+        accuracy().alias("accuracy"),
+    )
+
+
 def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
     """Per outcome and band of predicted probability, how often that outcome really came.
 

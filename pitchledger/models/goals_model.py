@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pitchledger.errors import ModelLoadError
 from pitchledger.functions.validity import MAX_SCORE
-from pitchledger.operators.graphs import open_graph
 from pitchledger.operators.matches import appearances
 from pitchledger.operators.shaping import sums
 from pitchledger.operators.skew import lookup_table
@@ -44,20 +43,15 @@ class GoalsModel:
         # One extra 1-1 keeps both averages positive.
         venue_goals = {s: (totals[f"{s}_goals"] + 1) / (totals["played"] + 1) for s in SIDES}
 
-        with open_graph(_duels(pairs, venue_goals), *sums("goals")) as graph:
-            attacks = (F.col("key.role") == "attack").alias("attacks")
-            state = graph.nodes.select("node", "shards", "goals", attacks)
-            state = state.withColumn("value", F.lit(1.0))
-            estimate = (F.col("goals") + prior_goals) / (F.col("received") + prior_goals)
-            for attackers_turn in (True, False) * sweeps:
-                its_turn = F.col("attacks") == attackers_turn
-                value = F.when(its_turn, estimate).otherwise(F.col("value"))
-                exchanged = graph.exchange(state, F.col("value"))
-                state = storage.materialize(exchanged.withColumn("value", value).drop("received"))
-
-        by_role = (F.max(F.when(F.col("key.role") == r, F.col("value"))).alias(r) for r in ROLES)
-        strengths = graph.nodes.join(state, "node").groupBy(F.col("key.team").alias("team"))
-        return cls(lookup_table(strengths.agg(*by_role)), venue_goals)
+        at_home = F.col("side") == "home"
+        average = F.when(at_home, venue_goals["home"]).otherwise(venue_goals["away"])
+        duels = appearances(pairs).withColumn("average_goals", F.col("played") * average)
+        defences = None
+        for _ in range(max(sweeps, 1)):
+            attacks = _strengths(duels, "team", defences, prior_goals)
+            defences = _strengths(duels, "opponent", attacks, prior_goals)
+        both = attacks.toDF("team", "attack").join(defences.toDF("team", "defence"), "team")
+        return cls(lookup_table(both), venue_goals)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``expected_home_goals`` and ``expected_away_goals``. Unseen teams are average."""
@@ -97,18 +91,10 @@ class GoalsModel:
         return cls(read_parquet(spark, f"{path}/strengths"), venue_goals)
 
 
-def _duels(pairs: DataFrame, venue_goals: dict[str, float]) -> DataFrame:
-    """Links both ways between each attack and each defence it met, weighted by average goals."""
-    average = F.when(F.col("side") == "home", venue_goals["home"]).otherwise(venue_goals["away"])
-    attack = F.struct(F.col("team"), F.lit("attack").alias("role"))
-    defence = F.struct(F.col("opponent").alias("team"), F.lit("defence").alias("role"))
-    both_ways = F.array(
-        F.struct(attack.alias("key"), defence.alias("target_key")),
-        F.struct(defence.alias("key"), attack.alias("target_key")),
-    )
-    return (
-        appearances(pairs)
-        .groupBy("team", "opponent")
-        .agg(F.sum(F.col("played") * average).alias("weight"), F.sum("scored").alias("goals"))
-        .select(F.inline(both_ways), "weight", "goals")
-    )
+def _strengths(duels: DataFrame, of: str, faced: DataFrame | None, prior_goals: float) -> DataFrame:
+    """The ``strength`` of each scoring ``team`` or conceding ``opponent``, given those it faced."""
+    expected = F.col("average_goals")
+    if faced is not None:
+        duels, expected = duels.join(faced, faced.columns[0]), expected * F.col("strength")
+    strength = (F.sum("scored") + prior_goals) / (F.sum(expected) + prior_goals)
+    return lookup_table(duels.groupBy(of).agg(strength.alias("strength")))

@@ -22,7 +22,7 @@ def recent_form(matches: DataFrame, count: int = 5) -> DataFrame:
     measures = {"points": points(), "goal_difference": F.col("scored") - F.col("conceded")}
 
     def figures(side: str) -> list[Column]:
-        named = {"recent": F.least(f"{side}_played", F.lit(count))}
+        named = {"recent": F.col(f"{side}_played")}
         named |= {name: F.col(f"{side}_{name}_{count}") for name in measures}
         named["rest_days"] = F.col(f"{side}_rest_days")
         return [value.cast("int").alias(f"{side}_{name}") for name, value in named.items()]
@@ -39,7 +39,7 @@ def look_back(
 
     Gives one row per match, with its ``line_id``, day and ``label``. ``<side>_<measure>_<n>``
     covers that team's last ``n`` matches on strictly earlier days, for each ``n`` in ``horizons``;
-    ``<side>_played`` counts all such matches, and ``<side>_rest_days`` the days since the latest.
+    ``<side>_played`` counts those of the longest horizon, and ``<side>_rest_days`` the days since.
     """
     career = Window.partitionBy("team").orderBy("match_date", "line_id")
     # Running totals and their differences, since Spark adds up a sliding frame anew for every row.
@@ -51,7 +51,7 @@ def look_back(
         for name in measures
         for horizon in horizons
     }
-    figures["played"] = F.col("played")
+    figures["played"] = F.least("played", F.lit(max(horizons)))
     figures["rest_days"] = F.datediff("match_date", F.lag("match_date").over(career))
     # Only a day's first match looks back on nothing but earlier days; the others take its figures.
     opens_day = ~F.col("rest_days").eqNullSafe(0)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.outcomes import LABELS, OUTCOME_COUNTS, score_label
 from pitchledger.functions.parsing import read_day, read_score
-from pitchledger.functions.validity import is_team_name
-from pitchledger.operators.cleaning import is_complete
+from pitchledger.functions.validity import fault, is_team_name
+from pitchledger.operators.cleaning import is_complete, typed
 from pitchledger.schema import FIXTURE, MATCH_FIELDS, PAIR, SCORES
 
 
@@ -93,6 +93,24 @@ def reconcile(feed: DataFrame, exported: DataFrame) -> DataFrame:
     return both.where(finding.isNotNull()).select(*FIXTURE, finding.alias("finding"), *scores)
 
 
+def audit_fallback(fallback: DataFrame, exported: DataFrame) -> DataFrame:
+    """Per competition, how many hand-kept rows the exports confirm, contradict or do not have."""
+    known = exported.select(*FIXTURE, F.struct(*SCORES).alias("exported"))
+    valid, agrees = fault().isNull(), F.col("exported") == F.struct(*SCORES)
+    return (
+        typed(fallback)
+        .join(known, list(FIXTURE), "left")
+        .groupBy("competition_id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(~valid).alias("invalid"),
+            F.count_if(valid & agrees).alias("confirmed"),
+            F.count_if(valid & ~agrees).alias("contradicted"),
+            F.count_if(valid & agrees.isNull()).alias("unconfirmed"),
+        )
+    )
+
+
 def _rows_where(condition: Column) -> Column:
     """The number of rows that meet a condition, over groups that carry their ``count``."""
     return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -27,6 +27,7 @@ from pitchledger.session import concurrently
 from pitchledger.sources.files import write_csv, write_parquet
 from pitchledger.sources.storage import materialize, new_workspace
 from pitchledger.sources.tables import read_table
+from pitchledger.streaming.settlement import as_events, settle
 
 logger = logging.getLogger(__name__)
 
@@ -62,6 +63,17 @@ def prediction_explanations(spark: SparkSession, tables: str) -> DataFrame:
     return explain(model, _distinct_requests(spark, tables))
 
 
+def request_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Measure week by week how often the model is right on the matches that users ask about."""
+    requests = read_table(spark, tables, "prediction_requests")
+    settled, model = concurrently(
+        spark,
+        lambda: settle(as_events(requests, read_table(spark, tables, "match_messages"))),
+        lambda: _forest_from(_complete_history(spark, tables)),
+    )
+    return evaluation.weekly_accuracy(model.predict(with_label(settled)))
+
+
 def predict_upcoming_fixtures(spark: SparkSession, tables: str) -> DataFrame:
     """Go from the raw history to a stored forecast of all unplayed fixtures on the latest pages."""
     return run_forecast_path(spark, tables, new_workspace(spark, "forecast-path"))
@@ -88,24 +100,22 @@ def prematch_form_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def baseline_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """Measure simple rules on the current season, as the bar that a model must clear."""
-    return baselines.rule_accuracies(*_past_and_current(spark, tables))
+    return baselines.rule_accuracies(_past(spark, tables), _current(spark, tables))
 
 
 def season_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Show per competition how far the current season has moved from the history."""
-    return baselines.drift(*_past_and_current(spark, tables))
+    return baselines.drift(_past(spark, tables), _current(spark, tables))
 
 
 def model_confusion_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Break the forest's predictions for the current season down by true and predicted outcome."""
-    past, current = _past_and_current(spark, tables)
-    return evaluation.confusion_matrix(_forest_from(past).predict(with_label(current)))
+    return evaluation.confusion_matrix(_scored_season(spark, tables))
 
 
 def model_calibration(spark: SparkSession, tables: str) -> DataFrame:
     """Check on the current season whether outcomes come as often as the forest says they will."""
-    past, current = _past_and_current(spark, tables)
-    return evaluation.calibration(_forest_from(past).predict(with_label(current)))
+    return evaluation.calibration(_scored_season(spark, tables))
 
 
 def model_backtest(spark: SparkSession, tables: str) -> DataFrame:
@@ -153,14 +163,13 @@ def expected_goals_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def unlikely_scores(spark: SparkSession, tables: str, below: float = 1e-4) -> DataFrame:
     """Find this season's valid scores that are too improbable for their teams to pass unchecked."""
-    past, current = _past_and_current(spark, tables)
-    judged = GoalsModel.fit(past).with_score_probability(current)
+    judged = GoalsModel.fit(_past(spark, tables)).with_score_probability(_current(spark, tables))
     return judged.where(F.col("probability") < below)
 
 
 def per_competition_models(spark: SparkSession, tables: str) -> DataFrame:
     """Train and save one outcome classifier per competition, and score the current season."""
-    past, current = _past_and_current(spark, tables)
+    past, current = _past(spark, tables), _current(spark, tables)
     folder = new_workspace(spark, "competition-models")
     CompetitionModels.fit(with_label(past)).save(f"{folder}/models")
     scored = CompetitionModels.load(spark, f"{folder}/models").predict(with_label(current))
@@ -198,9 +207,21 @@ def _distinct_requests(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "prediction_requests").select("request_id", *PAIR).distinct()
 
 
-def _past_and_current(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    past = read_history_matches(spark, tables).where(_before(THIS_SEASON))
-    return past, read_season_matches(spark, tables).where(~_before(THIS_SEASON))
+def _past(spark: SparkSession, tables: str) -> DataFrame:
+    return read_history_matches(spark, tables).where(_before(THIS_SEASON))
+
+
+def _current(spark: SparkSession, tables: str) -> DataFrame:
+    return read_season_matches(spark, tables).where(~_before(THIS_SEASON))
+
+
+def _scored_season(spark: SparkSession, tables: str) -> DataFrame:
+    model, current = concurrently(
+        spark,
+        lambda: _forest_from(_past(spark, tables)),
+        lambda: materialize(with_label(_current(spark, tables)).select(*PAIR, "label")),
+    )
+    return model.predict(current)
 
 
 def _forest_from(rows: DataFrame) -> OutcomeForest:

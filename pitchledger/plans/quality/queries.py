@@ -68,6 +68,12 @@ def export_changes(spark: SparkSession, tables: str) -> DataFrame:
     return provenance.export_changes(read_table(spark, tables, "season_results"))
 
 
+def fallback_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Check the hand-kept results against the exports, before a failed scrape has to use them."""
+    fallback = read_table(spark, tables, "fallback_results")
+    return quality.audit_fallback(fallback, read_season_matches(spark, tables))
+
+
 def watermark_tradeoff(spark: SparkSession, tables: str) -> DataFrame:
     """Show how many messages and goals each of several watermark delays would have cost."""
     return lateness_tradeoff(read_table(spark, tables, "match_messages"))

@@ -22,14 +22,24 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that count only when the session starts.
+_START_SETTINGS = {
+    # A job serves no web page unless it is asked to.
+    "spark.ui.enabled": "false",
+    # Recording where each column expression was written takes ten more calls to the JVM for each,
+    # which a stream would pay again in every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "pitchledger",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Whatever the cluster or ``settings`` specify beats the defaults."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Start or reuse a session. The cluster and ``settings`` both beat ``DEFAULT_SETTINGS``."""
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**_START_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()

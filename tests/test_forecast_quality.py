@@ -9,7 +9,7 @@ import pytest
 from pitchledger.functions.outcomes import PROBABILITIES, RESULT_CAPTIONS, RESULTS
 from pitchledger.plans.catalog import defining_sql, named_queries, with_shared_sql
 from pitchledger.plans.forecasts import queries as forecasts
-from pitchledger.plans.streams.queries import stream_score_matches
+from pitchledger.plans.streams.queries import stream_request_outcomes, stream_score_matches
 from tests.support import run_sql
 
 PAIR = ["home_team", "away_team"]
@@ -86,6 +86,16 @@ def test_predict_requested_matches(result, sql):
     assert_same_rows(result("prediction_explanations"), answers, "request_id", "predicted_result")
 
 
+def test_request_accuracy(result, medium_tables):
+    settled = run_sql(medium_tables, defining_sql(stream_request_outcomes)).to_pandas()
+    judged = settled.merge(result("predict_requested_matches"), on="request_id")
+    hits = judged.prediction == judged.result.map(RESULTS.index)
+    by_week = hits.groupby(judged.requested_at.dt.to_period("W").dt.start_time.dt.date)
+    weeks = result("request_accuracy").set_index("week_start")
+    assert weeks.settled.to_dict() == by_week.size().to_dict()
+    assert weeks.accuracy.to_dict() == pytest.approx(by_week.mean().to_dict())
+
+
 def test_predict_upcoming_fixtures(result, sql):
     forecast = result("predict_upcoming_fixtures")
     fixtures = sql(
