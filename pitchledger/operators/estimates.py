@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchledger.operators.matches import mentions
+from pitchledger.operators.shaping import sums
 from pitchledger.schema import PAIR
+from pitchledger.sources.storage import materialize_measured
 
 # 2^14 registers give a standard error of 0.8% in 16 kB.
 _HLL_PRECISION = 14
@@ -55,31 +57,30 @@ def delay_quantiles(dated_messages: DataFrame) -> DataFrame:
 def popular_teams(pairs: DataFrame, min_share: float = 0.005, merge_groups: int = 64) -> DataFrame:
     """The names that make up at least ``min_share`` of all mentions, in one pass.
 
-    Each task keeps a frequent-items sketch instead of a count per name, and the sketches are merged
-    in two steps. Counts are off by less than a tenth of ``min_share``; the cut is lowered by that
-    much, so that no popular name is missed.
+    Each task keeps a frequent-items sketch instead of a count per name. The sketches are merged
+    into ``merge_groups``, whose estimates are added up. Counts are off by less than a tenth of
+    ``min_share``; the cut is lowered by that much, so that no popular name is missed.
     """
     slack = min_share / 10
-    # The sketch's error is at most 3.5 / tracked of all mentions.
-    tracked = math.ceil(4 / slack)
-    reported = math.ceil(1 / (min_share - 2 * slack))
-    partial = (
+    # A sketch errs by at most 3.5 / tracked of its mentions, and omits names up to twice that.
+    tracked = math.ceil(8 / slack)
+    summaries, measured = materialize_measured(
         mentions(pairs)
         .where(F.col("team").isNotNull())
         .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(merge_groups)))
         .groupBy("merge_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(team, {tracked})").alias("sketch"),
+            F.expr(f"approx_top_k(team, {tracked}, {tracked})").alias("frequent"),
             F.count("*").alias("mentions"),
-        )
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        F.sum("mentions").alias("total_mentions"),
+        ),
+        total=F.zeroifnull(F.sum("mentions")),
     )
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("team", "mentions")
-    return merged.select(top, "total_mentions").where(
-        F.col("mentions") >= (min_share - slack) * F.col("total_mentions")
+    return (
+        summaries.select(F.inline("frequent").alias("team", "mentions"))
+        .groupBy("team")
+        .agg(*sums("mentions"))
+        .withColumn("total_mentions", F.lit(measured["total"]).cast("bigint"))
+        .where(F.col("mentions") >= (min_share - slack) * F.col("total_mentions"))
     )
 
 

@@ -44,17 +44,23 @@ def build_session(
         builder = builder.master(master)
     spark = builder.getOrCreate()
 
-    defaults = dict(DEFAULT_SETTINGS)
-    if runs_on_one_machine(spark):
-        # A stream keeps its first partition count for life, and each partition costs a state file
-        # per batch, so Spark's 200 is far too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in DEFAULT_SETTINGS.items():
+        _set_if_unset(spark, key, value)
+    fit_partitions_to_machine(spark)
     return spark
 
 
+def fit_partitions_to_machine(spark: SparkSession) -> None:
+    """In local mode, shuffle into one partition per core unless a number has been chosen.
+
+    A stream keeps its first partition count for life, and each partition costs a state file per
+    batch, so Spark's 200 is far too many for one machine.
+    """
+    if runs_on_one_machine(spark):
+        cores = spark.sparkContext.defaultParallelism
+        _set_if_unset(spark, "spark.sql.shuffle.partitions", str(cores))
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is in local mode."""
     return spark.sparkContext.master.startswith("local")
@@ -65,3 +71,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _set_if_unset(spark: SparkSession, key: str, value: str) -> None:
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from pitchledger.functions import ColumnOrName
 from pitchledger.functions.periods import period_start
+from pitchledger.session import fit_partitions_to_machine
 from pitchledger.sources import storage
 from pitchledger.sources.files import read_parquet
 from pitchledger.sources.partitioned import PartitionedTable
@@ -69,6 +70,7 @@ class StreamRun:
 
     def writer(self, rows: DataFrame, name: str, mode: str) -> DataStreamWriter:
         """A writer with this run's trigger and the named output's checkpoint."""
+        fit_partitions_to_machine(rows.sparkSession)
         checkpoint = f"{self.folder}/checkpoints/{name}"
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         if self.every:

@@ -63,7 +63,7 @@ def test_popular_teams_stand_out_from_more_names_than_the_sketch_holds(spark):
     ]
 
 
-def test_popular_teams_are_exact_among_few_names(spark):
+def test_popular_teams_are_exact_among_few_names(spark, many_partitions):
     pairs = [(f"T{n % 199}", None) for n in range(995)]
     found = estimates.popular_teams(
         literal_rows(spark, pairs, "home_team string, away_team string")
