@@ -7,22 +7,17 @@ reach Python in Arrow batches, and the work is linear in their length.
 
 import html
 import re
-import sys
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchledger.functions import ColumnOrName
 
-# The helpers below travel with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A comment, a script and a style sheet are one token each, so that markup quoted in them is never
 # taken for an element. A token that is cut off runs to the end of the page.
 _MARKUP = re.compile(

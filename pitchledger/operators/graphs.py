@@ -4,10 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.operators.skew import Lookup, with_group_totals
 from pitchledger.sources.storage import cached, materialize, materialize_measured
 
 LINKS_PER_SHARD = 100_000
@@ -72,67 +72,56 @@ def open_graph(
         yield Graph(nodes, laid_out)
 
 
-def connected_components(edges: DataFrame, last_edges: int = LINKS_PER_SHARD) -> DataFrame:
-    """Per ``node`` of the undirected edges (``a``, ``b``), a node that names its ``component``.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Per ``node`` of the undirected edges (``a``, ``b``), the least node of its ``component``.
 
-    Each step merges every node into its neighbour with the least hash and goes on with the smaller
-    graph. A fresh hash per step shrinks it by a constant factor on average, so even a long chain
-    takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Once no more than ``last_edges`` are left, one task joins them up.
+    Each step merges every node into its least neighbour and goes on with the smaller graph, which
+    folds stars and cliques at once. Every third step ranks the nodes by a fresh hash instead. That
+    shrinks any graph by a constant factor on average, so even a long chain takes a logarithmic
+    number of steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    both_ways = F.array(
-        F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
-    )
     merges = []
     while True:
-        ranked = [
-            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("rank"), F.col(end).alias("node"))
-            for end in ("node", "other")
-        ]
-        merge = materialize(
-            edges.select(F.inline(both_ways))
-            .groupBy("node")
-            .agg(F.min(F.least(*ranked))["node"].alias("component"))
-        )
+        edges, measured = materialize_measured(edges.select("a", "b"), edges=F.count("*"))
+        if not measured["edges"]:
+            break
+        merge = Lookup.of(_merge_neighbours(edges, len(merges)))
         merges.append(merge)
-        edges, measured = materialize_measured(
-            edges.join(merge.toDF("a", "new_a"), "a")
-            .join(merge.toDF("b", "new_b"), "b")
-            .where(F.col("new_a") != F.col("new_b"))
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-            .distinct(),
-            edges=F.count("*"),
+        for end in ("a", "b"):
+            edges = relabel(edges, end, merge)
+        edges = (
+            edges.where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .distinct()
         )
-        if measured["edges"] <= last_edges:
-            break
+    if not merges:
+        return edges.toDF("node", "component")
 
-    components = _join_up(edges)
+    later = merges.pop()
     for merge in reversed(merges):
-        components = merge.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return components
-
+        later = Lookup.of(relabel(merge.table, "component", later))
+    return later.table
 
-def _join_up(few_edges: DataFrame) -> DataFrame:
-    """The components of a graph that is known to be small, by union-find."""
 
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
+def relabel(rows: DataFrame, column: str, components: Lookup) -> DataFrame:
+    """Replace each node in ``column`` by its component. A node that is not listed stays."""
+    renamed = components.view(lambda table: table.toDF(column, "_component"))
+    joined = renamed.join_onto(rows, [column], "left")
+    return joined.withColumn(column, F.coalesce("_component", column)).select(rows.columns)
 
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
 
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                least, other = sorted((root(a), root(b)))
-                parent[other] = least
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": list(map(root, parent))})
+def _merge_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    both_ways = F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
+        F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
+    )
+    per_node = edges.select(F.inline(both_ways)).groupBy("node")
+    if step % 3 < 2:
+        return per_node.agg(F.min(F.least("node", "other")).alias("component"))
 
-    kind = dict(few_edges.dtypes)["a"]
-    return few_edges.coalesce(1).mapInArrow(union_find, f"node {kind}, component {kind}")
+    ranked = (
+        F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("node", "other")
+    )
+    chosen = per_node.agg(F.min(F.least(*ranked))["node"].alias("chosen"))
+    return with_group_totals(chosen, ["chosen"], component=F.min("node")).drop("chosen")

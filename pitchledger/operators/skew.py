@@ -5,6 +5,7 @@ such a key would hand all its rows to one task; these helpers give the same answ
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,21 +14,109 @@ from pitchledger.functions import ColumnOrName
 from pitchledger.sources.storage import materialize, materialize_measured
 
 # The most that is sent to every executor, and the most rows of one group that one task is given.
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_GROUP_ROWS = 500_000
 
+# A shuffled join deals each of this many largest keys into up to as many parts, so no part holds
+# more than that fraction of the rows. Parts smaller than the second figure are not worth making.
+SPLIT_KEYS = 20_000
+ROWS_PER_PART = 1_000
+
 _BYTES_PER_FIELD = 24
 
 Step = Callable[[DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key, computed once, for joins whose other side has hot keys.
+
+    Attributes:
+        table: its rows, in shared storage.
+        size: a generous estimate of the bytes that they take in memory; 0 if there are none.
+    """
+
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Compute and measure ``rows`` now."""
+        as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+        row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(rows.columns)
+        table, measured = materialize_measured(rows, size=F.zeroifnull(F.sum(row_bytes)))
+        return cls(table, measured["size"])
+
+    @property
+    def is_small(self) -> bool:
+        """Whether it may be sent to every executor."""
+        return self.size <= MAX_BROADCAST_BYTES
+
+    def view(self, narrow: Step) -> "Lookup":
+        """The same lookup with columns renamed, or with rows or columns left out."""
+        return replace(self, table=narrow(self.table))
+
+    def join_onto(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        counts: DataFrame | None = None,
+    ) -> DataFrame:
+        """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
+
+        A small table is broadcast. Otherwise the rows of each large key are dealt into parts by a
+        hash of all their columns, and the table's rows for that key are copied to every part.
+        ``counts`` spares a pass if the ``count`` of ``rows`` per key is at hand.
+        """
+        keys = list(keys)
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), keys, how)
+
+        counts = rows.groupBy(*keys).count() if counts is None else counts
+        largest = counts.where(F.col("count") > ROWS_PER_PART).orderBy(F.desc("count"))
+        wanted = F.least(F.ceil(F.col("count") / ROWS_PER_PART), F.lit(SPLIT_KEYS)).alias("_parts")
+        hot = F.broadcast(materialize(largest.limit(SPLIT_KEYS).select(*keys, wanted)))
+        parts = F.coalesce("_parts", F.lit(1))
+        dealt, copied = (
+            side.join(hot, keys, "left").withColumn("_salt", salt).drop("_parts")
+            for side, salt in (
+                (rows, F.pmod(F.xxhash64(F.struct("*")), parts)),
+                (self.table, F.explode(F.sequence(F.lit(0), parts - 1))),
+            )
+        )
+        return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute one side of a join now, and mark it for broadcast if it measures small enough.
 
     That spares the other side a shuffle. A larger table is joined the ordinary way, in which Spark
     splits the partitions of hot keys.
     """
-    return _measured_lookup(rows)[0]
+    lookup = Lookup.of(rows)
+    return F.broadcast(lookup.table) if lookup.is_small else lookup.table
+
+
+def with_group_totals(
+    rows: DataFrame, group: Sequence[str], having: Column | None = None, **totals: Column
+) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, without gathering any group.
+
+    Only the rows of groups that meet the aggregate condition ``having`` are kept. Keys must not be
+    null.
+    """
+    kept = F.lit(True) if having is None else having
+    named = (total.alias(name) for name, total in totals.items())
+    groups = Lookup.of(
+        rows.groupBy(*group)
+        .agg(F.count("*").alias("count"), kept.alias("_kept"), *named)
+        .where("_kept")
+        .drop("_kept")
+    )
+    return groups.view(lambda table: table.drop("count")).join_onto(
+        rows, group, counts=groups.table
+    )
 
 
 def join_lookup(
@@ -50,22 +139,20 @@ def per_group(
     Both steps compute the same thing. The first may give a group to one task, which is the cheap
     way; the second must not, and its extra shuffles are paid only for the groups that need them.
     """
-    limit = limit or MAX_GROUP_ROWS
-    rows, measured = materialize_measured(rows, count=F.count("*"))
-    if measured["count"] <= limit:
-        return whole(rows)
-
     # Compared as structs, null keys match each other.
     key = F.struct(*group)
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
-    oversized, found = _measured_lookup(
-        sizes.where(F.col("_size") > limit).select(key.alias("_oversized"))
+    oversized = Lookup.of(
+        sizes.where(F.col("_size") > (limit or MAX_GROUP_ROWS)).select(key.alias("_group"))
     )
-    if not found:
+    if not oversized.size:
         return whole(rows)
-    ordinary = rows.join(oversized, key == F.col("_oversized"), "left_anti")
-    large = materialize(rows.join(oversized, key == F.col("_oversized"), "left_semi"))
-    return whole(ordinary).unionByName(in_pieces(large))
+    keyed = materialize(rows).withColumn("_group", key)
+    ordinary, large = (
+        oversized.join_onto(keyed, ["_group"], how).drop("_group")
+        for how in ("left_anti", "left_semi")
+    )
+    return whole(ordinary).unionByName(in_pieces(materialize(large)))
 
 
 def top_rows(
@@ -146,12 +233,3 @@ def with_previous(
         )
 
     return per_group(rows, keys, in_one_window, block_by_block)
-
-
-def _measured_lookup(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`lookup_table`, along with a generous estimate of its size in memory."""
-    as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(rows.columns)
-    rows, measured = materialize_measured(rows, size=F.zeroifnull(F.sum(row_bytes)))
-    size = measured["size"]
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows, size

@@ -63,7 +63,7 @@ def fit_partitions_to_machine(spark: SparkSession) -> None:
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is in local mode."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -5,12 +5,12 @@ store.
 """
 
 import json
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pitchledger.errors import SharedStorageError
@@ -26,7 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not runs_on_one_machine(spark):
             raise SharedStorageError(f"set {CHECKPOINT_SETTING} to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="pitchledger-")
+        # Spark removes its own working folder when the session stops.
+        root = f"{SparkFiles.getRootDirectory()}/shared"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -100,6 +101,23 @@ def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows in shared storage for the length of a ``with`` block.
+
+    Unlike a checkpoint such a table is compact and read by the column. Whatever is to outlive the
+    block must be written elsewhere before it ends.
+    """
+    with own_folder(spark, f"{shared_root(spark)}/pitchledger") as folder:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path, compression="zstd")
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield keep
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any], replace: bool = False) -> None:
     """Write a small JSON file.
 

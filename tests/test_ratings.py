@@ -90,10 +90,7 @@ def test_pools_follow_chains_of_any_length(spark):
     assert rows_of(ratings.pools(literal_rows(spark, matches, MATCHES))) == sorted(expected)
 
 
-@pytest.mark.parametrize("last_edges", [0, 20])
-def test_components_are_found_however_far_the_graph_is_contracted(spark, last_edges):
-    chains = literal_rows(spark, [(n, n + 3) for n in range(240)], "a bigint, b bigint")
-    members = defaultdict(list)
-    for node, component in rows_of(connected_components(chains, last_edges)):
-        members[component].append(node)
-    assert sorted(members.values()) == [list(range(first, 243, 3)) for first in range(3)]
+def test_components_are_named_by_their_least_node(spark):
+    edges = [(n, n + 3) for n in range(60)] + [(500, 500), (-1, 400), (400, -1)]
+    found = connected_components(literal_rows(spark, edges, "a bigint, b bigint"))
+    assert rows_of(found) == [(-1, -1), *((n, n % 3) for n in range(63)), (400, -1), (500, 500)]
