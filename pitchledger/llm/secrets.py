@@ -106,7 +106,8 @@ class SecretForest:
         """Learn from at most ``max_rows`` distinct findings whose ``label`` says if they are real.
 
         Findings have ``value``, ``before``, ``after`` and ``path`` as from :func:`find_candidates`.
-        Those without a value or label are left out. Without any, every candidate scores one half.
+        Those without a value or label are left out. If all have one label, every candidate scores
+        that; if there are none, one half.
         """
         columns = ["value", "before", "after", "path"]
         labelled = findings.select(*columns, F.col("label").cast("double"))
@@ -114,8 +115,9 @@ class SecretForest:
         order = [F.xxhash64(F.lit(seed), *labelled.columns), *labelled.columns]
         features = _features(dictionary)
         sample = materialize(labelled.orderBy(*order).limit(max_rows).withColumns(features))
-        if sample.isEmpty():
-            return cls("0.5D", dictionary)
+        real_share = sample.agg(F.avg("label")).first()[0]
+        if real_share in (None, 0, 1):
+            return cls(f"{0.5 if real_share is None else real_share}D", dictionary)
 
         # On labels of 0 and 1, variance is the Gini impurity and a leaf's mean its probability.
         forest = RandomForestRegressor(
