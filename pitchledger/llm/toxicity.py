@@ -40,7 +40,7 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         bounds: SampleBounds = SampleBounds(),
-        evidence: float = 4.0,
+        evidence: float = 2.5,
         penalty: float = 0.3,
     ) -> "ToxicityModel":
         """Learn from a sample, within ``bounds``, of the documents with a numeric ``label``.
