@@ -8,33 +8,38 @@ import mmap
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from pitchledger.llm.words import run_starts, scale_down
+from pitchledger.llm.words import mix, run_starts
 
 RUNS = "shard bigint, entries bigint, run binary"
 
+_KEYS_PER_SLOT = 16
+
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table of ``width`` counts per key, in ``shards`` files under ``folder`` on shared storage.
+    """A table of ``width`` counts per key, in ``2 ** shard_bits`` files on shared storage.
 
-    Most keys have one of a few rows of counts, so a file holds the sorted keys, the distinct rows,
-    and for each key the number of its row in as few bytes as will do.
+    The leading bits of a key's hash name its shard, the next its slot there, and the following 32
+    are stored, in order. A slot holds at most 16 keys on average, so one key in 250 million is
+    mistaken for another. Most keys have one of a few rows of counts, so a file lists the distinct
+    rows, and for each key the number of its row in as few bytes as will do.
     """
 
     folder: str
-    shards: int
+    shard_bits: int
     width: int
     _mapped: dict = field(default_factory=dict, compare=False, repr=False)
 
     def runs(self, keys: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
         """Sum a task's counts per key, and pack them by shard."""
-        keys, counts = _summed(keys, columns)
+        keys, counts = _summed(mix(keys), columns)
         rows = [
             (shard, part.stop - part.start, _packed(keys[part], counts[part]))
             for shard, part in self._by_shard(keys)
@@ -57,9 +62,17 @@ class HashArrays:
             pa.binary(8 * self.width), len(keys), [None, pa.py_buffer(counts.ravel())]
         ).dictionary_encode()
         codes = rows.indices.to_numpy().astype(np.min_scalar_type(len(rows.dictionary)))
-        distinct = np.frombuffer(b"".join(rows.dictionary.to_pylist()))
-        arrays = [pa.ListArray.from_arrays([0, len(a)], a) for a in (keys, codes, distinct)]
-        batch = pa.record_batch(arrays, ["keys", "codes", "rows"])
+        slot_bits = (len(keys) // _KEYS_PER_SLOT).bit_length()
+        slots, remainders = self._split(keys, slot_bits)
+        arrays = {
+            "firsts": np.searchsorted(slots, np.arange(2**slot_bits + 1)).astype(np.int32),
+            "remainders": remainders,
+            "codes": codes,
+            "rows": np.frombuffer(b"".join(rows.dictionary.to_pylist())),
+        }
+        batch = pa.record_batch(
+            {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
+        )
 
         store, path = self._locate(shard)
         draft = f"{path}.{uuid.uuid4().hex}"
@@ -71,22 +84,29 @@ class HashArrays:
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The counts of each key, one row per column; zeros for a key that the table lacks."""
         # Sorted, each distinct key is searched for once, and the files are read front to back.
-        order = np.argsort(keys)
-        firsts = run_starts(keys[order])
-        wanted = keys[order[firsts]]
-        counts = np.zeros((len(wanted), self.width))
+        wanted, places = _distinct(mix(keys))
+        counts = np.zeros((self.width, len(wanted)))
         for shard, part in self._by_shard(wanted):
-            stored, codes, rows = self._map(shard)
-            if len(stored):
-                at = np.minimum(np.searchsorted(stored, wanted[part]), len(stored) - 1)
-                hits = np.flatnonzero(stored[at] == wanted[part])
-                counts[part.start + hits] = rows.reshape(-1, self.width)[codes[at[hits]]]
-        places = np.empty(len(keys), np.intp)
-        places[order] = np.cumsum(firsts) - 1
-        return counts.take(places, axis=0).T
+            firsts, stored, codes, rows = self._map(shard)
+            if not len(stored):
+                continue
+            slots, remainders = self._split(wanted[part], (len(firsts) - 2).bit_length())
+            at, last = firsts.take(slots).astype(np.intp), firsts.take(slots + 1) - 1
+            # A binary search within the slots, for all keys in step.
+            for power in reversed(range(int((last - at).max()).bit_length())):
+                further = np.minimum(at + 2**power, last)
+                at += (further - at).clip(0) * (stored.take(further) <= remainders)
+            found = (stored.take(at, mode="clip") == remainders) & (at <= last)
+            held = rows.reshape(-1, self.width).take(codes.take(at, mode="clip"), axis=0)
+            counts[:, part] = held.T * found
+        return counts.take(places, axis=1)
+
+    def _split(self, keys: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        kept = keys << self.shard_bits >> 32 - slot_bits
+        return (kept >> 32).view(np.int64), kept.astype(np.uint32)
 
     def _by_shard(self, ordered: np.ndarray) -> list[tuple[int, slice]]:
-        shards = scale_down(ordered, self.shards)
+        shards = ordered >> 32 >> 32 - self.shard_bits
         starts = np.flatnonzero(run_starts(shards)).tolist()
         ends = [*starts[1:], len(ordered)]
         return [(int(shards[start]), slice(start, end)) for start, end in zip(starts, ends)]
@@ -115,8 +135,24 @@ def _memory_map(store: fs.FileSystem, path: str) -> pa.Buffer:
         return pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))
 
 
-def _summed(keys: np.ndarray, columns) -> tuple[np.ndarray, np.ndarray]:
-    distinct, places = np.unique(keys, return_inverse=True)
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's place among them."""
+    # Sorting numbers is several times faster than sorting indexes by them. So the indexes ride in
+    # the low bits, and a stable sort mends the few keys that differ only there.
+    low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
+    tagged = np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64))
+    order = (tagged & low_bits).view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, stable=True)
+        order, ordered = order.take(mended), ordered.take(mended)
+    firsts, places = run_starts(ordered), np.empty(len(keys), np.intp)
+    places[order] = np.cumsum(firsts) - 1
+    return ordered[firsts], places
+
+
+def _summed(keys: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = _distinct(keys)
     sums = [np.bincount(places, column, len(distinct)) for column in columns]
     return distinct, np.stack(sums, axis=1, dtype=float)
 

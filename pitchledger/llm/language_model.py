@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from pitchledger.errors import ModelLoadError
 from pitchledger.llm.examples import segment_sums
 from pitchledger.llm.hash_arrays import RUNS, HashArrays
-from pitchledger.llm.words import CHUNK_BYTES, ODD, Words, mix, per_chunk, per_text, ramps, structs
+from pitchledger.llm.words import CHUNK_BYTES, Words, mix, per_chunk, per_text, ramps, structs
 from pitchledger.operators.shaping import sums
 from pitchledger.sources import storage
 
-# Each order gets one shard per this much text.
-SHARD_BYTES = 6 * 2**20
+# Each order gets at least one shard per this much text.
+SHARD_BYTES = 8 * 2**20
 
 # What is stored per n-gram: the count that is discounted; as a context, the sum of those counts over
 # its continuations and how many of them are 1, 2 or more; and last the number of its occurrences.
@@ -48,7 +48,7 @@ class KneserNey:
     """
 
     folder: str
-    shards: int
+    shard_bits: int
     tallies: list[dict[str, int]]
 
     @classmethod
@@ -66,11 +66,12 @@ class KneserNey:
         if storage.list_names(spark, folder):
             raise FileExistsError(folder)
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        shards = max(size // SHARD_BYTES + 1, spark.sparkContext.defaultParallelism)
-        tables = [*_tables(folder, shards, order), None]
+        shard_bits = max(size // SHARD_BYTES, spark.sparkContext.defaultParallelism - 1).bit_length()
+        tables = [*_tables(folder, shard_bits, order), None]
         tallies = [_count(docs, n, tables[n - 1], tables[n]) for n in range(order, 0, -1)][::-1]
-        storage.write_note(spark, f"{folder}/model.json", {"shards": shards, "tallies": tallies})
-        return cls(folder, shards, tallies)
+        note = {"shard_bits": shard_bits, "tallies": tallies}
+        storage.write_note(spark, f"{folder}/model.json", note)
+        return cls(folder, shard_bits, tallies)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KneserNey":
@@ -96,7 +97,7 @@ class KneserNey:
         unknown words count as one. Null and empty texts are just the end mark. A model of no rows
         gives every text 0. Texts of any length count whole, and each row is scored on its own.
         """
-        tables = _tables(self.folder, self.shards, len(self.tallies))
+        tables = _tables(self.folder, self.shard_bits, len(self.tallies))
         kind = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
         scored = per_text(lambda texts: self._score(_Tokens(texts), tables), kind)
         perplexity = F.pow(10.0, -scored["score"] / scored["n_tokens"])
@@ -153,15 +154,15 @@ class _Tokens:
 
     def keys(self, order: int) -> np.ndarray:
         """A hash of the ``order`` tokens up to each one, or of as many as its text has by then."""
-        keys = mix(self.hashes)
+        keys = self.hashes
         for _ in range(order - 1):
-            keys = mix(np.roll(keys, 1) * ODD * (self.depths > 0) + self.hashes)
+            keys = mix(np.roll(keys, 1)) * (self.depths > 0) + self.hashes
         return keys
 
 
-def _tables(folder: str, shards: int, order: int) -> list[HashArrays]:
+def _tables(folder: str, shard_bits: int, order: int) -> list[HashArrays]:
     widths = [_WIDTH] * (order - 1) + [1]
-    return [HashArrays(f"{folder}/order-{n}", shards, width) for n, width in enumerate(widths, 1)]
+    return [HashArrays(f"{folder}/order-{n + 1}", shard_bits, widths[n]) for n in range(order)]
 
 
 def _contributions(tokens: _Tokens, order: int, longer: HashArrays | None) -> list[np.ndarray]:
@@ -198,7 +199,7 @@ def _count(
     spark = docs.sparkSession
     storage.make_folder(spark, table.folder)
     # An empty run for every shard, so that a missing file always means a damaged model.
-    empty_runs = spark.range(table.shards).select("id", F.lit(0), F.lit(b""))
+    empty_runs = spark.range(2**table.shard_bits).select("id", F.lit(0), F.lit(b""))
     tallies = (
         per_chunk(docs, count_chunk, RUNS, 2 * CHUNK_BYTES)
         .union(empty_runs)

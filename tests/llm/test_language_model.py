@@ -95,6 +95,6 @@ def test_a_model_of_nothing_scores_zero_and_a_missing_one_fails(spark, tmp_path)
 def test_arrays_on_a_store_that_cannot_be_mapped_are_fetched(tmp_path, monkeypatch):
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(HashArrays, "_locate", lambda _, shard: (store, f"shard-{shard}"))
-    table, keys = HashArrays("remote", 1, 1), np.array([2**64 - 1, 7, 7], np.uint64)
+    table, keys = HashArrays("remote", 0, 1), np.array([2**64 - 1, 7, 7], np.uint64)
     table.write(0, pa.table(table.runs(keys, [np.ones(3)])))
     assert table.look_up(np.append(keys, np.uint64(8))).tolist() == [[1, 2, 2, 0]]
