@@ -2,11 +2,11 @@
 
 Documents that share a band's bucket are candidates, but the pairs of a bucket are never listed:
 
-1. Every member is compared with the bucket's shortest document. That joins up a group of copies of
-   any size with one comparison per member.
-2. Only buckets whose other members still lie in different groups stay open. A document leaves them
-   if its group has too few shingles in common with all other groups together for any link, which
-   clears the buckets that a widespread passage fills.
+1. Each bucket nominates its shortest document, and a document is compared with the one that most of
+   its buckets nominate. That joins up a group of copies of any size with one comparison per member.
+2. Only buckets whose members still lie in different groups stay open. A document leaves them if its
+   group has too few shingles in common with all other groups together for any link, which clears
+   the buckets that a widespread passage fills.
 3. The rest are gathered around the largest group of their bucket and compared exactly, in tiles of
    bounded size. A tile reports only as many links as it takes to connect what it found.
 
@@ -67,15 +67,15 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
     with scratch_tables(docs.sparkSession) as keep:
         sketched = keep(texts.select("doc_id", _sketched(likeness)).select("doc_id", "sketch.*"))
-        banded = sketched.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+        candidates = Lookup.of(_with_company(sketched))
+        texts = keep(candidates.join_onto(texts, ["doc_id"]))
+        banded = _banded(candidates.join_onto(sketched, ["doc_id"]))
         shortest = F.min_by("doc_id", _rank("size", "doc_id"))
         members = keep(with_group_totals(banded, ["bucket"], F.count("*") > 1, host=shortest))
-        members = members.withColumn("group", F.col("doc_id"))
-        texts = keep(texts.join(lookup_table(members.select("doc_id").distinct()), "doc_id"))
 
-        first = _joined_up(members, texts, likeness, among_guests=False)
-        others = relabel(members.where("doc_id != host").drop("host"), "group", first)
-        second = _joined_up(_unsettled(others, texts, likeness, keep), texts, likeness, True)
+        first = _joined_up(_nominated(members), texts, likeness, among_guests=False)
+        members = relabel(members.drop("host").withColumn("group", F.col("doc_id")), "group", first)
+        second = _joined_up(_unsettled(members, texts, likeness, keep), texts, likeness, True)
 
         groups = sketched.groupBy("doc_id").agg(F.max("size"), F.count("*"))
         groups = groups.toDF("doc_id", "n_shingles", "n_rows").withColumn("group", F.col("doc_id"))
@@ -112,6 +112,29 @@ def _sketched(likeness: Likeness) -> Column:
     return per_text(compute, "size bigint, buckets array<bigint>").alias("sketch")
 
 
+def _banded(sketched: DataFrame) -> DataFrame:
+    return sketched.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+
+
+def _with_company(sketched: DataFrame) -> DataFrame:
+    """The ids of the documents that are not alone in all of their buckets. Most documents are."""
+    buckets = _banded(sketched).groupBy("bucket").agg(F.min("doc_id"), F.count("*").alias("n"))
+    alone = buckets.where("n = 1").select("min(doc_id)", F.lit(-1))
+    entered = sketched.select("doc_id", F.size("buckets").alias("shared"))
+    shared = entered.union(alone).groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    return shared.where("shared > 0").select("doc_id")
+
+
+def _nominated(members: DataFrame) -> DataFrame:
+    """Each document with the ``host`` that most of its buckets name, and each host with itself."""
+    votes = members.where("doc_id != host").groupBy("doc_id", "size", "host").count()
+    favourite = F.max_by("host", _rank("count", "host")).alias("host")
+    guests = votes.groupBy("doc_id", "size").agg(favourite)
+    # A host is one block, whatever its size.
+    hosts = guests.select("host", F.col("host").alias("doc_id"), F.lit(0).alias("size")).distinct()
+    return guests.unionByName(hosts).withColumn("group", F.col("doc_id"))
+
+
 def _rank(measure: str, name: str) -> Column:
     """One number that orders rows by ``measure`` and breaks ties alike in every bucket."""
     return F.col(measure) * 2**24 + F.pmod(F.hash(name), F.lit(2**24))
