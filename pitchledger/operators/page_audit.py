@@ -1,11 +1,8 @@
 """What successive fetches of the same page tell about the site."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.periods import slot_number
 from pitchledger.operators.cards import (
     CURRENT_SEASON,
     SeasonCalendar,
@@ -15,6 +12,7 @@ from pitchledger.operators.cards import (
 from pitchledger.operators.shaping import sums
 from pitchledger.operators.skew import with_previous
 from pitchledger.schema import PAIR, SCORES
+from pitchledger.sources.storage import materialize
 
 _FETCH_ORDER = ("fetched_at", "page_id")
 
@@ -29,9 +27,8 @@ def fetch_health(pages: DataFrame) -> DataFrame:
     fetches = pages.select("url", *_FETCH_ORDER, (~fetch_succeeded()).alias("failed"))
     good = F.col("cards").isNotNull()
     if_good = F.when(good, F.struct(*_FETCH_ORDER, "cards"))
-    fetches = with_previous(
-        fetches.join(counts, "page_id", "left"), ["url"], _FETCH_ORDER, _fetch_minute(), if_good
-    )
+    fetches = materialize(fetches.join(counts, "page_id", "left"))
+    fetches = with_previous(fetches, ["url"], _FETCH_ORDER, if_good)
 
     # A stretch is one good fetch and the bad ones that follow it.
     stretches = fetches.groupBy("url", F.coalesce(if_good, "previous").alias("opener")).agg(
@@ -60,7 +57,7 @@ def score_changes(pages: DataFrame, calendar: SeasonCalendar = CURRENT_SEASON) -
         .agg(*(F.min_by(name, "card_no").alias(name) for name in SCORES))
     )
     score = F.struct(*SCORES)
-    compared = with_previous(sightings, match, _FETCH_ORDER, _fetch_minute(), score)
+    compared = with_previous(materialize(sightings), match, _FETCH_ORDER, score)
     return compared.where(F.col("previous") != score).select(
         "page_id",
         "match_date",
@@ -70,7 +67,3 @@ def score_changes(pages: DataFrame, calendar: SeasonCalendar = CURRENT_SEASON) -
         *(F.col("previous")[name].alias(f"old_{name}") for name in SCORES),
         *(F.col(name).alias(f"new_{name}") for name in SCORES),
     )
-
-
-def _fetch_minute() -> Column:
-    return slot_number("fetched_at", timedelta(minutes=1))

@@ -1,9 +1,5 @@
 """Measures of strength that come from the whole graph of who played whom."""
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,14 +7,9 @@ from pitchledger.functions.periods import season_year
 from pitchledger.operators.graphs import LINKS_PER_SHARD, Graph, connected_components, open_graph
 from pitchledger.operators.matches import appearances
 from pitchledger.operators.shaping import sums
-from pitchledger.operators.skew import join_lookup, per_group
-from pitchledger.schema import PAIR, SCORES
-from pitchledger.sources.storage import materialize, materialize_measured
-
-# The most matches of a season that one task solves, in some 300 MB of arrays.
-SEASON_ROWS = 3_000_000
-
-_OFFSETS = "season_year int, team string, played bigint, goal_difference bigint, offset double"
+from pitchledger.operators.skew import with_group_totals
+from pitchledger.schema import PAIR
+from pitchledger.sources.storage import iteration, materialize
 
 
 def pools(matches: DataFrame) -> DataFrame:
@@ -29,14 +20,9 @@ def pools(matches: DataFrame) -> DataFrame:
     # Every match is credited to one of its two teams, so that a pool counts it once.
     credited = pairs.groupBy(F.col("a").alias("node")).agg(*sums("count"))
     teams = materialize(connected_components(pairs).join(credited, "node", "left"))
-    summaries = teams.groupBy("component").agg(
-        F.min("node").alias("pool"),
-        F.count("*").alias("pool_teams"),
-        F.sum("count").alias("pool_matches"),
-    )
-    return join_lookup(teams, summaries, "component", "inner").select(
-        F.col("node").alias("team"), "pool", "pool_teams", "pool_matches"
-    )
+    totals = {"pool": F.min("node"), "pool_teams": F.count("*"), "pool_matches": F.sum("count")}
+    pooled = with_group_totals(teams, ["component"], **totals)
+    return pooled.select(F.col("node").alias("team"), *totals)
 
 
 def win_rank(
@@ -56,11 +42,11 @@ def win_rank(
         .agg(F.count_if(margin < 0).alias("weight"), F.count_if(margin > 0).alias("wins"))
     )
     totals = [*sums("wins"), F.sum("weight").alias("losses")]
-    with open_graph(links, *totals, links_per_shard=links_per_shard) as graph:
+    with open_graph(links, *totals, links_per_shard=links_per_shard) as graph, iteration() as advance:
         teams = max(graph.nodes.count(), 1)
         state = graph.nodes.select("node", "shards", "losses", F.lit(1 / teams).alias("score"))
         for _ in range(steps):
-            state, measured = materialize_measured(
+            state, measured = advance(
                 graph.exchange(state, F.try_divide(damping * F.col("score"), "losses")),
                 passed=F.sum("received"),
             )
@@ -77,67 +63,17 @@ def schedule_adjusted(
     average: float = 100.0,
     prior_matches: float = 5.0,
     tolerance: float = 1e-6,
-    season_rows: int = SEASON_ROWS,
     links_per_shard: int = LINKS_PER_SHARD,
 ) -> DataFrame:
     """Per season, the ratings whose differences best explain the goal margins of all matches.
 
     This is ridge regression: each team is also pulled toward ``average`` as if it had drawn
     ``prior_matches`` times with an average side. Every rating is within ``tolerance`` of the exact
-    solution. Seasons of up to ``season_rows`` matches are solved side by side, one per task; larger
-    ones as one graph that is spread over the cluster.
+    solution. All seasons are solved together, as one graph that is spread over the cluster.
     """
-    solver = {"ridge": prior_matches, "tolerance": tolerance}
-    solved = per_group(
-        matches.select(season_year().alias("season_year"), *PAIR, *SCORES),
-        ["season_year"],
-        partial(_offsets_per_task, **solver),
-        partial(_offsets_over_graph, **solver, links_per_shard=links_per_shard),
-        season_rows,
-    )
-    return solved.withColumn("rating", average + F.col("offset")).drop("offset")
-
-
-def _offsets_per_task(games: DataFrame, ridge: float, tolerance: float) -> DataFrame:
-    """The method and the stopping rule of :func:`_solve_ridge`, on one season's arrays."""
-
-    def solve(key, season):
-        names = pa.chunked_array(season["home_team"].chunks + season["away_team"].chunks)
-        names = names.combine_chunks().dictionary_encode()
-        team = names.indices.to_numpy().astype(np.intp)
-        opponent = np.roll(team, season.num_rows)
-        margin = season["home_goals"].to_numpy() - season["away_goals"].to_numpy()
-        played = np.bincount(team)
-        goal_difference = np.bincount(team, np.concatenate([margin, -margin]))
-
-        diagonal, residual = played + ridge, goal_difference
-        offset, direction, last_norm = np.zeros(len(played)), 0.0, np.inf
-        while np.abs(residual).max() > tolerance * ridge:
-            correction = residual / diagonal
-            norm = (residual * correction).sum()
-            direction = correction + norm / last_norm * direction
-            effect = diagonal * direction - np.bincount(team, direction[opponent])
-            step = norm / (direction * effect).sum()
-            offset, residual, last_norm = offset + step * direction, residual - step * effect, norm
-        return pa.table(
-            {
-                "season_year": pa.repeat(key[0], len(played)),
-                "team": names.dictionary,
-                "played": played,
-                "goal_difference": goal_difference.astype(np.int64),
-                "offset": offset,
-            }
-        )
-
-    return games.groupBy("season_year").applyInArrow(solve, _OFFSETS)
-
-
-def _offsets_over_graph(
-    games: DataFrame, ridge: float, tolerance: float, links_per_shard: int
-) -> DataFrame:
     links = (
-        appearances(games)
-        .groupBy("season_year", "team", "opponent")
+        appearances(matches)
+        .groupBy(season_year().alias("season_year"), "team", "opponent")
         .agg(
             F.count("*").alias("weight"),
             F.sum(F.col("scored") - F.col("conceded")).alias("goal_difference"),
@@ -151,8 +87,9 @@ def _offsets_over_graph(
     )
     totals = [F.sum("weight").alias("played"), *sums("goal_difference")]
     with open_graph(links, *totals, links_per_shard=links_per_shard) as graph:
-        offsets = _solve_ridge(graph, ridge, tolerance)
-    return graph.nodes.join(offsets, "node").select("key.*", "played", "goal_difference", "offset")
+        offsets = _solve_ridge(graph, prior_matches, tolerance)
+    rating = (average + F.col("offset")).alias("rating")
+    return graph.nodes.join(offsets, "node").select("key.*", "played", "goal_difference", rating)
 
 
 def _solve_ridge(graph: Graph, ridge: float, tolerance: float) -> DataFrame:
@@ -175,27 +112,28 @@ def _solve_ridge(graph: Graph, ridge: float, tolerance: float) -> DataFrame:
         *(F.lit(0.0).alias(name) for name in ("offset", "direction", "direction_effect")),
     )
     last_norm, step = float("inf"), 1.0
-    while True:
-        state, measured = materialize_measured(
-            graph.exchange(state, correction),
-            worst=F.max(F.abs(residual)),
-            norm=F.sum(residual * correction),
-            curvature=F.sum(effect * correction),
-        )
-        if (measured["worst"] or 0) <= tolerance * ridge:
-            return state.select("node", "offset")
-        norm = measured["norm"]
-        momentum = norm / last_norm
-        step = norm / (measured["curvature"] - momentum * norm / step)
-        last_norm = norm
-
-        direction = correction + momentum * F.col("direction")
-        direction_effect = effect + momentum * F.col("direction_effect")
-        state = state.withColumns(
-            {
-                "offset": F.col("offset") + step * direction,
-                "residual": residual - step * direction_effect,
-                "direction": direction,
-                "direction_effect": direction_effect,
-            }
-        ).drop("received")
+    with iteration() as advance:
+        while True:
+            state, measured = advance(
+                graph.exchange(state, correction),
+                worst=F.max(F.abs(residual)),
+                norm=F.sum(residual * correction),
+                curvature=F.sum(effect * correction),
+            )
+            if (measured["worst"] or 0) <= tolerance * ridge:
+                return state.select("node", "offset")
+            norm = measured["norm"]
+            momentum = norm / last_norm
+            step = norm / (measured["curvature"] - momentum * norm / step)
+            last_norm = norm
+
+            direction = correction + momentum * F.col("direction")
+            direction_effect = effect + momentum * F.col("direction_effect")
+            state = state.withColumns(
+                {
+                    "offset": F.col("offset") + step * direction,
+                    "residual": residual - step * direction_effect,
+                    "direction": direction,
+                    "direction_effect": direction_effect,
+                }
+            ).drop("received")

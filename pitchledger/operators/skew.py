@@ -34,18 +34,21 @@ class Lookup:
     Attributes:
         table: its rows, in shared storage.
         size: a generous estimate of the bytes that they take in memory; 0 if there are none.
+        measured: the further aggregates over them that were asked for.
     """
 
     table: DataFrame
     size: int
+    measured: dict
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Lookup":
+    def of(cls, rows: DataFrame, **measures: Column) -> "Lookup":
         """Compute and measure ``rows`` now."""
         as_text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
         row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(rows.columns)
-        table, measured = materialize_measured(rows, size=F.zeroifnull(F.sum(row_bytes)))
-        return cls(table, measured["size"])
+        measures["size"] = F.zeroifnull(F.sum(row_bytes))
+        table, measured = materialize_measured(rows, **measures)
+        return cls(table, measured["size"], measured)
 
     @property
     def is_small(self) -> bool:
@@ -202,13 +205,13 @@ def with_positions(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column
 ) -> DataFrame:
     """Add ``previous``: the last non-null ``value`` among the earlier rows with the same keys.
 
-    A very large group is cut by ``block``, such as the minute, which must not fall as ``order``
-    rises. Rows look back inside their block, and only one closing value per block crosses to the
-    next. Keys and blocks must not be null.
+    A very large group is sorted across the cluster and cut into blocks of equal size. Rows look
+    back inside their block, and only one closing value per block crosses to the next. Keys must not
+    be null.
     """
 
     def last_before(wanted: Column, partition: Sequence[str], by: Sequence[str]) -> Column:
@@ -219,7 +222,9 @@ def with_previous(
         return ordinary.withColumn("previous", last_before(value, keys, order))
 
     def block_by_block(large: DataFrame) -> DataFrame:
-        blocked, in_block = large.withColumn("_block", block), [*keys, "_block"]
+        block = F.floor(F.col("position") / MAX_GROUP_ROWS)
+        blocked = with_positions(large, [*keys, *order]).withColumn("_block", block)
+        in_block = [*keys, "_block"]
         closing = F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
         openings = (
             blocked.groupBy(*in_block)

@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
 _START_SETTINGS = {
     # A job serves no web page unless it is asked to.
     "spark.ui.enabled": "false",
+    # A checkpoint goes once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each column expression was written takes ten more calls to the JVM for each,
     # which a stream would pay again in every batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -46,19 +48,12 @@ def build_session(
 
     for key, value in DEFAULT_SETTINGS.items():
         _set_if_unset(spark, key, value)
-    fit_partitions_to_machine(spark)
-    return spark
-
-
-def fit_partitions_to_machine(spark: SparkSession) -> None:
-    """In local mode, shuffle into one partition per core unless a number has been chosen.
-
-    A stream keeps its first partition count for life, and each partition costs a state file per
-    batch, so Spark's 200 is far too many for one machine.
-    """
     if runs_on_one_machine(spark):
+        # A stream keeps its first partition count for life, and each partition costs a state file
+        # per batch, so Spark's 200 is far too many for one machine.
         cores = spark.sparkContext.defaultParallelism
         _set_if_unset(spark, "spark.sql.shuffle.partitions", str(cores))
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

@@ -8,6 +8,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import SparkFiles
@@ -18,6 +19,8 @@ from pitchledger.session import runs_on_one_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_store_instead: ContextVar[Callable[[DataFrame], DataFrame]] = ContextVar("store_instead")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every machine can reach. Only a local session may do without the setting."""
@@ -40,8 +43,10 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in shared storage, where they outlive any executor."""
+    if store := _store_instead.get(None):
+        return store(rows)
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -51,6 +56,34 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def iteration(cut_every: int = 3) -> Iterator[Callable[..., tuple[DataFrame, dict[str, Any]]]]:
+    """A function like :func:`materialize_measured` for states that each follow from the last.
+
+    Only every so many go to shared storage. Those between are cached, and if they are lost or
+    needed after the ``with`` block, they are computed again from the last stored one.
+    """
+    held = []
+
+    def release() -> None:
+        while held:
+            held.pop().unpersist()
+
+    def advance(state: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        if len(held) + 1 == cut_every:
+            stored = materialize_measured(state, **measures)
+            release()
+            return stored
+        held.append(state.persist())
+        named = (measure.alias(name) for name, measure in measures.items())
+        return state, state.agg(*named).collect()[0].asDict()
+
+    try:
+        yield advance
+    finally:
+        release()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block."""
@@ -118,6 +151,17 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
         yield keep
 
 
+@contextmanager
+def leaving_no_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Let what this thread materializes during a ``with`` block end with that block."""
+    with scratch_tables(spark) as keep:
+        outer = _store_instead.set(keep)
+        try:
+            yield
+        finally:
+            _store_instead.reset(outer)
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any], replace: bool = False) -> None:
     """Write a small JSON file.
 
@@ -138,16 +182,31 @@ def write_note(spark: SparkSession, path: str, note: dict[str, Any], replace: bo
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The content of a file made by :func:`write_note`, or ``None`` if it is absent."""
+    return json.loads(read_small_file(spark, path)) if exists(spark, path) else None
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """All bytes of a file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes()
     finally:
         stream.close()
 
 
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """A checkpoint inherits its plan's size estimate, which for a join is a product of others.
+
+    In an iteration the digits of that number multiply with every step, until planning takes hours.
+    """
+    spark, plan = stored.sparkSession, stored._jdf.queryExecution().logical()
+    if plan.computeStats().sizeInBytes() < 2**63:
+        return stored
+    bare = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), stored._jdf.schema(), False)
+    return DataFrame(bare, spark)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

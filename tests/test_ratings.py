@@ -11,8 +11,10 @@ from pitchledger.operators import ratings
 from pitchledger.operators.elo import elo
 from pitchledger.operators.graphs import connected_components
 from pitchledger.operators.skew import MAX_GROUP_ROWS
+from pitchledger.plans.analytics import queries
+from pitchledger.plans.catalog import with_shared_sql
 from pitchledger.sources.tables import literal_rows
-from tests.support import MATCHES, random_matches, rows_of
+from tests.support import MATCHES, random_matches, rows_of, run_sql
 
 
 def sequential_elo(matches):
@@ -44,11 +46,9 @@ def test_elo_equals_a_sequential_replay_however_it_is_sliced(spark, slice_rows):
     assert_close(rows_of(rated), sequential_elo(matches), 1e-8)
 
 
-@pytest.mark.parametrize("season_rows", [ratings.SEASON_ROWS, 1])
-def test_schedule_adjusted_ratings_solve_the_normal_equations(spark, season_rows):
-    matches = random_matches(150, teams=6)
+def exact_ratings(matches):
     expected = []
-    for season in (2020, 2021):
+    for season in sorted({m[2].year - (m[2].month < 8) for m in matches}):
         games = [m for m in matches if m[2].year - (m[2].month < 8) == season]
         teams = sorted({team for game in games for team in game[3:5]})
         design = np.array([[(t == game[3]) - (t == game[4]) for t in teams] for game in games])
@@ -56,16 +56,10 @@ def test_schedule_adjusted_ratings_solve_the_normal_equations(spark, season_rows
         solution = np.linalg.solve(design.T @ design + 5 * np.eye(len(teams)), differences + 500)
         played = abs(design).sum(axis=0)
         expected += zip(itertools.repeat(season), teams, played, differences, solution)
-    rated = ratings.schedule_adjusted(
-        literal_rows(spark, matches, MATCHES), season_rows=season_rows, links_per_shard=2
-    )
-    assert_close(rows_of(rated), expected, 1e-6)
+    return expected
 
 
-def test_win_rank_is_twenty_steps_of_pagerank(spark):
-    matches = random_matches(60, teams=12)
-    matches += [(900, 0, date(2021, 1, 1), "Unbeaten", "Team 01", 1, 0)]
-    matches += [(901, 0, date(2021, 1, 1), "Only", "Draws", 1, 1)]
+def exact_win_ranks(matches):
     teams = sorted({team for match in matches for team in match[3:5]})
     wins = np.zeros((len(teams), len(teams)))
     for *_, home, away, home_goals, away_goals in matches:
@@ -76,8 +70,35 @@ def test_win_rank_is_twenty_steps_of_pagerank(spark):
     scores = np.full(len(teams), 1 / len(teams))
     for _ in range(20):
         scores = 0.15 / len(teams) + 0.85 * passing @ scores
+    return zip(teams, wins.sum(axis=1), losses, scores)
+
+
+def test_schedule_adjusted_ratings_solve_the_normal_equations(spark):
+    matches = random_matches(150, teams=6)
+    rated = ratings.schedule_adjusted(literal_rows(spark, matches, MATCHES), links_per_shard=2)
+    assert_close(rows_of(rated), exact_ratings(matches), 1e-6)
+
+
+def test_win_rank_is_twenty_steps_of_pagerank(spark):
+    matches = random_matches(60, teams=12)
+    matches += [(900, 0, date(2021, 1, 1), "Unbeaten", "Team 01", 1, 0)]
+    matches += [(901, 0, date(2021, 1, 1), "Only", "Draws", 1, 1)]
     ranked = ratings.win_rank(literal_rows(spark, matches, MATCHES), links_per_shard=3)
-    assert_close(rows_of(ranked), zip(teams, wins.sum(axis=1), losses, scores), 1e-12)
+    assert_close(rows_of(ranked), exact_win_ranks(matches), 1e-12)
+
+
+@pytest.mark.parametrize(
+    ("query", "exact", "tolerance"),
+    [
+        (queries.schedule_adjusted_ratings, exact_ratings, 1e-6),
+        (queries.win_graph_rank, exact_win_ranks, 1e-12),
+    ],
+)
+def test_ratings_of_the_whole_history(spark, medium_tables, query, exact, tolerance):
+    columns = ", ".join(column.split()[0] for column in MATCHES.split(", "))
+    history = run_sql(medium_tables, with_shared_sql(f"SELECT {columns} FROM history_matches"))
+    matches = [tuple(row.values()) for row in history.to_pylist()]
+    assert_close(rows_of(query(spark, medium_tables)), exact(matches), tolerance)
 
 
 def test_pools_follow_chains_of_any_length(spark):

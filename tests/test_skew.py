@@ -63,10 +63,23 @@ def test_positions_are_row_numbers(rows):
 
 def test_previous_values_cross_blocks(rows, either_way):
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    blocked = skew.with_previous(rows, ["key"], ["id"], F.floor(F.col("id") / 7), F.col("value"))
+    blocked = skew.with_previous(rows, ["key"], ["id"], F.col("value"))
     assert rows_of(blocked) == rows_of(rows, "*", F.last("value", True).over(earlier))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_deals_out_hot_keys(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 20)
+    key = F.when(F.col("id") % 3 < 2, F.col("id") % 3).when(F.col("id") > 9, F.col("id"))
+    facts = spark.range(3000).select(key.alias("key"), "id")
+    lookup = spark.range(0, 3000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = skew.Lookup.of(lookup).join_onto(facts, ["key"], how)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
+    loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) / 4
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, set_conf, capsys):
     set_conf(
         {
