@@ -105,6 +105,8 @@ def _read_tag(token: str) -> tuple[str | None, bool, set[str] | None]:
         return None, False, None
     if tag[1] or not token.endswith(">"):
         return name, bool(tag[1]), None
-    attributes = _ATTRIBUTE.findall(token, tag.end())
-    classes = next(("".join(value) for key, *value in attributes if key.lower() == "class"), "")
-    return name, token.endswith("/>"), {f"{name}.{word}" for word in _decode(classes).split()}
+    attributes = list(_ATTRIBUTE.finditer(token, tag.end()))
+    classes = next(("".join(a.groups("")[1:]) for a in attributes if a[1].lower() == "class"), "")
+    # A slash that ends an unquoted value, as in href=/a/>, is part of that value.
+    closes = token.endswith("/>", attributes[-1].end() if attributes else 0)
+    return name, closes, {f"{name}.{word}" for word in _decode(classes).split()}

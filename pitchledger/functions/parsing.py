@@ -29,8 +29,11 @@ def read_score(text: ColumnOrName) -> Column:
     trimmed = F.trim(text)
     # Nearly every score is one digit, which is cheaper to recognise without a pattern.
     one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    # A long run of nines would round up to the next whole number as a double. So far behind the
+    # first digit, they lie after the point in any number that fits.
+    lowered = F.regexp_replace(trimmed, "9(?<=[1-9][0-9.]{13,14})", "0")
     return F.when(one_digit, text.cast("int")).when(
-        fits(trimmed, DECIMAL_NUMBER), trimmed.try_cast("double").try_cast("int")
+        fits(trimmed, DECIMAL_NUMBER), lowered.try_cast("double").try_cast("int")
     )
 
 

@@ -18,7 +18,6 @@ MESSAGE_FIELDS = {
 
 _MESSAGE_TYPE = f"struct<{','.join(f'{key}:{kind}' for key, kind in MESSAGE_FIELDS.items())}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of payload"
 
 
 def encode_payload() -> Column:
@@ -37,14 +36,29 @@ def decode_payload(payload: ColumnOrName = "payload") -> Column:
 
     ``from_json`` ignores whatever follows the first value, and answers broken text and ``{}``
     alike. Parsing ``[payload, end mark]`` settles both in the same pass: the mark comes out second
-    only if the payload was one complete value.
+    only if the payload was one complete value. It is the payload's hash, so no payload contains it.
     """
     text = F.try_validate_utf8(as_column(payload).cast("string"))
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"season":"{_END_MARK}"}}]'))
+    end_mark = F.xxhash64(payload).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(',{"season":"'), end_mark, F.lit('"}]'))
     values = F.from_json(framed, f"array<{_MESSAGE_TYPE}>", _STRICT_JSON)
 
-    def complete(parsed: Column) -> Column:
-        return (F.size(parsed) == 2) & (F.get(parsed, 1)["season"] == _END_MARK)
+    def message(parsed: Column) -> Column:
+        first = F.get(parsed, 0)
+        fields = (
+            (_as_written(first[key], key, text) if kind == "string" else first[key]).alias(key)
+            for key, kind in MESSAGE_FIELDS.items()
+        )
+        complete = (F.size(parsed) == 2) & (F.get(parsed, 1)["season"] == end_mark)
+        return F.when(complete & first.isNotNull(), F.struct(*fields))
 
     # Each mention of ``values`` would run the parser again; a lambda's argument is computed once.
-    return F.get(F.flatten(F.filter(F.array(values), complete)), 0)
+    return F.get(F.transform(F.array(values), message), 0)
+
+
+def _as_written(value: Column, key: str, text: Column) -> Column:
+    """``from_json`` prints a number like ``1.50`` anew, so its own digits are looked up."""
+    number = rf'"{key}"\s*+:\s*+(-?[0-9]++[.eE][0-9eE+-]*+)'
+    written = F.regexp_extract(text, number, 1)
+    same = written.try_cast("double").cast("string") == value
+    return F.when(value.contains(".") & same, written).otherwise(value)

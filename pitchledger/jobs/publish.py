@@ -6,16 +6,24 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.operators.messages import to_messages
+from pitchledger.schema import SOLE_COMPETITION
 from pitchledger.sources.channels import Channel
 from pitchledger.sources.files import CsvInput
 
 logger = logging.getLogger(__name__)
 
 
-def publish_csv(spark: SparkSession, source: CsvInput, channel: Channel) -> int:
-    """Send one JSON message per CSV line, and return their number."""
-    counts = Observation()
-    channel.publish(to_messages(source.read(spark)).observe(counts, F.count("*").alias("sent")))
+def publish_csv(
+    spark: SparkSession, source: CsvInput, channel: Channel, competition_id: int = SOLE_COMPETITION
+) -> int:
+    """Send one JSON message per CSV line, and return their number.
+
+    The messages are keyed by the lines' own ``competition_id`` if the files have that column.
+    """
+    lines, counts = source.read(spark), Observation()
+    if "competition_id" not in lines.columns:
+        lines = lines.withColumn("competition_id", F.lit(competition_id).cast("bigint"))
+    channel.publish(to_messages(lines).observe(counts, F.count("*").alias("sent")))
     sent = counts.get["sent"]
     logger.info("published %d messages to %s", sent, channel)
     return sent

@@ -7,9 +7,10 @@ from pitchledger.errors import SwappedExportError
 from pitchledger.functions.parsing import read_score
 from pitchledger.operators.skew import lookup_table
 from pitchledger.schema import SIDES
-from pitchledger.sources.storage import materialize_measured
+from pitchledger.sources.storage import materialize_measured, new_workspace
 
-_IDS_IN_ERROR_TEXT = 100
+# The stored list is always whole; an error text is no place for more than this.
+_IDS_IN_ERROR_TEXT = 2000
 
 
 def role_check(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -75,8 +76,12 @@ def _refuse_swapped(report: DataFrame) -> DataFrame:
     report, measured = materialize_measured(report, swapped=F.count_if(is_swapped))
     if not measured["swapped"]:
         return report
-    named = report.where(is_swapped).orderBy("export_id").take(_IDS_IN_ERROR_TEXT)
-    ids = ", ".join(str(row.export_id) for row in named)
-    unnamed = measured["swapped"] - len(named)
-    more = f" and {unnamed} more, which the report without strict mode lists" if unnamed else ""
-    raise SwappedExportError(f"away_team and away_goals are swapped in exports {ids}{more}")
+    swapped = report.where(is_swapped).select("export_id").orderBy("export_id")
+    listing = new_workspace(report.sparkSession, "swapped-exports")
+    swapped.write.csv(listing, header=True)
+    ids = [str(row.export_id) for row in swapped.take(_IDS_IN_ERROR_TEXT)]
+    quoted = ", ".join(ids + ["..."] * (len(ids) < measured["swapped"]))
+    raise SwappedExportError(
+        f"{measured['swapped']} exports are refused, all listed at {listing}: "
+        f"away_team and away_goals are swapped in exports {quoted}"
+    )

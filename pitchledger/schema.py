@@ -10,6 +10,9 @@ SCORES = ("home_goals", "away_goals")
 SIDES = ("home", "away")
 LEAGUE_SEASON = ("competition_id", "season_year")
 
+# The competition of results that come from a source which knows only one, and so names none.
+SOLE_COMPETITION = 0
+
 # CSV headers and JSON messages call the match date by this name.
 EXTERNAL_DATE = "date"
 

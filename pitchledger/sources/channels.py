@@ -11,12 +11,13 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchledger.schema import TABLE_SCHEMAS
+from pitchledger.schema import SOLE_COMPETITION, TABLE_SCHEMAS
 from pitchledger.sources.files import read_parquet
 from pitchledger.sources.tables import stream_files
 
 _ENVELOPE = TABLE_SCHEMAS["match_messages"]
 _PARTITION_BITS = 16
+_LINE_HEAD = r'\A\{"_envelope":\[([^,]*),([^\]]*)\],'
 
 
 class Channel(Protocol):
@@ -49,21 +50,31 @@ class MessageFolder:
 
 @dataclass(frozen=True)
 class JsonLinesFolder:
-    """Bare payloads, one per line. They carry no id or key, and arrive when their file does."""
+    """One payload per line, which arrives when its file does.
+
+    A published object starts with one more member, ``_envelope``, that holds the message's id and
+    key. Lines that other programs write without it have no id and belong to one competition.
+    """
 
     path: str
     files_per_batch: int | None = None
+    competition_id: int = SOLE_COMPETITION
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select(F.col("payload").cast("string")).write.mode("append").text(self.path)
+        envelope = F.format_string('{"_envelope":[%d,%d],"', "message_id", "competition_id")
+        line = F.regexp_replace(F.col("payload").cast("string"), F.lit(r'\A\{"'), envelope)
+        messages.select(line).write.mode("append").text(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         lines = stream_files(spark, self.path, "value string", "text", self.files_per_batch)
+        line = F.col("value")
+        message_id, key = (F.regexp_extract(line, _LINE_HEAD, n).try_cast("bigint") for n in (1, 2))
+        headed, payload = line.rlike(_LINE_HEAD), F.regexp_replace(line, _LINE_HEAD, "{")
         return lines.select(
-            F.lit(None).cast("bigint").alias("message_id"),
-            F.lit(None).cast("bigint").alias("competition_id"),
+            message_id.alias("message_id"),
+            F.when(headed, key).otherwise(self.competition_id).alias("competition_id"),
             F.col("_metadata.file_modification_time").alias("received_at"),
-            F.col("value").cast("binary").alias("payload"),
+            F.when(headed, payload).otherwise(line).cast("binary").alias("payload"),
         )
 
 

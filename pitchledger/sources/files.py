@@ -33,6 +33,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_LINES_PER_FILE = 1_000_000
+
 # Spark reads a quoted empty field as null unless some other text is named as the null marker.
 _UNUSED_NULL_MARKER = "\N{SYMBOL FOR NULL}null\N{SYMBOL FOR NULL}"
 
@@ -109,9 +111,10 @@ class CsvInput:
         with expecting_input(self.path):
             rows = reader.csv(self.path)
 
-        renamed = {EXTERNAL_DATE: "match_date", **self.roles}
-        headers = [header.strip().lower() for header in rows.columns]
-        rows = rows.toDF(*(renamed.get(header, header) for header in headers))
+        roles = {header.strip().lower(): name.lower() for header, name in self.roles.items()}
+        headers = (header.strip().lower() for header in rows.columns)
+        names = (roles.get(header, header) for header in headers)
+        rows = rows.toDF(*("match_date" if name == EXTERNAL_DATE else name for name in names))
         typed = {
             name: F.col(name).try_cast(kind)
             for name, kind in _BOOKKEEPING_TYPES.items()
@@ -127,13 +130,13 @@ class CsvInput:
 def write_csv(rows: DataFrame, path: str) -> CsvInput:
     """Store ``rows`` as UTF-8 CSV with a header, in place of any earlier output.
 
-    Returns the input that reads every text back exactly as it was. It gives up splitting the files
-    among tasks only if some text did contain a line break.
+    Returns the input that reads every text back exactly as it was. If some text contains a line
+    break, files cannot be split among tasks, so none is written much larger than a split.
     """
     texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
     has_break = texts.contains("\n") | texts.contains("\r")
     seen = Observation()
     rows = rows.observe(seen, F.count_if(has_break).alias("breaks"))
     writer = rows.withColumnRenamed("match_date", EXTERNAL_DATE).write.mode("overwrite")
-    writer.options(**_CSV_DIALECT).csv(path)
+    writer.options(**_CSV_DIALECT, maxRecordsPerFile=_LINES_PER_FILE).csv(path)
     return CsvInput(path, multiline=seen.get["breaks"] > 0, keep_empty_text=True)

@@ -149,6 +149,14 @@ def test_very_long_pages_and_fields_are_read_whole(spark):
     assert_parser_agrees(fetched(spark, [long_page]))
 
 
+def test_a_slash_that_ends_an_unquoted_value_closes_nothing(spark):
+    inside = card().partition(">")[2]
+    openings = ['<a class="game_link" href=/m/1/>', "<a href=/ class=game_link>"]
+    pages = fetched(spark, [opening + inside for opening in openings])
+    assert_parser_agrees(pages)
+    assert rows_of(extract_cards(pages), "verdict") == [("played",)] * 2
+
+
 def test_every_entity_is_decoded(spark):
     numbered = [
         "#39;",

@@ -44,9 +44,16 @@ def test_anything_but_one_json_object_is_bad_json(spark):
     broken = [None, b"", b" ", b"null", b"1", b'"x"', b"[]", b"[" + sound + b"]", sound[:-1]]
     broken += [sound + b"]", sound + b"}", sound + b"," + sound, sound + b"," + sound + b"]"]
     broken += [sound.replace(b"A", b"\xff"), sound.replace(b": 1", b": NaN"), b"{'date': 1}"]
+    broken += [sound + b',{"season":"end of payload"}]']
     assert decoded(spark, broken, "verdict", "away_team") == [("bad_json", None)] * len(broken)
 
 
+def test_a_number_in_a_text_field_is_kept_as_written(spark):
+    numbers = ["1.50", "1e3", "-0.10E-2", "2.5", "12345678901234567890123"]
+    payloads = [b'{"home_team" : %b, "away_team": "1.0"}' % number.encode() for number in numbers]
+    assert decoded(spark, payloads, "home_team", "away_team") == [(n, "1.0") for n in numbers]
+
+
 def test_one_bad_field_leaves_the_others(spark):
     payloads = [
         b" {} \n",

@@ -1,9 +1,11 @@
 """Shared storage, and tables that are updated in place and must survive a stop at any point."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from pitchledger.errors import SharedStorageError, SwappedExportError
@@ -36,6 +38,14 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert kept.count() == 3
 
 
+def test_size_estimates_do_not_grow_from_step_to_step(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = storage.materialize(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+    assert rows_of(rows) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SharedStorageError, match="spark.checkpoint.dir"):
@@ -147,3 +157,18 @@ def test_strict_role_check_names_the_swapped_exports(spark, awkward_tables):
     with pytest.raises(SwappedExportError, match="exports 2, 5$"):
         role_check(lines, strict=True)
     assert role_check(lines.where("export_id NOT IN (2, 5)"), strict=True).count() == 4
+
+
+def test_strict_role_check_names_any_number_of_swapped_exports(spark):
+    rows = [(n, n, 1, utc("2025-09-01"), None, "2025-09-01", "A", "2", "1", "B") for n in range(150)]
+    with pytest.raises(SwappedExportError, match="^150 exports") as failure:
+        role_check(table(spark, "season_results", rows), strict=True)
+    assert str(failure.value).endswith(", ".join(map(str, range(150))))
+    listing = re.search(r"listed at (\S+):", str(failure.value))[1]
+    assert spark.read.csv(listing, header=True).distinct().count() == 150
+
+
+def test_a_local_sessions_scratch_folder_lies_in_the_one_that_spark_removes(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: "")
+    root = storage.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+    assert Path(root).parent == Path(SparkFiles.getRootDirectory())

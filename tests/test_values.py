@@ -1,6 +1,7 @@
 """The rules for single values: scores, dates, outcomes and names."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,12 @@ def test_scores_are_decimal_numbers_cut_toward_zero(spark):
     assert_maps(spark, read_score, readable | limits | dict.fromkeys(unreadable))
 
 
+def test_long_scores_are_never_rounded_up(spark):
+    texts = [f"{whole}.{'9' * count}" for whole in (0, 2, -2, 2**31 - 1) for count in (8, 17, 60)]
+    texts += ["2999999999999.99999999e-12", "29999999999999999999e-19", "0" * 20 + "99", "1.9e9"]
+    assert_maps(spark, read_score, {text: int(Decimal(text)) for text in texts})
+
+
 def test_dates_come_in_three_exact_layouts(spark):
     times = {
         "2024-02-29": utc("2024-02-29"),
