@@ -21,8 +21,8 @@ class NoTrainingDataError(PitchledgerError, ValueError):
     """A model was asked to learn from no matches."""
 
 
-class TooManyTeamsError(PitchledgerError, ValueError):
-    """A model that keeps every team name in memory was given more names than it can hold."""
+class TableLayoutError(PitchledgerError, ValueError):
+    """A stored table is partitioned in another way than the job was told."""
 
 
 class ModelLoadError(PitchledgerError):

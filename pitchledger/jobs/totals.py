@@ -84,5 +84,7 @@ def backfill_totals(
     They come from the archive of all messages and replace the earlier corrections, so the job can
     run at any time and as often as wanted. The stream's own files stay as they are.
     """
+    # Read in this order, the windows reach at least as far as the watermark while the stream runs.
+    until = totals.closed_until(archive.sparkSession, run)
     closed = totals.read_closed_windows(archive.sparkSession, run)
-    return write_parquet(totals.missed_totals(closed, archive, rules), output)
+    return write_parquet(totals.missed_totals(closed, until, archive, rules), output)

@@ -1,7 +1,7 @@
 """Upserts into a plain, partitioned Parquet table."""
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,35 +20,34 @@ class PartitionedTable:
     need nothing but ``spark.read.parquet``.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_column: str
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, *layout: str):
+        """``layout`` names the partition columns, outermost first; they hold dates or numbers."""
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition_column = partition_column
+        self._layout = layout
         self._journal = f"{path}/_journal"
         self._pending = f"{self._journal}/pending.json"
         storage.make_folder(spark, f"{self._journal}/applied")
         self._finish_pending()
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The whole table, or only the given partitions."""
-        rows = read_parquet(self._spark, self._path, self._schema).select(*self._schema.names)
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self._partition_column).isin(list(partitions)))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or only the given partitions. No other folders are even listed."""
+        folders = [self._path] if partitions is None else self._existing(partitions)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*folders).select(*self._schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions into which ``rows`` fall."""
-        return [row[0] for row in rows.select(self._partition_column).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions into which ``rows`` fall, as the paths of their folders in the table."""
+        values = rows.select(*self._layout).distinct().collect()
+        return ["/".join(map("{}={}".format, self._layout, row)) for row in values]
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         change_id: int | str | None = None,
-    ) -> list:
+    ) -> list[str]:
         """Set the partitions that ``changes`` touch to ``combine(their stored rows, changes)``.
 
         A ``change_id``, such as a stream's batch number, is applied once however often it comes.
@@ -69,7 +68,7 @@ class PartitionedTable:
             same_key = [stored[key].eqNullSafe(new[key]) for key in keys]
             return stored.join(new, same_key, "left_anti").unionByName(new)
 
-        if self._partition_folders(self._path):
+        if next(self._partitions(self._path), None):
             self.merge(rows.select(*self._schema.names), replace)
         else:
             self.overwrite(rows)
@@ -97,26 +96,38 @@ class PartitionedTable:
         if not (note := storage.read_note(self._spark, self._pending)):
             return
         staged = f"{self._journal}/{note['rows']}"
-        folders = self._partition_folders(staged)
+        partitions = list(self._partitions(staged))
+        replaced = set(self._existing(partitions))
         # A partition that the table does not have yet needs no second writing.
-        added = folders - self._partition_folders(self._path)
-        for name in added:
-            storage.move(self._spark, f"{staged}/{name}", f"{self._path}/{name}")
-        if folders - added:
+        for name in partitions:
+            if (target := f"{self._path}/{name}") not in replaced:
+                storage.make_folder(self._spark, target.rpartition("/")[0])
+                storage.move(self._spark, f"{staged}/{name}", target)
+        if replaced:
             self._write(read_parquet(self._spark, staged, self._schema), self._path, "overwrite")
         storage.move(self._spark, self._pending, self._receipt(note["change_id"]))
 
-    def _partition_folders(self, path: str) -> set[str]:
-        names = storage.list_names(self._spark, path)
-        return {name for name in names if name.startswith(f"{self._partition_column}=")}
+    def _existing(self, partitions: Collection[str]) -> list[str]:
+        folders = (f"{self._path}/{name}" for name in partitions)
+        return [folder for folder in folders if storage.exists(self._spark, folder)]
+
+    def _partitions(self, folder: str, depth: int = 0) -> Iterator[str]:
+        for name in storage.list_names(self._spark, folder):
+            if not name.startswith(f"{self._layout[depth]}="):
+                continue
+            if depth + 1 == len(self._layout):
+                yield name
+            else:
+                for inner in self._partitions(f"{folder}/{name}", depth + 1):
+                    yield f"{name}/{inner}"
 
     def _receipt(self, change_id: int | str) -> str:
         return f"{self._journal}/applied/{change_id}.json"
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition, while a large partition is still written by many tasks."""
-        return rows.select(*self._schema.names).hint("rebalance", self._partition_column)
+        return rows.select(*self._schema.names).hint("rebalance", *self._layout)
 
     def _write(self, rows: DataFrame, path: str, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._partition_column).parquet(path)
+        writer.partitionBy(*self._layout).parquet(path)

@@ -43,11 +43,12 @@ def start_bursts(
     age = F.unix_micros("received_at") - F.unix_micros("event_time")
 
     def extend(stored: DataFrame, slots: DataFrame) -> DataFrame:
-        return join_spans(stored.unionByName(slots), ["competition_id", "period"], gap)
+        return join_spans(stored.unionByName(slots), ["competition_id", "period", "bucket"], gap)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         slot = slot_number("received_at", gap).alias("slot")
-        slots = batch.groupBy("competition_id", run.partition(utc_day("received_at")), slot).agg(
+        partition = run.partition(utc_day("received_at"), "competition_id")
+        slots = batch.groupBy("competition_id", *partition, slot).agg(
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
             F.count("*").alias("n_messages"),

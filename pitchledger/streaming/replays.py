@@ -73,9 +73,11 @@ def start_scoring_trends(
     """Keep each competition's distinct results, goals and home wins per sliding window."""
     window = F.window("event_time", as_interval(length), as_interval(slide))
     table = run.table(messages.sparkSession, TRENDS, _TRENDS_SCHEMA)
+    partition = run.partition(utc_day("window_start"), "competition_id")
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*_TREND_KEY, "period").agg(*sums(*_TREND_SUMS))
+        both = stored.unionByName(new)
+        return both.groupBy(*_TREND_KEY, "period", "bucket").agg(*sums(*_TREND_SUMS))
 
     def add(results: DataFrame, batch_id: int) -> None:
         increments = (
@@ -86,7 +88,7 @@ def start_scoring_trends(
                 F.count_if(F.col("home_goals") > F.col("away_goals")).alias("home_wins"),
             )
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .select(*_TREND_KEY, *_TREND_SUMS, run.partition(utc_day("window_start")))
+            .select(*_TREND_KEY, *_TREND_SUMS, *partition)
         )
         table.merge(increments, add_up, batch_id)
 

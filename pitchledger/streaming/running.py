@@ -6,12 +6,13 @@ from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from pitchledger.errors import TableLayoutError
 from pitchledger.functions import ColumnOrName
 from pitchledger.functions.periods import period_start
-from pitchledger.session import fit_partitions_to_machine
 from pitchledger.sources import storage
 from pitchledger.sources.files import read_parquet
 from pitchledger.sources.partitioned import PartitionedTable
@@ -29,25 +30,48 @@ class StreamRun:
         folder: holds one subfolder per output, and their checkpoints under ``checkpoints``.
         every: the pause between batches of a job that runs until it is stopped. Without it the job
             ends once the backlog is done.
-        period: the span of one partition in tables that are updated in place. A batch rewrites the
-            partitions it touches, so the busier the stream, the shorter this should be.
+        period, buckets: tables that are updated in place are cut by this span of time, and each
+            span into so many parts by a hash of the key. A batch reads and rewrites only the parts
+            that it touches. Neither can change once a table exists.
     """
 
     folder: str
     every: timedelta | None = None
     period: str = "month"
+    buckets: int = 8
 
     def output(self, name: str) -> str:
         """The path of the named output."""
         return f"{self.folder}/{name}"
 
-    def partition(self, day: ColumnOrName) -> Column:
-        """The ``period`` partition into which a day falls."""
-        return period_start(day, self.period).alias("period")
-
-    def table(self, spark: SparkSession, name: str, schema: str) -> PartitionedTable:
-        """Open the named output for updating; its columns are ``schema`` and ``period``."""
-        return PartitionedTable(spark, self.output(name), f"{schema}, period date", "period")
+    def checkpoint(self, name: str) -> str:
+        """The path of the named output's checkpoint."""
+        return f"{self.folder}/checkpoints/{name}"
+
+    def partition(self, day: ColumnOrName, *keys: ColumnOrName) -> tuple[Column, Column]:
+        """The ``period`` of a day and the ``bucket`` of a key, which together name a partition."""
+        return period_start(day, self.period).alias("period"), self.bucket(*keys)
+
+    def bucket(self, *keys: ColumnOrName) -> Column:
+        """The ``bucket`` into which a key falls."""
+        return F.pmod(F.xxhash64(*keys), F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def table(
+        self, spark: SparkSession, name: str, schema: str, by: str = "period"
+    ) -> PartitionedTable:
+        """Open the named output for updating. It has ``schema`` and the partition columns.
+
+        Raises:
+            TableLayoutError: if it was made with another period or number of buckets.
+        """
+        note, layout = f"{self.output(name)}/_layout.json", {self.period: self.buckets}
+        if (stored := storage.read_note(spark, note)) is None:
+            storage.write_note(spark, note, layout)
+        elif stored != layout:
+            ((period, buckets),) = stored.items()
+            raise TableLayoutError(f"{self.output(name)} is kept in {buckets} buckets per {period}")
+        added = "period date, bucket int" if by == "period" else "bucket int"
+        return PartitionedTable(spark, self.output(name), f"{schema}, {added}", by, "bucket")
 
     def read_table(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """The named output, with exactly the columns of ``schema``."""
@@ -66,12 +90,16 @@ class StreamRun:
         mode: str = "append",
     ) -> StreamingQuery:
         """Hand each batch and its number to ``handle``. After a failure a batch may come again."""
-        return self.writer(rows, name, mode).foreachBatch(handle).start()
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with storage.leaving_no_checkpoints(rows.sparkSession):
+                handle(batch, batch_id)
+
+        return self.writer(rows, name, mode).foreachBatch(handle_and_tidy).start()
 
     def writer(self, rows: DataFrame, name: str, mode: str) -> DataStreamWriter:
         """A writer with this run's trigger and the named output's checkpoint."""
-        fit_partitions_to_machine(rows.sparkSession)
-        checkpoint = f"{self.folder}/checkpoints/{name}"
+        checkpoint = self.checkpoint(name)
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         if self.every:
             return writer.trigger(processingTime=as_interval(self.every))

@@ -6,19 +6,22 @@ merged into the partitions it touches. The merges pick by the data's own times,
 reading order nor the batch boundaries matter.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchledger.functions.parsing import read_day
-from pitchledger.functions.periods import season_start, season_year
+from pitchledger.functions.periods import SEASON_START_MONTH, period_start, season_year
 from pitchledger.operators.cards import CURRENT_SEASON, SeasonCalendar, played_cards
 from pitchledger.operators.cleaning import enrich
 from pitchledger.operators.messages import invalid_messages, keyed_results, valid_messages
 from pitchledger.operators.shaping import sums
+from pitchledger.operators.skew import Lookup
 from pitchledger.operators.standings import league_tables
-from pitchledger.schema import FIXTURE, MATCH_FIELDS, SCORES, TYPED_MATCH
-from pitchledger.sources.partitioned import PartitionedTable
+from pitchledger.schema import FIXTURE, LEAGUE_SEASON, MATCH_FIELDS, PAIR, SCORES, TYPED_MATCH
+from pitchledger.sources import storage
 from pitchledger.streaming.running import StreamRun
 
 MATCHES, QUARANTINE = "matches", "quarantine"
@@ -63,7 +66,7 @@ def start_latest_scores(messages: DataFrame, run: StreamRun) -> StreamingQuery:
     def upsert(reports: DataFrame, batch_id: int) -> None:
         scores.merge(reports, _keep_latest, batch_id)
 
-    return run.for_each_batch(_score_reports(messages, run), LATEST_SCORES, upsert)
+    return run.for_each_batch(_score_reports(messages, run, PAIR), LATEST_SCORES, upsert)
 
 
 def read_latest_scores(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -74,20 +77,27 @@ def read_latest_scores(spark: SparkSession, run: StreamRun) -> DataFrame:
 def start_live_standings(messages: DataFrame, run: StreamRun) -> StreamingQuery:
     """Keep league tables over the latest score of each fixture.
 
-    After each batch, the seasons that it mentions are tabulated again from the stored scores.
+    After each batch, only the competitions and seasons that it mentions are tabulated again.
     """
     spark = messages.sparkSession
     scores = run.table(spark, f"{STANDINGS}_scores", _LATEST_SCHEMA)
-    standings = PartitionedTable(spark, run.output(STANDINGS), _STANDINGS_SCHEMA, "season_year")
-    season = season_year().alias("season_year")
+    standings = run.table(spark, STANDINGS, _STANDINGS_SCHEMA, by="season_year")
+    first_day = F.make_date("season_year", F.lit(SEASON_START_MONTH), F.lit(1))
+    days = F.explode(F.sequence(first_day, F.add_months(first_day, 12) - 1)).alias("day")
 
     def refresh(reports: DataFrame, batch_id: int) -> None:
-        touched = scores.merge(reports, _keep_latest, batch_id)
-        if seasons := standings.partitions_of(scores.read(touched).select(season)):
-            matches = scores.read().where(F.col("match_date") >= season_start(min(seasons)))
-            standings.overwrite(league_tables(matches.where(season_year().isin(seasons))))
+        reports = storage.materialize(reports)
+        scores.merge(reports, _keep_latest, batch_id)
+        seasons = reports.withColumn("season_year", season_year()).select(*LEAGUE_SEASON, "bucket")
+        changed = Lookup.of(seasons.distinct())
+        calendar = changed.table.select("season_year", "bucket").distinct().select(days, "bucket")
+        periods = calendar.select(period_start("day", run.period).alias("period"), "bucket")
+        matches = scores.read(scores.partitions_of(periods)).withColumn("season_year", season_year())
+        tables = league_tables(changed.join_onto(matches, LEAGUE_SEASON, "left_semi"))
+        # No match ever leaves a table, so neither does a team.
+        standings.upsert(tables.select("*", run.bucket("competition_id")), [*LEAGUE_SEASON, "team"])
 
-    return run.for_each_batch(_score_reports(messages, run), STANDINGS, refresh)
+    return run.for_each_batch(_score_reports(messages, run, ["competition_id"]), STANDINGS, refresh)
 
 
 def read_live_standings(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -105,7 +115,8 @@ def start_first_sightings(
     def keep_first(stored: DataFrame, new: DataFrame) -> DataFrame:
         both = stored.unionByName(new, allowMissingColumns=True)
         first = F.min(F.struct("first_seen_at", "page_id", "card_no", *SCORES))
-        return both.groupBy(*FIXTURE, "period").agg(*(first[name].alias(name) for name in details))
+        per_fixture = both.groupBy(*FIXTURE, "period", "bucket")
+        return per_fixture.agg(*(first[name].alias(name) for name in details))
 
     def record(batch: DataFrame, batch_id: int) -> None:
         sightings = (
@@ -113,7 +124,7 @@ def start_first_sightings(
             .withColumn("match_date", read_day("match_date"))
             .withColumnRenamed("fetched_at", "first_seen_at")
             .where(F.col("match_date").isNotNull())
-            .select(*FIXTURE, *details, "card_no", run.partition("match_date"))
+            .select(*FIXTURE, *details, "card_no", *run.partition("match_date", *PAIR))
         )
         table.merge(sightings, keep_first, batch_id)
 
@@ -125,7 +136,7 @@ def read_first_sightings(spark: SparkSession, run: StreamRun) -> DataFrame:
     return run.read_table(spark, FIRST_SIGHTINGS, _SIGHTINGS_SCHEMA)
 
 
-def _score_reports(messages: DataFrame, run: StreamRun) -> DataFrame:
+def _score_reports(messages: DataFrame, run: StreamRun, bucket_by: Sequence[str]) -> DataFrame:
     """Each valid, keyed message as the row that its fixture would have if it were the only one."""
     return keyed_results(messages).select(
         *FIXTURE,
@@ -134,7 +145,7 @@ def _score_reports(messages: DataFrame, run: StreamRun) -> DataFrame:
         F.col("received_at").alias("updated_at"),
         F.col("received_at").alias("first_seen_at"),
         F.lit(1).cast("bigint").alias("n_messages"),
-        run.partition("match_date"),
+        *run.partition("match_date", *bucket_by),
     )
 
 
@@ -143,7 +154,7 @@ def _keep_latest(stored: DataFrame, new: DataFrame) -> DataFrame:
     latest = F.max(F.struct(*details))
     return (
         stored.unionByName(new)
-        .groupBy(*FIXTURE, "period")
+        .groupBy(*FIXTURE, "period", "bucket")
         .agg(
             *(latest[name].alias(name) for name in details),
             F.min("first_seen_at").alias("first_seen_at"),

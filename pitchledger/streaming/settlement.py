@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchledger.functions.outcomes import match_result
-from pitchledger.functions.periods import slot_number, utc_day
+from pitchledger.functions.periods import period_start, utc_day
 from pitchledger.operators.cleaning import is_complete
 from pitchledger.operators.messages import valid_messages
-from pitchledger.operators.skew import with_previous
+from pitchledger.operators.skew import Lookup, with_previous
 from pitchledger.schema import PAIR
 from pitchledger.sources import storage
 from pitchledger.streaming.running import StreamRun
@@ -36,28 +36,27 @@ def start_settlement(
 ) -> StreamingQuery:
     """Keep, for each request, the first valid result of its pair received ``within`` after it.
 
-    A batch settles anew the partitions whose requests it can affect, so either stream may lead.
+    A batch settles anew the requests that it can affect, those for its own pairs of teams around
+    its own time, so either stream may lead.
     """
     log = run.table(messages.sparkSession, EVENTS, _EVENTS_SCHEMA)
     settled = run.table(messages.sparkSession, SETTLED, _SETTLED_SCHEMA)
-    reach = within.days + 1
+    reach, day = within.days + 1, utc_day("at")
 
     def settle_batch(events: DataFrame, _batch_id: int) -> None:
         with storage.cached(events):
             # A batch that comes twice leaves copies in the log, which change no answer.
             log.append(events)
-            days = F.explode(F.sequence(F.date_sub(utc_day("at"), reach), utc_day("at")))
-            request_days = events.select(days.alias("day"))
-            affected = log.partitions_of(request_days.select(run.partition("day")))
-        if affected:
-            # Partitions from the first affected one up to the last within reach of its requests.
-            earliest_request = run.partition(F.date_sub("period", reach))
-            relevant = (F.col("period") >= min(affected)) & (earliest_request <= max(affected))
-            answers = settle(log.read().where(relevant), within)
-            answers = answers.select("*", run.partition(utc_day("requested_at")))
-            settled.overwrite(answers.where(F.col("period").isin(affected)))
-
-    events = as_events(requests, messages).select("*", run.partition(utc_day("at")))
+            pairs = Lookup.of(events.select(*PAIR).distinct())
+            days = events.select(day.alias("day"), "bucket").distinct()
+            nearby = F.explode(F.sequence(F.date_sub("day", reach), F.date_add("day", reach)))
+            period = period_start("day", run.period).alias("period")
+            partitions = log.partitions_of(days.withColumn("day", nearby).select(period, "bucket"))
+        answers = settle(pairs.join_onto(log.read(partitions), PAIR, "left_semi"), within)
+        partition = run.partition(utc_day("requested_at"), *PAIR)
+        settled.merge(answers.select("*", *partition), _keep_earliest)
+
+    events = as_events(requests, messages).select("*", *run.partition(day, *PAIR))
     return run.for_each_batch(events, SETTLED, settle_batch)
 
 
@@ -93,7 +92,6 @@ def settle(events: DataFrame, within: timedelta = SETTLE_WITHIN) -> DataFrame:
         events.distinct().withColumns(backward),
         keys=PAIR,
         order=list(backward),
-        block=-slot_number("at", timedelta(minutes=1)),
         value=F.when(~is_request, F.struct("id", "at", "result")),
     )
     waited = F.unix_micros("previous.at") - F.unix_micros("at")
@@ -105,3 +103,11 @@ def settle(events: DataFrame, within: timedelta = SETTLE_WITHIN) -> DataFrame:
         F.col("previous.at").alias("settled_at"),
         F.col("previous.result").alias("result"),
     )
+
+
+def _keep_earliest(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """An answer from a part of the log may have missed an earlier result, which is then stored."""
+    details = ("settled_at", "message_id", "result")
+    request = [name for name in stored.columns if name not in details]
+    earliest = F.min(F.struct(*details)).alias("earliest")
+    return stored.unionByName(new).groupBy(request).agg(earliest).select(*request, "earliest.*")

@@ -1,5 +1,6 @@
 """Goals per team in tumbling windows of event time."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -13,10 +14,12 @@ from pitchledger.operators.matches import appearances
 from pitchledger.operators.messages import dated_messages, undated_messages
 from pitchledger.operators.shaping import sums
 from pitchledger.schema import SIDES
+from pitchledger.sources import storage
 from pitchledger.streaming.running import StreamRun, as_interval
 
 LIVE, CLOSED, REJECTED = "live", "closed", "rejected"
 
+_WINDOW = ("window_start", "window_end", "team")
 TOTALS_SCHEMA = (
     "window_start timestamp, window_end timestamp, team string, entries bigint, "
     "total_goals bigint, goals_conceded bigint"
@@ -81,15 +84,20 @@ def start_live_totals(
 ) -> StreamingQuery:
     """Keep a table of all totals current, open windows and late messages included.
 
-    Only the totals that a batch changed leave the state store, and are upserted into the table.
+    Each batch is summed on its own and added to the stored totals, once however often it comes. The
+    stream itself keeps no state.
     """
     table = run.table(messages.sparkSession, LIVE, TOTALS_SCHEMA)
-    totals = window_totals(messages, rules).select("*", run.partition(utc_day("window_start")))
 
-    def upsert(changed: DataFrame, _batch_id: int) -> None:
-        table.upsert(changed, ["window_start", "team"])
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = stored.unionByName(new).groupBy(*_WINDOW, "period", "bucket")
+        return both.agg(*sums("entries", "total_goals", "goals_conceded"))
 
-    return run.for_each_batch(totals, LIVE, upsert, mode="update")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        partition = run.partition(utc_day("window_start"), "team")
+        table.merge(window_totals(batch, rules).select("*", *partition), add_up, batch_id)
+
+    return run.for_each_batch(messages, LIVE, add)
 
 
 def start_closed_windows(
@@ -141,22 +149,33 @@ def monthly_totals(windows: DataFrame) -> DataFrame:
     )
 
 
+def closed_until(spark: SparkSession, run: StreamRun) -> int | None:
+    """The watermark of the last batch that :func:`start_closed_windows` committed, if any.
+
+    Every window that ends by then, in milliseconds since the epoch, is written or never will be.
+    """
+    checkpoint = run.checkpoint(CLOSED)
+    committed = filter(str.isdigit, storage.list_names(spark, f"{checkpoint}/commits"))
+    if (batch_id := max(map(int, committed), default=None)) is None:
+        return None
+    lines = storage.read_small_file(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()
+    return json.loads(lines[1])["batchWatermarkMs"]
+
+
 def missed_totals(
-    closed: DataFrame, archive: DataFrame, rules: WindowRules = WindowRules()
+    closed: DataFrame, until: int | None, archive: DataFrame, rules: WindowRules = WindowRules()
 ) -> DataFrame:
-    """The totals, up to the last closed window, that lack messages which the archive has.
+    """The windows that ended by the watermark ``until`` and lack messages which the archive has.
 
     ``streamed_goals`` is what the stream wrote, null if it wrote nothing; ``total_goals`` is right.
     """
-    last_end = closed.agg(F.max(F.unix_seconds("window_end"))).first()[0]
-    complete = window_totals(archive, rules).where(F.unix_seconds("window_end") <= F.lit(last_end))
-    key = ["window_start", "window_end", "team"]
+    complete = window_totals(archive, rules).where(F.unix_millis("window_end") <= F.lit(until))
     streamed = closed.select(
-        *key, (-F.col("entries")).alias("entries"), F.col("total_goals").alias("streamed_goals")
+        *_WINDOW, (-F.col("entries")).alias("entries"), F.col("total_goals").alias("streamed_goals")
     )
     return (
         complete.unionByName(streamed, allowMissingColumns=True)
-        .groupBy(*key)
+        .groupBy(*_WINDOW)
         .agg(F.sum("entries").alias("missed_entries"), *sums("streamed_goals", "total_goals"))
         .where(F.col("missed_entries") > 0)
     )
