@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.functions.outcomes import PROBABILITIES, label_caption
-from pitchledger.models.categorical import CategoricalForest
 from pitchledger.models.classifiers import ForestSettings
 from pitchledger.models.encoding import with_label
 from pitchledger.models.evaluation import accuracy, evaluate
-from pitchledger.models.forest import LEVEL_COLUMNS, OutcomeForest, TrainingSet
-from pitchledger.models.registry import ModelRegistry, OutcomeModel, load_model
+from pitchledger.models.forest import CATEGORY_COLUMNS, OutcomeForest, TrainingSet
+from pitchledger.models.registry import ModelRegistry, load_model
 from pitchledger.operators.exports import repair
 from pitchledger.operators.matches import overlay
 from pitchledger.schema import PAIR, SCORES
@@ -35,17 +34,9 @@ def train(
     prepared: str,
     model_path: str,
     settings: ForestSettings = ForestSettings(),
-    portable: bool = False,
-) -> OutcomeModel:
-    """Fit the forest on a prepared Parquet table and save it, in place of any earlier model.
-
-    A ``portable`` model is a plain MLlib pipeline, which limits the number of team names.
-    """
-    labelled = with_label(read_parquet(spark, prepared))
-    if portable:
-        model = CategoricalForest.fit(labelled, settings)
-    else:
-        model = OutcomeForest.fit(TrainingSet.of(labelled), settings)
+) -> OutcomeForest:
+    """Fit the forest on a prepared Parquet table and save it, in place of any earlier model."""
+    model = OutcomeForest.fit(TrainingSet.of(with_label(read_parquet(spark, prepared))), settings)
     model.save(model_path)
     logger.info("saved a forest trained on %s at %s", prepared, model_path)
     return model
@@ -57,7 +48,6 @@ def train_and_test(
     test: CsvInput,
     model_path: str,
     settings: ForestSettings = ForestSettings(),
-    portable: bool = False,
 ) -> DataFrame:
     """:func:`train`, then score the test CSV; returns its rows with the overall ``accuracy``.
 
@@ -65,7 +55,7 @@ def train_and_test(
     Swapped exports are repaired first; without an ``export_id`` column each file is one export.
     """
     labelled = with_label(_read_test_rows(spark, test))
-    model = train(spark, prepared, model_path, settings, portable)
+    model = train(spark, prepared, model_path, settings)
     scored, measured = materialize_measured(
         model.predict(labelled).select(*labelled.columns, *PROBABILITIES, "prediction"),
         accuracy=accuracy(),
@@ -80,7 +70,7 @@ def predict(model_path: str, pairs: DataFrame) -> DataFrame:
     """Answer each pair with a saved model, or with the one that a registry has in service."""
     model = load_model(pairs.sparkSession, model_path)
     scored = model.predict(require_columns(pairs, PAIR, "the table of pairs"))
-    return scored.drop(*LEVEL_COLUMNS).withColumn("predicted_result", label_caption())
+    return scored.drop(*CATEGORY_COLUMNS).withColumn("predicted_result", label_caption())
 
 
 def predict_pair(spark: SparkSession, model_path: str, home_team: str, away_team: str) -> str:

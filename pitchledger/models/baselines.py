@@ -14,7 +14,7 @@ from pitchledger.functions.outcomes import (
 from pitchledger.models.encoding import look_up_sides
 from pitchledger.operators.matches import mentions
 from pitchledger.operators.shaping import sums
-from pitchledger.operators.skew import join_lookup, lookup_table
+from pitchledger.operators.skew import Lookup, join_lookup
 from pitchledger.schema import PAIR
 from pitchledger.sources.storage import materialize
 
@@ -69,7 +69,7 @@ def drift(past: DataFrame, current: DataFrame) -> DataFrame:
         .groupBy("competition_id")
         .agg(F.struct(*sums("matches", "goals", *OUTCOME_COUNTS)).alias("past"))
     )
-    seen = lookup_table(past_teams.select("side", "team", F.lit(True).alias("seen")).distinct())
+    seen = Lookup.of(past_teams.select("side", "team", F.lit(True).alias("seen")).distinct())
     unseen = F.count_if(F.col("home_seen").isNull() | F.col("away_seen").isNull()).alias("unseen")
     now = (
         look_up_sides(current, seen, "seen")

@@ -20,11 +20,12 @@ from pitchledger.operators.shaping import computed_once
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of the forest and the seed of its random choices."""
+    """The size of the forest, the seed of its random choices, and the cuts that a split tries."""
 
     num_trees: int = 100
     max_depth: int = 5
     seed: int = 42
+    max_bins: int = 512
 
 
 class _Forest(RandomForestClassificationModel):
@@ -44,15 +45,15 @@ class _ForestLearner(RandomForestClassifier):
         return _Forest(java_model)
 
 
-def forest_stages(
-    inputs: Sequence[str], settings: ForestSettings, bins: int, weight: str | None = None
-) -> list:
-    """The pipeline stages that learn ``label`` from numeric ``inputs`` with a random forest."""
+def forest_stages(inputs: Sequence[str], settings: ForestSettings) -> list:
+    """The pipeline stages that learn ``label`` from numeric ``inputs`` and a ``weight`` per row."""
     classifier = _ForestLearner(
-        numTrees=settings.num_trees, maxDepth=settings.max_depth, maxBins=bins, seed=settings.seed
+        numTrees=settings.num_trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+        weightCol="weight",
     )
-    if weight:
-        classifier.setWeightCol(weight)
     return [VectorAssembler(inputCols=list(inputs), outputCol="features"), classifier]
 
 

@@ -18,6 +18,7 @@ from pitchledger.functions.outcomes import (
 from pitchledger.models.encoding import look_up_sides
 from pitchledger.models.evaluation import accuracy
 from pitchledger.operators.matches import mentions
+from pitchledger.operators.skew import Lookup
 from pitchledger.sources.files import read_parquet, write_parquet
 from pitchledger.sources.storage import materialize
 
@@ -55,7 +56,7 @@ class CompetitionModels:
             "shares",
             lambda count, share: (count / share + prior_matches) / evidence,
         )
-        teams = records.join(priors, "competition_id")
+        teams = Lookup.of(priors).join_onto(records, ["competition_id"])
         return cls(priors, teams.select("competition_id", "side", "team", lift.alias("lift")))
 
     def of_competition(self, competition_id: int) -> "CompetitionModels":
@@ -71,9 +72,10 @@ class CompetitionModels:
             * F.coalesce(F.col("away_lift")[index], F.lit(1.0))
             for index in range(len(PROBABILITIES))
         ]
+        lifted = look_up_sides(fixtures, Lookup.of(self.teams), "lift", "competition_id")
         return (
-            look_up_sides(fixtures, self.teams, "lift", "competition_id")
-            .join(self.priors, "competition_id", "left")
+            Lookup.of(self.priors)
+            .join_onto(lifted, ["competition_id"], "left")
             .select(
                 *fixtures.columns,
                 F.zeroifnull("train_rows").alias("train_rows"),

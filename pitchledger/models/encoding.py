@@ -4,13 +4,15 @@ The numbering is that of MLlib's ``StringIndexer`` with ``handleInvalid="keep"``
 used here because it gathers every name on one machine.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.outcomes import match_result, result_label
 from pitchledger.functions.parsing import read_score
 from pitchledger.operators.matches import mentions
-from pitchledger.operators.skew import with_positions
+from pitchledger.operators.skew import Lookup, with_positions
 from pitchledger.schema import SCORES, SIDES
 from pitchledger.sources.storage import materialize_measured
 
@@ -39,14 +41,17 @@ def team_dictionaries(training: DataFrame) -> DataFrame:
     )
 
 
-def look_up_sides(rows: DataFrame, dictionary: DataFrame, value: str, *keys: str) -> DataFrame:
+def look_up_sides(rows: DataFrame, dictionary: Lookup, value: str, *keys: str) -> DataFrame:
     """Add ``home_<value>`` and ``away_<value>`` from a table keyed by ``side`` and ``team``."""
+
+    def of_side(side: str, entries: DataFrame) -> DataFrame:
+        named = (F.col(name).alias(f"{side}_{name}") for name in ("team", value))
+        return entries.where(F.col("side") == side).select(*keys, *named)
+
     columns = rows.columns
     for side in SIDES:
-        entries = dictionary.where(F.col("side") == side).select(
-            *keys, F.col("team").alias(f"{side}_team"), F.col(value).alias(f"{side}_{value}")
-        )
-        rows = rows.join(entries, [*keys, f"{side}_team"], "left")
+        entries = dictionary.view(partial(of_side, side))
+        rows = entries.join_onto(rows, [*keys, f"{side}_team"], "left")
     return rows.select(*columns, *(f"{side}_{value}" for side in SIDES))
 
 
@@ -55,13 +60,13 @@ def encode_teams(pairs: DataFrame, dictionaries: DataFrame) -> DataFrame:
 
     A null or unseen name gets the number after its side's last.
     """
-    sizes = dict(dictionaries.groupBy("side").count().collect())
+    known = Lookup.of(dictionaries, **{side: F.count_if(F.col("side") == side) for side in SIDES})
     found = {side: F.col(f"{side}_team_index") for side in SIDES}
     indexes = {
-        f"{side}_team_index": F.coalesce(index, F.lit(sizes.get(side, 0))).cast("double")
+        f"{side}_team_index": F.coalesce(index, F.lit(known.measured[side])).cast("double")
         for side, index in found.items()
     }
-    return look_up_sides(pairs, dictionaries, "team_index").withColumns(
+    return look_up_sides(pairs, known, "team_index").withColumns(
         {
             **indexes,
             "features": F.array(*indexes.values()),

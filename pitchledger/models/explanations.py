@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.outcomes import PROBABILITIES, label_caption
-from pitchledger.models.forest import LEVEL_COLUMNS, OutcomeForest
+from pitchledger.functions.outcomes import PROBABILITIES, label_caption, outcome_counts
+from pitchledger.models.classifiers import classify
+from pitchledger.models.forest import CATEGORY_COLUMNS, OutcomeForest
+from pitchledger.operators.matches import mentions
+from pitchledger.schema import PAIR, SIDES
+from pitchledger.sources.tables import literal_rows
 
 
 def explain(model: OutcomeForest, pairs: DataFrame) -> DataFrame:
@@ -15,17 +19,14 @@ def explain(model: OutcomeForest, pairs: DataFrame) -> DataFrame:
     exact Shapley value. The three add up to ``probability``, and an unknown team contributes 0.
     The two importances describe the whole forest and are the same on every row.
     """
-    home, away, unknown = F.col("home_level"), F.col("away_level"), F.lit(model.levels.unseen)
-    what_ifs = {
-        "neither": (unknown, unknown),
-        "only_home": (home, unknown),
-        "only_away": (unknown, away),
-    }
-    answers = model.answers.select(F.array(*LEVEL_COLUMNS), F.array(*PROBABILITIES))
-    scored = model.predict(pairs)
-    for name, levels in what_ifs.items():
-        scored = scored.withColumn("levels", F.array(*levels))
-        scored = scored.join(answers.toDF("levels", name), "levels", "left")
+    what_ifs = {"neither": SIDES, "only_home": ["away"], "only_away": ["home"]}
+    encoded = model.categories.encode(pairs)
+    for name, hidden in what_ifs.items():
+        unknown = {f"{side}_category": model.categories.unseen(side) for side in hidden}
+        asked = encoded.select(F.struct("*").alias("row"), *CATEGORY_COLUMNS).withColumns(unknown)
+        answered = classify(model.pipeline, asked)
+        encoded = answered.select("row.*", F.array(*PROBABILITIES).alias(name))
+    scored = classify(model.pipeline, encoded)
 
     def of_prediction(probabilities: Column | str) -> Column:
         return F.get(probabilities, F.col("prediction").cast("int"))
@@ -43,3 +44,21 @@ def explain(model: OutcomeForest, pairs: DataFrame) -> DataFrame:
         (((only_away - neither) + (both - only_home)) / 2).alias("away_contribution"),
         *(F.lit(share).alias(f"{side}_importance") for side, share in model.importances.items()),
     )
+
+
+def team_report(model: OutcomeForest, labelled: DataFrame) -> DataFrame:
+    """Per side and name of the training rows: its category, record and mean probabilities.
+
+    A row with a null team stands for unseen names. It has no record, and the probabilities of two
+    unknown teams.
+    """
+    schema = "home_team string, away_team string, label double"
+    strangers = literal_rows(labelled.sparkSession, [(None, None, None)], schema)
+    scored = mentions(model.predict(labelled.select(*PAIR, "label").union(strangers)))
+    home, away = map(F.col, CATEGORY_COLUMNS)
+    category = F.when(F.col("side") == "home", home).otherwise(away).alias("category")
+    return (
+        scored.where(F.col("team").isNotNull() | F.col("label").isNull())
+        .groupBy("side", "team", category)
+        .agg(*outcome_counts(), *(F.avg(name).alias(name) for name in PROBABILITIES))
+    )

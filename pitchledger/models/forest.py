@@ -1,24 +1,20 @@
 """A random forest that predicts a match's outcome from the two team names alone.
 
 A tree splits a category with many values by ordering them by their outcomes and cutting that order.
-MLlib does so in memory, with one bin per name in every node, which ends at a few thousand names.
-Here the ordering is done once, by a shuffle: each exact name gets, per side, a level that reflects
-its results, and the forest cuts the levels. Two things follow:
-
-* The dictionaries are tables that are joined, so there is no limit on the number of names.
-* Matches with the same two levels and label are one weighted row. However long the history, the
-  forest learns from all of it through at most 7,500 rows.
+MLlib would do so in memory, with statistics for every name in every node, which ends at a few
+thousand names. Here a distributed sort does the ordering once. Each exact name's place in it is its
+category, the dictionaries are tables that are joined, and so there is no limit on names.
 """
 
+import math
 from dataclasses import asdict, dataclass
-from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.errors import ModelLoadError, NoTrainingDataError
-from pitchledger.functions.outcomes import DRAW, LABELS, PROBABILITIES, RESULTS
+from pitchledger.functions.outcomes import DRAW, LABELS, OUTCOME_COUNTS, RESULTS, likeliest_label
 from pitchledger.models.classifiers import (
     ForestSettings,
     classify,
@@ -28,82 +24,88 @@ from pitchledger.models.classifiers import (
 )
 from pitchledger.models.encoding import look_up_sides
 from pitchledger.operators.matches import mentions
-from pitchledger.operators.shaping import sums
-from pitchledger.operators.skew import lookup_table
+from pitchledger.operators.skew import Lookup, with_positions
 from pitchledger.schema import PAIR, SIDES
 from pitchledger.session import concurrently
 from pitchledger.sources import storage
 from pitchledger.sources.files import read_parquet, write_parquet
 from pitchledger.sources.tables import literal_rows
 
-# The number of levels per side, which is also the forest's number of bins.
-LEVELS = 50
-LEVEL_COLUMNS = ("home_level", "away_level")
+CATEGORY_COLUMNS = ("home_category", "away_category")
 
 # A name's record is blended with this many average matches, so that a few results say little.
 PRIOR_MATCHES = 20
 
-_DICTIONARY_SCHEMA = "side string, team string, level double"
+_ROWS_PER_TASK = 100_000
+_ROWS_PER_RUN = 1_000
+_DICTIONARY_SCHEMA = "side string, team string, category bigint"
 
 
 @dataclass(frozen=True)
-class TeamLevels:
-    """Per side, each known name's level: 0 if its matches favour the away side most, 49 the home.
+class TeamCategories:
+    """Per ``side``, a ``category`` of its own for each known ``team``.
 
-    All other names, and null, form one more category, which lies where an average team would.
+    All other names, and null, share one more. It is listed with a null team, and lies in the order
+    where a team without any results does.
     """
 
-    dictionary: DataFrame
-    unseen: float
+    dictionary: Lookup
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "TeamCategories":
+        """Keep the given rows at hand for joining."""
+        extra = F.when(F.col("team").isNull(), F.col("category"))
+        unseen = {side: F.max(F.when(F.col("side") == side, extra)) for side in SIDES}
+        return cls(Lookup.of(entries, **unseen))
+
+    def unseen(self, side: str) -> Column:
+        """The extra category of a side."""
+        return F.lit(self.dictionary.measured[side])
 
     def encode(self, pairs: DataFrame) -> DataFrame:
-        """Add ``home_level``, ``away_level``, ``home_known`` and ``away_known``."""
-        known = {f"{side}_known": F.col(f"{side}_level").isNotNull() for side in SIDES}
-        levels = {name: F.coalesce(name, F.lit(self.unseen)) for name in LEVEL_COLUMNS}
-        return look_up_sides(pairs, self.dictionary, "level").withColumns(known | levels)
+        """Add ``home_category``, ``away_category``, ``home_known`` and ``away_known``."""
+        found = dict(zip(SIDES, CATEGORY_COLUMNS))
+        known = {f"{side}_known": F.col(name).isNotNull() for side, name in found.items()}
+        filled = {name: F.coalesce(name, self.unseen(side)) for side, name in found.items()}
+        return look_up_sides(pairs, self.dictionary, "category").withColumns(known | filled)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled matches reduced to what a forest needs. Any number of forests can share one."""
+    """One encoded row per labelled match. Any number of forests can share it."""
 
-    levels: TeamLevels
-    cells: DataFrame
+    categories: TeamCategories
+    matches: DataFrame
     label_counts: tuple[int, ...]
 
     @classmethod
-    def of(cls, labelled: DataFrame, weight: Column | None = None) -> "TrainingSet":
-        """Reduce rows with ``home_team``, ``away_team`` and ``label``, each of weight 1 by default.
+    def of(
+        cls, labelled: DataFrame, weight: Column | None = None, max_rows: int = 50_000_000
+    ) -> "TrainingSet":
+        """Encode rows with ``home_team``, ``away_team`` and ``label``, each of weight 1 by default.
+
+        The categories always come from all rows. Of more than ``max_rows``, the trees get an even
+        sample of about that many.
 
         Raises:
             NoTrainingDataError: if there are no rows.
         """
         weights = F.sum(F.lit(1.0) if weight is None else weight).alias("weight")
-        # Home wins minus away wins.
-        lead = F.sum((DRAW - F.col("label")) * F.col("weight"))
-        counts = {
-            result: F.sum(F.when(F.col("label") == label, F.col("rows")).otherwise(0))
-            for label, result in zip(LABELS, RESULTS)
-        }
-        pairs, measured = storage.materialize_measured(
+        pairs, totals = storage.materialize_measured(
             labelled.groupBy(*PAIR, "label").agg(F.count("*").alias("rows"), weights),
-            average=F.try_divide(lead, F.sum("weight")),
-            **counts,
+            **dict(zip(OUTCOME_COUNTS, _per_label("rows"))),
+            **{r: F.try_divide(w, F.sum("weight")) for r, w in zip(RESULTS, _per_label("weight"))},
         )
-        if (average := measured["average"]) is None:
+        counts = tuple(totals[name] or 0 for name in OUTCOME_COUNTS)
+        if not any(counts):
             raise NoTrainingDataError("there are no matches to learn from")
 
-        tendency = (lead + PRIOR_MATCHES * average) / (F.sum("weight") + PRIOR_MATCHES)
-        level = F.rint(_on_level_scale(tendency)).alias("level")
-        named = mentions(pairs).where(F.col("team").isNotNull())
-        dictionary = lookup_table(named.groupBy("side", "team").agg(level))
-        levels = TeamLevels(dictionary, _on_level_scale(average))
-
-        # A fixed order makes the bootstrap depend on the seed alone, not on the input's layout.
-        cell = [*LEVEL_COLUMNS, "label"]
-        cells = levels.encode(pairs).groupBy(*cell).agg(*sums("weight"))
-        cells = storage.materialize(cells.coalesce(1).sortWithinPartitions(*cell))
-        return cls(levels, cells, tuple(measured[result] for result in RESULTS))
+        categories = TeamCategories.of(_ordered_names(pairs, [totals[name] for name in RESULTS]))
+        used = min(sum(counts), max_rows)
+        cores = labelled.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(used / _ROWS_PER_TASK), cores)
+        matches = _one_row_each(categories.encode(pairs), used / sum(counts), tasks)
+        return cls(categories, storage.materialize(matches), counts)
 
     @property
     def rows(self) -> int:
@@ -120,7 +122,7 @@ class TrainingSet:
 class OutcomeForest:
     """A fitted forest together with the team dictionaries that it was fitted on."""
 
-    levels: TeamLevels
+    categories: TeamCategories
     pipeline: PipelineModel
     settings: ForestSettings
 
@@ -128,29 +130,14 @@ class OutcomeForest:
     def fit(
         cls, training: TrainingSet, settings: ForestSettings = ForestSettings()
     ) -> "OutcomeForest":
-        """Grow the forest."""
-        pipeline = Pipeline(stages=forest_stages(LEVEL_COLUMNS, settings, LEVELS, "weight"))
-        return cls(training.levels, pipeline.fit(with_three_classes(training.cells)), settings)
+        """Grow the forest, each tree on its own bootstrap sample of the matches."""
+        pipeline = Pipeline(stages=forest_stages(CATEGORY_COLUMNS, settings))
+        fitted = pipeline.fit(with_three_classes(training.matches))
+        return cls(training.categories, fitted, settings)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the three probabilities and the ``prediction``, besides levels and known flags."""
-        encoded = self.levels.encode(pairs)
-        scored = encoded.join(self.answers, list(LEVEL_COLUMNS), "left")
-        return scored.select(*encoded.columns, *PROBABILITIES, "prediction")
-
-    @cached_property
-    def answers(self) -> DataFrame:
-        """The probabilities for every possible input: at most 51 x 51 rows, marked for broadcast.
-
-        Scoring is a look-up in this table instead of a walk through all trees for every row.
-        """
-        values = sorted({*map(float, range(LEVELS)), self.levels.unseen})
-        inputs = (
-            literal_rows(self._spark, [(values,)], "levels array<double>")
-            .withColumn("home_level", F.explode("levels"))
-            .select("home_level", F.explode("levels").alias("away_level"))
-        )
-        return F.broadcast(storage.materialize(classify(self.pipeline, inputs)))
+        """Add the three probabilities and the ``prediction``, besides categories and known flags."""
+        return classify(self.pipeline, self.categories.encode(pairs))
 
     @property
     def importances(self) -> dict[str, float]:
@@ -163,14 +150,16 @@ class OutcomeForest:
         Until all parts are written the model is marked incomplete, so that a stop midway cannot
         leave one model's forest to be loaded with another's dictionaries.
         """
-        storage.write_note(self._spark, f"{path}/model.json", {"complete": False}, replace=True)
+        teams = self.categories.dictionary.table
+        spark = teams.sparkSession
+        storage.write_note(spark, f"{path}/model.json", {"complete": False}, replace=True)
         concurrently(
-            self._spark,
+            spark,
             lambda: self.pipeline.write().overwrite().save(f"{path}/pipeline"),
-            lambda: write_parquet(self.levels.dictionary, f"{path}/teams"),
+            lambda: write_parquet(teams, f"{path}/categories"),
         )
-        note = {"complete": True, "unseen": self.levels.unseen, "settings": asdict(self.settings)}
-        storage.write_note(self._spark, f"{path}/model.json", note, replace=True)
+        note = {"complete": True, "settings": asdict(self.settings)}
+        storage.write_note(spark, f"{path}/model.json", note, replace=True)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OutcomeForest":
@@ -183,18 +172,47 @@ class OutcomeForest:
             note = storage.read_note(spark, f"{path}/model.json")
             if not note or not note["complete"]:
                 raise ModelLoadError(f"no complete outcome model at {path}")
-            dictionary = read_parquet(spark, f"{path}/teams", _DICTIONARY_SCHEMA)
-            return cls(
-                TeamLevels(dictionary, note["unseen"]),
-                PipelineModel.load(f"{path}/pipeline"),
-                ForestSettings(**note["settings"]),
+            teams = read_parquet(spark, f"{path}/categories", _DICTIONARY_SCHEMA)
+            parts = concurrently(
+                spark,
+                lambda: TeamCategories.of(teams),
+                lambda: PipelineModel.read().session(spark).load(f"{path}/pipeline"),
             )
+            return cls(*parts, ForestSettings(**note["settings"]))
 
-    @property
-    def _spark(self) -> SparkSession:
-        return self.levels.dictionary.sparkSession
+
+def _per_label(amount: str) -> list[Column]:
+    return [F.sum(F.when(F.col("label") == label, F.col(amount)).otherwise(0)) for label in LABELS]
 
 
-def _on_level_scale(tendency):
-    """Stretch a number or column from -1 (all away wins) to 1 (all home wins) over the levels."""
-    return (tendency + 1) / 2 * (LEVELS - 1)
+def _ordered_names(pairs: DataFrame, shares: list[float]) -> DataFrame:
+    """Number each side's names: first those that mostly draw, then by rising home advantage."""
+    unseen = literal_rows(pairs.sparkSession, [(side,) for side in SIDES], "side string")
+    named = mentions(pairs).where(F.col("team").isNotNull())
+    evidence = F.zeroifnull(F.sum("weight")) + PRIOR_MATCHES
+    home, draw, away = (
+        F.round((weight + PRIOR_MATCHES * share) / evidence, 9)
+        for weight, share in zip(_per_label("weight"), shares)
+    )
+    order = F.struct(likeliest_label(home, draw, away) != DRAW, home - away, draw).alias("order")
+    records = named.unionByName(unseen, allowMissingColumns=True).groupBy("side", "team").agg(order)
+    return with_positions(records, ["side", "order", "team"]).select(
+        "side", "team", F.col("position").alias("category")
+    )
+
+
+def _one_row_each(pairs: DataFrame, kept_share: float, tasks: int) -> DataFrame:
+    """Unfold counted pairs into matches, in a layout that depends on nothing but their values.
+
+    So the seed alone decides the bootstrap. A frequent pair is dealt out in short runs.
+    """
+    match = [*CATEGORY_COLUMNS, "label"]
+    rows = F.floor(F.col("rows") * kept_share + F.pmod(F.hash(*match), F.lit(2**16)) / 2**16)
+    runs = pairs.where(rows > 0).select(
+        *match,
+        (F.col("weight") / F.col("rows")).alias("weight"),
+        F.explode(F.sequence(rows, F.lit(1), F.lit(-_ROWS_PER_RUN))).alias("left"),
+    )
+    ordered = runs.repartition(tasks, *match, "left").sortWithinPartitions(*match, "left")
+    copies = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_ROWS_PER_RUN))))
+    return ordered.select("*", copies).select(*match, "weight")

@@ -14,7 +14,7 @@ from pitchledger.errors import ModelLoadError
 from pitchledger.functions.validity import MAX_SCORE
 from pitchledger.operators.matches import appearances
 from pitchledger.operators.shaping import sums
-from pitchledger.operators.skew import lookup_table
+from pitchledger.operators.skew import Lookup, lookup_table
 from pitchledger.schema import PAIR, SCORES, SIDES
 from pitchledger.sources import storage
 from pitchledger.sources.files import read_parquet, write_parquet
@@ -30,11 +30,14 @@ class GoalsModel:
     venue_goals: dict[str, float]
 
     @classmethod
-    def fit(cls, matches: DataFrame, prior_goals: float = 30.0, sweeps: int = 2) -> "GoalsModel":
+    def fit(
+        cls, matches: DataFrame, prior_goals: float = 30.0, tolerance: float = 1e-4
+    ) -> "GoalsModel":
         """Learn by turns: all attacks given the defences, then all defences given the attacks.
 
         A strength is the goals that happened over the goals that an average team would have had
-        against the same opponents, with ``prior_goals`` added to both.
+        against the same opponents, with ``prior_goals`` added to both. The turns go on until no
+        strength is further from that than the share ``tolerance``.
         """
         pairs, totals = storage.materialize_measured(
             matches.groupBy(*PAIR).agg(F.count("*").alias("played"), *sums(*SCORES)),
@@ -46,12 +49,20 @@ class GoalsModel:
         at_home = F.col("side") == "home"
         average = F.when(at_home, venue_goals["home"]).otherwise(venue_goals["away"])
         duels = appearances(pairs).withColumn("average_goals", F.col("played") * average)
-        defences = None
-        for _ in range(max(sweeps, 1)):
-            attacks = _strengths(duels, "team", defences, prior_goals)
-            defences = _strengths(duels, "opponent", attacks, prior_goals)
-        both = attacks.toDF("team", "attack").join(defences.toDF("team", "defence"), "team")
-        return cls(lookup_table(both), venue_goals)
+        duels = duels.select("team", "opponent", "scored", "average_goals")
+        start = duels.select("team", F.lit(1.0).alias("strength")).distinct()
+        attacks = defences = Lookup.of(start)
+        gap = math.inf
+        while gap > tolerance:
+            attacks = _improved(duels, attacks, defences, prior_goals)
+            mirrored = duels.toDF("opponent", "team", *duels.columns[2:])
+            defences = _improved(mirrored, defences, attacks, prior_goals)
+            gap = max(attacks.measured["gap"], defences.measured["gap"])
+        attack, defence = (
+            strengths.table.select("team", F.col("strength").alias(role))
+            for strengths, role in zip((attacks, defences), ROLES)
+        )
+        return cls(lookup_table(attack.join(defence, "team")), venue_goals)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``expected_home_goals`` and ``expected_away_goals``. Unseen teams are average."""
@@ -91,10 +102,17 @@ class GoalsModel:
         return cls(read_parquet(spark, f"{path}/strengths"), venue_goals)
 
 
-def _strengths(duels: DataFrame, of: str, faced: DataFrame | None, prior_goals: float) -> DataFrame:
-    """The ``strength`` of each scoring ``team`` or conceding ``opponent``, given those it faced."""
-    expected = F.col("average_goals")
-    if faced is not None:
-        duels, expected = duels.join(faced, faced.columns[0]), expected * F.col("strength")
-    strength = (F.sum("scored") + prior_goals) / (F.sum(expected) + prior_goals)
-    return lookup_table(duels.groupBy(of).agg(strength.alias("strength")))
+def _improved(duels: DataFrame, own: Lookup, faced: Lookup, prior_goals: float) -> Lookup:
+    """Each ``team``'s next ``strength`` given its opponents', and the widest ``gap`` that was left.
+
+    A league's attacks can all rise while its defences fall, and plain turns take long to settle
+    that. Going half as far again as each turn asks, which is over-relaxation, takes a fifth of them.
+    """
+    opponents = faced.view(lambda table: table.select("team", "strength").toDF("opponent", "faced"))
+    expected = F.sum(F.col("average_goals") * F.col("faced"))
+    fitting = ((F.sum("scored") + prior_goals) / (expected + prior_goals)).alias("fitting")
+    fitted = opponents.join_onto(duels, ["opponent"]).groupBy("team").agg(fitting)
+    gap = F.log(F.col("fitting") / F.col("strength"))
+    further = F.col("fitting") * F.exp(F.tanh(gap) / 2)
+    moved = own.join_onto(fitted, ["team"]).select("team", further.alias("strength"), gap.alias("gap"))
+    return Lookup.of(moved, gap=F.zeroifnull(F.max(F.abs("gap"))))

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.outcomes import DRAW_POINTS, WIN_POINTS
 from pitchledger.functions.periods import season_year
-from pitchledger.models.forest import LEVEL_COLUMNS, OutcomeForest
-from pitchledger.operators.leagues import MIN_MEMBER_MATCHES
+from pitchledger.models.forest import OutcomeForest
+from pitchledger.operators.leagues import MIN_MEMBER_MATCHES, open_pairings
 from pitchledger.operators.matches import mentions
-from pitchledger.operators.shaping import sums
-from pitchledger.operators.skew import join_lookup
 from pitchledger.operators.standings import team_records
-from pitchledger.schema import PAIR
 from pitchledger.sources.storage import materialize
 
 _MEMBER = ("competition_id", "team")
@@ -31,46 +28,18 @@ def project_points(
     Every member is to host every other once; a pairing without a match is ``remaining``.
     """
     matches = materialize(matches)
-    records = team_records(matches, ["competition_id"]).where(F.col("played") >= min_matches)
-    members = materialize(
-        model.levels.encode(records.withColumns({name: F.col("team") for name in PAIR})).select(
-            *_MEMBER, "played", "points", *LEVEL_COLUMNS
-        )
-    )
+    members = team_records(matches, ["competition_id"]).where(F.col("played") >= min_matches)
     win = F.when(F.col("side") == "home", F.col("p_home")).otherwise(F.col("p_away"))
     expected = WIN_POINTS * win + DRAW_POINTS * F.col("p_draw")
     outlook = (
-        _remaining_by_level(members, matches)
-        .join(model.answers, list(LEVEL_COLUMNS))
+        mentions(model.predict(open_pairings(matches, min_matches)))
         .groupBy(*_MEMBER)
-        .agg(F.sum("count").alias("remaining"), F.sum(F.col("count") * expected).alias("to_come"))
+        .agg(F.count("*").alias("remaining"), F.sum(expected).alias("to_come"))
     )
-    projected = (F.col("points") + F.col("to_come")).alias("projected_points")
-    return members.join(outlook, list(_MEMBER)).select(
-        *_MEMBER, "played", "points", "remaining", projected
+    return members.join(outlook, list(_MEMBER), "left").select(
+        *_MEMBER,
+        "played",
+        "points",
+        F.zeroifnull("remaining").alias("remaining"),
+        (F.col("points") + F.zeroifnull("to_come")).alias("projected_points"),
     )
-
-
-def _remaining_by_level(members: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each member's remaining fixtures, counted per side and pair of levels.
-
-    The model tells opponents apart by level alone, so the fixtures need not be listed. A member
-    meets its league's count of each level, of which there are at most 51, less itself and less
-    those it has already met.
-    """
-    columns = [*_MEMBER, "side", *LEVEL_COLUMNS, "count"]
-    played = matches.select("competition_id", *PAIR).distinct()
-    scheduled = []
-    for side, other in (("home", "away"), ("away", "home")):
-        level = f"{other}_level"
-        census = members.groupBy("competition_id", level).count()
-        itself = (F.col(level) == F.col("own_level")).cast("int")
-        scheduled.append(
-            join_lookup(members.withColumnRenamed(level, "own_level"), census, "competition_id")
-            .withColumns({"side": F.lit(side), "count": F.col("count") - itself})
-            .select(columns)
-        )
-        on_side = members.select("competition_id", F.col("team").alias(f"{other}_team"), level)
-        played = played.join(on_side, ["competition_id", f"{other}_team"])
-    done = mentions(played).withColumn("count", F.lit(-1)).select(columns)
-    return done.union(scheduled[0]).union(scheduled[1]).groupBy(columns[:-1]).agg(*sums("count"))

@@ -6,11 +6,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from pitchledger.errors import ModelLoadError
-from pitchledger.models.categorical import CategoricalForest
 from pitchledger.models.forest import OutcomeForest
+from pitchledger.models.imported import ImportedPipeline
 from pitchledger.sources import storage
 
-OutcomeModel = OutcomeForest | CategoricalForest
+OutcomeModel = OutcomeForest | ImportedPipeline
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,11 @@ class ModelRegistry:
 
     def load_in_service(self) -> OutcomeForest:
         """The model that answers."""
-        if (version := self.version_in_service()) is None:
+        return self.load(self.version_in_service())
+
+    def load(self, version: int | None) -> OutcomeForest:
+        """The version that :meth:`version_in_service` has named."""
+        if version is None:
             raise ModelLoadError(f"{self.path} has no model in service")
         return OutcomeForest.load(self.spark, self._folder(version))
 
@@ -70,5 +74,5 @@ def load_model(spark: SparkSession, path: str) -> OutcomeModel:
         return registry.load_in_service()
     parts = storage.list_names(spark, path)
     if "stages" in parts and "model.json" not in parts:
-        return CategoricalForest.load(spark, path)
+        return ImportedPipeline.load(spark, path)
     return OutcomeForest.load(spark, path)

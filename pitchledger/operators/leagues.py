@@ -18,6 +18,13 @@ def unplayed_pairings(
     competitions: DataFrame,
     min_matches: int = MIN_MEMBER_MATCHES,
     roster_size: int = 256,
+) -> DataFrame:
+    """The :func:`open_pairings` of the competitions that are listed as leagues."""
+    return open_pairings(materialize(in_leagues(matches, competitions)), min_matches, roster_size)
+
+
+def open_pairings(
+    matches: DataFrame, min_matches: int = MIN_MEMBER_MATCHES, roster_size: int = 256
 ) -> DataFrame:
     """Per league and season, each member with every other member that it has not hosted.
 
@@ -25,11 +32,7 @@ def unplayed_pairings(
     ``roster_size`` names, and each host subtracts the guests it had from each roster, so only the
     missing pairings become rows and a league of any size is spread over many tasks.
     """
-    games = materialize(
-        in_leagues(matches, competitions).select(
-            "competition_id", season_year().alias("season_year"), *PAIR
-        )
-    )
+    games = matches.select("competition_id", season_year().alias("season_year"), *PAIR)
     counts = mentions(games).groupBy(*LEAGUE_SEASON, "team").count()
     members = materialize(counts.where(F.col("count") >= min_matches))
     sizes = members.groupBy(*LEAGUE_SEASON).agg(F.ceil(F.count("*") / roster_size).alias("rosters"))

@@ -9,7 +9,7 @@ from pitchledger.functions import ColumnOrName
 from pitchledger.functions.outcomes import points
 from pitchledger.functions.periods import season_year
 from pitchledger.operators.matches import appearances
-from pitchledger.operators.skew import lookup_table, with_shared_places
+from pitchledger.operators.skew import Lookup, lookup_table, with_shared_places
 from pitchledger.schema import LEAGUE_SEASON, PAIR, SCORES, SIDES
 from pitchledger.sources.storage import materialize
 
@@ -51,10 +51,12 @@ def head_to_head_tables(matches: DataFrame) -> DataFrame:
     games = materialize(
         matches.select("competition_id", season_year().alias("season_year"), *PAIR, *SCORES)
     )
-    records = materialize(team_records(games, LEAGUE_SEASON).select(*team, "played", *TIE_BREAKERS))
+    table = Lookup.of(team_records(games, LEAGUE_SEASON).select(*team, "played", *TIE_BREAKERS))
+    records = table.table
     for side in SIDES:
         key = [*LEAGUE_SEASON, f"{side}_team"]
-        games = games.join(records.select(*team, "points").toDF(*key, f"{side}_points"), key)
+        totals = table.view(lambda rows: rows.select(*team, "points").toDF(*key, f"{side}_points"))
+        games = totals.join_onto(games, key)
     among_level = team_records(games.where("home_points = away_points"), LEAGUE_SEASON)
 
     ties = {f"tie_{name}": F.col(name) for name in ("points", "goal_difference")}

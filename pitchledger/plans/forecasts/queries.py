@@ -13,9 +13,10 @@ from pitchledger.jobs.end_to_end import run_forecast_path
 from pitchledger.models import baselines, evaluation, form_model, projection, selection, styles
 from pitchledger.models.competition_models import CompetitionModels, accuracy_by_competition
 from pitchledger.models.encoding import encode_teams, team_dictionaries, with_label
-from pitchledger.models.explanations import explain
+from pitchledger.models.explanations import explain, team_report
 from pitchledger.models.forest import OutcomeForest, TrainingSet
 from pitchledger.models.goals_model import GoalsModel
+from pitchledger.models.place_odds import place_odds
 from pitchledger.operators.cards import CURRENT_SEASON
 from pitchledger.operators.cleaning import is_complete, prepare
 from pitchledger.operators.exports import repair
@@ -57,6 +58,13 @@ def predict_requested_matches(spark: SparkSession, tables: str) -> DataFrame:
     return training.predict(model_path, _distinct_requests(spark, tables)).drop(*PROBABILITIES)
 
 
+def outcome_model_by_team(spark: SparkSession, tables: str) -> DataFrame:
+    """Save the outcome forest, and show what it has learned about each name beside its record."""
+    model_path, history = new_workspace(spark, "model"), _complete_history(spark, tables)
+    _forest_from(history).save(model_path)
+    return team_report(OutcomeForest.load(spark, model_path), with_label(history))
+
+
 def prediction_explanations(spark: SparkSession, tables: str) -> DataFrame:
     """Explain each requested prediction by how far the home and the away team moved it."""
     model = _forest_from(_complete_history(spark, tables))
@@ -190,6 +198,12 @@ def season_points_projection(spark: SparkSession, tables: str) -> DataFrame:
     return projection.project_points(current, model)
 
 
+def season_place_odds(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimate every team's chance of finishing in each place of its league this season."""
+    season = read_season_matches(spark, tables).where(season_year() == THIS_SEASON)
+    return place_odds(in_leagues(season, read_table(spark, tables, "competitions")))
+
+
 def team_style_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Group teams into four profiles by the goals that they score and concede."""
     return styles.style_clusters(read_history_matches(spark, tables))

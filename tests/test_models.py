@@ -2,25 +2,26 @@
 
 import itertools
 import math
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from pitchledger.errors import ModelLoadError, NoTrainingDataError, TooManyTeamsError
+from pitchledger.errors import ModelLoadError, NoTrainingDataError
 from pitchledger.functions.outcomes import PROBABILITIES
 from pitchledger.jobs import training
-from pitchledger.models import categorical, form_model, selection
-from pitchledger.models.categorical import CategoricalForest
+from pitchledger.models import form_model, place_odds, selection
 from pitchledger.models.classifiers import ForestSettings
 from pitchledger.models.competition_models import CompetitionModels
 from pitchledger.models.encoding import encode_teams, team_dictionaries, with_label
 from pitchledger.models.evaluation import calibration, confusion_matrix, evaluate
-from pitchledger.models.explanations import explain
+from pitchledger.models.explanations import explain, team_report
 from pitchledger.models.forest import OutcomeForest, TrainingSet
 from pitchledger.models.goals_model import GoalsModel
 from pitchledger.models.projection import project_points
@@ -80,8 +81,8 @@ def test_the_forest_learns_a_predictable_league(forest, matches):
     assert evaluate(forest.predict(matches)).accuracy == 1.0
 
 
-def test_looked_up_answers_are_those_of_the_trees(forest, pairs):
-    walked = forest.pipeline.transform(forest.levels.encode(pairs))
+def test_the_answers_are_those_of_the_trees(forest, pairs):
+    walked = forest.pipeline.transform(forest.categories.encode(pairs))
     expected = rows_of(walked, *pairs.columns, vector_to_array("probability"), "prediction")
     assert rows_of(
         forest.predict(pairs), *pairs.columns, F.array(*PROBABILITIES), "prediction"
@@ -108,8 +109,38 @@ def test_the_forest_takes_any_number_of_names(spark):
         (team % 3 * 1.0).alias("label"),
     )
     training_set = TrainingSet.of(labelled)
-    assert (training_set.rows, training_set.cells.count()) == (200_000, 3)
-    assert evaluate(OutcomeForest.fit(training_set).predict(labelled)).accuracy == 1.0
+    assert training_set.rows == training_set.matches.count() == 200_000
+    assert training_set.matches.select("home_category").distinct().count() == 20_000
+    assert training_set.matches.rdd.getNumPartitions() > 1
+    model = OutcomeForest.fit(training_set, ForestSettings(num_trees=10, max_bins=20_000))
+    assert evaluate(model.predict(labelled)).accuracy == 1.0
+
+
+def records(spark, **outcomes):
+    """Labelled matches against one opponent, from each host's counts of the three outcomes."""
+    counts = literal_rows(spark, list(outcomes.items()), "home_team string, counts array<int>")
+    labelled = counts.select("home_team", F.posexplode("counts"))
+    return labelled.withColumn("copy", F.explode(F.array_repeat("pos", "col"))).select(
+        "home_team", F.lit("x").alias("away_team"), F.col("pos").cast("double").alias("label")
+    )
+
+
+def test_probabilities_follow_each_teams_own_outcomes(spark):
+    labelled = records(spark, Level=[0, 1000, 0], Wild=[1500, 0, 1500], Good=[8000, 1000, 1000])
+    model = OutcomeForest.fit(TrainingSet.of(labelled))
+    report = {row.team: row for row in team_report(model, labelled).where("side = 'home'").collect()}
+    for team in ("Level", "Wild", "Good"):
+        counts = report[team][3:6]
+        assert report[team][6:] == pytest.approx([n / sum(counts) for n in counts], abs=0.01)
+    assert len({row.category for row in report.values()}) == 4
+    assert report[None][3:6] == (0, 0, 0) and sum(report[None][6:]) == pytest.approx(1)
+
+
+def test_the_bound_on_rows_samples_evenly_and_keeps_every_name(spark):
+    training_set = TrainingSet.of(records(spark, A=[6000, 3999, 0], B=[0, 0, 1]), max_rows=100)
+    labels = dict(training_set.matches.groupBy("label").count().collect())
+    assert (labels[0], labels[1]) == pytest.approx((60, 40), abs=1)
+    assert training_set.categories.dictionary.table.where("team = 'B'").count() == 1
 
 
 def test_one_outcome_is_enough_to_train_but_none_is_not(matches, pairs):
@@ -136,25 +167,17 @@ def test_a_saved_forest_replaces_the_last_and_predicts_the_same(
         OutcomeForest.load(spark, str(tmp_path))
 
 
-def test_a_portable_forest_is_a_plain_pipeline(spark, matches, pairs, tmp_path):
-    model = CategoricalForest.fit(matches, ForestSettings(num_trees=30))
-    assert evaluate(model.predict(matches)).accuracy == 1
-    model.save(str(tmp_path))
-    answers = rows_of(model.predict(pairs), *pairs.columns, "prediction")
-    assert len(answers) == pairs.count()
-    for scored in (
-        load_model(spark, str(tmp_path)).predict(pairs),
-        PipelineModel.load(str(tmp_path)).transform(pairs),
-    ):
-        assert rows_of(scored, *pairs.columns, "prediction") == answers
-
-
-def test_a_portable_forest_needs_some_names_but_not_too_many(matches, monkeypatch):
-    with pytest.raises(NoTrainingDataError):
-        CategoricalForest.fit(matches.limit(0))
-    monkeypatch.setattr(categorical, "MAX_CATEGORIES", len(GOALS) - 1)
-    with pytest.raises(TooManyTeamsError):
-        CategoricalForest.fit(matches)
+def test_a_plain_pipeline_from_elsewhere_can_be_applied(spark, matches, pairs, tmp_path):
+    stages = [
+        StringIndexer(inputCols=pairs.columns, outputCols=["home", "away"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["home", "away"], outputCol="features"),
+        RandomForestClassifier(numTrees=3),
+    ]
+    pipeline = Pipeline(stages=stages).fit(matches)
+    pipeline.write().overwrite().save(str(tmp_path))
+    columns = *pairs.columns, "prediction"
+    answers = rows_of(load_model(spark, str(tmp_path)).predict(pairs), *columns)
+    assert answers == rows_of(pipeline.transform(pairs), *columns)
 
 
 def test_calibration_sets_forecasts_against_what_happened(spark):
@@ -275,6 +298,52 @@ def test_goal_strengths_are_learned_stored_and_average_for_strangers(
     assert min(map(min, forecasts.values())) > 0
 
 
+def test_goal_strengths_satisfy_their_equations(spark):
+    games = random_matches(600, teams=6)
+    model = GoalsModel.fit(literal_rows(spark, games, MATCHES), tolerance=1e-6)
+    strengths = {row.team: row for row in model.strengths.collect()}
+    goals, expected = defaultdict(lambda: 30), defaultdict(lambda: 30)
+    for *_, home, away, home_goals, away_goals in games:
+        for side, team, other, scored in (
+            ("home", home, away, home_goals),
+            ("away", away, home, away_goals),
+        ):
+            goals[team, "attack"] += scored
+            goals[other, "defence"] += scored
+            expected[team, "attack"] += model.venue_goals[side] * strengths[other].defence
+            expected[other, "defence"] += model.venue_goals[side] * strengths[team].attack
+    for (team, role), count in goals.items():
+        assert strengths[team][role] == pytest.approx(count / expected[team, role], rel=1e-5)
+
+
+def test_place_odds_are_those_of_all_possible_endings(spark, monkeypatch):
+    monkeypatch.setattr(place_odds, "RESULTS_PER_TASK", 50_000)
+    games = league(laps=1)[::2] + league({"Won": 1, "Lost": 0}, laps=1, competition=-2)
+    points, counts = Counter(), Counter()
+    for *_, home, away, home_goals, away_goals in games[:6]:
+        label = 1 + (home_goals < away_goals) - (home_goals > away_goals)
+        points.update({home: (3, 1, 0)[label], away: (0, 1, 3)[label]})
+        counts.update([("home", home, label), ("away", away, label)])
+    remaining = sorted(set(itertools.permutations(GOALS, 2)) - {game[3:5] for game in games})
+    exact = Counter({("Won", 1): 1, ("Lost", 2): 1})
+    for ending in itertools.product(range(3), repeat=len(remaining)):
+        chance, final = 1.0, points.copy()
+        for (home, away), label in zip(remaining, ending):
+            odds = [1 + counts["home", home, n] + counts["away", away, n] for n in range(3)]
+            chance *= odds[label] / sum(odds)
+            final.update({home: (3, 1, 0)[label], away: (0, 1, 3)[label]})
+        ranked = sorted(final.values(), reverse=True)
+        for (place, total), team in itertools.product(enumerate(ranked, 1), GOALS):
+            exact[team, place] += chance * (final[team] == total) / ranked.count(total)
+
+    found = place_odds.place_odds(literal_rows(spark, games, MATCHES), min_matches=1)
+    odds = {row[:2]: row[2] for row in rows_of(found, "team", "place", "probability")}
+    assert len(odds) == 16 + 4
+    assert odds == pytest.approx({cell: exact[cell] for cell in odds}, abs=0.02)
+    assert not any(odds[cell] for cell in odds if not exact[cell])
+    assert rows_of(found) == rows_of(found)
+
+
 def test_each_competition_has_a_model_of_its_own(spark, matches, tmp_path):
     upside_down = league({team: 3 - goals for team, goals in GOALS.items()}, competition=2)
     both = with_label(literal_rows(spark, league() + upside_down, MATCHES))
