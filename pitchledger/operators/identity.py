@@ -2,16 +2,19 @@
 
 Spellings are merged in two steps: those with the same name key, then rare ones into a much commoner
 near-identical name of the same competition. Names are split by the calendar, since a club plays
-once a day. A name that keeps playing in two competitions on the same day belongs to namesakes, one
-per competition. A name that keeps playing twice a day in one competition is lent to scratch sides,
-and as nothing links one of its matches to another, each gets an identity of its own. The same goes
-for a placeholder such as ``nan``.
+once a day. Spellings whose calendars clash are different clubs after all, and so are the namesakes
+that keep playing in two competitions on the same day; competitions that do not clash stay together.
+A name that keeps playing twice a day in one competition is lent to scratch sides, and as nothing
+links one of its matches to another, each gets an identity of its own. The same goes for a
+placeholder such as ``nan``.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from pitchledger.functions.names import is_placeholder, name_key, without_remark
 from pitchledger.operators.matches import mentions
 from pitchledger.operators.shaping import sums
 from pitchledger.operators.similarity import close_texts
-from pitchledger.operators.skew import join_lookup, lookup_table
+from pitchledger.operators.skew import Lookup, join_lookup
 from pitchledger.operators.spellings import by_popularity
 from pitchledger.schema import FIXTURE, SCORES
 from pitchledger.sources.storage import materialize
@@ -34,7 +37,7 @@ class IdentityRules:
         typo_ratio: the right name must be this many times as common as the mistyped one.
         letters_per_edit: a name must have this many characters for each edit that is forgiven.
         min_clashes: the days with two matches that it takes to split a name.
-        min_clash_share: the share of its playing days that they must make up.
+        min_clash_share: the share that they must make up of the playing days in that time.
     """
 
     established_mentions: int = 10
@@ -43,6 +46,10 @@ class IdentityRules:
     min_clashes: int = 8
     min_clash_share: float = 0.05
 
+    def too_many(self, clashes, days):
+        """Whether so many clashes rule out one club, for numbers and for columns alike."""
+        return (clashes >= self.min_clashes) & (clashes >= self.min_clash_share * days)
+
 
 def resolve_clubs(
     sources: Mapping[str, DataFrame], rules: IdentityRules = IdentityRules()
@@ -64,12 +71,12 @@ def resolve_clubs(
     entries = materialize(
         mentions(fixtures).groupBy("competition_id", "team").agg(F.count("*").alias("mentions"))
     )
-    sides = mentions(fixtures).join(_merge_spellings(entries, rules), "team")
-    judged = sides.join(_shared_names(sides, rules), ["club_id", "competition_id"], "left")
+    sides = _merge_spellings(entries, rules).join_onto(mentions(fixtures), ["team"])
+    judged = _shared_names(sides, rules).join_onto(sides, ["team", "competition_id"], "left")
 
     shared = F.when(F.col("spelling") == "unnamed", "unnamed").otherwise(F.col("shared"))
-    one_match = F.when(shared != "namesake", F.struct(*FIXTURE, "side")).alias("match")
-    split_id = F.md5(F.to_json(F.struct("club_id", "competition_id", one_match)))
+    of_one_match = F.md5(F.to_json(F.struct("club_id", *FIXTURE, "side")))
+    club_id = F.when(shared.isin("unnamed", "scratch_side"), of_one_match)
     source_names = (
         F.when(F.bit_get("seen_in", F.lit(bit)) == 1, name) for bit, name in enumerate(sources)
     )
@@ -77,14 +84,14 @@ def resolve_clubs(
         *FIXTURE,
         "side",
         "team",
-        F.when(shared.isNull(), F.col("club_id")).otherwise(split_id).alias("club_id"),
-        "club_name",
+        F.coalesce(club_id, "own_id", "club_id").alias("club_id"),
+        F.coalesce("own_name", "club_name").alias("club_name"),
         F.coalesce(shared, "spelling").alias("resolution"),
         F.concat_ws(",", *source_names).alias("sources"),
     )
 
 
-def _merge_spellings(entries: DataFrame, rules: IdentityRules) -> DataFrame:
+def _merge_spellings(entries: DataFrame, rules: IdentityRules) -> Lookup:
     """Per exact ``team``: its ``club_id``, that club's usual name and the kind of ``spelling``."""
     key = F.coalesce(F.nullif(name_key(without_remark("team")), F.lit("")), F.col("team"))
     names = materialize(
@@ -107,7 +114,7 @@ def _merge_spellings(entries: DataFrame, rules: IdentityRules) -> DataFrame:
         .when(F.col("team") == F.col("club_name"), "canonical")
         .otherwise("variant")
     )
-    return lookup_table(
+    return Lookup.of(
         join_lookup(names, corrections, "key")
         .withColumn("club", F.coalesce("meant", "key"))
         .join(keys.select(F.col("key").alias("club"), "club_name"), "club")
@@ -146,37 +153,80 @@ def _corrections(profiles: DataFrame, rules: IdentityRules) -> DataFrame:
     )
 
 
-def _shared_names(sides: DataFrame, rules: IdentityRules) -> DataFrame:
-    """Per ``club_id`` and competition in which it is not one club: how it is ``shared``."""
-
-    def clash(*columns: str) -> Column:
-        return (F.min(F.xxhash64(*columns)) != F.max(F.xxhash64(*columns))).alias("clash")
-
+def _shared_names(sides: DataFrame, rules: IdentityRules) -> Lookup:
+    """Per ``team`` and competition of a merged name that is not one club: who it is there."""
     # Sources that spell the opponent differently list one match twice, but agree on side and score.
-    version = ("side", "score")
-    clashes = F.count_if("clash")
+    match = F.xxhash64("competition_id", "side", "score")
+    clash, clashes = (F.min(match) != F.max(match)).alias("clash"), F.count_if("clash")
     # Few names clash at all, and only those are looked at competition by competition.
-    suspects = lookup_table(
-        sides.groupBy(F.xxhash64("club_id").alias("suspect"), "match_date")
-        .agg(clash("competition_id", *version))
-        .groupBy("suspect")
+    suspects = Lookup.of(
+        sides.groupBy("club_id", "match_date")
+        .agg(clash)
+        .groupBy("club_id")
         .agg(clashes.alias("clashes"))
         .where(F.col("clashes") >= rules.min_clashes)
     )
-    days = materialize(
-        sides.join(suspects, F.xxhash64("club_id") == F.col("suspect"), "left_semi")
-        .groupBy("club_id", "competition_id", "match_date")
-        .agg(clash(*version))
-    )
-
-    often = (clashes >= rules.min_clashes) & (clashes >= rules.min_clash_share * F.count("*"))
-    within = days.groupBy("club_id", "competition_id").agg(often.alias("lent"))
-    across = (
-        days.groupBy("club_id", "match_date")
-        .agg(clash("competition_id"))
-        .groupBy("club_id")
-        .agg(often.alias("namesakes"))
+    # A stint is one spelling in one competition. Its calendar has an entry per day, not per match.
+    stints = (
+        suspects.join_onto(sides, ["club_id"], "left_semi")
+        .groupBy("club_id", "team", "competition_id", F.unix_date("match_date").alias("day"))
+        .agg(clash, F.min(match).alias("match"))
+        .groupBy("club_id", "team", "competition_id")
+        .agg(
+            rules.too_many(clashes, F.count("*")).alias("lent"),
+            F.collect_list(F.array("day", "match")).alias("calendar"),
+        )
     )
-    shared = F.when(F.col("lent"), "scratch_side").when(F.col("namesakes"), "namesake")
-    verdicts = join_lookup(within, across, "club_id").where(shared.isNotNull())
-    return lookup_table(verdicts.select("club_id", "competition_id", shared.alias("shared")))
+    verdicts = stints.groupBy("club_id").applyInArrow(
+        lambda key, rows: _tell_apart(key[0].as_py(), rows.to_pylist(), rules),
+        "team string, competition_id bigint, own_id string, own_name string, shared string",
+    )
+    return Lookup.of(verdicts.withColumn("own_id", F.md5("own_id")))
+
+
+def _tell_apart(club_id: str, stints: list[dict], rules: IdentityRules) -> pa.Table:
+    """Sort the stints of one merged name into clubs. The largest keeps the id of the name."""
+    lent = {stint["competition_id"] for stint in stints if stint["lent"]}
+    rows = [s | {"shared": "scratch_side"} for s in stints if s["competition_id"] in lent]
+    spellings = _compatible([s for s in stints if s["competition_id"] not in lent], "team", rules)
+    for number, alike in enumerate(spellings):
+        clubs = _compatible(alike, "competition_id", rules)
+        for club in clubs if len(clubs) > 1 or len(spellings) > 1 else []:
+            main = min(club, key=lambda s: (-len(s["calendar"]), s["team"], s["competition_id"]))
+            facts = {"own_name": main["team"]}
+            if number or club is not clubs[0]:
+                facts["own_id"] = f"{club_id} {main['competition_id']} {main['team']}"
+            for stint in club:
+                spelt = "canonical" if stint["team"] == main["team"] else "variant"
+                rows.append(stint | facts | {"shared": "namesake" if len(clubs) > 1 else spelt})
+    texts = [(name, pa.string()) for name in ("team", "own_id", "own_name", "shared")]
+    return pa.Table.from_pylist(rows, pa.schema([("competition_id", pa.int64()), *texts]))
+
+
+def _compatible(stints: list[dict], by: str, rules: IdentityRules) -> list[list[dict]]:
+    """Add the stints that agree in ``by``, the longest first, to the first group that they fit."""
+    units = defaultdict(lambda: ([], defaultdict(set)))
+    for stint in stints:
+        members, calendar = units[stint[by]]
+        members.append(stint)
+        for day, match in stint["calendar"]:
+            calendar[day].add(match)
+
+    groups = []
+    for name in sorted(units, key=lambda name: (-len(units[name][1]), name)):
+        members, calendar = units[name]
+        fitting = next((group for group in groups if not _clash(calendar, group[1], rules)), None)
+        if fitting is None:
+            groups.append(units[name])
+            continue
+        fitting[0].extend(members)
+        for day, matches in calendar.items():
+            fitting[1][day] |= matches
+    return [members for members, _ in groups]
+
+
+def _clash(one: dict[int, set], other: dict[int, set], rules: IdentityRules) -> bool:
+    """Whether two calendars too often have different matches, in the time that both span."""
+    clashes = sum(one[day].isdisjoint(other[day]) for day in one.keys() & other.keys())
+    first, last = max(min(one), min(other)), min(max(one), max(other))
+    return rules.too_many(clashes, sum(first <= day <= last for day in one.keys() | other.keys()))

@@ -1,16 +1,16 @@
 """Where results come from: which source has them first, and what each export changes."""
 
 from collections.abc import Mapping
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.periods import slot_number
 from pitchledger.operators.cleaning import valid_rows
 from pitchledger.operators.exports import repair
-from pitchledger.operators.skew import with_previous
+from pitchledger.operators.shaping import sums
+from pitchledger.operators.skew import Lookup, with_previous
+from pitchledger.operators.spellings import KEYED_FIXTURE, with_name_keys
 from pitchledger.schema import FIXTURE, SCORES
 from pitchledger.sources.storage import materialize
 
@@ -54,39 +54,47 @@ def source_coverage(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def export_changes(lines: DataFrame) -> DataFrame:
-    """Per competition and export, the fixtures that differ from the export before it.
+def export_changes(lines: DataFrame, kept_share: float = 0.9) -> DataFrame:
+    """Per competition and export, the fixtures that differ from the export that it follows.
 
-    An export should repeat its predecessor and add to it, so many ``withdrawn`` fixtures point to a
-    file that was cut off or that spells its teams differently.
+    That is the latest earlier one with which it shares a fixture, however the teams are spelt. A
+    new season, or another part of a cup, follows none. An export ``looks_cut_off`` if it has no
+    valid line, or fewer fixtures than ``kept_share`` of its predecessor's.
     """
+    exports = Lookup.of(lines.groupBy(*_EXPORT).agg(F.max("exported_at").alias("exported_at")))
     last_score = F.struct(*(F.max_by(name, "line_id").alias(name) for name in SCORES))
-    listed = materialize(
-        valid_rows(repair(lines)).groupBy(*FIXTURE, "export_id").agg(last_score.alias("score"))
+    listed = (
+        with_name_keys(valid_rows(repair(lines)))
+        .groupBy(*KEYED_FIXTURE, "export_id")
+        .agg(last_score.alias("score"))
     )
-    succession = materialize(
-        with_previous(
-            lines.groupBy(*_EXPORT).agg(F.max("exported_at").alias("exported_at")),
-            keys=["competition_id"],
-            order=["exported_at", "export_id"],
-            block=slot_number("exported_at", timedelta(minutes=1)),
-            value=F.col("export_id"),
-        ).withColumnRenamed("previous", "previous_export_id")
+    order = ("exported_at", "export_id")
+    listing = F.struct(F.struct(*order).alias("export"), "score")
+    traced = with_previous(
+        materialize(exports.join_onto(listed, _EXPORT)), KEYED_FIXTURE, order, listing
     )
-    listed_before = (
-        listed.withColumnsRenamed({"export_id": "previous_export_id", "score": "old_score"})
-        .join(succession, ["competition_id", "previous_export_id"])
-        .select(*FIXTURE, "export_id", "old_score")
-    )
-    changes = {
-        "fixtures": F.col("score").isNotNull(),
-        "added": F.col("old_score").isNull(),
-        "corrected": F.col("score") != F.col("old_score"),
-        "withdrawn": F.col("score").isNull(),
-    }
-    counts = (
-        listed.join(listed_before, [*FIXTURE, "export_id"], "full")
+    # Whatever an export shares with its predecessor was last listed there.
+    counts = materialize(
+        traced.groupBy(*_EXPORT, "previous.export")
+        .agg(
+            F.count("*").alias("fixtures"),
+            F.count("previous").alias("repeated"),
+            F.count_if(F.col("score") != F.col("previous.score")).alias("corrected"),
+        )
         .groupBy(*_EXPORT)
-        .agg(*(F.count_if(condition).alias(name) for name, condition in changes.items()))
+        .agg(*sums("fixtures"), F.max(F.struct("export", "repeated", "corrected")).alias("last"))
+        .withColumn("previous_export_id", F.col("last.export.export_id"))
+    )
+    predecessor = ["competition_id", "previous_export_id"]
+    before = counts.select(*_EXPORT, "fixtures").toDF(*predecessor, "before")
+    fixtures, repeated = F.zeroifnull("fixtures"), F.zeroifnull("last.repeated")
+    compared = exports.table.join(counts.join(before, predecessor, "left"), list(_EXPORT), "left")
+    return compared.select(
+        *exports.table.columns,
+        "previous_export_id",
+        fixtures.alias("fixtures"),
+        (fixtures - repeated).alias("added"),
+        F.zeroifnull("last.corrected").alias("corrected"),
+        (F.zeroifnull("before") - repeated).alias("withdrawn"),
+        (fixtures / F.coalesce("before", F.lit(1)) < kept_share).alias("looks_cut_off"),
     )
-    return succession.join(counts, list(_EXPORT), "left").fillna(0, list(changes))

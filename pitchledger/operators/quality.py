@@ -7,7 +7,9 @@ from pitchledger.functions.outcomes import LABELS, OUTCOME_COUNTS, score_label
 from pitchledger.functions.parsing import read_day, read_score
 from pitchledger.functions.validity import fault, is_team_name
 from pitchledger.operators.cleaning import is_complete, typed
+from pitchledger.operators.spellings import KEYED_FIXTURE, with_name_keys
 from pitchledger.schema import FIXTURE, MATCH_FIELDS, PAIR, SCORES
+from pitchledger.sources.storage import materialize
 
 
 def column_profile(lines: DataFrame) -> DataFrame:
@@ -94,19 +96,29 @@ def reconcile(feed: DataFrame, exported: DataFrame) -> DataFrame:
 
 
 def audit_fallback(fallback: DataFrame, exported: DataFrame) -> DataFrame:
-    """Per competition, how many hand-kept rows the exports confirm, contradict or do not have."""
-    known = exported.select(*FIXTURE, F.struct(*SCORES).alias("exported"))
-    valid, agrees = fault().isNull(), F.col("exported") == F.struct(*SCORES)
+    """Per competition, how many hand-kept rows the exports confirm, contradict or do not have.
+
+    Hand-kept names are often shortened, so they are compared by key. A row is ``ambiguous`` if the
+    exports list its match under several spellings with different scores.
+    """
+    score = F.struct(*SCORES)
+    known = (
+        with_name_keys(materialize(exported))
+        .groupBy(*KEYED_FIXTURE)
+        .agg(F.min(score).alias("exported"), (F.min(score) == F.max(score)).alias("clear"))
+    )
+    valid, clear, agrees = fault().isNull(), F.col("clear"), F.col("exported") == score
     return (
-        typed(fallback)
-        .join(known, list(FIXTURE), "left")
+        with_name_keys(typed(fallback))
+        .join(known, list(KEYED_FIXTURE), "left")
         .groupBy("competition_id")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(~valid).alias("invalid"),
-            F.count_if(valid & agrees).alias("confirmed"),
-            F.count_if(valid & ~agrees).alias("contradicted"),
-            F.count_if(valid & agrees.isNull()).alias("unconfirmed"),
+            F.count_if(valid & clear & agrees).alias("confirmed"),
+            F.count_if(valid & clear & ~agrees).alias("contradicted"),
+            F.count_if(valid & ~clear).alias("ambiguous"),
+            F.count_if(valid & clear.isNull()).alias("unconfirmed"),
         )
     )
 

@@ -31,7 +31,7 @@ _SHARED_VIEWS = (
     "season_export",
 )
 # Expressions that they share, written like calls with one column name.
-_SHARED_CALL = re.compile(r"\b(read_score|read_time|match_fault)\((\w+)\)")
+_SHARED_CALL = re.compile(r"\b(read_score|read_time|match_fault|team_key)\((\w+)\)")
 
 
 def named_queries() -> dict[str, Query]:
@@ -48,7 +48,7 @@ def named_queries() -> dict[str, Query]:
 
 def defining_sql(query: Query) -> str | None:
     """A DuckDB statement over the landed tables that gives the query's result, if there is one."""
-    file = files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
+    file = files(query.__module__) / f"{query.__name__}.sql"
     return with_shared_sql(file.read_text(encoding="utf-8")) if file.is_file() else None
 
 

@@ -1,27 +1,28 @@
 WITH exports AS (
     SELECT competition_id, export_id, make_timestamp(epoch_us(max(exported_at))) AS sent_at,
-           lag(export_id) OVER (PARTITION BY competition_id ORDER BY sent_at, export_id) AS before
+           row_number() OVER (ORDER BY sent_at, export_id, competition_id) AS turn
     FROM season_lines GROUP BY competition_id, export_id
 ), listed AS (
-    SELECT competition_id, export_id, match_date, home_team, away_team,
+    SELECT turn, competition_id, match_date, home_key, away_key,
            arg_max(home_goals || '-' || away_goals, line_id) AS score
-    FROM season_lines s WHERE match_fault(s) IS NULL GROUP BY ALL
+    FROM (SELECT *, team_key(home_team) AS home_key, team_key(away_team) AS away_key
+          FROM season_lines s WHERE match_fault(s) IS NULL)
+    JOIN exports USING (competition_id, export_id)
+    GROUP BY ALL
+), sized AS (
+    SELECT *, (SELECT count(*) FROM listed WHERE turn = e.turn) AS fixtures FROM exports e
 ), compared AS (
-    SELECT e.competition_id, e.export_id, count(*) AS fixtures, count(old.score) AS repeated,
+    SELECT new.turn, old.turn AS before, count(*) AS repeated,
            count(*) FILTER (old.score <> new.score) AS corrected
-    FROM exports e
-    JOIN listed new USING (competition_id, export_id)
-    LEFT JOIN listed old
-      ON old.competition_id = e.competition_id AND old.export_id = e.before
-     AND old.match_date = new.match_date
-     AND old.home_team = new.home_team AND old.away_team = new.away_team
-    GROUP BY ALL
+    FROM listed new JOIN listed old USING (competition_id, match_date, home_key, away_key)
+    WHERE old.turn < new.turn
+    GROUP BY new.turn, old.turn
+    QUALIFY old.turn = max(old.turn) OVER (PARTITION BY new.turn)
 )
-SELECT e.competition_id, e.export_id, sent_at AS exported_at, before AS previous_export_id,
-       coalesce(new.fixtures, 0) AS fixtures,
-       coalesce(new.fixtures - new.repeated, 0) AS added,
-       coalesce(new.corrected, 0) AS corrected,
-       coalesce(old.fixtures, 0) - coalesce(new.repeated, 0) AS withdrawn
-FROM exports e
-LEFT JOIN compared new ON new.competition_id = e.competition_id AND new.export_id = e.export_id
-LEFT JOIN compared old ON old.competition_id = e.competition_id AND old.export_id = e.before
+SELECT new.competition_id, new.export_id, new.sent_at AS exported_at,
+       old.export_id AS previous_export_id, new.fixtures,
+       new.fixtures - coalesce(repeated, 0) AS added,
+       coalesce(corrected, 0) AS corrected,
+       coalesce(old.fixtures - repeated, 0) AS withdrawn,
+       new.fixtures < 0.9 * coalesce(old.fixtures, 1) AS looks_cut_off
+FROM sized new LEFT JOIN compared USING (turn) LEFT JOIN sized old ON old.turn = before

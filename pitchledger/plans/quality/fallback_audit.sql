@@ -1,14 +1,27 @@
 WITH kept AS (
-    SELECT * REPLACE (read_time(match_date)::DATE AS match_date) FROM fallback_results
+    SELECT * REPLACE (read_time(match_date)::DATE AS match_date),
+           team_key(home_team) AS home_key, team_key(away_team) AS away_key
+    FROM fallback_results
+), exported AS (
+    SELECT competition_id, match_date, home_key, away_key,
+           list(DISTINCT home_goals || '-' || away_goals) AS scores
+    FROM (SELECT *, team_key(home_team) AS home_key, team_key(away_team) AS away_key
+          FROM season_matches)
+    GROUP BY ALL
 ), judged AS (
-    SELECT competition_id, match_fault(k) IS NULL AS valid,
-           k.home_goals = s.home_goals AND k.away_goals = s.away_goals AS agrees
-    FROM kept k LEFT JOIN season_matches s USING (competition_id, match_date, home_team, away_team)
+    SELECT competition_id,
+           CASE WHEN match_fault(k) IS NOT NULL THEN 'invalid'
+                WHEN scores IS NULL THEN 'unconfirmed'
+                WHEN len(scores) > 1 THEN 'ambiguous'
+                WHEN scores[1] = home_goals || '-' || away_goals THEN 'confirmed'
+                ELSE 'contradicted' END AS finding
+    FROM kept k LEFT JOIN exported USING (competition_id, match_date, home_key, away_key)
 )
 SELECT competition_id, count(*) AS n_rows,
-       count(*) FILTER (NOT valid) AS invalid,
-       count(*) FILTER (valid AND agrees) AS confirmed,
-       count(*) FILTER (valid AND NOT agrees) AS contradicted,
-       count(*) FILTER (valid AND agrees IS NULL) AS unconfirmed
+       count(*) FILTER (finding = 'invalid') AS invalid,
+       count(*) FILTER (finding = 'confirmed') AS confirmed,
+       count(*) FILTER (finding = 'contradicted') AS contradicted,
+       count(*) FILTER (finding = 'ambiguous') AS ambiguous,
+       count(*) FILTER (finding = 'unconfirmed') AS unconfirmed
 FROM judged
 GROUP BY competition_id

@@ -1,9 +1,11 @@
 """Checks on files, exports, pages, the feed and team names."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchledger.jobs.prepare import prepare_with_quarantine
 from pitchledger.operators import (
+    consolidation,
     csv_files,
     exports,
     identity,
@@ -19,7 +21,8 @@ from pitchledger.operators.matches import feed_matches
 from pitchledger.operators.messages import keyed_results
 from pitchledger.plans.inputs import read_history_matches, read_season_matches
 from pitchledger.schema import PAIR
-from pitchledger.sources.storage import new_workspace
+from pitchledger.sources.files import write_parquet
+from pitchledger.sources.storage import cached, new_workspace
 from pitchledger.sources.tables import read_table
 from pitchledger.streaming.lateness import lateness_tradeoff
 
@@ -64,7 +67,7 @@ def source_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def export_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Count what each season export adds to, corrects in and drops from the one before."""
+    """Count what each season export adds to, corrects in and drops from the one it follows."""
     return provenance.export_changes(read_table(spark, tables, "season_results"))
 
 
@@ -116,6 +119,23 @@ def team_identity_resolution(spark: SparkSession, tables: str) -> DataFrame:
     return identity.resolve_clubs({"history": history, **_season_reports(spark, tables)})
 
 
+def consolidate_results(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store one trusted row per match from all four sources, and their votes where they differ."""
+    output, reports = output or new_workspace(spark, "consolidated"), _season_reports(spark, tables)
+    reports["history"] = valid_rows(read_table(spark, tables, "match_history"))
+    sent = F.unix_micros("reported_at")
+    recency = {
+        "exports": F.array(sent, "line_id"),
+        "feed": F.array(sent, "message_id"),
+        "pages": F.array(sent, "page_id", -F.col("card_no")),
+        "history": F.array("line_id"),
+    }
+    sources = {name: reports[name].withColumn("recency", order) for name, order in recency.items()}
+    with cached(consolidation.collect_votes(sources)) as voted:
+        write_parquet(consolidation.disputed_votes(voted), f"{output}/disputes")
+        return write_parquet(consolidation.settle_votes(voted), f"{output}/matches")
+
+
 def _season_reports(spark: SparkSession, tables: str) -> dict[str, DataFrame]:
     """The valid results in each source of the current season, and when they were reported."""
     cards = valid_rows(played_cards(read_table(spark, tables, "result_pages")))

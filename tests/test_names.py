@@ -8,8 +8,9 @@ import pytest
 
 from pitchledger.operators.identity import resolve_clubs
 from pitchledger.operators.similarity import WINDOW_WIDTH, close_texts
+from pitchledger.plans.quality.queries import team_identity_resolution
 from pitchledger.sources.tables import literal_rows
-from tests.support import MATCHES, rows_of
+from tests.support import MATCHES, rows_of, write_tables
 
 
 def edit_distance(first, second):
@@ -99,3 +100,30 @@ def test_remarks_are_no_part_of_a_name_and_placeholders_are_no_club(spark):
     ids = [home.club_id for home in homes]
     assert [ids.index(club) for club in ids] == [0, 0, 0, 3, 4, 5]
     assert homes[-1].resolution == "unnamed"
+
+
+def test_clubs_with_one_name_key_stay_apart_and_keep_their_ids(spark, tmp_path):
+    def season(year, competition, team, weekday=0, weeks=12):
+        days = (date(year, 8, 1) + timedelta(days=7 * n + weekday) for n in range(weeks))
+        return [(competition, str(day), team, f"Host {day}", str(len(team)), "0") for day in days]
+
+    games = season(2022, 1, "FC Alder") + season(2023, 2, "FC Alder")
+    games += season(2022, 3, "SC Alder") + season(2023, 3, "SC Alder") + season(2024, 4, "SC Alder")
+    games += season(2023, 9, "FC Alder", weekday=3, weeks=2)
+    # Two clubs of the very same name, of which one is promoted.
+    games += season(2022, 5, "City") + season(2023, 5, "City")
+    games += season(2022, 6, "City") + season(2023, 7, "City")
+    tables = write_tables(tmp_path, match_history=[(n, *game) for n, game in enumerate(games)])
+
+    clubs = defaultdict(set)
+    for side in team_identity_resolution(spark, tables).where("side = 'home'").collect():
+        clubs[side.club_id].add((side.club_name, side.team, side.competition_id))
+    assert sorted(map(sorted, clubs.values())) == [
+        [(name, name, competition) for competition in competitions]
+        for name, competitions in (
+            ("City", [5]),
+            ("City", [6, 7]),
+            ("FC Alder", [1, 2, 9]),
+            ("SC Alder", [3, 4]),
+        )
+    ]
