@@ -11,17 +11,18 @@ from pyspark.sql import SparkSession
 from pitchledger.errors import PitchledgerError
 from pitchledger.jobs import end_to_end, merge, prepare, publish, scrape, totals, training
 from pitchledger.models.classifiers import ForestSettings
-from pitchledger.models.registry import load_model
+from pitchledger.models.registry import ModelRegistry, load_model
 from pitchledger.operators.cards import SeasonCalendar
 from pitchledger.operators.exports import role_check
 from pitchledger.plans.catalog import named_queries
 from pitchledger.plans.inputs import read_history_matches, read_season_matches
-from pitchledger.schema import SIDES
+from pitchledger.plans.quality.queries import consolidate_results
+from pitchledger.schema import SIDES, SOLE_COMPETITION
 from pitchledger.session import build_session
 from pitchledger.sources.channels import open_channel
 from pitchledger.sources.files import CsvInput, read_parquet, write_parquet
 from pitchledger.sources.tables import read_table, stream_table
-from pitchledger.streaming import bursts, lateness, replays, scores, scoring, settlement
+from pitchledger.streaming import bursts, lateness, replays, scores, scoring, serving, settlement
 from pitchledger.streaming.running import StreamRun, await_all
 from pitchledger.streaming.totals import WindowRules
 
@@ -79,13 +80,19 @@ def build_parser() -> Parser:
     command("prepare", _prepare, _csv_options, _output).add_argument(
         "--quarantine", help="keep only valid matches, and store the other lines here"
     )
-    command("publish", _publish, _csv_options, _channel)
+    command("publish", _publish, _csv_options, _channel).add_argument(
+        "--competition",
+        type=int,
+        default=SOLE_COMPETITION,
+        help="the key of the messages if the CSV has no competition_id",
+    )
     command("check-exports", _check_exports, _tables, _output).add_argument(
         "--strict", action="store_true", help="fail, naming them, if any exports are swapped"
     )
     command("merge", _merge, _tables, _output).add_argument(
         "--rejects", required=True, help="where invalid export lines go"
     )
+    command("consolidate", _consolidate, _tables, _output)
     command("load-files", _load_files, _tables, _output)
 
     command("totals", _totals, _channel, _run_options, _window_options).add_argument(
@@ -103,10 +110,10 @@ def build_parser() -> Parser:
     command("follow-requests", _follow_requests, _channel, _tables, _run_options)
     command("follow-pages", _follow_pages, _tables, _run_options, _calendar_options)
     command("follow-model", _follow_model, _channel, _model, _run_options)
+    command("answer-requests", _answer_requests, _tables, _model, _run_options)
 
     train = command("train", _train, _csv_options, _model, _forest_options)
     train.add_argument("--prepared", required=True, help="the output of prepare")
-    train.add_argument("--portable", action="store_true", help="save a plain MLlib pipeline")
     command("predict", _predict, _model).add_argument("teams", nargs=2, help="home and away team")
     command("predict-table", _predict_table, _model, _output).add_argument(
         "--pairs", required=True, help="a Parquet table with home_team and away_team"
@@ -138,7 +145,7 @@ def _prepare(spark: SparkSession, given: Arguments) -> None:
 
 def _publish(spark: SparkSession, given: Arguments) -> None:
     """Send each CSV line as a JSON message."""
-    publish.publish_csv(spark, _csv(given), given.channel)
+    publish.publish_csv(spark, _csv(given), given.channel, given.competition)
 
 
 def _check_exports(spark: SparkSession, given: Arguments) -> None:
@@ -154,6 +161,11 @@ def _merge(spark: SparkSession, given: Arguments) -> None:
     table.merge_exports(read_table(spark, given.tables, "season_results"), given.rejects)
 
 
+def _consolidate(spark: SparkSession, given: Arguments) -> None:
+    """Store one trusted row per match from all sources, and their votes on disputed scores."""
+    consolidate_results(spark, given.tables, given.output)
+
+
 def _load_files(spark: SparkSession, given: Arguments) -> None:
     """Load the result files not seen before, replacing the rows of their earlier versions."""
     merge.FileRowsTable(spark, given.output).load(read_table(spark, given.tables, "result_files"))
@@ -211,11 +223,15 @@ def _follow_model(spark: SparkSession, given: Arguments) -> None:
     await_all(scoring.start_scoring(given.channel.stream(spark), model, _run(given)))
 
 
+def _answer_requests(spark: SparkSession, given: Arguments) -> None:
+    """Log one answer per prediction request, from the version that a registry has in service."""
+    requests = stream_table(spark, given.tables, "prediction_requests")
+    await_all(serving.start_serving(requests, ModelRegistry(spark, given.model), _run(given)))
+
+
 def _train(spark: SparkSession, given: Arguments) -> None:
     """Train the outcome model on a prepared table, test it on CSV results and save it."""
-    training.train_and_test(
-        spark, given.prepared, _csv(given), given.model, _forest(given), given.portable
-    )
+    training.train_and_test(spark, given.prepared, _csv(given), given.model, _forest(given))
 
 
 def _predict(spark: SparkSession, given: Arguments) -> None:
@@ -322,11 +338,14 @@ def _run_options(parser: Parser) -> None:
         default=StreamRun.period,
         help="the span of one partition in tables that are updated",
     )
+    parser.add_argument(
+        "--buckets", type=int, default=StreamRun.buckets, help="the partitions per such span"
+    )
 
 
 def _run(given: Arguments) -> StreamRun:
     every = timedelta(seconds=given.every) if given.every else None
-    return StreamRun(given.output, every, given.period)
+    return StreamRun(given.output, every, given.period, given.buckets)
 
 
 def _window_options(parser: Parser) -> None:

@@ -17,13 +17,25 @@ from pitchledger.jobs.end_to_end import run_live_path
 from pitchledger.jobs.totals import backfill_totals, compact_totals, replay, run_totals
 from pitchledger.models.encoding import with_label
 from pitchledger.models.forest import OutcomeForest, TrainingSet
-from pitchledger.plans.inputs import read_history_matches
+from pitchledger.models.registry import ModelRegistry
+from pitchledger.operators.matches import overlay
+from pitchledger.plans.inputs import read_history_matches, read_season_matches
 from pitchledger.schema import SIDES
+from pitchledger.session import concurrently
 from pitchledger.sources.channels import MessageFolder
 from pitchledger.sources.deliveries import Deliveries
-from pitchledger.sources.storage import new_workspace
-from pitchledger.sources.tables import read_table, stream_table, table_path
-from pitchledger.streaming import bursts, lateness, replays, scores, scoring, settlement, totals
+from pitchledger.sources.storage import materialize, new_workspace
+from pitchledger.sources.tables import read_table, stream_files, stream_table, table_path
+from pitchledger.streaming import (
+    bursts,
+    lateness,
+    replays,
+    scores,
+    scoring,
+    serving,
+    settlement,
+    totals,
+)
 from pitchledger.streaming.running import StreamRun, await_all
 
 DELIVERIES = 3
@@ -164,6 +176,33 @@ def stream_score_matches(spark: SparkSession, tables: str) -> DataFrame:
     return scoring.read_scored(spark, run)
 
 
+def serve_prediction_requests(
+    spark: SparkSession, tables: str, change_at: datetime = RESTART_AT
+) -> DataFrame:
+    """Answer requests through a change of model, logging each once with the version that did."""
+    run, requests = _new_run(spark), read_table(spark, tables, "prediction_requests")
+    registry = ModelRegistry(spark, run.output("models"))
+    history = materialize(read_history_matches(spark, tables))
+
+    def fitted(matches: DataFrame) -> tuple[OutcomeForest, dict]:
+        training = TrainingSet.of(with_label(matches.where(F.col("match_date") < change_at.date())))
+        return OutcomeForest.fit(training), {"train_rows": training.rows}
+
+    versions = concurrently(
+        spark,
+        lambda: fitted(history),
+        lambda: fitted(overlay(history, read_season_matches(spark, tables))),
+    )
+    # After the change the whole table is sent, and with it every request that was answered before.
+    arrivals = requests.where(F.col("requested_at") < change_at), requests
+    for version, arrived in zip(versions, arrivals):
+        registry.put_in_service(registry.add(*version))
+        arrived.write.mode("append").parquet(run.output("inbox"))
+        inbox = stream_files(spark, run.output("inbox"), requests.schema)
+        await_all(serving.start_serving(inbox, registry, run))
+    return serving.read_answers(spark, run)
+
+
 def _archive(tables: str) -> MessageFolder:
     return MessageFolder(table_path(tables, "match_messages"))
 

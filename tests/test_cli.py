@@ -7,7 +7,7 @@ import pytest
 from pitchledger.cli import main
 from pitchledger.errors import MissingInputError
 from pitchledger.jobs.end_to_end import run_forecast_path, run_live_path
-from tests.support import rows_of
+from tests.support import payload, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -41,8 +41,7 @@ def test_from_pages_to_monthly_totals(spark, small_tables, tmp_path, caplog):
     assert months[-1][0].year == 2031
 
 
-@pytest.mark.parametrize("kind", ["", "--portable"])
-def test_from_csv_history_to_a_prediction(spark, tmp_path, caplog, capsys, kind):
+def test_from_csv_history_to_a_prediction(spark, tmp_path, caplog, capsys):
     results = "2024-11-05,Strong,Weak,2,0\n06.11.2024,Weak,Strong,0,1\n"
     (tmp_path / "history.csv").write_text(HEADER + results * 30 + "2024-11-07,Weak,Strong,-,-\n")
     # The away team and its goals stand under each other's header.
@@ -51,7 +50,7 @@ def test_from_csv_history_to_a_prediction(spark, tmp_path, caplog, capsys, kind)
     prepared, model = tmp_path / "prepared", tmp_path / "model"
     run(f"prepare --csv {tmp_path}/history.csv --output {prepared} --quarantine {tmp_path}/bad")
     assert "{'bad_score': 1}" in caplog.text
-    run(f"train --prepared {prepared} --csv {tmp_path}/season.csv --model {model} --seed 1 {kind}")
+    run(f"train --prepared {prepared} --csv {tmp_path}/season.csv --model {model} --seed 1")
     assert "season.csv: 1.0" in caplog.text
 
     capsys.readouterr()
@@ -102,3 +101,16 @@ def test_a_path_stops_at_its_first_failed_stage(spark, tmp_path, path):
     with pytest.raises(MissingInputError):
         path(spark, f"{tmp_path}/absent", f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
+
+
+def test_one_league_with_foreign_headers_reaches_the_followers_as_json_lines(spark, tmp_path):
+    (tmp_path / "league.csv").write_text("Day,HomeTeam,AwayTeam,HG,AG\n2025-09-01,A,B,2,1\n")
+    roles = zip("Day HomeTeam AwayTeam HG AG".split(), HEADER.strip().split(","))
+    options = " ".join(f"--role {header} {column}" for header, column in roles)
+    run(f"publish --csv {tmp_path}/league.csv {options} --channel jsonl:{tmp_path}/topic")
+    run(f"publish --csv {tmp_path}/league.csv {options} --channel jsonl:{tmp_path}/topic "
+        "--competition 7")
+    (tmp_path / "topic" / "bare.txt").write_bytes(payload("2025-09-02", "C", "D", 3, 0))
+    run(f"follow latest-scores --channel jsonl:{tmp_path}/topic --output {tmp_path}/out")
+    scores = spark.read.parquet(f"{tmp_path}/out/latest_scores")
+    assert rows_of(scores, "competition_id", "home_goals") == [(0, 2), (0, 3), (7, 2)]

@@ -6,17 +6,21 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from pitchledger.functions.outcomes import PROBABILITIES, RESULT_CAPTIONS, RESULTS
+from pitchledger.functions.outcomes import OUTCOME_COUNTS, PROBABILITIES, RESULT_CAPTIONS, RESULTS
 from pitchledger.plans.catalog import defining_sql, named_queries, with_shared_sql
 from pitchledger.plans.forecasts import queries as forecasts
-from pitchledger.plans.streams.queries import stream_request_outcomes, stream_score_matches
+from pitchledger.plans.streams.queries import (
+    serve_prediction_requests,
+    stream_request_outcomes,
+    stream_score_matches,
+)
 from tests.support import run_sql
 
 PAIR = ["home_team", "away_team"]
 CURRENT = "SELECT * FROM season_matches WHERE match_date >= '2025-08-01'"
 
-# How far a model may fall behind always predicting a home win.
-SLACK = 0.04
+# How far a model must be ahead of always predicting a home win.
+LEAD = 0.005
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +32,7 @@ def result(spark, medium_tables):
     with ThreadPoolExecutor(5) as pool:
         runs = {
             q.__name__: pool.submit(run, q)
-            for q in (*models, stream_score_matches)
+            for q in (*models, stream_score_matches, serve_prediction_requests)
             if not defining_sql(q)
         }
     return lambda name: runs[name].result()
@@ -59,7 +63,7 @@ def probabilities_of(scored):
 
 
 def assert_has_skill(scored):
-    assert (scored.prediction == scored.label).mean() >= (scored.label == 0).mean() - SLACK
+    assert (scored.prediction == scored.label).mean() >= (scored.label == 0).mean() + LEAD
     assert scored.p_home[scored.label == 0].mean() > scored.p_home[scored.label == 2].mean()
 
 
@@ -83,6 +87,9 @@ def test_predict_requested_matches(result, sql):
     assert answers.away_known.equals(answers.away_team.isin(seen.away_team))
     assert list(answers.predicted_result) == [RESULT_CAPTIONS[int(p)] for p in answers.prediction]
     assert answers.prediction[answers.home_known & answers.away_known].mode().tolist() == [0]
+    shares = sql("SELECT home_team, avg((label = 0)::INT) AS share FROM history_matches GROUP BY 1")
+    hosts = answers.merge(shares).groupby("prediction").share.mean()
+    assert hosts[0] > hosts[2] + 0.05
     assert_same_rows(result("prediction_explanations"), answers, "request_id", "predicted_result")
 
 
@@ -109,7 +116,39 @@ def test_predict_upcoming_fixtures(result, sql):
     assert_same_rows(forecast, fixtures, *fixtures.columns)
     likeliest = probabilities_of(forecast).argmax(axis=1)
     assert list(forecast.predicted_result) == [RESULT_CAPTIONS[label] for label in likeliest]
-    assert forecast.p_home.nunique() > 1
+    shares = sql("SELECT home_team, avg((label = 0)::INT) AS share FROM history_matches GROUP BY 1")
+    assert forecast.merge(shares)[["p_home", "share"]].corr().iloc[0, 1] > 0.4
+
+
+def test_outcome_model_by_team(result, sql):
+    teams = result("outcome_model_by_team")
+    seen = sql("SELECT home_team, away_team FROM history_lines WHERE complete")
+    for side, names in teams.groupby("side"):
+        counts = names[list(OUTCOME_COUNTS)].to_numpy()
+        played, regular = counts.sum(axis=1), counts.sum(axis=1) >= 50
+        assert dict(zip(names.team, played)) == {None: 0, **seen[f"{side}_team"].value_counts()}
+        assert names.category.is_unique
+        means = np.average(probabilities_of(names), axis=0, weights=played)
+        assert means == pytest.approx(counts.sum(axis=0) / counts.sum(), abs=0.01)
+        assert np.corrcoef(names.p_home[regular], counts[regular, 0] / played[regular])[0, 1] > 0.9
+
+
+def test_serve_prediction_requests(result, sql):
+    answers = result("serve_prediction_requests")
+    requests = sql("SELECT DISTINCT request_id, home_team, away_team FROM prediction_requests")
+    assert_same_rows(answers, requests, "request_id", *PAIR)
+    assert list(answers.model_version) == list(1 + (answers.requested_at >= "2026-01-01 00:00Z"))
+    assert answers.groupby(["model_version", *PAIR]).p_home.nunique().max() == 1
+    shares = sql("SELECT home_team, avg((label = 0)::INT) AS share FROM history_matches GROUP BY 1")
+    assert answers[answers.teams_known].merge(shares)[["p_home", "share"]].corr().iloc[0, 1] > 0.4
+
+
+def test_season_place_odds(result):
+    odds, members = result("season_place_odds"), result("season_points_projection")
+    assert_same_rows(odds[odds.place == 1], members, "competition_id", "team", "points")
+    for column in ("team", "place"):
+        totals = odds.groupby(["competition_id", column]).probability.sum()
+        assert totals.to_numpy() == pytest.approx(1, abs=1e-9)
 
 
 def test_model_confusion_matrix(result, sql):
@@ -117,7 +156,7 @@ def test_model_confusion_matrix(result, sql):
     counts = matrix.filter(like="predicted_").to_numpy()
     assert matrix.support.to_dict() == sql(CURRENT).label.value_counts().to_dict()
     assert list(counts.sum(axis=1)) == list(matrix.support)
-    assert counts.trace() / counts.sum() >= matrix.support[0] / counts.sum() - SLACK
+    assert counts.trace() / counts.sum() >= matrix.support[0] / counts.sum() + LEAD
 
 
 def test_model_calibration(result, sql):
@@ -128,6 +167,8 @@ def test_model_calibration(result, sql):
         list(np.bincount(current.label.astype(int)))
     )
     assert (bands.mean_probability - bands.band_start).between(0, 0.1).all()
+    home_wins = bands[(bands.result == "home_win") & (bands.forecasts > 50)]
+    assert len(home_wins) > 2 and home_wins.band_start.corr(home_wins.observed_share) > 0.8
 
 
 def test_unlikely_scores(result, sql):
@@ -146,7 +187,7 @@ def test_model_backtest(result, history):
             (history.season_year < row.season_year).sum(), len(season)
         )
         assert row.baseline_accuracy == pytest.approx((season.label == 0).mean())
-        assert row.accuracy >= row.baseline_accuracy - SLACK
+        assert row.accuracy >= row.baseline_accuracy + LEAD
 
 
 def test_model_tuning(result, history):
@@ -162,7 +203,7 @@ def test_model_tuning(result, history):
         (len(history) - len(season), len(season))
     }
     assert list(trials.index[trials.chosen]) == [trials.accuracy.idxmax()]
-    assert trials.accuracy.max() >= (season.label == 0).mean() - SLACK
+    assert trials.accuracy.max() >= (season.label == 0).mean() + LEAD
 
 
 def test_model_refresh(result, sql, history):
@@ -176,7 +217,7 @@ def test_model_refresh(result, sql, history):
     assert set(models.test_rows) == {len(test)}
     better = models.accuracy["candidate"] > models.accuracy["incumbent"]
     assert models.in_service.to_dict() == {"incumbent": not better, "candidate": better}
-    assert models.accuracy.max() >= (test.label == 0).mean() - SLACK
+    assert models.accuracy.max() >= (test.label == 0).mean() + LEAD
 
 
 def test_form_outcome_probabilities(result, history):
@@ -217,7 +258,7 @@ def test_stream_score_matches(result, sql):
     assert_same_rows(scored, valid, "message_id", *PAIR, "label")
     assert scored.hit.equals(scored.prediction == scored.label)
     assert scored.groupby(PAIR).prediction.nunique().max() == 1
-    assert scored.hit.mean() >= (scored.label == 0).mean() - SLACK
+    assert scored.hit.mean() >= (scored.label == 0).mean() + LEAD
 
 
 def test_season_points_projection(result, sql):

@@ -8,14 +8,20 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pitchledger.errors import ModelLoadError, TableLayoutError
 from pitchledger.jobs.totals import backfill_totals, compact_totals, replay, run_totals
+from pitchledger.models.classifiers import ForestSettings
+from pitchledger.models.forest import OutcomeForest, TrainingSet
+from pitchledger.models.registry import ModelRegistry
 from pitchledger.plans.catalog import defining_sql, named_queries
+from pitchledger.sources import storage
 from pitchledger.sources.channels import MessageFolder
-from pitchledger.sources.tables import stream_table
-from pitchledger.streaming import bursts, lateness, replays, scores, settlement, totals
+from pitchledger.sources.tables import literal_rows, stream_table
+from pitchledger.streaming import bursts, lateness, replays, scores, serving, settlement, totals
 from pitchledger.streaming.running import StreamRun, await_all
 from tests.awkward_tables import awkward_rows
 from tests.support import assert_same_table, payload, rows_of, run_sql, table, utc, write_rows
+from tests.test_cards import card
 
 MESSAGES = ("match_messages",)
 
@@ -97,6 +103,100 @@ def test_order_restarts_and_repeated_batches_change_nothing(shuffled_runs, awkwa
     assert_same_table(shuffled_runs[name].result(), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_latest_scores",
+        "stream_live_standings",
+        "stream_new_results",
+        "stream_request_outcomes",
+        "stream_totals_both_sides",
+    ],
+)
+def test_one_more_result_rewrites_one_bucket_of_each_table(spark, tmp_path, name):
+    inputs, start, _ = ORDER_FREE_JOBS[name]
+    run, noon = StreamRun(f"{tmp_path}/out"), utc("2025-09-01 12:00")
+
+    def report(numbers):
+        rows = {
+            "match_messages": [(n, n, noon, payload("2025-09-01", f"H{n}", "A", 1, 0)) for n in numbers],
+            "prediction_requests": [(n, noon, f"H{n}", "A") for n in numbers],
+            "result_pages": [(n, n, "url", noon, 200, card("01.09", f"H{n}", "A")) for n in numbers],
+        }
+        for source in inputs:
+            write_rows(tmp_path / f"{source}.parquet/{numbers[0]}.parquet", source, rows[source])
+        await_all(start(*(stream_table(spark, str(tmp_path), source) for source in inputs), run))
+        return {file: file.stat().st_mtime_ns for file in tmp_path.glob("out/*/*=*/*=*/*.parquet")}
+
+    before, after = report(range(60)), report([60])
+    touched = {file.parent for file, _ in before.items() ^ after.items()}
+    tables = {file.parents[2] for file in before}
+    assert len({file.parent for file in before}) == run.buckets * len(tables)
+    assert sorted(folder.parents[1] for folder in touched) == sorted(tables)
+
+
+def test_a_table_keeps_its_layout(spark, tmp_path):
+    StreamRun(str(tmp_path)).table(spark, "scores", "key int")
+    with pytest.raises(TableLayoutError, match="8 buckets per month"):
+        StreamRun(str(tmp_path), buckets=16).table(spark, "scores", "key int")
+
+
+def test_many_batches_leave_no_scratch_data_and_no_settings_behind(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "4"})
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    topic, run, counts = Topic(tmp_path), StreamRun(f"{tmp_path}/out"), []
+    for goals in range(20):
+        topic.send(home_goals("2025-03-01", goals))
+    shared = Path(storage.shared_root(spark))
+    before = set(shared.rglob("*"))
+
+    messages = MessageFolder(topic.channel.path, files_per_batch=1).stream(spark)
+    await_all(
+        run.for_each_batch(
+            messages, "counts", lambda batch, _: counts.append(storage.materialize(batch).count())
+        )
+    )
+    assert counts == [1] * 20
+    assert set(shared.rglob("*")) - before <= {shared / "pitchledger"}
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+def test_the_backfill_reaches_past_the_last_written_window(spark, tmp_path):
+    topic, run = Topic(tmp_path), StreamRun(f"{tmp_path}/out")
+    for batch in ([("2025-11-01", 1), ("2025-11-20", 2)], [("2025-11-10", 7)]):
+        topic.send(*(home_goals(*result) for result in batch))
+        await_all(totals.start_closed_windows(topic.channel.stream(spark), run))
+    corrections = backfill_totals(topic.channel.read(spark), run, f"{tmp_path}/corrections")
+    assert rows_of(corrections.drop("window_end")) == [(utc("2025-11-10"), "A", 1, None, 7)]
+
+
+def test_a_logged_answer_outlasts_retries_restarts_and_a_new_model(spark, tmp_path):
+    run, registry = StreamRun(f"{tmp_path}/out"), ModelRegistry(spark, f"{tmp_path}/models")
+
+    def serve(*request_ids):
+        rows = [(n, utc("2025-09-01"), "A", None if n == 2 else "B") for n in request_ids]
+        name = "prediction_requests"
+        write_rows(tmp_path / f"{name}.parquet/{len(rows)}.parquet", name, rows)
+        await_all(serving.start_serving(stream_table(spark, str(tmp_path), name), registry, run))
+
+    with pytest.raises(ModelLoadError, match="no model in service"):
+        serve(1)
+    for label, request_ids in ((0.0, (1, 2)), (2.0, (2, 3, 3))):
+        labelled = literal_rows(
+            spark, [("A", "B", label)] * 9, "home_team string, away_team string, label double"
+        )
+        model = OutcomeForest.fit(TrainingSet.of(labelled), ForestSettings(num_trees=2))
+        registry.put_in_service(registry.add(model, {}))
+        serve(*request_ids)
+        forget_last_commit(run)
+    answers = serving.read_answers(spark, run)
+    assert rows_of(answers, "request_id", "model_version", "teams_known", "prediction") == [
+        (1, 1, True, 0.0),
+        (2, 1, False, 0.0),
+        (3, 2, True, 2.0),
+    ]
+
+
 def test_closed_windows_are_final_while_the_live_table_takes_late_messages(spark, tmp_path, capsys):
     topic, run = Topic(tmp_path), StreamRun(f"{tmp_path}/out")
 
