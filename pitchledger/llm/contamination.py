@@ -217,7 +217,9 @@ def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
         F.sequence(F.lit(1), length - width + 1),
         lambda at: F.slice("seen", at, width) != F.slice("wanted", at, width),
     )
-    return aligned.where(F.when(start >= 0, F.size(missing) <= _spare_shingles(overlap))).select(
+    # Spark may reorder conditions, and a slice from before the first word would fail.
+    contained = F.when(start >= 0, F.size(missing) <= _spare_shingles(overlap))
+    return aligned.where(contained).select(
         "row", "window", start.alias("start"), (start + length).alias("end")
     )
 

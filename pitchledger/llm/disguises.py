@@ -23,7 +23,7 @@ _SPELLED = "|".join(_DIGIT_NAMES)
 SUSPECT = (
     r"[^\x00-\x7FÀ-ÿ]"
     rf"|(?i:\b(?:{_SPELLED}|dot)\b|plus ?[0-9]|[\[({{<] ?at|\sat [a-z0-9-]+\.[a-z0-9])"
-    r"|[ \[({<]@|@ |[\[({<] ?\."
+    r"|[ \[({<]@|@ |[\[({<] ?\.|\b[0-9][ -][0-9]\b"
 )
 
 Span = tuple[int, int]

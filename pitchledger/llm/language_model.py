@@ -25,9 +25,9 @@ from pitchledger.sources import storage
 # Each order gets at least one shard per this much text.
 SHARD_BYTES = 8 * 2**20
 
-# What is stored per n-gram: the count that is discounted; as a context, the sum of those counts over
-# its continuations and how many of them are 1, 2 or more; and last the number of its occurrences.
-# The highest order stores one count, which is both the first and the last.
+# What is stored per n-gram: the count that is discounted; as a context, the sum of those counts
+# over its continuations and how many of them are 1, 2 or more; and last the number of its
+# occurrences. The highest order stores one count, which is both the first and the last.
 _COUNT, _TOTAL, _FOLLOWERS, _OCCURRENCES = 0, 1, slice(2, 5), -1
 _WIDTH = 6
 
@@ -66,7 +66,8 @@ class KneserNey:
         if storage.list_names(spark, folder):
             raise FileExistsError(folder)
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        shard_bits = max(size // SHARD_BYTES, spark.sparkContext.defaultParallelism - 1).bit_length()
+        cores = spark.sparkContext.defaultParallelism
+        shard_bits = max(size // SHARD_BYTES, cores - 1).bit_length()
         tables = [*_tables(folder, shard_bits, order), None]
         tallies = [_count(docs, n, tables[n - 1], tables[n]) for n in range(order, 0, -1)][::-1]
         note = {"shard_bits": shard_bits, "tallies": tallies}
@@ -101,7 +102,8 @@ class KneserNey:
         kind = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
         scored = per_text(lambda texts: self._score(_Tokens(texts), tables), kind)
         perplexity = F.pow(10.0, -scored["score"] / scored["n_tokens"])
-        return docs.withColumns({name: scored[name] for name in _SCORES} | {"perplexity": perplexity})
+        columns = {name: scored[name] for name in _SCORES}
+        return docs.withColumns(columns | {"perplexity": perplexity})
 
     def _score(self, tokens: "_Tokens", tables: list[HashArrays]) -> pa.Array:
         unigrams = self.tallies[0]

@@ -34,7 +34,7 @@ class LanguageIdentifier:
         embeddings: one row per hash bucket. Those of subwords never seen are zero, so a text in an
             unknown script gets even odds.
         softmax: the weights from an averaged embedding to the ``languages``.
-        sharpness: ``a`` and ``b`` such that the logits of ``n`` subwords are scaled by ``a n ** b``.
+        sharpness: ``a`` and ``b``, where the logits of ``n`` subwords are scaled by ``a n ** b``.
         threshold: the least score at which an answer is trusted.
     """
 

@@ -35,9 +35,9 @@ def plan_mixture(
     """Decide how many copies of each document the mix takes.
 
     Sizes are numbers of words between ASCII white space. The sources divide ``share`` of all words
-    by their ``weight``, which is 0 if ``weights`` lacks them. No target exceeds ``max_copies`` times
-    its source; the excess goes to the others. A source's copies miss its target by at most half of
-    one document, and depend on the rows and the seed alone.
+    by their ``weight``, which is 0 if ``weights`` lacks them. No target exceeds ``max_copies``
+    times its source; the excess goes to the others. A source's copies miss its target by at most
+    half of one document, and depend on the rows and the seed alone.
 
     A null source is a source like any other. Null and wordless texts have size 0 and no copies.
     Rows that agree in id, source and size are one document, also if the id is null.

@@ -133,7 +133,7 @@ class SecretForest:
         described = candidates.select(
             F.struct("*").alias("row"), *(value.alias(name) for name, value in features.items())
         )
-        scored = described.select(F.col("row").withField("score", F.expr(self.formula)).alias("row"))
+        scored = described.withColumn("row", F.col("row").withField("score", F.expr(self.formula)))
         return scored.select("row.*").withColumn("is_secret", F.col("score") >= threshold)
 
 

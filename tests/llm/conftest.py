@@ -5,7 +5,7 @@ from pitchledger.operators import skew
 
 @pytest.fixture
 def without_broadcasts(monkeypatch, set_conf):
-    """Take the joins that tables too large to broadcast get, with keys of 4 rows counting as hot."""
+    """Join as if no table were small enough to broadcast, with keys of 4 rows counting as hot."""
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_PART", 3)
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})

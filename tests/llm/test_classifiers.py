@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from pitchledger.llm.examples import Examples, SampleBounds
 from pitchledger.llm.languages import LanguageIdentifier
@@ -60,7 +59,7 @@ def test_languages_from_next_to_nothing(spark, rows, language):
 
 
 def test_quality_carries_over_to_unseen_words(spark):
-    spoil = [" ".join, " | ".join, lambda words: "!! ".join(words).upper(), lambda w: f"{w[0]} " * 40]
+    spoil = [" ".join, " | ".join, lambda w: "!! ".join(w).upper(), lambda w: f"{w[0]} " * 40]
     kinds = [n // 2 % 3 + 1 if n % 2 else 0 for n in range(300)]
     rows = [(n, spoil[kind](prose(n, 10 + n % 70)), int(not kind)) for n, kind in enumerate(kinds)]
     foreign = prose(0, 30_000, ("qu", "yx", "wh"))

@@ -40,7 +40,8 @@ def assert_like_brute_force(spark, percent=100):
     items = [(item_id, " ".join(words)) for item_id, words in items] + [(7, None), (8, "?")]
     texts = [first, first[:9], first[:10], first[15:], first[:12] + ["gap"] + first[13:]]
     texts += [second + second, ["ha"] * 30, prose(5, 5), prose(5, 9), prose(6, 10), ["é", "É"]]
-    texts += [["filler"] * 30_000 + ["end"] * 9 + second, *(chance.choices("ab", k=60) for _ in items)]
+    texts += [["filler"] * 30_000 + ["end"] * 9 + second]
+    texts += [chance.choices("ab", k=60) for _ in items]
     texts = [*map(" ".join, texts), ",\n".join(first).upper(), "a short-one", *ODD_TEXTS]
     rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2])]
 

@@ -74,7 +74,8 @@ def test_the_chances_of_all_texts_add_up_to_one(spark, tmp_path):
     texts = [[]]
     for words in texts:
         texts += [words + [word] for word in ("a", "unknown") if len(words) < 12]
-    scored = KneserNey.load(spark, str(tmp_path)).score(corpus(spark, enumerate(map(" ".join, texts))))
+    model = KneserNey.load(spark, str(tmp_path))
+    scored = model.score(corpus(spark, enumerate(map(" ".join, texts))))
     assert 0.999 < scored.selectExpr("sum(pow(10, score))").first()[0] < 1
     row = scored.where("text = 'a unknown'").first()
     assert (row.n_tokens, row.n_known) == (3, 2)

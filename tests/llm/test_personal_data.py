@@ -36,8 +36,8 @@ def scanned(spark, texts):
 
 def test_plain_spans_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(2)
-    pieces = [*"@@..  -+_(a7é😀", "x@y.z", "10.0.0.255", "256", "0001", "4111 1111 1111 1111", " dot "]
-    pieces += ["+1 (555) 010-9999", "one", "\N{ZERO WIDTH SPACE}"]
+    pieces = [*"@@..  -+_(a7é😀", "x@y.z", "10.0.0.255", "256", "0001", "4111 1111 1111 1111"]
+    pieces += [" dot ", "+1 (555) 010-9999", "one", "\N{ZERO WIDTH SPACE}"]
     texts = ["".join(chance.choices(pieces, k=14)) for _ in range(3000)]
     for text, row in zip(texts, scanned(spark, texts)):
         assert [span[:3] for span in row.spans if not span.disguised] == plain_spans(text), text
@@ -53,6 +53,7 @@ DISGUISED = [
     ("email", "jo@ex\N{CYRILLIC SMALL LETTER A}mple.org"),
     ("email", "jo\N{ZERO WIDTH SPACE}@\N{SOFT HYPHEN}example.org"),
     ("ip", "192[.]0[.]2[.]17"),
+    ("ip", "1 9 2.0.2 0.1 7"),
     ("ip", "one nine two dot zero dot two dot 17"),
     ("card", "four one one one 1111\N{EN DASH}1111 111 ONE"),
     ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
@@ -71,7 +72,8 @@ def test_disguised_identifiers_are_traced_back_to_their_characters(spark):
 def test_prose_and_odd_texts_are_left_alone(spark):
     texts = ["Look at example.org at one o'clock.", "The dot com boom", "Version 1.2.3", *ODD_TEXTS]
     texts += ["1" * 200_000, "a" * 200_000 + "@", "+1" + " " * 200_000, "one at " * 30_000]
-    assert [(row.spans, row.masked_text) for row in scanned(spark, texts)] == [([], t) for t in texts]
+    for text, row in zip(texts, scanned(spark, texts), strict=True):
+        assert (row.spans, row.masked_text) == ([], text)
 
 
 def test_overlapping_findings_are_masked_as_one(spark):

@@ -61,15 +61,16 @@ def test_personal_data_is_counted_and_digested(spark, medium_tables):
 def test_held_out_documents_are_classified(spark, medium_tables, query, truth, answer, held_out):
     truth, rows = column(medium_tables, *truth), query(spark, medium_tables).collect()
     assert all(row.held_out == (fold(row.doc_id, held_out[1]) == held_out[0]) for row in rows)
-    right = [row[answer] == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
-    assert np.mean(right) > 0.97
+    tested = [row for row in rows if row.held_out and row.doc_id in truth]
+    assert np.mean([row[answer] == truth[row.doc_id] for row in tested]) > 0.97
 
 
 def test_toxic_documents_are_rejected_and_clean_ones_kept(spark, medium_tables):
     rejected = by_id(queries.toxicity_grades(spark, medium_tables), "toxic")
     labels = column(medium_tables, "labels", "toxic")
     outcomes = Counter((label, rejected[doc_id]) for doc_id, label in labels.items())
-    assert outcomes[1, True] > 3 * outcomes[1, False] and outcomes[0, True] < outcomes[0, False] / 100
+    assert outcomes[1, True] > 3 * outcomes[1, False]
+    assert outcomes[0, True] < outcomes[0, False] / 100
 
 
 def test_neighbours_of_every_hundredth_embedding(spark, medium_tables):
@@ -80,7 +81,8 @@ def test_neighbours_of_every_hundredth_embedding(spark, medium_tables):
 
 
 def test_the_mixture_is_as_large_as_the_corpus(spark, medium_tables):
-    size, taken = queries.source_mixture(spark, medium_tables).groupBy().sum("size", "taken").first()
+    mixture = queries.source_mixture(spark, medium_tables)
+    size, taken = mixture.groupBy().sum("size", "taken").first()
     assert taken == pytest.approx(size, rel=0.01)
 
 
@@ -108,7 +110,8 @@ def run_pipeline(spark, folder, documents, labels, items):
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The insult and the address are made up.
     texts = {n: " ".join(prose(n, 50) + ["grobnik"] * 3 * (n < 30)) for n in range(120)}
-    texts |= {200: texts[40] + " more", 201: texts[41] + " grobnik grobnik", 202: "ask jo@example.org"}
+    texts |= {200: texts[40] + " more", 201: texts[41] + " grobnik grobnik"}
+    texts[202] = "ask jo@example.org"
     # The toxic one of two near duplicates goes first, so the clean one stays despite its larger id.
     texts |= {203: " ".join(prose(0, 50)), **dict(enumerate(ODD_TEXTS, 300))}
     documents = [(n, text, None, None, None) for n, text in [*texts.items(), (None, "no id")]]

@@ -16,7 +16,7 @@ WORDS = sorted(set(prose(0, 40)))
 
 
 def made_up_file(number):
-    """A path, a text with one candidate, and whether that is real. Each decoy differs in one way."""
+    """A path, a text with one candidate, and whether it is real. Each decoy has one flaw."""
     chance = random.Random(number)
     digest = "".join(chance.choices("0123456789abcdef", k=32))
     letters = "".join(chance.choices(string.ascii_lowercase, k=24))
@@ -41,7 +41,8 @@ def test_the_forest_uses_context_path_and_dictionary_on_held_out_files(spark):
 
 def test_candidates_have_the_offsets_of_a_plain_search(spark):
     key = "Zm9v" * 6
-    texts = [f"😀é {key}== and {key}", f"A_RATHER_LONG_NAME={key}", "word " * 30_000 + key, *ODD_TEXTS]
+    texts = [f"😀é {key}== and {key}", f"A_RATHER_LONG_NAME={key}", *ODD_TEXTS]
+    texts += ["word " * 30_000 + key]
     rows = [(n, None, text) for n, text in enumerate(texts)] + [(0, None, key), (None, "a", key)]
     expected = [
         (doc_id, *match.span(), match[0])
@@ -74,7 +75,6 @@ def test_the_dictionary_counts_texts_and_breaks_ties_by_word(spark):
 def test_a_forest_from_next_to_nothing(spark, labels, score):
     findings = corpus(spark, [("a", None, None, None, label) for label in labels], FINDINGS)
     forest = SecretForest.fit(findings, [])
-    assert by_id(forest.judge(find_candidates(corpus(spark, [(1, None, "k" * 16)], FILES))), "score") == {
-        1: score
-    }
+    candidates = find_candidates(corpus(spark, [(1, None, "k" * 16)], FILES))
+    assert by_id(forest.judge(candidates), "score") == {1: score}
     assert forest.judge(find_candidates(corpus(spark, [], FILES))).collect() == []
