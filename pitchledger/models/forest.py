@@ -136,7 +136,7 @@ class OutcomeForest:
         return cls(training.categories, fitted, settings)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add the three probabilities and the ``prediction``, besides categories and known flags."""
+        """Add the three probabilities and the ``prediction``, with categories and known flags."""
         return classify(self.pipeline, self.categories.encode(pairs))
 
     @property

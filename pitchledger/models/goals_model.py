@@ -106,7 +106,7 @@ def _improved(duels: DataFrame, own: Lookup, faced: Lookup, prior_goals: float)
     """Each ``team``'s next ``strength`` given its opponents', and the widest ``gap`` that was left.
 
     A league's attacks can all rise while its defences fall, and plain turns take long to settle
-    that. Going half as far again as each turn asks, which is over-relaxation, takes a fifth of them.
+    that. Going half as far again as each turn asks, which is over-relaxation, takes far fewer.
     """
     opponents = faced.view(lambda table: table.select("team", "strength").toDF("opponent", "faced"))
     expected = F.sum(F.col("average_goals") * F.col("faced"))
@@ -114,5 +114,5 @@ def _improved(duels: DataFrame, own: Lookup, faced: Lookup, prior_goals: float)
     fitted = opponents.join_onto(duels, ["opponent"]).groupBy("team").agg(fitting)
     gap = F.log(F.col("fitting") / F.col("strength"))
     further = F.col("fitting") * F.exp(F.tanh(gap) / 2)
-    moved = own.join_onto(fitted, ["team"]).select("team", further.alias("strength"), gap.alias("gap"))
-    return Lookup.of(moved, gap=F.zeroifnull(F.max(F.abs("gap"))))
+    moved = own.join_onto(fitted, ["team"]).withColumns({"strength": further, "gap": gap})
+    return Lookup.of(moved.drop("fitting"), gap=F.zeroifnull(F.max(F.abs("gap"))))

@@ -1,4 +1,4 @@
-"""Each team's chance of finishing in each place, from many random endings of its league's season."""
+"""Each team's chance of finishing in each place, from many random endings of the season."""
 
 import math
 
@@ -46,7 +46,8 @@ def place_odds(
     record = F.array(*outcome_counts(score_label())).alias("record")
     records = Lookup.of(mentions(matches).groupBy("competition_id", "side", "team").agg(record))
     odds = [1 + F.col("home_record")[n] + F.col("away_record")[n] for n in range(len(LABELS))]
-    fixtures = look_up_sides(open_pairings(matches, min_matches), records, "record", "competition_id")
+    remaining = open_pairings(matches, min_matches)
+    fixtures = look_up_sides(remaining, records, "record", "competition_id")
     chances = ((weight / sum(odds)).alias(name) for weight, name in zip(odds, PROBABILITIES))
 
     wanted = F.ceil(F.count("*") ** 2 * endings / RESULTS_PER_TASK)
@@ -56,7 +57,7 @@ def place_odds(
 
     def per_task(rows: DataFrame) -> GroupedData:
         sized = sizes.join_onto(rows, ["competition_id"])
-        # Named anew, the columns that both sides of a cogroup have from one table can be told apart.
+        # Named anew, columns that both sides of a cogroup have from one table can be told apart.
         sized = sized.toDF(*sized.columns)
         copies = sized.withColumn("task", F.explode(F.sequence(F.lit(1), "tasks")))
         return copies.groupBy("competition_id", "task", "tasks")

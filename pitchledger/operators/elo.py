@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchledger.operators.skew import MAX_GROUP_ROWS, per_group, with_positions
+from pitchledger.operators.skew import MAX_GROUP_ROWS, Lookup, per_group, with_positions
 from pitchledger.schema import FIXTURE
 from pitchledger.sources.storage import materialize, materialize_measured
 from pitchledger.sources.tables import literal_rows
@@ -67,7 +67,7 @@ def elo(
 
 
 def _settle(games: DataFrame, openings: DataFrame, rules: EloRules) -> DataFrame:
-    """Replay all slices until each team opens every slice with the rating it closed the last."""
+    """Replay slices until each team opens every slice with the rating it closed the last."""
     career = Window.partitionBy("competition_id", "team").orderBy("slice")
     gap = F.lag("closing", default=rules.start).over(career) - F.col("opening")
     link = F.struct(gap.alias("gap"), F.lag("carry", default=0.0).over(career).alias("carry"))
@@ -78,15 +78,24 @@ def _settle(games: DataFrame, openings: DataFrame, rules: EloRules) -> DataFrame
         F.lit(0.0),
         lambda earlier, step: step["gap"] + step["carry"] * earlier,
     )
+    replayed = _replay(games, openings, rules)
+    columns = replayed.columns
     while True:
-        replayed, measured = materialize_measured(
-            _replay(games, openings, rules).withColumn("link", link),
+        judged, measured = materialize_measured(
+            replayed.withColumn("link", link).withColumn("correction", correction),
             widest_gap=F.max(F.abs("link.gap")),
         )
         if measured["widest_gap"] <= _SETTLED:
-            return replayed.drop("link")
-        corrected = (F.col("opening") + correction).alias("opening")
-        openings = replayed.select(*(F.col(key).alias(key) for key in _SLICE), "team", corrected)
+            return judged.select(columns)
+        # A gap that is too wide shows in its own correction or in the one before.
+        moving = judged.where(F.abs("correction") > _SETTLED / 4)
+        unsettled = Lookup.of(moving.select(*_SLICE).distinct())
+        corrected = (F.col("opening") + F.col("correction")).alias("opening")
+        openings = unsettled.join_onto(judged, _SLICE, "left_semi").select(
+            *(F.col(key).alias(key) for key in _SLICE), "team", corrected
+        )
+        replayed = _replay(unsettled.join_onto(games, _SLICE, "left_semi"), openings, rules)
+        replayed = replayed.union(unsettled.join_onto(judged, _SLICE, "left_anti").select(columns))
 
 
 def _replay(games: DataFrame, openings: DataFrame, rules: EloRules) -> DataFrame:

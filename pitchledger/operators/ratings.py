@@ -42,7 +42,10 @@ def win_rank(
         .agg(F.count_if(margin < 0).alias("weight"), F.count_if(margin > 0).alias("wins"))
     )
     totals = [*sums("wins"), F.sum("weight").alias("losses")]
-    with open_graph(links, *totals, links_per_shard=links_per_shard) as graph, iteration() as advance:
+    with (
+        open_graph(links, *totals, links_per_shard=links_per_shard) as graph,
+        iteration() as advance,
+    ):
         teams = max(graph.nodes.count(), 1)
         state = graph.nodes.select("node", "shards", "losses", F.lit(1 / teams).alias("score"))
         for _ in range(steps):

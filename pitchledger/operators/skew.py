@@ -17,8 +17,8 @@ from pitchledger.sources.storage import materialize, materialize_measured
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_GROUP_ROWS = 500_000
 
-# A shuffled join deals each of this many largest keys into up to as many parts, so no part holds
-# more than that fraction of the rows. Parts smaller than the second figure are not worth making.
+# A shuffled join deals a key into parts if it has more than one in so many of all rows, but makes
+# no parts much smaller than the second figure.
 SPLIT_KEYS = 20_000
 ROWS_PER_PART = 1_000
 
@@ -77,9 +77,11 @@ class Lookup:
             return rows.join(F.broadcast(self.table), keys, how)
 
         counts = rows.groupBy(*keys).count() if counts is None else counts
-        largest = counts.where(F.col("count") > ROWS_PER_PART).orderBy(F.desc("count"))
-        wanted = F.least(F.ceil(F.col("count") / ROWS_PER_PART), F.lit(SPLIT_KEYS)).alias("_parts")
-        hot = F.broadcast(materialize(largest.limit(SPLIT_KEYS).select(*keys, wanted)))
+        total = counts.agg(F.sum("count")).scalar()
+        wanted = F.ceil(F.col("count") / F.greatest(total / SPLIT_KEYS, F.lit(ROWS_PER_PART)))
+        # No more than SPLIT_KEYS keys can be that large.
+        hot = counts.select(*keys, wanted.alias("_parts")).where("_parts > 1")
+        hot = F.broadcast(materialize(hot))
         parts = F.coalesce("_parts", F.lit(1))
         dealt, copied = (
             side.join(hot, keys, "left").withColumn("_salt", salt).drop("_parts")

@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchledger.sources import storage

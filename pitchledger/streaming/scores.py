@@ -92,7 +92,8 @@ def start_live_standings(messages: DataFrame, run: StreamRun) -> StreamingQuery:
         changed = Lookup.of(seasons.distinct())
         calendar = changed.table.select("season_year", "bucket").distinct().select(days, "bucket")
         periods = calendar.select(period_start("day", run.period).alias("period"), "bucket")
-        matches = scores.read(scores.partitions_of(periods)).withColumn("season_year", season_year())
+        stored = scores.read(scores.partitions_of(periods))
+        matches = stored.withColumn("season_year", season_year())
         tables = league_tables(changed.join_onto(matches, LEAGUE_SEASON, "left_semi"))
         # No match ever leaves a table, so neither does a team.
         standings.upsert(tables.select("*", run.bucket("competition_id")), [*LEAGUE_SEASON, "team"])

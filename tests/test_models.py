@@ -128,7 +128,7 @@ def records(spark, **outcomes):
 def test_probabilities_follow_each_teams_own_outcomes(spark):
     labelled = records(spark, Level=[0, 1000, 0], Wild=[1500, 0, 1500], Good=[8000, 1000, 1000])
     model = OutcomeForest.fit(TrainingSet.of(labelled))
-    report = {row.team: row for row in team_report(model, labelled).where("side = 'home'").collect()}
+    report = {row.team: row for row in team_report(model, labelled).collect() if row.side == "home"}
     for team in ("Level", "Wild", "Good"):
         counts = report[team][3:6]
         assert report[team][6:] == pytest.approx([n / sum(counts) for n in counts], abs=0.01)

@@ -160,7 +160,8 @@ def test_strict_role_check_names_the_swapped_exports(spark, awkward_tables):
 
 
 def test_strict_role_check_names_any_number_of_swapped_exports(spark):
-    rows = [(n, n, 1, utc("2025-09-01"), None, "2025-09-01", "A", "2", "1", "B") for n in range(150)]
+    swapped = utc("2025-09-01"), None, "2025-09-01", "A", "2", "1", "B"
+    rows = [(n, n, 1, *swapped) for n in range(150)]
     with pytest.raises(SwappedExportError, match="^150 exports") as failure:
         role_check(table(spark, "season_results", rows), strict=True)
     assert str(failure.value).endswith(", ".join(map(str, range(150))))

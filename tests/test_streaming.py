@@ -104,27 +104,29 @@ def test_order_restarts_and_repeated_batches_change_nothing(shuffled_runs, awkwa
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "keys_per_result"),
     [
-        "stream_latest_scores",
-        "stream_live_standings",
-        "stream_new_results",
-        "stream_request_outcomes",
-        "stream_totals_both_sides",
+        ("stream_latest_scores", 1),
+        ("stream_live_standings", 1),
+        ("stream_new_results", 1),
+        ("stream_request_outcomes", 1),
+        ("stream_totals_both_sides", 2),
     ],
 )
-def test_one_more_result_rewrites_one_bucket_of_each_table(spark, tmp_path, name):
+def test_one_more_result_rewrites_only_its_own_buckets(spark, tmp_path, name, keys_per_result):
     inputs, start, _ = ORDER_FREE_JOBS[name]
     run, noon = StreamRun(f"{tmp_path}/out"), utc("2025-09-01 12:00")
 
+    row_of = {
+        "match_messages": lambda n: (n, n, noon, payload("2025-09-01", f"H{n}", "A", 1, 0)),
+        "prediction_requests": lambda n: (n, noon, f"H{n}", "A"),
+        "result_pages": lambda n: (n, n, "url", noon, 200, card("01.09", f"H{n}", "A")),
+    }
+
     def report(numbers):
-        rows = {
-            "match_messages": [(n, n, noon, payload("2025-09-01", f"H{n}", "A", 1, 0)) for n in numbers],
-            "prediction_requests": [(n, noon, f"H{n}", "A") for n in numbers],
-            "result_pages": [(n, n, "url", noon, 200, card("01.09", f"H{n}", "A")) for n in numbers],
-        }
         for source in inputs:
-            write_rows(tmp_path / f"{source}.parquet/{numbers[0]}.parquet", source, rows[source])
+            rows = map(row_of[source], numbers)
+            write_rows(tmp_path / f"{source}.parquet/{numbers[0]}.parquet", source, rows)
         await_all(start(*(stream_table(spark, str(tmp_path), source) for source in inputs), run))
         return {file: file.stat().st_mtime_ns for file in tmp_path.glob("out/*/*=*/*=*/*.parquet")}
 
@@ -132,7 +134,7 @@ def test_one_more_result_rewrites_one_bucket_of_each_table(spark, tmp_path, name
     touched = {file.parent for file, _ in before.items() ^ after.items()}
     tables = {file.parents[2] for file in before}
     assert len({file.parent for file in before}) == run.buckets * len(tables)
-    assert sorted(folder.parents[1] for folder in touched) == sorted(tables)
+    assert sorted(folder.parents[1] for folder in touched) == sorted([*tables] * keys_per_result)
 
 
 def test_a_table_keeps_its_layout(spark, tmp_path):
