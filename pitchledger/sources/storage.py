@@ -8,7 +8,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark import SparkFiles
@@ -19,7 +19,8 @@ from pitchledger.session import runs_on_one_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_store_instead: ContextVar[Callable[[DataFrame], DataFrame]] = ContextVar("store_instead")
+# The property of a thread that names the folder which stands in for checkpoints, if any does.
+_TRANSIENT_FOLDER = "pitchledger.transientFolder"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,8 +44,8 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in shared storage, where they outlive any executor."""
-    if store := _store_instead.get(None):
-        return store(rows)
+    if folder := rows.sparkSession.sparkContext.getLocalProperty(_TRANSIENT_FOLDER):
+        return _stored_under(folder, rows)
     shared_root(rows.sparkSession)
     return _without_runaway_estimate(rows.checkpoint())
 
@@ -142,24 +143,20 @@ def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     block must be written elsewhere before it ends.
     """
     with own_folder(spark, f"{shared_root(spark)}/pitchledger") as folder:
-
-        def keep(rows: DataFrame) -> DataFrame:
-            path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path, compression="zstd")
-            return spark.read.schema(rows.schema).parquet(path)
-
-        yield keep
+        yield partial(_stored_under, folder)
 
 
 @contextmanager
 def leaving_no_checkpoints(spark: SparkSession) -> Iterator[None]:
     """Let what this thread materializes during a ``with`` block end with that block."""
-    with scratch_tables(spark) as keep:
-        outer = _store_instead.set(keep)
+    context = spark.sparkContext
+    with own_folder(spark, f"{shared_root(spark)}/pitchledger") as folder:
+        outer = context.getLocalProperty(_TRANSIENT_FOLDER)
+        context.setLocalProperty(_TRANSIENT_FOLDER, folder)
         try:
             yield
         finally:
-            _store_instead.reset(outer)
+            context.setLocalProperty(_TRANSIENT_FOLDER, outer)
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any], replace: bool = False) -> None:
@@ -195,6 +192,12 @@ def read_small_file(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def _stored_under(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
     """A checkpoint inherits its plan's size estimate, which for a join is a product of others.
 
