@@ -2,8 +2,8 @@
 
 A tree splits a category with many values by ordering them by their outcomes and cutting that order.
 MLlib would do so in memory, with statistics for every name in every node, which ends at a few
-thousand names. Here a distributed sort does the ordering once. Each exact name's place in it is its
-category, the dictionaries are tables that are joined, and so there is no limit on names.
+thousand names. Here a distributed sort does the ordering once. Each exact name gets a number of its
+own in that order. The dictionaries are tables that are joined, so there is no limit on names.
 """
 
 import math
@@ -194,11 +194,17 @@ def _ordered_names(pairs: DataFrame, shares: list[float]) -> DataFrame:
         F.round((weight + PRIOR_MATCHES * share) / evidence, 9)
         for weight, share in zip(_per_label("weight"), shares)
     )
-    order = F.struct(likeliest_label(home, draw, away) != DRAW, home - away, draw).alias("order")
-    records = named.unionByName(unseen, allowMissingColumns=True).groupBy("side", "team").agg(order)
-    return with_positions(records, ["side", "order", "team"]).select(
-        "side", "team", F.col("position").alias("category")
+    scale = 1 + home - away + F.when(likeliest_label(home, draw, away) == DRAW, 0).otherwise(2)
+    records = (
+        named.unionByName(unseen, allowMissingColumns=True)
+        .groupBy("side", "team")
+        .agg(scale.alias("scale"), draw.alias("draw"))
     )
+    # Trees cut halfway between numbers. Wider gaps between records that differ more therefore send
+    # an unseen name the way of the known one that is most like an average team.
+    category = (F.col("position") + F.floor(1000 * F.col("scale"))).alias("category")
+    ordered = with_positions(records, ["side", "scale", "draw", "team"])
+    return ordered.select("side", "team", category)
 
 
 def _one_row_each(pairs: DataFrame, kept_share: float, tasks: int) -> DataFrame:

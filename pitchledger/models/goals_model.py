@@ -50,13 +50,17 @@ class GoalsModel:
         average = F.when(at_home, venue_goals["home"]).otherwise(venue_goals["away"])
         duels = appearances(pairs).withColumn("average_goals", F.col("played") * average)
         duels = duels.select("team", "opponent", "scored", "average_goals")
-        start = duels.select("team", F.lit(1.0).alias("strength")).distinct()
-        attacks = defences = Lookup.of(start)
+        mirrored = duels.toDF("opponent", "team", *duels.columns[2:])
+        start = duels.groupBy("team").agg(F.lit(1.0).alias("strength"), *sums("scored"))
+        attacks = defences = Lookup.of(start, typical=F.percentile("scored", 0.5, F.col("scored")))
+        # A league's attacks can all rise while its defences fall, and the more the goals outweigh
+        # the prior, the longer plain turns take to settle that. This is Young's best overshoot.
+        goals = attacks.measured["typical"] or 0
+        overshoot = 2 / (1 + math.sqrt(1 - (goals / (goals + prior_goals)) ** 2)) - 1
         gap = math.inf
         while gap > tolerance:
-            attacks = _improved(duels, attacks, defences, prior_goals)
-            mirrored = duels.toDF("opponent", "team", *duels.columns[2:])
-            defences = _improved(mirrored, defences, attacks, prior_goals)
+            attacks = _improved(duels, attacks, defences, prior_goals, overshoot)
+            defences = _improved(mirrored, defences, attacks, prior_goals, overshoot)
             gap = max(attacks.measured["gap"], defences.measured["gap"])
         attack, defence = (
             strengths.table.select("team", F.col("strength").alias(role))
@@ -102,17 +106,15 @@ class GoalsModel:
         return cls(read_parquet(spark, f"{path}/strengths"), venue_goals)
 
 
-def _improved(duels: DataFrame, own: Lookup, faced: Lookup, prior_goals: float) -> Lookup:
-    """Each ``team``'s next ``strength`` given its opponents', and the widest ``gap`` that was left.
-
-    A league's attacks can all rise while its defences fall, and plain turns take long to settle
-    that. Going half as far again as each turn asks, which is over-relaxation, takes far fewer.
-    """
+def _improved(
+    duels: DataFrame, own: Lookup, faced: Lookup, prior_goals: float, overshoot: float
+) -> Lookup:
+    """Each ``team``'s next ``strength`` given its opponents', and the widest ``gap`` to close."""
     opponents = faced.view(lambda table: table.select("team", "strength").toDF("opponent", "faced"))
     expected = F.sum(F.col("average_goals") * F.col("faced"))
     fitting = ((F.sum("scored") + prior_goals) / (expected + prior_goals)).alias("fitting")
     fitted = opponents.join_onto(duels, ["opponent"]).groupBy("team").agg(fitting)
     gap = F.log(F.col("fitting") / F.col("strength"))
-    further = F.col("fitting") * F.exp(F.tanh(gap) / 2)
+    further = F.col("fitting") * F.exp(overshoot * F.tanh(gap))
     moved = own.join_onto(fitted, ["team"]).withColumns({"strength": further, "gap": gap})
     return Lookup.of(moved.drop("fitting"), gap=F.zeroifnull(F.max(F.abs("gap"))))

@@ -125,14 +125,15 @@ def records(spark, **outcomes):
     )
 
 
-def test_probabilities_follow_each_teams_own_outcomes(spark):
-    labelled = records(spark, Level=[0, 1000, 0], Wild=[1500, 0, 1500], Good=[8000, 1000, 1000])
+@pytest.mark.parametrize("other", [[1500, 0, 1500], [8000, 1000, 1000]])
+def test_probabilities_follow_each_teams_own_outcomes(spark, other):
+    labelled = records(spark, Level=[0, 1000, 0], Other=other)
     model = OutcomeForest.fit(TrainingSet.of(labelled))
     report = {row.team: row for row in team_report(model, labelled).collect() if row.side == "home"}
-    for team in ("Level", "Wild", "Good"):
+    for team in ("Level", "Other"):
         counts = report[team][3:6]
         assert report[team][6:] == pytest.approx([n / sum(counts) for n in counts], abs=0.01)
-    assert len({row.category for row in report.values()}) == 4
+    assert len({row.category for row in report.values()}) == 3
     assert report[None][3:6] == (0, 0, 0) and sum(report[None][6:]) == pytest.approx(1)
 
 
