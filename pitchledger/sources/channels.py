@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.schema import SOLE_COMPETITION, TABLE_SCHEMAS
 from pitchledger.sources.files import read_parquet
-from pitchledger.sources.tables import stream_files
+from pitchledger.sources.tables import is_single_file, stream_files
 
 _ENVELOPE = TABLE_SCHEMAS["match_messages"]
 _PARTITION_BITS = 16
@@ -41,7 +41,11 @@ class MessageFolder:
         messages.write.mode("append").parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, _ENVELOPE, files_per_batch=self.files_per_batch)
+        messages = stream_files(spark, self.path, _ENVELOPE, files_per_batch=self.files_per_batch)
+        if is_single_file(spark, self.path):
+            # Payloads compress so well that one split can hold minutes of decoding.
+            return messages.repartition(spark.sparkContext.defaultParallelism, "message_id")
+        return messages
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a table."""

@@ -41,10 +41,16 @@ def stream_files(
     reader = spark.readStream.schema(schema).format(file_format).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not is_single_file(spark, path):
+        return reader.load(path)
     # The file source refuses a plain file, but takes a pattern that matches only that file.
     parent, slash, name = path.rpartition("/")
-    is_file = storage.list_names(spark, path) == [name]
-    return reader.load(f"{parent}{slash}{{{name}}}" if is_file else path)
+    return reader.load(f"{parent}{slash}{{{name}}}")
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file rather than a folder."""
+    return storage.list_names(spark, path) == [path.rpartition("/")[2]]
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
