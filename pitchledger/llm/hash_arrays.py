@@ -17,7 +17,7 @@ from pyarrow import fs
 
 from pitchledger.llm.words import mix, run_starts
 
-RUNS = "shard bigint, entries bigint, run binary"
+RUNS = "shard int, entries bigint, run binary"
 
 _KEYS_PER_SLOT = 16
 
@@ -44,7 +44,7 @@ class HashArrays:
             (shard, part.stop - part.start, _packed(keys[part], counts[part]))
             for shard, part in self._by_shard(keys)
         ]
-        layout = pa.struct({"shard": pa.int64(), "entries": pa.int64(), "run": pa.binary()})
+        layout = pa.struct({"shard": pa.int32(), "entries": pa.int64(), "run": pa.binary()})
         return pa.RecordBatch.from_struct_array(pa.array(rows, layout))
 
     def write(self, shard: int, runs: pa.Table) -> np.ndarray:

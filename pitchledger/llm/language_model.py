@@ -201,10 +201,11 @@ def _count(
     spark = docs.sparkSession
     storage.make_folder(spark, table.folder)
     # An empty run for every shard, so that a missing file always means a damaged model.
-    empty_runs = spark.range(2**table.shard_bits).select("id", F.lit(0), F.lit(b""))
+    empty_runs = spark.range(2**table.shard_bits).selectExpr("int(id)", "0", "X''")
     tallies = (
         per_chunk(docs, count_chunk, RUNS, 2 * CHUNK_BYTES)
         .union(empty_runs)
+        .repartitionById(2**table.shard_bits, "shard")
         .groupBy("shard")
         .applyInArrow(write_shard, ", ".join(f"{name} bigint" for name in _TALLIES))
         .agg(*sums(*_TALLIES))
