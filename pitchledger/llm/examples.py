@@ -7,10 +7,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.llm.sampling import by_lot
 from pitchledger.llm.words import chunks, run_starts
 from pitchledger.operators.skew import with_group_totals
 from pitchledger.sources.storage import materialize
 
+# The text that is turned into features at a time while a model is fitted.
+FITTING_CHUNK_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class SampleBounds:
@@ -46,14 +50,8 @@ class Examples:
         sizes = texts.groupBy("doc_id").agg(F.max(F.length("text")).alias("bytes"))
         labelled = labels.select("doc_id", "label").dropna().distinct().join(sizes, "doc_id")
         labelled = materialize(labelled.where(F.col("bytes") <= bounds.text_bytes))
-        # The larger its class, the longer a document waits for its turn.
-        turn = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("class_size")
-        drawn = (
-            with_group_totals(labelled, ["label"], class_size=F.count("*"))
-            .orderBy(turn, "doc_id", "label")
-            .limit(bounds.rows)
-            .toArrow()
-        )
+        sized = with_group_totals(labelled, ["label"], class_size=F.count("*"))
+        drawn = by_lot(sized, F.xxhash64("doc_id"), F.col("class_size"), bounds.rows).toArrow()
         drawn = drawn.filter(np.cumsum(drawn["bytes"].to_numpy()) <= bounds.text_bytes)
 
         ids = F.broadcast(docs.sparkSession.createDataFrame(drawn.select(["doc_id"])))
@@ -95,7 +93,7 @@ class Bags:
     @classmethod
     def of(cls, texts: list[bytes], describe: Callable[[list[bytes]], "Bags"]) -> "Bags":
         """Apply ``describe`` to many texts, a chunk at a time."""
-        parts = [describe(chunk) for chunk in chunks(texts, 2**19)] or [describe([])]
+        parts = [describe(chunk) for chunk in chunks(texts, FITTING_CHUNK_BYTES)] or [describe([])]
         return cls(
             np.cumsum(np.concatenate([[0], *(part.sizes for part in parts)])),
             np.concatenate([part.features for part in parts]),

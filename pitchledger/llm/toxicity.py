@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from pitchledger.llm.examples import Bags, Examples, SampleBounds, logistic
-from pitchledger.llm.words import BY_PUNCTUATION, Words, mix, per_text, scale_down, structs
+from pitchledger.llm.examples import FITTING_CHUNK_BYTES, Bags, Examples, SampleBounds, logistic
+from pitchledger.llm.words import BY_PUNCTUATION, Words, chunks, mix, per_text, scale_down, structs
 
 _BUCKETS = 2**22
 _STEM_BYTES = (4, 5, 6)
@@ -54,10 +54,15 @@ class ToxicityModel:
         if len(grades) == 1:
             return cls(grades, np.zeros(0), np.zeros(0, int), np.zeros(0))
 
-        bags = Bags.of(examples.texts, _terms)
-        telling = _lean_severe(bags, examples.targets) >= evidence
-        bags, features = bags.where(telling[bags.features]), np.flatnonzero(telling)
-        bags = Bags(bags.bounds, np.searchsorted(features, bags.features), bags.values)
+        telling = _lean_severe(examples) >= evidence
+        features = np.flatnonzero(telling)
+
+        def telling_terms(texts: list[bytes]) -> Bags:
+            bags = _terms(texts)
+            kept = bags.where(telling[bags.features])
+            return Bags(kept.bounds, np.searchsorted(features, kept.features), kept.values)
+
+        bags = Bags.of(examples.texts, telling_terms)
         weights, thresholds = _maximise_likelihood(bags, len(features), examples, penalty)
         return cls(grades, thresholds, features[weights > 0], weights[weights > 0])
 
@@ -102,15 +107,17 @@ def _terms(texts: list[bytes]) -> Bags:
     return Bags(bags.bounds, bags.features, np.log1p(bags.values))
 
 
-def _lean_severe(bags: Bags, ranks: np.ndarray) -> np.ndarray:
+def _lean_severe(examples: Examples) -> np.ndarray:
     """Per bucket, by how many standard errors its texts are more severe than the average."""
+    sums, counts = np.zeros(_BUCKETS, np.float32), np.zeros(_BUCKETS, np.float32)
+    ranks = iter(examples.targets)
+    for texts in chunks(examples.texts, FITTING_CHUNK_BYTES):
+        bags = _terms(texts)
+        np.add.at(sums, bags.features, np.fromiter(ranks, "f", len(texts)).repeat(bags.sizes))
+        np.add.at(counts, bags.features, np.float32(1))
     # Long texts have more of any feature, so the average is taken over features, not over texts.
-    entries = np.repeat(ranks.astype(np.float32), bags.sizes)
-    entries = (entries - entries.sum() / max(len(entries), 1)) / np.float32(ranks.std())
-    sums, counts = np.zeros(_BUCKETS, np.float32), np.ones(_BUCKETS, np.float32)
-    np.add.at(sums, bags.features, entries)
-    np.add.at(counts, bags.features, np.float32(1))
-    return sums / np.sqrt(counts)
+    sums -= counts * (sums.sum() / max(counts.sum(), 1))
+    return sums / np.sqrt(counts + 1) / float(examples.targets.std())
 
 
 def _padded(thresholds: np.ndarray) -> np.ndarray:
