@@ -7,14 +7,16 @@ sample of labelled findings, and its trees are then applied as one SQL expressio
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchledger.llm.sampling import by_lot
 from pitchledger.operators.shaping import computed_once
-from pitchledger.sources.storage import materialize
+from pitchledger.sources.storage import materialize, scratch_tables
 
 # Eight characters that are quoted or assigned, or sixteen anywhere in the alphabets of encoded
 # keys; then any Base64 padding.
@@ -36,8 +38,14 @@ def common_words(docs: DataFrame, count: int = 5000) -> list[str]:
     """A dictionary: the ``count`` ASCII words of 4 to 12 letters that the most texts have."""
     pattern = rf"\b[A-Za-z]{{{_SHORTEST_WORD},{_LONGEST_WORD}}}+\b"
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(pattern), 0))
-    counted = docs.select(F.explode(words).alias("word")).groupBy("word").count()
-    return [row.word for row in counted.orderBy(F.desc("count"), "word").limit(count).collect()]
+    with scratch_tables(docs.sparkSession) as keep:
+        counted = keep(docs.select(F.explode(words).alias("word")).groupBy("word").count())
+        # Knowing the lowest count that gets in, tasks need not each send their own first words.
+        tiers = counted.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(count)
+        reached = accumulate(size for _, size in tiers)
+        lowest = next((tier[0] for tier, size in zip(tiers, reached) if size >= count), 0)
+        common = counted.where(F.col("count") >= lowest).orderBy(F.desc("count"), "word")
+        return [row.word for row in common.take(count)]
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -111,10 +119,10 @@ class SecretForest:
         """
         columns = ["value", "before", "after", "path"]
         labelled = findings.select(*columns, F.col("label").cast("double"))
-        labelled = labelled.dropna(subset=["value", "label"]).distinct()
-        order = [F.xxhash64(F.lit(seed), *labelled.columns), *labelled.columns]
-        features = _features(dictionary)
-        sample = materialize(labelled.orderBy(*order).limit(max_rows).withColumns(features))
+        labelled = materialize(labelled.dropna(subset=["value", "label"]).distinct())
+        lot, features = F.xxhash64(F.lit(seed), *labelled.columns), _features(dictionary)
+        drawn = by_lot(labelled, lot, labelled.count(), max_rows)
+        sample = materialize(drawn.withColumns(features))
         real_share = sample.agg(F.avg("label")).first()[0]
         if real_share in (None, 0, 1):
             return cls(f"{0.5 if real_share is None else real_share}D", dictionary)
