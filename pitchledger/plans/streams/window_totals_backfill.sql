@@ -13,6 +13,6 @@ SELECT window_start, window_end, home_team AS team,
        sum(home_goals) FILTER (NOT dropped)::BIGINT AS streamed_goals,
        sum(home_goals)::BIGINT AS total_goals
 FROM marked
-WHERE window_end <= (SELECT max(window_end) FROM marked WHERE closed AND NOT dropped)
+WHERE closed
 GROUP BY ALL
 HAVING missed_entries > 0

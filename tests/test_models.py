@@ -112,8 +112,10 @@ def test_the_forest_takes_any_number_of_names(spark):
     assert training_set.rows == training_set.matches.count() == 200_000
     assert training_set.matches.select("home_category").distinct().count() == 20_000
     assert training_set.matches.rdd.getNumPartitions() > 1
-    model = OutcomeForest.fit(training_set, ForestSettings(num_trees=10, max_bins=20_000))
-    assert evaluate(model.predict(labelled)).accuracy == 1.0
+    # By default a split tries 511 cuts, of which the best misses a border by a few names.
+    for bins, least in ((ForestSettings.max_bins, 0.995), (20_000, 1.0)):
+        model = OutcomeForest.fit(training_set, ForestSettings(num_trees=10, max_bins=bins))
+        assert evaluate(model.predict(labelled)).accuracy >= least
 
 
 def records(spark, **outcomes):
