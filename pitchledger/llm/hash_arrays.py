@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -118,10 +119,8 @@ class HashArrays:
         return self._mapped[shard]
 
     def _locate(self, shard: int) -> tuple[fs.FileSystem, str]:
-        path = f"{self.folder}/shard-{shard}.arrow"
-        if ":" not in path:
-            return fs.LocalFileSystem(), path
-        return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+        folder = quote(self.folder.replace("s3a://", "s3://", 1), safe=":/@")
+        return fs.FileSystem.from_uri(f"{folder}/shard-{shard}.arrow")
 
 
 def _memory_map(store: fs.FileSystem, path: str) -> pa.Buffer:

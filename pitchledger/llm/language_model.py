@@ -62,7 +62,7 @@ class KneserNey:
             FileExistsError: if the folder is not empty.
         """
         spark = docs.sparkSession
-        folder = folder or storage.new_workspace(spark, "language-model")
+        folder = storage.qualified(spark, folder or storage.new_workspace(spark, "language-model"))
         if storage.list_names(spark, folder):
             raise FileExistsError(folder)
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -83,7 +83,7 @@ class KneserNey:
         """
         if not (note := storage.read_note(spark, f"{folder}/model.json")):
             raise ModelLoadError(f"no complete language model at {folder}")
-        return cls(folder, **note)
+        return cls(storage.qualified(spark, folder), **note)
 
     @property
     def train_tokens(self) -> int:

@@ -69,12 +69,13 @@ def test_scores_equal_the_textbook_model(spark, order):
 
 
 def test_the_chances_of_all_texts_add_up_to_one(spark, tmp_path):
+    folder = str(tmp_path / "a model")
     training = corpus(spark, enumerate(["a", "a", "A a", "", "", ""] * 3))
-    KneserNey.fit(training, folder=str(tmp_path))
+    KneserNey.fit(training, folder=folder)
     texts = [[]]
     for words in texts:
         texts += [words + [word] for word in ("a", "unknown") if len(words) < 12]
-    model = KneserNey.load(spark, str(tmp_path))
+    model = KneserNey.load(spark, folder)
     scored = model.score(corpus(spark, enumerate(map(" ".join, texts))))
     assert 0.999 < scored.selectExpr("sum(pow(10, score))").first()[0] < 1
     row = scored.where("text = 'a unknown'").first()
@@ -82,7 +83,7 @@ def test_the_chances_of_all_texts_add_up_to_one(spark, tmp_path):
     assert row.base_score == pytest.approx(math.log10(12.5 * 0.5 * 18.5 / 31.5**3))
     assert row.perplexity == pytest.approx(10 ** (-row.score / 3))
     with pytest.raises(FileExistsError):
-        KneserNey.fit(training, folder=str(tmp_path))
+        KneserNey.fit(training, folder=folder)
 
 
 def test_a_model_of_nothing_scores_zero_and_a_missing_one_fails(spark, tmp_path):
