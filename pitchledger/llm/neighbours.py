@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchledger.llm.sampling import by_lot
 from pitchledger.llm.words import ramps, structs
 from pitchledger.operators.skew import Lookup, top_rows
 from pitchledger.sources.storage import materialize
@@ -78,7 +79,7 @@ class VectorIndex:
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("embedding") == dimensions)
         lot = F.xxhash64("vec_id", F.lit(settings.seed))
-        drawn = usable.select("vec_id").orderBy(lot).limit(settings.sample_rows)
+        drawn = by_lot(usable.select("vec_id"), lot, count, settings.sample_rows)
         sample = usable.join(F.broadcast(drawn), "vec_id").withColumn("lot", lot).toArrow()
         sample = _matrix(sample.sort_by("lot")["embedding"], dimensions)
 
