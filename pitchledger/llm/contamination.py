@@ -74,19 +74,14 @@ def find_contamination(
     found = (
         windows.join_onto(occurrences, ["window"])
         .groupBy("row")
-        .agg(
-            _merged(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("spans"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        )
+        .agg(_union("hit").alias("hit"), _union("item_ids").alias("item_ids"))
+        .select("row", F.size("hit").alias("n_hit"), _as_ranges("hit").alias("spans"), "item_ids")
     )
-    spans = F.coalesce("spans", F.array())
-    hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
     return Lookup.of(found).join_onto(scanned.drop("probes"), ["row"], "left").select(
         "row.doc_id",
         "n_words",
-        hit.alias("n_hit"),
-        spans.alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.zeroifnull("n_hit").cast("bigint").alias("n_hit"),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")),
     )
 
 
@@ -219,21 +214,21 @@ def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
     )
     # Spark may reorder conditions, and a slice from before the first word would fail.
     contained = F.when(start >= 0, F.size(missing) <= _spare_shingles(overlap))
-    return aligned.where(contained).select(
-        "row", "window", start.alias("start"), (start + length).alias("end")
-    )
+    hit = F.sequence(start, start + length - 1).alias("hit")
+    return aligned.where(contained).select("row", "window", hit)
+
+
+def _union(lists: str) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists))))
+
 
+def _as_ranges(ordered: str) -> Column:
+    """Sorted, distinct numbers as the fewest ranges, with their ends excluded."""
 
-def _merged(ordered_spans: Column) -> Column:
-    """Sorted ranges with those that overlap or touch made one."""
+    def edges(step: int) -> Column:
+        return F.filter(ordered, lambda n, at: ~F.get(ordered, at + step).eqNullSafe(n + step))
 
-    def extend(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        all_but_last = F.slice(done, 1, F.size(done) - 1)
-        return F.when(span.start <= last.end, F.array_append(all_but_last, longer)).otherwise(
-            F.array_append(done, span)
-        )
+    def between(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + 1).alias("end"))
 
-    none = F.array().cast("array<struct<start bigint, end bigint>>")
-    return F.aggregate(ordered_spans, none, extend)
+    return F.zip_with(edges(-1), edges(1), between)

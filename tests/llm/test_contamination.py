@@ -65,6 +65,12 @@ def test_a_clogged_sieve_and_salted_joins_change_nothing(spark, monkeypatch, wit
     assert_like_brute_force(spark)
 
 
+def test_a_long_text_may_have_very_many_separate_hits(spark):
+    docs, items = corpus(spark, [(1, "yes no " * 100_000)]), corpus(spark, [(1, "yes")], ITEMS)
+    row = find_contamination(docs, items).first()
+    assert (row.n_hit, len(row.spans), row.spans[-1]) == (100_000, 100_000, (199_998, 199_999))
+
+
 @pytest.mark.parametrize(
     ("rows", "items", "kept"),
     [
