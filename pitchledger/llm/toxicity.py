@@ -66,20 +66,20 @@ class ToxicityModel:
         weights, thresholds = _maximise_likelihood(bags, len(features), examples, penalty)
         return cls(grades, thresholds, features[weights > 0], weights[weights > 0])
 
-    def grade(self, docs: DataFrame, reject_from: float = 0.5) -> DataFrame:
+    def grade(self, docs: DataFrame, reject_above: float = 0.5) -> DataFrame:
         """Add the expected ``severity``, the likeliest ``grade``, ``p_toxic`` and ``toxic``.
 
-        A text is toxic if its chance of a grade above 0 is at least ``reject_from``. Tied grades go
+        A text is toxic if its chance of a grade above 0 exceeds ``reject_above``. Tied grades go
         to the lower. Null and empty texts get the least severity that the model gives. Texts of any
         length count whole, and each row is judged by its text alone.
         """
         graded = self._graded()
         columns = {name: graded[name] for name in ("severity", "grade", "p_toxic")}
-        return docs.withColumns(columns | {"toxic": graded["p_toxic"] >= reject_from})
+        return docs.withColumns(columns | {"toxic": graded["p_toxic"] > reject_above})
 
-    def rejects(self, reject_from: float = 0.5) -> Column:
+    def rejects(self, reject_above: float = 0.5) -> Column:
         """The ``toxic`` of :meth:`grade`, as a condition on ``text``."""
-        return self._graded()["p_toxic"] >= reject_from
+        return self._graded()["p_toxic"] > reject_above
 
     def _graded(self) -> Column:
         def compute(texts: list[bytes]) -> pa.Array:

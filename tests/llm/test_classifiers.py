@@ -118,3 +118,8 @@ def test_severity_from_next_to_nothing(spark, rows, severity):
     model = ToxicityModel.fit(docs, docs)
     assert by_id(model.grade(corpus(spark, [(1, "c")])), "severity") == {1: pytest.approx(severity)}
     assert model.grade(corpus(spark, [])).collect() == []
+
+
+def test_even_odds_reject_nothing(spark):
+    docs = corpus(spark, [(1, "a", 0), (2, "b", 1), (3, None, None)], LABELLED)
+    assert docs.where(ToxicityModel.fit(docs, docs).rejects()).isEmpty()
