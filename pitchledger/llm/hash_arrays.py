@@ -86,21 +86,18 @@ class HashArrays:
         """The counts of each key, one row per column; zeros for a key that the table lacks."""
         # Sorted, each distinct key is searched for once, and the files are read front to back.
         wanted, places = _distinct(mix(keys))
-        counts = np.zeros((self.width, len(wanted)))
+        counts = np.zeros((len(wanted), self.width))
         for shard, part in self._by_shard(wanted):
             firsts, stored, codes, rows = self._map(shard)
             if not len(stored):
                 continue
             slots, remainders = self._split(wanted[part], (len(firsts) - 2).bit_length())
-            at, last = firsts.take(slots).astype(np.intp), firsts.take(slots + 1) - 1
-            # A binary search within the slots, for all keys in step.
-            for power in reversed(range(int((last - at).max()).bit_length())):
-                further = np.minimum(at + 2**power, last)
-                at += (further - at).clip(0) * (stored.take(further) <= remainders)
-            found = (stored.take(at, mode="clip") == remainders) & (at <= last)
-            held = rows.reshape(-1, self.width).take(codes.take(at, mode="clip"), axis=0)
-            counts[:, part] = held.T * found
-        return counts.take(places, axis=1)
+            first, end = firsts.take(slots).astype(np.intp), firsts.take(slots + 1)
+            at = _bisect(stored, remainders, first, end)
+            held = rows.reshape(-1, self.width)
+            held.take(codes.take(at, mode="clip"), axis=0, out=counts[part], mode="clip")
+            counts[part][(stored.take(at, mode="clip") != remainders) | (first == end)] = 0
+        return counts.take(places, axis=0).T
 
     def _split(self, keys: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
         kept = keys << self.shard_bits >> 32 - slot_bits
@@ -134,6 +131,16 @@ def _memory_map(store: fs.FileSystem, path: str) -> pa.Buffer:
         return pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))
 
 
+def _bisect(stored: np.ndarray, wanted: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Binary searches in step, each in its own range, for the last value that is not too large."""
+    left = end - at
+    for _ in range(int(left.max() - 1).bit_length()):
+        half = left >> 1
+        left -= half
+        at = at + half * (stored.take(at + half, mode="clip") <= wanted)
+    return at
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and each key's place among them."""
     # Sorting numbers is several times faster than sorting indexes by them. So the indexes ride in
