@@ -2,25 +2,33 @@
 
 The range of keys is cut into shards of one Arrow file each. Tasks add up their own counts first and
 send each shard one compressed run, so a key that is everywhere costs one entry per run.
+
+Tables that measure too large for one worker stay where they are, and the keys travel to them.
 """
 
-import mmap
-import shutil
-import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchledger.llm.words import mix, run_starts
+from pitchledger.sources.storage import stored_bytes
 
 RUNS = "shard int, entries bigint, run binary"
 
+# The most that a worker maps from a mounted folder, and that it fetches from any other store.
+MAX_MAPPED_BYTES = 32 * 2**30
+MAX_FETCHED_BYTES = 128 * 2**20
+# Half of the mappings that Linux allows a process by default.
+MAX_OPEN_SHARDS = 2**15
+
 _KEYS_PER_SLOT = 16
+_ROUTED_RUNS = f"{RUNS}, table bigint, block bigint"
 
 
 @dataclass(frozen=True)
@@ -36,17 +44,12 @@ class HashArrays:
     folder: str
     shard_bits: int
     width: int
-    _mapped: dict = field(default_factory=dict, compare=False, repr=False)
+    _opened: dict = field(default_factory=dict, compare=False, repr=False)
 
     def runs(self, keys: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
         """Sum a task's counts per key, and pack them by shard."""
         keys, counts = _summed(mix(keys), columns)
-        rows = [
-            (shard, part.stop - part.start, _packed(keys[part], counts[part]))
-            for shard, part in self._by_shard(keys)
-        ]
-        layout = pa.struct({"shard": pa.int32(), "entries": pa.int64(), "run": pa.binary()})
-        return pa.RecordBatch.from_struct_array(pa.array(rows, layout))
+        return self._per_shard(keys, lambda part: _packed(keys[part], counts[part]))
 
     def write(self, shard: int, runs: pa.Table) -> np.ndarray:
         """Store the sums of a shard's runs, rounded to whole numbers, and return them.
@@ -88,17 +91,53 @@ class HashArrays:
         wanted, places = _distinct(mix(keys))
         counts = np.zeros((len(wanted), self.width))
         for shard, part in self._by_shard(wanted):
-            firsts, stored, codes, rows = self._map(shard)
-            if not len(stored):
-                continue
-            slots, remainders = self._split(wanted[part], (len(firsts) - 2).bit_length())
-            first, end = firsts.take(slots).astype(np.intp), firsts.take(slots + 1)
-            at = _bisect(stored, remainders, first, end)
-            held = rows.reshape(-1, self.width)
-            held.take(codes.take(at, mode="clip"), axis=0, out=counts[part], mode="clip")
-            counts[part][(stored.take(at, mode="clip") != remainders) | (first == end)] = 0
+            if shard not in self._opened:
+                self._opened[shard] = self._open(shard)
+            self._search(self._opened[shard], wanted[part], counts[part])
         return counts.take(places, axis=0).T
 
+    def questions(self, keys: np.ndarray) -> pa.RecordBatch:
+        """The distinct keys, as one run for each shard that would hold any of them."""
+        wanted, _ = _distinct(mix(keys))
+        return self._per_shard(wanted, lambda part: wanted[part].tobytes())
+
+    def answer(self, shard: int, questions: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace the keys in a shard's :meth:`questions` by their counts. No other is opened."""
+        arrays = self._open(shard)
+        for batch in questions:
+            wanted = np.frombuffer(b"".join(batch["run"].to_pylist()), np.uint64)
+            counts = np.zeros((len(wanted), self.width))
+            self._search(arrays, wanted, counts)
+            parts = np.split(counts, np.cumsum(batch["entries"].to_numpy()))[:-1]
+            runs = pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts])
+            yield batch.set_column(batch.schema.get_field_index("run"), "run", runs)
+
+    def read_answers(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """What :meth:`look_up` gives, from the answers to all questions about the same keys."""
+        answers = answers.sort_by("shard")
+        parts = zip(answers["run"].to_pylist(), answers["entries"].to_pylist())
+        data = b"".join(pa.decompress(run, 8 * self.width * size, "zstd") for run, size in parts)
+        _, places = _distinct(mix(keys))
+        return np.frombuffer(data).reshape(-1, self.width).take(places, axis=0).T
+
+    def _search(self, arrays: list[np.ndarray], wanted: np.ndarray, counts: np.ndarray) -> None:
+        """Fill in the ``counts`` of the hashes that one shard's arrays hold."""
+        firsts, stored, codes, rows = arrays
+        if not len(stored):
+            return
+        slots, remainders = self._split(wanted, (len(firsts) - 2).bit_length())
+        first, end = firsts.take(slots).astype(np.intp), firsts.take(slots + 1)
+        at = _bisect(stored, remainders, first, end)
+        held = rows.reshape(-1, self.width)
+        held.take(codes.take(at, mode="clip"), axis=0, out=counts, mode="clip")
+        counts[(stored.take(at, mode="clip") != remainders) | (first == end)] = 0
+
+    def _per_shard(self, ordered: np.ndarray, pack: Callable[[slice], bytes]) -> pa.RecordBatch:
+        parts = self._by_shard(ordered)
+        rows = [(shard, part.stop - part.start, pack(part)) for shard, part in parts]
+        layout = pa.struct({"shard": pa.int32(), "entries": pa.int64(), "run": pa.binary()})
+        return pa.RecordBatch.from_struct_array(pa.array(rows, layout))
+
     def _split(self, keys: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
         kept = keys << self.shard_bits >> 32 - slot_bits
         return (kept >> 32).view(np.int64), kept.astype(np.uint32)
@@ -109,26 +148,60 @@ class HashArrays:
         ends = [*starts[1:], len(ordered)]
         return [(int(shards[start]), slice(start, end)) for start, end in zip(starts, ends)]
 
-    def _map(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            batch = pa.ipc.open_file(_memory_map(*self._locate(shard))).get_batch(0)
-            self._mapped[shard] = [column.values.to_numpy() for column in batch.columns]
-        return self._mapped[shard]
+    def _open(self, shard: int) -> list[np.ndarray]:
+        """A shard's arrays: mapped in place if the store is mounted, and otherwise fetched."""
+        store, path = self._locate(shard)
+        mounted = isinstance(store, fs.LocalFileSystem)
+        with pa.memory_map(path) if mounted else store.open_input_file(path) as file:
+            batch = pa.ipc.open_file(file.read_buffer()).get_batch(0)
+        return [column.values.to_numpy() for column in batch.columns]
 
     def _locate(self, shard: int) -> tuple[fs.FileSystem, str]:
         folder = quote(self.folder.replace("s3a://", "s3://", 1), safe=":/@")
         return fs.FileSystem.from_uri(f"{folder}/shard-{shard}.arrow")
 
 
-def _memory_map(store: fs.FileSystem, path: str) -> pa.Buffer:
-    """Map a file in place, or if it is remote a nameless copy that ends with the mapping."""
-    if isinstance(store, fs.LocalFileSystem):
-        with pa.memory_map(path) as file:
-            return file.read_buffer()
-    with store.open_input_stream(path) as remote, tempfile.TemporaryFile() as copy:
-        shutil.copyfileobj(remote, copy)
-        copy.flush()
-        return pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))
+def fit_one_worker(spark: SparkSession, tables: list[HashArrays]) -> bool:
+    """Whether the stored tables measure small enough for every task to open all of their shards."""
+    mounted = all(table.folder.startswith("file:") for table in tables)
+    limit = MAX_MAPPED_BYTES if mounted else MAX_FETCHED_BYTES
+    return (
+        sum(2**table.shard_bits for table in tables) <= MAX_OPEN_SHARDS
+        and sum(stored_bytes(spark, table.folder) for table in tables) <= limit
+    )
+
+
+def ask_shards(
+    rows: DataFrame,
+    tables: list[HashArrays],
+    keys_of: Callable[[pa.Table], Iterable[np.ndarray]],
+    compute: Callable[[pa.Table, list[pa.Table]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Look keys up by a shuffle, so that a task holds one ``block`` of ``rows`` or one shard.
+
+    ``keys_of`` gives a block's keys for each of the tables. ``compute`` gets the block again, with
+    each table's answers for :meth:`HashArrays.read_answers`, and makes rows of ``schema``.
+    """
+
+    def ask(key, block):
+        asked = [table.questions(keys) for table, keys in zip(tables, keys_of(block))]
+        numbers = np.repeat(np.arange(len(asked)), list(map(len, asked)))
+        questions = pa.Table.from_batches(asked).append_column("table", [numbers])
+        return questions.append_column("block", pa.repeat(key[0], len(numbers)))
+
+    def answer(
+        key: tuple[pa.Scalar, ...], questions: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        return tables[key[0].as_py()].answer(key[1].as_py(), questions)
+
+    def finish(block, answers):
+        numbers = answers["table"].to_numpy()
+        return compute(block, [answers.filter(numbers == n) for n in range(len(tables))])
+
+    questions = rows.groupBy("block").applyInArrow(ask, _ROUTED_RUNS)
+    answers = questions.groupBy("table", "shard").applyInArrow(answer, _ROUTED_RUNS)
+    return rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
 def _bisect(stored: np.ndarray, wanted: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:

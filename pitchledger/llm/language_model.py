@@ -5,21 +5,24 @@ numbers of distinct longer n-grams: those that end in an n-gram, and those that
 occurrence of a longer n-gram that was seen ``c`` times contributes ``1 / c`` to these, so they are
 plain sums. No words travel with the hashes, and no context is ever gathered in one place.
 
-Scoring shuffles nothing: workers map the model's files and search them.
+Scoring shuffles nothing: workers map the model's files and search them. If the files measure too
+large for that, blocks of distinct texts send their n-grams to the shards, with equal results.
 """
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.errors import ModelLoadError
 from pitchledger.llm.examples import segment_sums
-from pitchledger.llm.hash_arrays import RUNS, HashArrays
+from pitchledger.llm.hash_arrays import RUNS, HashArrays, ask_shards, fit_one_worker
 from pitchledger.llm.words import CHUNK_BYTES, Words, mix, per_chunk, per_text, ramps, structs
 from pitchledger.operators.shaping import sums
+from pitchledger.operators.skew import Lookup
 from pitchledger.sources import storage
 
 # Each order gets at least one shard per this much text.
@@ -65,11 +68,10 @@ class KneserNey:
         folder = storage.qualified(spark, folder or storage.new_workspace(spark, "language-model"))
         if storage.list_names(spark, folder):
             raise FileExistsError(folder)
-        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         cores = spark.sparkContext.defaultParallelism
-        shard_bits = max(size // SHARD_BYTES, cores - 1).bit_length()
-        tables = [*_tables(folder, shard_bits, order), None]
-        tallies = [_count(docs, n, tables[n - 1], tables[n]) for n in range(order, 0, -1)][::-1]
+        shard_bits = max(_text_bytes(docs) // SHARD_BYTES, cores - 1).bit_length()
+        tables = _tables(folder, shard_bits, order)
+        tallies = [_count(docs, n, tables[n], tables.get(n + 1)) for n in reversed(tables)][::-1]
         note = {"shard_bits": shard_bits, "tallies": tallies}
         storage.write_note(spark, f"{folder}/model.json", note)
         return cls(folder, shard_bits, tallies)
@@ -100,25 +102,37 @@ class KneserNey:
         """
         tables = _tables(self.folder, self.shard_bits, len(self.tallies))
         kind = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
-        scored = per_text(lambda texts: self._score(_Tokens(texts), tables), kind)
-        perplexity = F.pow(10.0, -scored["score"] / scored["n_tokens"])
-        columns = {name: scored[name] for name in _SCORES}
-        return docs.withColumns(columns | {"perplexity": perplexity})
 
-    def _score(self, tokens: "_Tokens", tables: list[HashArrays]) -> pa.Array:
+        def score_chunk(texts: list[bytes]) -> pa.Array:
+            tokens = _Tokens(texts)
+            return self._score(tokens, (tables[n].look_up(tokens.keys(n)) for n in tables))
+
+        def score_block(block: pa.Table, tokens: _Tokens, found: Iterable[np.ndarray]) -> pa.Table:
+            return pa.table({"digest": block["digest"], "scored": self._score(tokens, found)})
+
+        if fit_one_worker(docs.sparkSession, list(tables.values())):
+            return docs.withColumns(_score_columns(per_text(score_chunk, kind)))
+        scores = _per_block(docs, tables, score_block, f"digest binary, scored struct<{kind}>")
+        rows, row = docs.select(F.struct("*").alias("row"), _digest()), F.col("row")
+        for name, value in _score_columns(F.col("scored")).items():
+            row = row.withField(name, value)
+        joined = Lookup.of(scores).join_onto(rows, ["digest"])
+        return joined.select(row.alias("row")).select("row.*")
+
+    def _score(self, tokens: "_Tokens", per_order: Iterable[np.ndarray]) -> pa.Array:
         unigrams = self.tallies[0]
         vocabulary = unigrams["kinds"] + 1
         rarer = [unigrams["ones"], unigrams["twos"]]
         total, followers = unigrams["total"], np.array([*rarer, unigrams["kinds"] - sum(rarer)])
         chances = np.full(len(tokens.depths), 1 / vocabulary)
-        for order, (table, tally) in enumerate(zip(tables, self.tallies), 1):
-            found, cuts = table.look_up(tokens.keys(order)), discounts(tally)
+        for order, (found, tally) in enumerate(zip(per_order, self.tallies), 1):
+            cuts = discounts(tally)
             own = found[_COUNT] - cuts[np.minimum(found[_COUNT], 3).astype(int)]
             blended = (own + cuts[1:] @ followers * chances) / np.maximum(total, 1)
             chances = np.where(total > 0, blended, chances)
             if order == 1:
                 seen = found[_OCCURRENCES].copy()
-            if order < len(tables):
+            if order < len(self.tallies):
                 total, followers = np.roll(found[_TOTAL], 1), np.roll(found[_FOLLOWERS], 1, axis=1)
 
         def per_row(values: np.ndarray) -> np.ndarray:
@@ -162,17 +176,58 @@ class _Tokens:
         return keys
 
 
-def _tables(folder: str, shard_bits: int, order: int) -> list[HashArrays]:
-    widths = [_WIDTH] * (order - 1) + [1]
-    return [HashArrays(f"{folder}/order-{n + 1}", shard_bits, widths[n]) for n in range(order)]
+def _tables(folder: str, shard_bits: int, order: int) -> dict[int, HashArrays]:
+    widths = enumerate([_WIDTH] * (order - 1) + [1], 1)
+    return {n: HashArrays(f"{folder}/order-{n}", shard_bits, width) for n, width in widths}
+
+
+def _text() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(_text(), 256)).alias("digest")
+
+
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _score_columns(scored: Column) -> dict[str, Column]:
+    perplexity = F.pow(10.0, -scored["score"] / scored["n_tokens"])
+    return {name: scored[name] for name in _SCORES} | {"perplexity": perplexity}
+
 
+def _per_block(
+    docs: DataFrame,
+    tables: dict[int, HashArrays],
+    compute: Callable[[pa.Table, _Tokens, Iterable[np.ndarray]], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``compute`` makes of blocks of distinct texts, their tokens and their counts per order.
 
-def _contributions(tokens: _Tokens, order: int, longer: HashArrays | None) -> list[np.ndarray]:
-    """What each token adds to the stored counts of the n-gram that ends in it."""
+    A block has ``text``, its ``digest`` and its number of ``copies``.
+    """
+
+    def keys_of(block: pa.Table) -> Iterable[np.ndarray]:
+        return map(_Tokens(block["text"].to_pylist()).keys, tables)
+
+    def finish(block: pa.Table, answers: list[pa.Table]) -> pa.Table:
+        tokens = _Tokens(block["text"].to_pylist())
+        found = (tables[n].read_answers(tokens.keys(n), part) for n, part in zip(tables, answers))
+        return compute(block, tokens, found)
+
+    number = F.pmod(F.xxhash64("digest"), F.lit(_text_bytes(docs) // CHUNK_BYTES + 1))
+    texts = docs.groupBy(_text().alias("text"), _digest()).agg(F.count("*").alias("copies"))
+    blocks = texts.withColumn("block", number)
+    return ask_shards(blocks, list(tables.values()), keys_of, finish, schema)
+
+
+def _contributions(tokens: _Tokens, order: int, found: np.ndarray | None) -> list[np.ndarray]:
+    """What each token adds to the counts of the n-gram that ends in it, given the next order's."""
     occurrences = (tokens.depths > 0).astype(float)
-    if longer is None:
+    if found is None:
         return [occurrences]
-    found = longer.look_up(tokens.keys(order + 1))
     shares = (tokens.depths >= order) / np.maximum(found[_OCCURRENCES], 1)
     # Nothing can come before the start mark, so an n-gram that has it keeps its plain count.
     counts = np.where(tokens.depths >= order, shares, occurrences)
@@ -186,12 +241,20 @@ def _count(
 ) -> dict[str, int]:
     """Write the table of one order, and return its tallies."""
 
-    def count_chunk(texts: list[bytes]) -> pa.RecordBatch:
-        tokens = _Tokens(texts)
+    def runs_of(tokens: _Tokens, columns: Iterable[np.ndarray]) -> pa.RecordBatch:
         whole = tokens.depths >= order - 1
-        columns = _contributions(tokens, order, longer)
         return table.runs(tokens.keys(order)[whole], [column[whole] for column in columns])
 
+    def count_chunk(texts: list[bytes]) -> pa.RecordBatch:
+        tokens = _Tokens(texts)
+        columns = _contributions(tokens, order, longer and longer.look_up(tokens.keys(order + 1)))
+        return runs_of(tokens, columns)
+
+    def count_block(block: pa.Table, tokens: _Tokens, found: Iterable[np.ndarray]) -> pa.Table:
+        copies = np.repeat(block["copies"].to_numpy(), np.diff(tokens.bounds))
+        columns = (column * copies for column in _contributions(tokens, order, *found))
+        return pa.table(runs_of(tokens, columns))
+
     def write_shard(key, runs):
         stored = table.write(key[0].as_py(), runs).T
         counts = stored[_COUNT]
@@ -200,11 +263,14 @@ def _count(
 
     spark = docs.sparkSession
     storage.make_folder(spark, table.folder)
+    if longer is None or fit_one_worker(spark, [longer]):
+        runs = per_chunk(docs, count_chunk, RUNS, 2 * CHUNK_BYTES)
+    else:
+        runs = _per_block(docs, {order + 1: longer}, count_block, RUNS)
     # An empty run for every shard, so that a missing file always means a damaged model.
     empty_runs = spark.range(2**table.shard_bits).selectExpr("int(id)", "0", "X''")
     tallies = (
-        per_chunk(docs, count_chunk, RUNS, 2 * CHUNK_BYTES)
-        .union(empty_runs)
+        runs.union(empty_runs)
         .repartitionById(2**table.shard_bits, "shard")
         .groupBy("shard")
         .applyInArrow(write_shard, ", ".join(f"{name} bigint" for name in _TALLIES))

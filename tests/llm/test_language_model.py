@@ -8,9 +8,18 @@ import pytest
 from pyarrow import fs
 
 from pitchledger.errors import ModelLoadError
+from pitchledger.llm import hash_arrays, language_model
 from pitchledger.llm.hash_arrays import HashArrays
 from pitchledger.llm.language_model import KneserNey
-from tests.llm.support import ODD_TEXTS, by_id, corpus, prose
+from tests.llm.support import ODD_TEXTS, by_id, corpus, plan_of, prose
+
+
+@pytest.fixture(params=["mapped whole", "asked by shard"])
+def either_size(request, monkeypatch):
+    """Run a test twice, the second time as if no model fitted one worker."""
+    if request.param == "asked by shard":
+        monkeypatch.setattr(hash_arrays, "MAX_MAPPED_BYTES", 0)
+        monkeypatch.setattr(language_model, "CHUNK_BYTES", 20_000)
 
 
 def tokens_of(text):
@@ -57,7 +66,7 @@ def textbook_model(texts, order):
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_textbook_model(spark, order):
+def test_scores_equal_the_textbook_model(spark, order, either_size):
     chance, words = random.Random(order), [*prose(0, 300), "end", "</s>", "START"]
     shares = [1 / rank**1.3 for rank in range(1, len(words) + 1)]
     texts = [" ".join(chance.choices(words, shares, k=chance.randrange(30))) for _ in range(300)]
@@ -86,7 +95,20 @@ def test_the_chances_of_all_texts_add_up_to_one(spark, tmp_path):
         KneserNey.fit(training, folder=folder)
 
 
-def test_a_model_of_nothing_scores_zero_and_a_missing_one_fails(spark, tmp_path):
+@pytest.mark.parametrize("limit", ["MAX_MAPPED_BYTES", "MAX_OPEN_SHARDS"])
+def test_a_model_beyond_a_limit_gives_the_same_rows(spark, monkeypatch, without_broadcasts, limit):
+    texts = [*ODD_TEXTS, *(" ".join(prose(n, 30)) for n in range(20)), *["a hot copy"] * 40]
+    docs = corpus(spark, [*enumerate(texts), (0, None), (None, "no id")])
+    model = KneserNey.fit(docs.where("doc_id % 2 = 0"))
+    mapped = model.score(docs)
+    monkeypatch.setattr(hash_arrays, limit, 1)
+    asked = model.score(docs)
+    assert "Join" in plan_of(asked) and "Join" not in plan_of(mapped)
+    assert asked.dtypes == mapped.dtypes
+    assert Counter(asked.collect()) == Counter(mapped.collect())
+
+
+def test_a_model_of_nothing_scores_zero_and_a_missing_one_fails(spark, tmp_path, either_size):
     model = KneserNey.fit(corpus(spark, []))
     assert by_id(model.score(corpus(spark, [(1, "a b"), (2, None)])), "score") == {1: 0, 2: 0}
     assert model.score(corpus(spark, [])).collect() == []
