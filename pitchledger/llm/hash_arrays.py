@@ -206,11 +206,12 @@ def ask_shards(
 
 def _bisect(stored: np.ndarray, wanted: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Binary searches in step, each in its own range, for the last value that is not too large."""
-    left = end - at
+    left, at = end - at, at.copy()
     for _ in range(int(left.max() - 1).bit_length()):
         half = left >> 1
         left -= half
-        at = at + half * (stored.take(at + half, mode="clip") <= wanted)
+        half *= stored.take(at + half, mode="clip") <= wanted
+        at += half
     return at
 
 
@@ -219,15 +220,18 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # Sorting numbers is several times faster than sorting indexes by them. So the indexes ride in
     # the low bits, and a stable sort mends the few keys that differ only there.
     low_bits = np.uint64(2 ** len(keys).bit_length() - 1)
-    tagged = np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64))
-    order = (tagged & low_bits).view(np.int64)
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    order = tagged.view(np.int64)
     ordered = keys.take(order)
     if (ordered[1:] < ordered[:-1]).any():
         mended = np.argsort(ordered, stable=True)
         order, ordered = order.take(mended), ordered.take(mended)
-    firsts, places = run_starts(ordered), np.empty(len(keys), np.intp)
-    places[order] = np.cumsum(firsts) - 1
-    return ordered[firsts], places
+    firsts, places = run_starts(ordered), np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(firsts, dtype=np.int32) - 1
+    return ordered.compress(firsts), places.astype(np.intp)
 
 
 def _summed(keys: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -239,7 +243,8 @@ def _summed(keys: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray
 def _packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Gaps between sorted keys are small, and with like bytes side by side they compress."""
     gaps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
-    return pa.compress(gaps.T.tobytes() + counts.tobytes(), "zstd", asbytes=True)
+    planes = np.ascontiguousarray(gaps.T)
+    return pa.compress(b"".join([planes, np.ascontiguousarray(counts)]), "zstd", asbytes=True)
 
 
 def _unpacked(run: bytes, entries: int, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 from pitchledger.errors import ModelLoadError
 from pitchledger.llm.examples import segment_sums
 from pitchledger.llm.hash_arrays import RUNS, HashArrays, ask_shards, fit_one_worker
-from pitchledger.llm.words import CHUNK_BYTES, Words, mix, per_chunk, per_text, ramps, structs
+from pitchledger.llm.words import (
+    CHUNK_BYTES,
+    Words,
+    mix,
+    per_chunk,
+    per_text,
+    ramps,
+    stretches,
+    structs,
+)
 from pitchledger.operators.shaping import sums
 from pitchledger.operators.skew import Lookup
 from pitchledger.sources import storage
@@ -123,17 +132,15 @@ class KneserNey:
         unigrams = self.tallies[0]
         vocabulary = unigrams["kinds"] + 1
         rarer = [unigrams["ones"], unigrams["twos"]]
-        total, followers = unigrams["total"], np.array([*rarer, unigrams["kinds"] - sum(rarer)])
+        nothing = np.array([0, unigrams["total"], *rarer, unigrams["kinds"] - sum(rarer)], float)
         chances = np.full(len(tokens.depths), 1 / vocabulary)
+        contexts = np.broadcast_to(nothing[:, None], (len(nothing), len(chances) - 1))
         for order, (found, tally) in enumerate(zip(per_order, self.tallies), 1):
-            cuts = discounts(tally)
-            own = found[_COUNT] - cuts[np.minimum(found[_COUNT], 3).astype(int)]
-            blended = (own + cuts[1:] @ followers * chances) / np.maximum(total, 1)
-            chances = np.where(total > 0, blended, chances)
+            # The first token is a start mark. Each other has the n-gram before it as its context.
+            _interpolate(chances[1:], found[_COUNT, 1:], contexts, discounts(tally))
+            contexts = found[:, :-1]
             if order == 1:
                 seen = found[_OCCURRENCES].copy()
-            if order < len(self.tallies):
-                total, followers = np.roll(found[_TOTAL], 1), np.roll(found[_FOLLOWERS], 1, axis=1)
 
         def per_row(values: np.ndarray) -> np.ndarray:
             return segment_sums(np.where(tokens.depths > 0, values, 0.0), tokens.bounds)
@@ -158,6 +165,18 @@ def discounts(tally: dict[str, int]) -> np.ndarray:
     return np.array([0, *counts / 2])
 
 
+def _interpolate(
+    chances: np.ndarray, counts: np.ndarray, contexts: np.ndarray, cuts: np.ndarray
+) -> None:
+    """Raise ``chances`` by one order, in place. After an unseen context they stay as they are."""
+    for part in stretches(len(chances)):
+        count, total = counts[part], contexts[_TOTAL, part]
+        own = count - cuts.take(np.minimum(count, 3).astype(int))
+        freed = sum(cut * kinds for cut, kinds in zip(cuts[1:], contexts[_FOLLOWERS, part]))
+        blended = (own + freed * chances[part]) / np.maximum(total, 1)
+        chances[part] = np.where(total > 0, blended, chances[part])
+
+
 class _Tokens:
     """Texts laid end to end, each between its two marks; ``depths`` count from the first mark."""
 
@@ -167,13 +186,16 @@ class _Tokens:
         self.depths = ramps(words.counts + 2)
         self.hashes = np.where(self.depths == 0, np.uint64(_START), np.uint64(_END))
         self.hashes[np.arange(len(words.rows)) + 2 * words.rows + 1] = words.hashes
+        self._keys = [self.hashes]
 
     def keys(self, order: int) -> np.ndarray:
         """A hash of the ``order`` tokens up to each one, or of as many as its text has by then."""
-        keys = self.hashes
-        for _ in range(order - 1):
-            keys = mix(np.roll(keys, 1)) * (self.depths > 0) + self.hashes
-        return keys
+        while len(self._keys) < order:
+            keys = mix(np.roll(self._keys[-1], 1))
+            keys[self.bounds[:-1]] = 0
+            keys += self.hashes
+            self._keys.append(keys)
+        return self._keys[order - 1]
 
 
 def _tables(folder: str, shard_bits: int, order: int) -> dict[int, HashArrays]:

@@ -22,6 +22,7 @@ SPACE = ord(" ")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_CACHED_VALUES = 2**14
 
 
 def folding(separators: Iterable[str]) -> bytes:
@@ -106,12 +107,19 @@ class Words:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the finaliser of SplitMix64."""
-    values = values ^ (values >> 30)
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> 27
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> 31
-    return values
+    given, mixed = values.ravel(), np.empty(values.size, np.uint64)
+    for stretch in stretches(values.size):
+        part = np.bitwise_xor(given[stretch], given[stretch] >> 30, out=mixed[stretch])
+        part *= np.uint64(0xBF58476D1CE4E5B9)
+        part ^= part >> 27
+        part *= np.uint64(0x94D049BB133111EB)
+        part ^= part >> 31
+    return mixed.reshape(values.shape)
+
+
+def stretches(count: int) -> Iterator[slice]:
+    """Cut a range into parts that stay in the processor's cache from one step to the next."""
+    return (slice(first, first + _CACHED_VALUES) for first in range(0, count, _CACHED_VALUES))
 
 
 def scale_down(hashes: np.ndarray, count: int) -> np.ndarray:
