@@ -5,6 +5,7 @@ than a window, so the copies of a fixture shrink to one per task before they are
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,20 @@ def season_matches(exports: DataFrame) -> DataFrame:
 
 
 def latest_export_lines(repaired_exports: DataFrame) -> DataFrame:
-    """:func:`season_matches` for exports that have already been repaired."""
-    return _latest(valid_rows(repaired_exports), ["exported_at", "line_id"]).drop("exported_at")
+    """:func:`season_matches` for repaired exports. One without a time counts as the earliest."""
+    # One number that orders like the pair. With a struct, Spark would sort instead of hashing.
+    recency = F.unix_micros("exported_at") * F.lit(Decimal(2**64)) + F.col("line_id")
+    lines = valid_rows(repaired_exports).withColumn(
+        "recency", F.coalesce(recency, F.col("line_id") - F.lit(Decimal(10**37)))
+    )
+    latest = (F.max_by(name, "recency").alias(name) for name in ("line_id", *SCORES))
+    return lines.groupBy(*FIXTURE).agg(*latest)
 
 
 def feed_matches(messages: DataFrame) -> DataFrame:
     """Per fixture, the valid message that was received last."""
-    return _latest(keyed_results(messages), ["received_at", "message_id"])
+    latest = F.max(F.struct("received_at", "message_id", *SCORES)).alias("latest")
+    return keyed_results(messages).groupBy(*FIXTURE).agg(latest).select(*FIXTURE, "latest.*")
 
 
 def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
@@ -83,8 +91,3 @@ def mentions(pairs: DataFrame) -> DataFrame:
 def _last_line() -> list[Column]:
     scores = (F.max_by(name, "line_id").alias(name) for name in SCORES)
     return [F.max("line_id").alias("line_id"), *scores]
-
-
-def _latest(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    latest = F.max(F.struct(*order, *SCORES)).alias("latest")
-    return rows.groupBy(*FIXTURE).agg(latest).select(*FIXTURE, "latest.*")

@@ -1,9 +1,14 @@
 """Reports on a few made-up rows whose right answers were worked out by hand."""
 
+from datetime import date
+
 import pytest
 
+from pitchledger.operators.matches import season_matches
 from pitchledger.plans.analytics import queries as analytics
+from pitchledger.plans.forecasts import queries as forecasts
 from pitchledger.plans.quality import queries as quality
+from pitchledger.sources.tables import read_table
 from tests.support import payload, rows_of, utc, write_tables
 from tests.test_cards import card
 
@@ -121,3 +126,40 @@ def test_the_match_between_level_teams_counts_before_goal_difference(spark, tmp_
         (3, "D", 2, 0, 0),
         (4, "C", 0, 0, -9),
     ]
+
+
+def test_the_latest_export_and_then_the_last_line_win_without_a_sort(spark, tmp_path):
+    early, late = utc("2025-10-01"), utc("2025-10-01").replace(microsecond=1)
+    versions = [(2**63 - 1, early, "1"), (-(2**63), late, "2"), (1 - 2**63, late, "3")]
+    lines = [
+        (line_id, 1, 1, time, None, "2025-09-01", "Alder", "Birch", goals, "0")
+        for line_id, time, goals in [*versions, (2**63 - 2, None, "4")]
+    ]
+    tables = write_tables(tmp_path, season_results=lines)
+    matches = season_matches(read_table(spark, tables, "season_results"))
+    assert rows_of(matches, "line_id", "home_goals") == [(1 - 2**63, 3)]
+    assert "SortAggregate" not in matches._jdf.queryExecution().executedPlan().toString()
+
+
+def test_requests_are_judged_by_the_week_in_which_they_were_made(spark, tmp_path):
+    # Alder has always won at home and Cedar has always lost, so that is what the model says.
+    known = [("Alder", "Birch", "2", "0"), ("Cedar", "Damson", "0", "2")] * 60
+    asked = [("01", "Alder", "Birch"), ("02", "Cedar", "Damson"), ("08", "Alder", "Birch")]
+    asked += [("09", "Cedar", "Damson"), ("09", "Birch", "Alder")]
+    played = [("03", "Alder", "Birch", 1, 0), ("03", "Cedar", "Damson", 0, 1)]
+    played += [("10", "Alder", "Birch", 1, 1), ("10", "Cedar", "Damson", 0, 3)]
+    tables = write_tables(
+        tmp_path,
+        match_history=[(n, 1, "2024-09-01", *match) for n, match in enumerate(known)],
+        prediction_requests=[
+            (n, utc(f"2025-09-{day}"), *pair) for n, (day, *pair) in enumerate(asked)
+        ],
+        match_messages=[
+            (n, 1, utc(f"2025-09-{day} 20:00:00"), payload(f"2025-09-{day}", *match))
+            for n, (day, *match) in enumerate(played)
+        ],
+    )
+    assert rows_of(forecasts.request_accuracy(spark, tables)) == [
+        (date(2025, 9, 1), 2, 2, 1.0),
+        (date(2025, 9, 8), 2, 2, 0.5),
+    ]

@@ -173,3 +173,10 @@ def test_a_local_sessions_scratch_folder_lies_in_the_one_that_spark_removes(spar
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: "")
     root = storage.shared_root(SimpleNamespace(conf={}, sparkContext=context))
     assert Path(root).parent == Path(SparkFiles.getRootDirectory())
+
+
+def test_the_size_of_a_folder_counts_the_files_at_every_depth(spark, tmp_path):
+    (tmp_path / "inner").mkdir()
+    (tmp_path / "a").write_bytes(b"123")
+    (tmp_path / "inner" / "b").write_bytes(b"4567")
+    assert storage.stored_bytes(spark, str(tmp_path)) == 7
