@@ -4,14 +4,17 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from pitchledger.models import selection
 from pitchledger.models.classifiers import ForestSettings
 from pitchledger.models.evaluation import evaluate
-from pitchledger.models.forest import OutcomeForest, TrainingSet
+from pitchledger.models.forest import OutcomeForest, TeamCategories, TrainingSet
 from pitchledger.plans.catalog import named_queries
-from tests.support import random_matches, rows_of, write_tables
+from pitchledger.sources.tables import literal_rows
+from tests.support import MATCHES, random_matches, rows_of, write_tables
 
 FOREST_QUERIES = (
     "model_backtest",
+    "model_tuning",
 )
 
 
@@ -67,3 +70,11 @@ def test_cells_hold_the_weight_of_every_match_and_teach_the_same(spark, calls):
     assert cells.count() == 30 * 7
     assert rows_of(cells.groupBy("label").sum("weight")) == [(0, 5000), (1, 5000), (2, 5000)]
     assert evaluate(model.predict(labelled)).accuracy == 1.0
+
+
+def test_tuning_encodes_the_training_and_the_validation_matches_once(spark, calls):
+    encodings = calls(TeamCategories, "encode")
+    grid = [ForestSettings(trees, 2) for trees in (1, 2, 3)]
+    _, trials = selection.tune(literal_rows(spark, random_matches(80, teams=5), MATCHES), grid)
+    assert rows_of(trials, F.col("train_rows") + F.col("validation_rows")) == [(80,)] * 3
+    assert len(encodings) == 2
