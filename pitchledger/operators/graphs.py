@@ -1,75 +1,10 @@
-"""Iterating over the graph that matches draw between teams."""
+"""The connected parts of the graph that matches draw between teams."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.skew import Lookup, with_group_totals
-from pitchledger.sources.storage import cached, materialize, materialize_measured
-
-LINKS_PER_SHARD = 100_000
-
-
-@dataclass(frozen=True)
-class Graph:
-    """Weighted links between numbered nodes, laid out for many steps of passing values along.
-
-    Attributes:
-        nodes: ``key``, its number ``node``, its count of link ``shards``, and the totals asked for.
-        links: ``node``, ``shard``, ``target`` and ``weight``, partitioned by the first two.
-    """
-
-    nodes: DataFrame
-    links: DataFrame
-
-    def exchange(self, state: DataFrame, sent: Column) -> DataFrame:
-        """Add ``received``: the sum over a node's incoming links of weight times the value sent.
-
-        ``state`` has one row per node, with ``node``, ``shards`` and numeric columns.
-        """
-        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-        outgoing = state.select("node", sent.alias("sent"), shard).hint("shuffle_hash")
-        arriving = self.links.join(outgoing, ["node", "shard"]).select(
-            F.col("target").alias("node"), (F.col("weight") * F.col("sent")).alias("received")
-        )
-        own = (F.max(name).alias(name) for name in state.columns if name != "node")
-        return (
-            state.withColumn("received", F.lit(0.0))
-            .unionByName(arriving, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*own, F.sum("received").alias("received"))
-        )
-
-
-@contextmanager
-def open_graph(
-    links: DataFrame, *totals: Column, links_per_shard: int = LINKS_PER_SHARD
-) -> Iterator[Graph]:
-    """Lay out links given as ``key``, ``target_key`` and ``weight``, one row per pair of keys.
-
-    Every target must also occur as a ``key``; a weight of 0 lists a node without linking it.
-    ``totals`` are aggregates over each node's rows. The links are shuffled once and stay in place
-    while the block runs. Those of a busy node are split into shards, and it sends to each shard.
-    """
-    links = materialize(links)
-    shards = F.ceil(F.count("*") / links_per_shard).cast("int").alias("shards")
-    per_key = links.groupBy("key").agg(shards, *totals)
-    nodes = materialize(per_key.withColumn("node", F.monotonically_increasing_id()))
-    targets = nodes.select(F.col("key").alias("target_key"), F.col("node").alias("target"))
-    shard = F.pmod(F.hash("target"), F.col("shards")).alias("shard")
-    numbered = (
-        links.where(F.col("weight") != 0)
-        .select("key", "target_key", "weight")
-        .join(nodes.select("key", "node", "shards"), "key")
-        .join(targets, "target_key")
-        .select("node", shard, "target", "weight")
-    )
-    partitions = max(links.rdd.getNumPartitions(), 1)
-    with cached(numbered.repartition(partitions, "node", "shard")) as laid_out:
-        yield Graph(nodes, laid_out)
+from pitchledger.sources.storage import materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

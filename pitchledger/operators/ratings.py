@@ -1,15 +1,26 @@
 """Measures of strength that come from the whole graph of who played whom."""
 
+from functools import partial
+
+import numpy as np
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.periods import season_year
-from pitchledger.operators.graphs import LINKS_PER_SHARD, Graph, connected_components, open_graph
-from pitchledger.operators.matches import appearances
+from pitchledger.operators.graphs import connected_components
+from pitchledger.operators.match_graph import (
+    MATCHES_PER_SHARD,
+    Arrays,
+    MatchGraph,
+    open_graph,
+    scoped,
+    unscoped,
+)
 from pitchledger.operators.shaping import sums
 from pitchledger.operators.skew import with_group_totals
 from pitchledger.schema import PAIR
-from pitchledger.sources.storage import iteration, materialize
+from pitchledger.sources.storage import materialize
 
 
 def pools(matches: DataFrame) -> DataFrame:
@@ -29,36 +40,33 @@ def win_rank(
     matches: DataFrame,
     steps: int = 20,
     damping: float = 0.85,
-    links_per_shard: int = LINKS_PER_SHARD,
+    links_per_shard: int = MATCHES_PER_SHARD,
 ) -> DataFrame:
     """PageRank over links from loser to winner, so that beating a strong team is worth more.
 
     A team that never lost has no links and shares its score among all teams. Scores add up to 1.
     """
-    margin = F.col("scored") - F.col("conceded")
-    links = (
-        appearances(matches)
-        .groupBy(F.col("team").alias("key"), F.col("opponent").alias("target_key"))
-        .agg(F.count_if(margin < 0).alias("weight"), F.count_if(margin > 0).alias("wins"))
-    )
-    totals = [*sums("wins"), F.sum("weight").alias("losses")]
-    with (
-        open_graph(links, *totals, links_per_shard=links_per_shard) as graph,
-        iteration() as advance,
-    ):
-        teams = max(graph.nodes.count(), 1)
-        state = graph.nodes.select("node", "shards", "losses", F.lit(1 / teams).alias("score"))
+
+    def passed_on(teams: Arrays) -> np.ndarray:
+        return damping * teams["score"] / np.maximum(teams["losses"], 1)
+
+    def to_winner(games: Arrays) -> tuple:
+        return games["home_goals"] > games["away_goals"], games["home_goals"] < games["away_goals"]
+
+    def scored_anew(even_share: float, teams: Arrays) -> Arrays:
+        return teams | {"score": teams.get("received", np.zeros(len(teams["wins"]))) + even_share}
+
+    totals = {"wins": np.greater, "losses": np.less}
+    with open_graph(matches, matches_per_shard=links_per_shard, **totals) as graph:
+        count = max(graph.teams.values().map(lambda teams: len(teams["wins"])).sum(), 1)
+        state = graph.teams.mapValues(partial(scored_anew, 1 / count))
         for _ in range(steps):
-            state, measured = advance(
-                graph.exchange(state, F.try_divide(damping * F.col("score"), "losses")),
-                passed=F.sum("received"),
-            )
+            state = graph.exchange(state, passed_on, to_winner)
+            passed = graph.advance(state, lambda teams: teams["received"].sum()).sum()
             # Whatever did not travel along a link is shared evenly.
-            even_share = (1 - (measured["passed"] or 0)) / teams
-            state = state.withColumn("score", F.col("received") + even_share).drop("received")
-    return graph.nodes.join(state.select("node", "score"), "node").select(
-        F.col("key").alias("team"), "wins", "losses", "score"
-    )
+            state = state.mapValues(partial(scored_anew, (1 - passed) / count))
+        ranked = graph.table(state, wins="bigint", losses="bigint", score="double")
+    return ranked.withColumnRenamed("key", "team")
 
 
 def schedule_adjusted(
@@ -66,7 +74,7 @@ def schedule_adjusted(
     average: float = 100.0,
     prior_matches: float = 5.0,
     tolerance: float = 1e-6,
-    links_per_shard: int = LINKS_PER_SHARD,
+    links_per_shard: int = MATCHES_PER_SHARD,
 ) -> DataFrame:
     """Per season, the ratings whose differences best explain the goal margins of all matches.
 
@@ -74,28 +82,16 @@ def schedule_adjusted(
     ``prior_matches`` times with an average side. Every rating is within ``tolerance`` of the exact
     solution. All seasons are solved together, as one graph that is spread over the cluster.
     """
-    links = (
-        appearances(matches)
-        .groupBy(season_year().alias("season_year"), "team", "opponent")
-        .agg(
-            F.count("*").alias("weight"),
-            F.sum(F.col("scored") - F.col("conceded")).alias("goal_difference"),
-        )
-        .select(
-            F.struct("season_year", "team").alias("key"),
-            F.struct("season_year", F.col("opponent").alias("team")).alias("target_key"),
-            "weight",
-            "goal_difference",
-        )
-    )
-    totals = [F.sum("weight").alias("played"), *sums("goal_difference")]
-    with open_graph(links, *totals, links_per_shard=links_per_shard) as graph:
-        offsets = _solve_ridge(graph, prior_matches, tolerance)
-    rating = (average + F.col("offset")).alias("rating")
-    return graph.nodes.join(offsets, "node").select("key.*", "played", "goal_difference", rating)
+    games = scoped(matches.withColumn("season_year", season_year()), "season_year")
+    totals = {"played": lambda scored, _: np.ones(len(scored)), "goal_difference": np.subtract}
+    with open_graph(games, matches_per_shard=links_per_shard, **totals) as graph:
+        solved = _solve_ridge(graph, prior_matches, tolerance)
+        teams = graph.table(solved, played="bigint", goal_difference="bigint", offset="double")
+    rated = teams.withColumn("rating", average + F.col("offset")).drop("offset")
+    return unscoped(rated, "season_year", "int")
 
 
-def _solve_ridge(graph: Graph, ridge: float, tolerance: float) -> DataFrame:
+def _solve_ridge(graph: MatchGraph, ridge: float, tolerance: float) -> RDD:
     """Solve ``(played + ridge) * offset - opponents' offsets = goal_difference`` for all nodes.
 
     Conjugate gradients with the diagonal as preconditioner, in the form of Chronopoulos and Gear,
@@ -103,40 +99,43 @@ def _solve_ridge(graph: Graph, ridge: float, tolerance: float) -> DataFrame:
     of its row by ``ridge``, so no offset is further from the solution than the greatest residual
     over ``ridge``: the stopping rule is a guarantee, not a guess.
     """
-    diagonal, residual = F.col("diagonal"), F.col("residual")
-    correction = residual / diagonal
-    # The matrix applied to the correction, once the neighbours' corrections have been received.
-    effect = residual - F.col("received")
-    state = graph.nodes.select(
-        "node",
-        "shards",
-        (F.col("played") + float(ridge)).alias("diagonal"),
-        F.col("goal_difference").cast("double").alias("residual"),
-        *(F.lit(0.0).alias(name) for name in ("offset", "direction", "direction_effect")),
-    )
+
+    def correction(teams: Arrays) -> np.ndarray:
+        return teams["residual"] / (teams["played"] + ridge)
+
+    def effect(teams: Arrays) -> np.ndarray:
+        """The matrix applied to the correction, once the opponents' have been received."""
+        return teams["residual"] - teams["received"]
+
+    def opened(teams: Arrays) -> Arrays:
+        zeros = np.zeros(len(teams["played"]))
+        at_rest = dict.fromkeys(("offset", "direction", "direction_effect"), zeros)
+        return teams | at_rest | {"residual": teams["goal_difference"]}
+
+    def moved(step: float, momentum: float, teams: Arrays) -> Arrays:
+        direction = correction(teams) + momentum * teams["direction"]
+        direction_effect = effect(teams) + momentum * teams["direction_effect"]
+        return teams | {
+            "offset": teams["offset"] + step * direction,
+            "residual": teams["residual"] - step * direction_effect,
+            "direction": direction,
+            "direction_effect": direction_effect,
+        }
+
+    state = graph.teams.mapValues(opened)
     last_norm, step = float("inf"), 1.0
-    with iteration() as advance:
-        while True:
-            state, measured = advance(
-                graph.exchange(state, correction),
-                worst=F.max(F.abs(residual)),
-                norm=F.sum(residual * correction),
-                curvature=F.sum(effect * correction),
-            )
-            if (measured["worst"] or 0) <= tolerance * ridge:
-                return state.select("node", "offset")
-            norm = measured["norm"]
-            momentum = norm / last_norm
-            step = norm / (measured["curvature"] - momentum * norm / step)
-            last_norm = norm
-
-            direction = correction + momentum * F.col("direction")
-            direction_effect = effect + momentum * F.col("direction_effect")
-            state = state.withColumns(
-                {
-                    "offset": F.col("offset") + step * direction,
-                    "residual": residual - step * direction_effect,
-                    "direction": direction,
-                    "direction_effect": direction_effect,
-                }
-            ).drop("received")
+    while True:
+        state = graph.exchange(state, correction)
+        worst, norms, curvatures = graph.advance(
+            state,
+            lambda teams: np.abs(teams["residual"]).max(),
+            lambda teams: (teams["residual"] * correction(teams)).sum(),
+            lambda teams: (effect(teams) * correction(teams)).sum(),
+        )
+        if worst.max(initial=0) <= tolerance * ridge:
+            return state
+        norm = norms.sum()
+        momentum = norm / last_norm
+        step = norm / (curvatures.sum() - momentum * norm / step)
+        last_norm = norm
+        state = state.mapValues(partial(moved, step, momentum))

@@ -8,9 +8,11 @@ from pitchledger.models import selection
 from pitchledger.models.classifiers import ForestSettings
 from pitchledger.models.evaluation import evaluate
 from pitchledger.models.forest import OutcomeForest, TeamCategories, TrainingSet
+from pitchledger.operators import match_graph, ratings
 from pitchledger.plans.catalog import named_queries
 from pitchledger.sources.tables import literal_rows
 from tests.support import MATCHES, random_matches, rows_of, write_tables
+from tests.test_ratings import assert_close, exact_ratings
 
 FOREST_QUERIES = (
     "model_backtest",
@@ -78,3 +80,16 @@ def test_tuning_encodes_the_training_and_the_validation_matches_once(spark, call
     _, trials = selection.tune(literal_rows(spark, random_matches(80, teams=5), MATCHES), grid)
     assert rows_of(trials, F.col("train_rows") + F.col("validation_rows")) == [(80,)] * 3
     assert len(encodings) == 2
+
+
+def test_more_steps_of_the_rating_solver_take_no_more_joins(spark, calls, monkeypatch):
+    monkeypatch.setattr(match_graph, "SEATS_PER_BLOCK", 10)
+    monkeypatch.setattr(match_graph, "MATCHES_PER_SHARD", 40)
+    games = [(*m[:3], f"1:{m[3]}", f"1:{m[4]}", *m[5:]) for m in random_matches(80, teams=5)]
+    matches = literal_rows(spark, games, MATCHES)
+    joins = calls(type(matches), "join")
+    ratings.schedule_adjusted(matches, tolerance=100)
+    for_one_step = len(joins)
+    rated = ratings.schedule_adjusted(matches, links_per_shard=15)
+    assert len(joins) == 2 * for_one_step
+    assert_close(rows_of(rated), exact_ratings(games), 1e-6)
