@@ -17,6 +17,7 @@ from tests.test_ratings import assert_close, exact_ratings
 FOREST_QUERIES = (
     "model_backtest",
     "model_tuning",
+    "serve_prediction_requests",
 )
 
 
