@@ -18,6 +18,7 @@ FOREST_QUERIES = (
     "model_backtest",
     "model_tuning",
     "serve_prediction_requests",
+    "model_refresh",
 )
 
 
