@@ -7,15 +7,16 @@ that pulls every strength toward 1. A defence above 1 concedes more than the ave
 import math
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchledger.errors import ModelLoadError
 from pitchledger.functions.validity import MAX_SCORE
-from pitchledger.operators.matches import appearances
-from pitchledger.operators.shaping import sums
-from pitchledger.operators.skew import Lookup, lookup_table
-from pitchledger.schema import PAIR, SCORES, SIDES
+from pitchledger.operators.match_graph import Arrays, MatchGraph, open_graph
+from pitchledger.operators.skew import lookup_table
+from pitchledger.schema import SCORES, SIDES
 from pitchledger.sources import storage
 from pitchledger.sources.files import read_parquet, write_parquet
 
@@ -39,34 +40,25 @@ class GoalsModel:
         against the same opponents, with ``prior_goals`` added to both. The turns go on until no
         strength is further from that than the share ``tolerance``.
         """
-        pairs, totals = storage.materialize_measured(
-            matches.groupBy(*PAIR).agg(F.count("*").alias("played"), *sums(*SCORES)),
-            **{name: F.zeroifnull(F.sum(name)) for name in ("played", *SCORES)},
-        )
-        # One extra 1-1 keeps both averages positive.
-        venue_goals = {s: (totals[f"{s}_goals"] + 1) / (totals["played"] + 1) for s in SIDES}
-
-        at_home = F.col("side") == "home"
-        average = F.when(at_home, venue_goals["home"]).otherwise(venue_goals["away"])
-        duels = appearances(pairs).withColumn("average_goals", F.col("played") * average)
-        duels = duels.select("team", "opponent", "scored", "average_goals")
-        mirrored = duels.toDF("opponent", "team", *duels.columns[2:])
-        start = duels.groupBy("team").agg(F.lit(1.0).alias("strength"), *sums("scored"))
-        attacks = defences = Lookup.of(start, typical=F.percentile("scored", 0.5, F.col("scored")))
-        # A league's attacks can all rise while its defences fall, and the more the goals outweigh
-        # the prior, the longer plain turns take to settle that. This is Young's best overshoot.
-        goals = attacks.measured["typical"] or 0
-        overshoot = 2 / (1 + math.sqrt(1 - (goals / (goals + prior_goals)) ** 2)) - 1
-        gap = math.inf
-        while gap > tolerance:
-            attacks = _improved(duels, attacks, defences, prior_goals, overshoot)
-            defences = _improved(mirrored, defences, attacks, prior_goals, overshoot)
-            gap = max(attacks.measured["gap"], defences.measured["gap"])
-        attack, defence = (
-            strengths.table.select("team", F.col("strength").alias(role))
-            for strengths, role in zip((attacks, defences), ROLES)
-        )
-        return cls(lookup_table(attack.join(defence, "team")), venue_goals)
+        totals = {"scored": lambda scored, _: scored, "conceded": lambda _, conceded: conceded}
+        with open_graph(matches, **totals) as graph:
+            venue_goals = _venue_goals(graph)
+            # A league's attacks can all rise while its defences fall, and the more the goals
+            # outweigh the prior, the longer plain turns take to settle that. This is Young's best
+            # overshoot.
+            typical = F.percentile("scored", 0.5, F.col("scored"))
+            goals = graph.table(graph.teams, scored="bigint").agg(typical).first()[0] or 0
+            overshoot = 2 / (1 + math.sqrt(1 - (goals / (goals + prior_goals)) ** 2)) - 1
+            state = graph.teams.mapValues(
+                lambda teams: teams | dict.fromkeys(ROLES, np.ones(len(teams["scored"])))
+            )
+            gaps = dict.fromkeys(ROLES, math.inf)
+            while max(gaps.values()) > tolerance:
+                for role in ROLES:
+                    state = _improved(graph, state, role, venue_goals, prior_goals, overshoot)
+                    gaps[role] = graph.advance(state, lambda teams: teams["gap"]).max(initial=0)
+            strengths = graph.table(state, **dict.fromkeys(ROLES, "double"))
+        return cls(lookup_table(strengths.withColumnRenamed("key", "team")), venue_goals)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``expected_home_goals`` and ``expected_away_goals``. Unseen teams are average."""
@@ -106,15 +98,36 @@ class GoalsModel:
         return cls(read_parquet(spark, f"{path}/strengths"), venue_goals)
 
 
+def _venue_goals(graph: MatchGraph) -> dict[str, float]:
+    def added_up(matches: Arrays) -> np.ndarray:
+        return np.array([len(matches["home"]), *(matches[name].sum() for name in SCORES)])
+
+    # One extra 1-1 keeps both averages positive.
+    played, *goals = (np.ones(3) + graph.shards.values().map(added_up).sum()).tolist()
+    return {side: scored / played for side, scored in zip(SIDES, goals)}
+
+
 def _improved(
-    duels: DataFrame, own: Lookup, faced: Lookup, prior_goals: float, overshoot: float
-) -> Lookup:
-    """Each ``team``'s next ``strength`` given its opponents', and the widest ``gap`` to close."""
-    opponents = faced.view(lambda table: table.select("team", "strength").toDF("opponent", "faced"))
-    expected = F.sum(F.col("average_goals") * F.col("faced"))
-    fitting = ((F.sum("scored") + prior_goals) / (expected + prior_goals)).alias("fitting")
-    fitted = opponents.join_onto(duels, ["opponent"]).groupBy("team").agg(fitting)
-    gap = F.log(F.col("fitting") / F.col("strength"))
-    further = F.col("fitting") * F.exp(overshoot * F.tanh(gap))
-    moved = own.join_onto(fitted, ["team"]).withColumns({"strength": further, "gap": gap})
-    return Lookup.of(moved.drop("fitting"), gap=F.zeroifnull(F.max(F.abs("gap"))))
+    graph: MatchGraph,
+    state: RDD,
+    role: str,
+    venue_goals: dict[str, float],
+    prior_goals: float,
+    overshoot: float,
+) -> RDD:
+    """Each team's next strength in a role given its opponents', and the widest ``gap`` to close."""
+    home, away = (venue_goals[side] for side in SIDES)
+    goals, faced, averages = {
+        "attack": ("scored", "defence", (home, away)),
+        "defence": ("conceded", "attack", (away, home)),
+    }[role]
+
+    def moved(teams: Arrays) -> Arrays:
+        fitting = (teams[goals] + prior_goals) / (teams["received"] + prior_goals)
+        # Without a prior, a team without goals has a strength of 0 and nothing to close.
+        ratio = np.divide(fitting, teams[role], out=np.ones(len(fitting)), where=fitting > 0)
+        gap = np.log(ratio)
+        further = fitting * np.exp(overshoot * np.tanh(gap))
+        return teams | {role: further, "gap": np.abs(gap).max()}
+
+    return graph.exchange(state, lambda teams: teams[faced], lambda _: averages).mapValues(moved)

@@ -8,6 +8,7 @@ from pitchledger.models import selection
 from pitchledger.models.classifiers import ForestSettings
 from pitchledger.models.evaluation import evaluate
 from pitchledger.models.forest import OutcomeForest, TeamCategories, TrainingSet
+from pitchledger.models.goals_model import GoalsModel
 from pitchledger.operators import match_graph, ratings
 from pitchledger.plans.catalog import named_queries
 from pitchledger.sources.tables import literal_rows
@@ -95,3 +96,12 @@ def test_more_steps_of_the_rating_solver_take_no_more_joins(spark, calls, monkey
     rated = ratings.schedule_adjusted(matches, links_per_shard=15)
     assert len(joins) == 2 * for_one_step
     assert_close(rows_of(rated), exact_ratings(games), 1e-6)
+
+
+def test_more_turns_of_the_goals_model_take_no_more_joins(spark, calls):
+    matches = literal_rows(spark, random_matches(80, teams=5), MATCHES)
+    joins = calls(type(matches), "join")
+    GoalsModel.fit(matches, tolerance=100)
+    for_one_turn = len(joins)
+    GoalsModel.fit(matches, tolerance=1e-2)
+    assert len(joins) == 2 * for_one_turn
