@@ -105,3 +105,10 @@ def test_more_turns_of_the_goals_model_take_no_more_joins(spark, calls):
     for_one_turn = len(joins)
     GoalsModel.fit(matches, tolerance=1e-2)
     assert len(joins) == 2 * for_one_turn
+
+
+def test_goal_strengths_do_not_depend_on_the_blocks(spark, monkeypatch):
+    matches = literal_rows(spark, random_matches(80, teams=9), MATCHES)
+    together = rows_of(GoalsModel.fit(matches, tolerance=1e-2).predict(matches))
+    monkeypatch.setattr(match_graph, "SEATS_PER_BLOCK", 3)
+    assert_close(rows_of(GoalsModel.fit(matches, tolerance=1e-2).predict(matches)), together, 1e-12)
