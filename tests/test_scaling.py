@@ -20,6 +20,7 @@ FOREST_QUERIES = (
     "model_tuning",
     "serve_prediction_requests",
     "model_refresh",
+    "season_points_projection",
 )
 
 
