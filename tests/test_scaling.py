@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from pitchledger.models import selection
 from pitchledger.models.classifiers import ForestSettings
+from pitchledger.models.encoding import look_up_sides
 from pitchledger.models.evaluation import evaluate
 from pitchledger.models.forest import OutcomeForest, TeamCategories, TrainingSet
 from pitchledger.models.goals_model import GoalsModel
-from pitchledger.operators import match_graph, ratings
+from pitchledger.operators import match_graph, ratings, skew
 from pitchledger.plans.catalog import named_queries
 from pitchledger.sources.tables import literal_rows
 from tests.support import MATCHES, random_matches, rows_of, write_tables
@@ -21,6 +22,7 @@ FOREST_QUERIES = (
     "serve_prediction_requests",
     "model_refresh",
     "season_points_projection",
+    "stream_score_matches",
 )
 
 
@@ -113,3 +115,20 @@ def test_goal_strengths_do_not_depend_on_the_blocks(spark, monkeypatch):
     together = rows_of(GoalsModel.fit(matches, tolerance=1e-2).predict(matches))
     monkeypatch.setattr(match_graph, "SEATS_PER_BLOCK", 3)
     assert_close(rows_of(GoalsModel.fit(matches, tolerance=1e-2).predict(matches)), together, 1e-12)
+
+
+def test_a_large_dictionary_computes_the_rows_once(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def name(number):
+        computed.add(1)
+        return str(number % 2)
+
+    pairs = spark.range(10).select(name("id").alias("home_team"), F.lit("0").alias("away_team"))
+    entries = [("home", "0", 7), ("away", "0", 8)]
+    dictionary = skew.Lookup.of(literal_rows(spark, entries, "side string, team string, n int"))
+    found = rows_of(look_up_sides(pairs, dictionary, "n"))
+    assert found == [("0", "0", 7, 8)] * 5 + [("1", "0", None, 8)] * 5
+    assert computed.value == 10
