@@ -1,6 +1,7 @@
 """Reducing a team's name to the part that survives careless typing."""
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,14 +30,17 @@ def without_remark(name: ColumnOrName) -> Column:
 def name_key(name: ColumnOrName) -> Column:
     """The name's words without case, accents, punctuation and club abbreviations.
 
-    ``'FC  Peña-Süd'`` gives ``'pena sud'``. Spark has no Unicode decomposition, so that one step
-    runs in Python: apply this to distinct names rather than to every match.
+    ``'FC  Peña-Süd'`` gives ``'pena sud'``. Spark has no Unicode decomposition, so this runs in
+    Python, once for each distinct name of an Arrow batch.
     """
 
-    @F.pandas_udf("string")
-    def decomposed_lower_case(names: pd.Series) -> pd.Series:
-        return names.astype("string").str.normalize("NFD").str.lower()
+    @F.arrow_udf("string")
+    def keys_of(names: pa.Array) -> pa.Array:
+        distinct = names.dictionary_encode()
+        folded = distinct.dictionary.to_pandas().astype("string").str.normalize("NFD").str.lower()
+        plain = pc.replace_substring_regex(pa.array(folded, pa.string()), r"\p{M}+", "")
+        spaced = pc.replace_substring_regex(plain, r"[^\p{L}\p{Nd}]+", " ").to_pylist()
+        keys = [" ".join(w for w in name.split() if w not in CLUB_WORDS) for name in spaced]
+        return pa.array(keys, pa.string()).take(distinct.indices)
 
-    plain = F.regexp_replace(decomposed_lower_case(name), r"\p{M}++", "")
-    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{Nd}]++"), 0)
-    return F.array_join(F.filter(words, lambda word: ~word.isin(*CLUB_WORDS)), " ")
+    return keys_of(name)

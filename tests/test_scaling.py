@@ -10,7 +10,7 @@ from pitchledger.models.encoding import look_up_sides
 from pitchledger.models.evaluation import evaluate
 from pitchledger.models.forest import OutcomeForest, TeamCategories, TrainingSet
 from pitchledger.models.goals_model import GoalsModel
-from pitchledger.operators import match_graph, ratings, skew
+from pitchledger.operators import identity, match_graph, ratings, skew
 from pitchledger.plans.catalog import named_queries
 from pitchledger.sources.tables import literal_rows
 from tests.support import MATCHES, random_matches, rows_of, write_tables
@@ -132,3 +132,14 @@ def test_a_large_dictionary_computes_the_rows_once(spark, monkeypatch):
     found = rows_of(look_up_sides(pairs, dictionary, "n"))
     assert found == [("0", "0", 7, 8)] * 5 + [("1", "0", None, 8)] * 5
     assert computed.value == 10
+
+
+def test_only_unusual_names_are_joined_to_their_clubs(spark, calls, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    games = random_matches(100, teams=10, days=5000)
+    games.append((*games[0][:3], games[0][3].upper(), *games[0][4:]))
+    joins = calls(skew.Lookup, "join_onto")
+    clubs = identity.resolve_clubs({"history": literal_rows(spark, games, MATCHES)})
+    assert rows_of(clubs.groupBy("resolution").count()) == [("canonical", 201), ("variant", 1)]
+    assert clubs.select("club_id").distinct().count() == 10
+    assert max(rows.count() for lookup, rows, *_ in joins if not lookup.is_small) <= 11
