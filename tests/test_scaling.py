@@ -24,6 +24,7 @@ FOREST_QUERIES = (
     "season_points_projection",
     "stream_score_matches",
     "predict_upcoming_fixtures",
+    "model_calibration",
 )
 
 
