@@ -26,6 +26,7 @@ FOREST_QUERIES = (
     "predict_upcoming_fixtures",
     "model_calibration",
     "train_outcome_model",
+    "request_accuracy",
 )
 
 
