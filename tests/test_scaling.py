@@ -28,6 +28,7 @@ FOREST_QUERIES = (
     "train_outcome_model",
     "request_accuracy",
     "predict_requested_matches",
+    "model_confusion_matrix",
 )
 
 
