@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchledger.functions.outcomes import PROBABILITIES, label_caption, outcome_counts
+from pitchledger.functions.outcomes import OUTCOME_COUNTS, PROBABILITIES, label_caption
 from pitchledger.models.classifiers import classify
-from pitchledger.models.forest import CATEGORY_COLUMNS, OutcomeForest
+from pitchledger.models.forest import CATEGORY_COLUMNS, OutcomeForest, tally
 from pitchledger.operators.matches import mentions
-from pitchledger.schema import PAIR, SIDES
+from pitchledger.operators.shaping import sums
+from pitchledger.schema import SIDES
 from pitchledger.sources.tables import literal_rows
 
 
@@ -54,11 +55,15 @@ def team_report(model: OutcomeForest, labelled: DataFrame) -> DataFrame:
     """
     schema = "home_team string, away_team string, label double"
     strangers = literal_rows(labelled.sparkSession, [(None, None, None)], schema)
-    scored = mentions(model.predict(labelled.select(*PAIR, "label").union(strangers)))
+    # Each pair is put to the trees once, however often it met.
+    scored = mentions(model.predict(tally(labelled).union(tally(strangers))))
+    played = sum(map(F.col, OUTCOME_COUNTS))
+    weight = F.greatest(played, F.lit(1))
+    means = ((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in PROBABILITIES)
     home, away = map(F.col, CATEGORY_COLUMNS)
     category = F.when(F.col("side") == "home", home).otherwise(away).alias("category")
     return (
-        scored.where(F.col("team").isNotNull() | F.col("label").isNull())
+        scored.where(F.col("team").isNotNull() | (played == 0))
         .groupBy("side", "team", category)
-        .agg(*outcome_counts(), *(F.avg(name).alias(name) for name in PROBABILITIES))
+        .agg(*sums(*OUTCOME_COUNTS), *means)
     )

@@ -4,9 +4,9 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from pitchledger.models import selection
+from pitchledger.models import explanations, selection
 from pitchledger.models.classifiers import ForestSettings
-from pitchledger.models.encoding import look_up_sides
+from pitchledger.models.encoding import look_up_sides, with_label
 from pitchledger.models.evaluation import evaluate
 from pitchledger.models.forest import OutcomeForest, TeamCategories, TrainingSet
 from pitchledger.models.goals_model import GoalsModel
@@ -29,6 +29,7 @@ FOREST_QUERIES = (
     "request_accuracy",
     "predict_requested_matches",
     "model_confusion_matrix",
+    "outcome_model_by_team",
 )
 
 
@@ -149,3 +150,13 @@ def test_only_unusual_names_are_joined_to_their_clubs(spark, calls, monkeypatch)
     assert rows_of(clubs.groupBy("resolution").count()) == [("canonical", 201), ("variant", 1)]
     assert clubs.select("club_id").distinct().count() == 10
     assert max(rows.count() for lookup, rows, *_ in joins if not lookup.is_small) <= 11
+
+
+def test_the_team_report_asks_about_each_pair_once(spark, calls):
+    labelled = with_label(literal_rows(spark, random_matches(200, teams=3), MATCHES))
+    model = OutcomeForest.fit(TrainingSet.of(labelled), ForestSettings(num_trees=2))
+    expected = rows_of(model.predict(labelled).groupBy("home_team").avg("p_home"))
+    asked = calls(OutcomeForest, "predict")
+    hosts = explanations.team_report(model, labelled).where("side = 'home' AND team IS NOT NULL")
+    assert_close(rows_of(hosts, "team", "p_home"), expected, 1e-12)
+    assert [pairs.count() for _, pairs in asked] == [3 * 2 + 1]
