@@ -30,6 +30,7 @@ FOREST_QUERIES = (
     "predict_requested_matches",
     "model_confusion_matrix",
     "outcome_model_by_team",
+    "prediction_explanations",
 )
 
 
