@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.operators.spellings import KEYED_FIXTURE, with_name_keys
-from pitchledger.schema import PAIR, SCORES
-from pitchledger.sources.storage import materialize
+from pitchledger.schema import FIXTURE, PAIR, SCORES
 
-_REPORT = ("source", *PAIR, *SCORES)
+_REPORT = (*PAIR, *SCORES)
 
 
 def collect_votes(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,19 +19,22 @@ def collect_votes(sources: Mapping[str, DataFrame]) -> DataFrame:
     numbers that is greatest for the latest report.
     """
     reports = (
-        rows.withColumns({"trust": F.lit(-rank), "source": F.lit(name)}).select(
-            "competition_id", "match_date", "trust", "recency", *_REPORT
-        )
-        for rank, (name, rows) in enumerate(sources.items())
-    )
-    return (
-        with_name_keys(materialize(reduce(DataFrame.union, reports)))
-        .groupBy(*KEYED_FIXTURE, "trust")
-        .agg(F.max_by(F.struct("trust", *_REPORT), "recency").alias("vote"))
-        .groupBy(*KEYED_FIXTURE)
-        .agg(F.collect_list("vote").alias("votes"))
+        rows.select(*FIXTURE, *SCORES, "recency", F.lit(rank).alias("rank"))
+        for rank, rows in enumerate(sources.values())
     )
 
+    def vote(rank: int, source: str) -> Column:
+        recency = F.when(F.col("rank") == rank, F.col("recency"))
+        latest = F.max_by(F.struct(*_REPORT), recency)
+        voter = F.lit(-rank).alias("trust"), F.lit(source).alias("source")
+        report = (latest[name].alias(name) for name in _REPORT)
+        return F.when(latest.isNotNull(), F.struct(*voter, *report))
+
+    # One aggregate takes all sources' votes, so that a report is shuffled once.
+    votes = F.array_compact(F.array(*(vote(*voter) for voter in enumerate(sources))))
+    keyed = with_name_keys(reduce(DataFrame.union, reports))
+    return keyed.groupBy(*KEYED_FIXTURE).agg(votes.alias("votes"))
+
 
 def settle_votes(voted: DataFrame) -> DataFrame:
     """The score with the most votes, as its most trusted voter reports it; trust breaks ties."""

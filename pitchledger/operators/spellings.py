@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from pitchledger.functions.names import name_key
 from pitchledger.operators.matches import mentions
+from pitchledger.operators.shaping import computed_once
 from pitchledger.operators.similarity import close_texts
-from pitchledger.operators.skew import Lookup, join_lookup
+from pitchledger.operators.skew import join_lookup
 from pitchledger.schema import SIDES
 from pitchledger.sources.storage import materialize
 
@@ -16,12 +17,11 @@ KEYED_FIXTURE = ("competition_id", "match_date", "home_key", "away_key")
 
 def with_name_keys(rows: DataFrame) -> DataFrame:
     """Add ``home_key`` and ``away_key``. A name of which nothing remains is its own key."""
-    key = F.coalesce(F.nullif(name_key("team"), F.lit("")), "team").alias("key")
-    keys = Lookup.of(mentions(rows).select("team").distinct().select("team", key))
-    for side in SIDES:
-        of_side = keys.view(lambda table: table.toDF(f"{side}_team", f"{side}_key"))
-        rows = of_side.join_onto(rows, [f"{side}_team"], "left")
-    return rows
+
+    def key(team: str) -> Column:
+        return F.coalesce(F.nullif(name_key(team), F.lit("")), team)
+
+    return computed_once(rows, **{f"{side}_key": key(f"{side}_team") for side in SIDES})
 
 
 def count_mentions(pairs: DataFrame) -> DataFrame:

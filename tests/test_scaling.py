@@ -10,7 +10,7 @@ from pitchledger.models.encoding import look_up_sides, with_label
 from pitchledger.models.evaluation import evaluate
 from pitchledger.models.forest import OutcomeForest, TeamCategories, TrainingSet
 from pitchledger.models.goals_model import GoalsModel
-from pitchledger.operators import identity, match_graph, ratings, skew
+from pitchledger.operators import consolidation, identity, match_graph, ratings, skew
 from pitchledger.plans.catalog import named_queries
 from pitchledger.sources.tables import literal_rows
 from tests.support import MATCHES, random_matches, rows_of, write_tables
@@ -161,3 +161,13 @@ def test_the_team_report_asks_about_each_pair_once(spark, calls):
     hosts = explanations.team_report(model, labelled).where("side = 'home' AND team IS NOT NULL")
     assert_close(rows_of(hosts, "team", "p_home"), expected, 1e-12)
     assert [pairs.count() for _, pairs in asked] == [3 * 2 + 1]
+
+
+def test_votes_are_collected_in_one_shuffle(spark, capsys):
+    reports = literal_rows(spark, random_matches(20, teams=5), MATCHES)
+    reports = reports.withColumn("recency", F.array("line_id"))
+    voted = consolidation.collect_votes({"exports": reports, "feed": reports})
+    voted.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    settled = consolidation.settle_votes(voted)
+    assert set(rows_of(settled, "source", "n_sources", "n_agreeing")) == {("exports", 2, 2)}
