@@ -1,5 +1,6 @@
 """League tables, final and month by month."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,12 +10,18 @@ from pitchledger.functions import ColumnOrName
 from pitchledger.functions.outcomes import points
 from pitchledger.functions.periods import season_year
 from pitchledger.operators.matches import appearances
-from pitchledger.operators.skew import Lookup, lookup_table, with_shared_places
+from pitchledger.operators.skew import Lookup, lookup_table, per_group, with_shared_places
 from pitchledger.schema import LEAGUE_SEASON, PAIR, SCORES, SIDES
-from pitchledger.sources.storage import materialize
+from pitchledger.sources.storage import materialize, materialize_measured
 
 TIE_BREAKERS = ("points", "goal_difference", "goals_for")
 
+# For monthly tables, in which one match can list two teams in twelve months each.
+MATCHES_PER_TASK = 100_000
+
+_RUNNING = ("played", *TIE_BREAKERS)
+_MONTHLY_TABLE = (*LEAGUE_SEASON, "month_start")
+
 
 def team_records(matches: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Each team's matches, outcomes, goals and points, at both venues, within each ``by`` group."""
@@ -71,33 +78,57 @@ def monthly_tables(matches: DataFrame) -> DataFrame:
 
     A team is listed from its first match of the season on, also in months in which it was idle.
     """
-    measures = ("played", *TIE_BREAKERS)
     periods = {"season_year": season_year(), "month": F.trunc("match_date", "month")}
-    records = team_records(matches.withColumns(periods), [*LEAGUE_SEASON, "month"])
-    records = materialize(records.select(*LEAGUE_SEASON, "month", "team", *measures))
-    # The lists collected here and the windows over a team hold at most one season's twelve months.
-    calendars = lookup_table(
-        records.select(*LEAGUE_SEASON, "month")
-        .distinct()
-        .groupBy(*LEAGUE_SEASON)
-        .agg(F.collect_list("month").alias("calendar"))
+    games, measured = materialize_measured(
+        matches.withColumns(periods).select(*LEAGUE_SEASON, "month", *PAIR, *SCORES),
+        matches=F.count("*"),
     )
+    # Spark would size the tasks by their shuffled bytes, unaware of the rows that these become.
+    cores = matches.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(measured["matches"] / MATCHES_PER_TASK), cores)
+
+    def season_by_season(ordinary: DataFrame) -> DataFrame:
+        records = _monthly_records(ordinary.repartition(tasks, *LEAGUE_SEASON))
+        calendar = F.collect_set("month").over(Window.partitionBy(*LEAGUE_SEASON))
+        running = _in_every_month(_to_date(records).withColumn("calendar", calendar))
+        best_first = Window.partitionBy(*_MONTHLY_TABLE).orderBy(*map(F.desc, TIE_BREAKERS))
+        return _with_places_gained(running.withColumn("place", F.rank().over(best_first)))
+
+    def team_by_team(large: DataFrame) -> DataFrame:
+        records = materialize(_monthly_records(large))
+        months = records.select(*LEAGUE_SEASON, "month").distinct().groupBy(*LEAGUE_SEASON)
+        calendars = lookup_table(months.agg(F.collect_list("month").alias("calendar")))
+        running = _in_every_month(_to_date(records).join(calendars, list(LEAGUE_SEASON)))
+        return _with_places_gained(with_shared_places(running, _MONTHLY_TABLE, TIE_BREAKERS))
+
+    return per_group(
+        games, LEAGUE_SEASON, season_by_season, team_by_team, MATCHES_PER_TASK, stored=True
+    )
+
 
-    # A team's running totals stand from a month in which it played until the next such month.
+def _monthly_records(games: DataFrame) -> DataFrame:
+    month = [*LEAGUE_SEASON, "month"]
+    return team_records(games, month).select(*month, "team", *_RUNNING)
+
+
+def _to_date(records: DataFrame) -> DataFrame:
+    """A team's running totals, which stand from a month in which it played ``until`` the next."""
     active_months = Window.partitionBy(*LEAGUE_SEASON, "team").orderBy("month")
-    to_date = {measure: F.sum(measure).over(active_months) for measure in measures}
+    to_date = {measure: F.sum(measure).over(active_months) for measure in _RUNNING}
+    return records.withColumns({**to_date, "until": F.lead("month").over(active_months)})
+
+
+def _in_every_month(totals: DataFrame) -> DataFrame:
+    """Repeat totals for each month of their season's ``calendar`` in which they stand."""
     shown, until = F.col("month_start"), F.col("until")
-    table = [*LEAGUE_SEASON, "month_start"]
-    running = (
-        records.withColumns({**to_date, "until": F.lead("month").over(active_months)})
-        .join(calendars, list(LEAGUE_SEASON))
-        .withColumn("month_start", F.explode("calendar"))
+    return (
+        totals.withColumn("month_start", F.explode("calendar"))
         .where((shown >= F.col("month")) & (until.isNull() | (shown < until)))
-        .select(*table, "team", *measures)
+        .select(*_MONTHLY_TABLE, "team", *_RUNNING)
     )
+
+
+def _with_places_gained(tables: DataFrame) -> DataFrame:
     month_by_month = Window.partitionBy(*LEAGUE_SEASON, "team").orderBy("month_start")
-    return (
-        with_shared_places(running, table, TIE_BREAKERS)
-        .withColumn("places_gained", F.lag("place").over(month_by_month) - F.col("place"))
-        .drop("goals_for")
-    )
+    gained = F.lag("place").over(month_by_month) - F.col("place")
+    return tables.withColumn("places_gained", gained).drop("goals_for")

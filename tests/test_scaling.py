@@ -10,7 +10,7 @@ from pitchledger.models.encoding import look_up_sides, with_label
 from pitchledger.models.evaluation import evaluate
 from pitchledger.models.forest import OutcomeForest, TeamCategories, TrainingSet
 from pitchledger.models.goals_model import GoalsModel
-from pitchledger.operators import consolidation, identity, match_graph, ratings, skew
+from pitchledger.operators import consolidation, identity, match_graph, ratings, skew, standings
 from pitchledger.plans.catalog import named_queries
 from pitchledger.sources.tables import literal_rows
 from tests.support import MATCHES, random_matches, rows_of, write_tables
@@ -171,3 +171,13 @@ def test_votes_are_collected_in_one_shuffle(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
     settled = consolidation.settle_votes(voted)
     assert set(rows_of(settled, "source", "n_sources", "n_agreeing")) == {("exports", 2, 2)}
+
+
+def test_monthly_tables_take_more_tasks_for_more_matches(spark, monkeypatch):
+    games = random_matches(300, teams=6, competitions=20) + random_matches(60, teams=9, seed=2)
+    matches = literal_rows(spark, games, MATCHES)
+    whole = rows_of(standings.monthly_tables(matches))
+    monkeypatch.setattr(standings, "MATCHES_PER_TASK", 20)
+    split = standings.monthly_tables(matches)
+    assert rows_of(split) == whole
+    assert split.rdd.getNumPartitions() >= len(games) / 20
