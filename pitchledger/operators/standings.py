@@ -55,15 +55,16 @@ def head_to_head_tables(matches: DataFrame) -> DataFrame:
     themselves, ``tie_points`` and ``tie_goal_difference``, and only then by all their goals.
     """
     team = [*LEAGUE_SEASON, "team"]
-    games = materialize(
-        matches.select("competition_id", season_year().alias("season_year"), *PAIR, *SCORES)
-    )
+    games = matches.select("competition_id", season_year().alias("season_year"), *PAIR, *SCORES)
+    # With each table's matches side by side, its records are added up before they are shuffled.
+    games = materialize(games.orderBy(*LEAGUE_SEASON, *PAIR))
     table = Lookup.of(team_records(games, LEAGUE_SEASON).select(*team, "played", *TIE_BREAKERS))
     records = table.table
     for side in SIDES:
         key = [*LEAGUE_SEASON, f"{side}_team"]
         totals = table.view(lambda rows: rows.select(*team, "points").toDF(*key, f"{side}_points"))
-        games = totals.join_onto(games, key)
+        played = records.select(*team, "played").toDF(*key, "count")
+        games = totals.join_onto(games, key, counts=played)
     among_level = team_records(games.where("home_points = away_points"), LEAGUE_SEASON)
 
     ties = {f"tie_{name}": F.col(name) for name in ("points", "goal_difference")}

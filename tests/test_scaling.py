@@ -204,3 +204,12 @@ def test_a_longer_batch_of_pages_takes_no_more_python_objects(monkeypatch):
             tracemalloc.stop()
 
     assert 2 * peak_for(200) > peak_for(1000)
+
+
+def test_head_to_head_tables_do_not_count_the_matches_again(spark, calls, monkeypatch):
+    matches = literal_rows(spark, random_matches(100, teams=8, competitions=2), MATCHES)
+    broadcast = rows_of(standings.head_to_head_tables(matches))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    counts = calls(type(matches.groupBy()), "count")
+    assert rows_of(standings.head_to_head_tables(matches)) == broadcast
+    assert not counts
