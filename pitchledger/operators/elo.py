@@ -10,24 +10,21 @@ within some ten to twenty passes however many slices there are.
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from pitchledger.operators.skew import MAX_GROUP_ROWS, Lookup, per_group, with_positions
-from pitchledger.schema import FIXTURE
-from pitchledger.sources.storage import materialize, materialize_measured
-from pitchledger.sources.tables import literal_rows
-
-_SLICE = ("competition_id", "slice")
-_OPENINGS = "competition_id bigint, slice bigint, team string, opening double"
-_REPLAYED = f"{_OPENINGS}, closing double, peak double, carry double, played bigint"
+from pyspark.sql import DataFrame
+
+from pitchledger.operators.match_graph import Arrays, open_graph, scoped, unscoped
+from pitchledger.operators.skew import MAX_GROUP_ROWS, per_group
+from pitchledger.schema import FIXTURE, SCORES, SIDES
+from pitchledger.sources.storage import materialize
+
+_ORDER = ("match_date", "line_id")
+_RATED = "competition_id bigint, team string, played bigint, rating double, peak_rating double"
 # Gaps below this are floating-point noise.
 _SETTLED = 1e-10
-# A correction is carried this many of a team's slices ahead per pass. It affects only the speed.
-_LOOK_BACK = 64
 
 
 @dataclass(frozen=True)
@@ -46,96 +43,87 @@ def elo(
 
     No task holds more than ``slice_rows`` matches at a time.
     """
-    no_openings = literal_rows(matches.sparkSession, [], _OPENINGS)
-
-    def in_one_slice(ordinary: DataFrame) -> DataFrame:
-        return _replay(ordinary.withColumn("slice", F.lit(0).cast("bigint")), no_openings, rules)
-
-    def in_many_slices(large: DataFrame) -> DataFrame:
-        numbered = with_positions(large, ["competition_id", "match_date", "line_id"])
-        sliced = numbered.withColumn("slice", F.floor(F.col("position") / slice_rows))
-        return _settle(materialize(sliced.drop("position")), no_openings, rules)
-
-    home_share = (F.signum(F.col("home_goals") - F.col("away_goals")) + 1) / 2
-    games = matches.select(*FIXTURE, "line_id", home_share.alias("home_share"))
-    replayed = per_group(games, ["competition_id"], in_one_slice, in_many_slices, slice_rows)
-    return replayed.groupBy("competition_id", "team").agg(
-        F.sum("played").alias("played"),
-        F.max_by("closing", "slice").alias("rating"),
-        F.max("peak").alias("peak_rating"),
-    )
-
-
-def _settle(games: DataFrame, openings: DataFrame, rules: EloRules) -> DataFrame:
-    """Replay slices until each team opens every slice with the rating it closed the last."""
-    career = Window.partitionBy("competition_id", "team").orderBy("slice")
-    gap = F.lag("closing", default=rules.start).over(career) - F.col("opening")
-    link = F.struct(gap.alias("gap"), F.lag("carry", default=0.0).over(career).alias("carry"))
-    # Moving an opening rating moves that slice's closing rating by ``carry`` times as much, so an
-    # opening is off by its own gap plus what is left of the earlier ones.
-    correction = F.aggregate(
-        F.collect_list("link").over(career.rowsBetween(-_LOOK_BACK, Window.currentRow)),
-        F.lit(0.0),
-        lambda earlier, step: step["gap"] + step["carry"] * earlier,
+    return per_group(
+        materialize(matches.select(*FIXTURE, "line_id", *SCORES)),
+        ["competition_id"],
+        lambda ordinary: _in_one_slice(ordinary, rules),
+        lambda large: _in_many_slices(large, rules, slice_rows),
+        slice_rows,
+        stored=True,
     )
-    replayed = _replay(games, openings, rules)
-    columns = replayed.columns
-    while True:
-        judged, measured = materialize_measured(
-            replayed.withColumn("link", link).withColumn("correction", correction),
-            widest_gap=F.max(F.abs("link.gap")),
-        )
-        if measured["widest_gap"] <= _SETTLED:
-            return judged.select(columns)
-        # A gap that is too wide shows in its own correction or in the one before.
-        moving = judged.where(F.abs("correction") > _SETTLED / 4)
-        unsettled = Lookup.of(moving.select(*_SLICE).distinct())
-        corrected = (F.col("opening") + F.col("correction")).alias("opening")
-        openings = unsettled.join_onto(judged, _SLICE, "left_semi").select(
-            *(F.col(key).alias(key) for key in _SLICE), "team", corrected
-        )
-        replayed = _replay(unsettled.join_onto(games, _SLICE, "left_semi"), openings, rules)
-        replayed = replayed.union(unsettled.join_onto(judged, _SLICE, "left_anti").select(columns))
 
 
-def _replay(games: DataFrame, openings: DataFrame, rules: EloRules) -> DataFrame:
-    """Play each slice's matches in order; a team without an opening rating is at the start."""
-    start, k_factor, scale = float(rules.start), rules.k_factor, rules.scale
-    slope = k_factor * math.log(10) / scale
-
-    def replay_slice(key, matches, known):
-        matches = matches.sort_by([("match_date", "ascending"), ("line_id", "ascending")])
-        counts = pc.value_counts(
-            pa.chunked_array(matches["home_team"].chunks + matches["away_team"].chunks)
-        )
-        teams = counts.field("values")
-        opening = pc.take(known["opening"], pc.index_in(teams, known["team"])).fill_null(start)
-        rating, peak, carry = opening.to_pylist(), opening.to_pylist(), [1.0] * len(teams)
-        homes, aways = (pc.index_in(matches[side], teams) for side in ("home_team", "away_team"))
-        shares = matches["home_share"]
-        for home, away, share in zip(*(c.to_numpy().tolist() for c in (homes, aways, shares))):
-            expected = 1 / (1 + 10 ** ((rating[away] - rating[home]) / scale))
-            gain = k_factor * (share - expected)
-            kept = 1 - slope * expected * (1 - expected)
-            rating[home] += gain
-            rating[away] -= gain
-            carry[home] *= kept
-            carry[away] *= kept
-            riser = home if gain > 0 else away
-            if rating[riser] > peak[riser]:
-                peak[riser] = rating[riser]
+def _in_one_slice(games: DataFrame, rules: EloRules) -> DataFrame:
+    def rate(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in _ORDER])
+        names = pa.concat_arrays(rows["home_team"].chunks + rows["away_team"].chunks)
+        names = names.dictionary_encode()
+        teams, seats = names.dictionary, names.indices.to_numpy()
+        matches = dict(zip(SIDES, np.split(seats, 2))) | {s: rows[s].to_numpy() for s in SCORES}
+        rating, peak, _ = _replay(matches, np.full(len(teams), float(rules.start)), rules)
         return pa.table(
             {
                 "competition_id": pa.repeat(key[0], len(teams)),
-                "slice": pa.repeat(key[1], len(teams)),
                 "team": teams,
-                "opening": opening,
-                "closing": rating,
-                "peak": peak,
-                "carry": carry,
-                "played": counts.field("counts"),
+                "played": np.bincount(seats),
+                "rating": rating,
+                "peak_rating": peak,
             }
         )
 
-    slices = games.groupBy(*_SLICE).cogroup(openings.groupBy(*_SLICE))
-    return slices.applyInArrow(replay_slice, _REPLAYED)
+    return games.groupBy("competition_id").applyInArrow(rate, _RATED)
+
+
+def _in_many_slices(games: DataFrame, rules: EloRules, slice_rows: int) -> DataFrame:
+    """Replay slices until each team opens every slice with the rating it closed the last."""
+    start = float(rules.start)
+
+    def corrected(teams: Arrays, replayed: np.ndarray) -> Arrays:
+        (closing, peak, carry), tried = replayed.T, teams["opening"]
+        rating, peak_rating, estimate = np.full((3, len(teams["played"])), start)
+        opening, gaps = np.empty((2, len(tried)))
+        for bounds in pairwise([*teams["starts"], len(tried)]):
+            seats = slice(*bounds)
+            team = teams["seats"][seats]
+            gaps[seats], opening[seats] = rating[team] - tried[seats], estimate[team]
+            rating[team] = closing[seats]
+            peak_rating[team] = np.maximum(peak_rating[team], peak[seats])
+            # Moving an opening rating moves that slice's closing rating by ``carry`` times as much.
+            estimate[team] = closing[seats] + carry[seats] * (opening[seats] - tried[seats])
+        gap = np.abs(gaps).max()
+        return {"opening": opening, "rating": rating, "peak_rating": peak_rating, "gap": gap}
+
+    games, order = scoped(games, "competition_id"), ["competition_id", *_ORDER]
+    with open_graph(games, order, slice_rows, played=lambda goals, _: np.ones(len(goals))) as graph:
+        state = graph.teams.mapValues(lambda t: t | {"opening": np.full(len(t["seats"]), start)})
+        gap = math.inf
+        while gap > _SETTLED:
+            state = graph.visit(
+                state,
+                lambda teams: teams["opening"],
+                lambda matches, opening: _replay(matches, opening, rules).T,
+                corrected,
+            )
+            gap = graph.advance(state, lambda teams: teams["gap"]).max()
+        rated = graph.table(state, played="bigint", rating="double", peak_rating="double")
+    return unscoped(rated, "competition_id", "bigint")
+
+
+def _replay(matches: Arrays, opening: np.ndarray, rules: EloRules) -> np.ndarray:
+    """Play matches in order; return the teams' closing ratings, peaks and ``carry``."""
+    k_factor, scale = rules.k_factor, rules.scale
+    slope = k_factor * math.log(10) / scale
+    rating, peak, carry = opening.tolist(), opening.tolist(), [1.0] * len(opening)
+    shares = (np.sign(matches["home_goals"] - matches["away_goals"]) + 1) / 2
+    for home, away, share in zip(*(c.tolist() for c in (matches["home"], matches["away"], shares))):
+        expected = 1 / (1 + 10 ** ((rating[away] - rating[home]) / scale))
+        gain = k_factor * (share - expected)
+        kept = 1 - slope * expected * (1 - expected)
+        rating[home] += gain
+        rating[away] -= gain
+        carry[home] *= kept
+        carry[away] *= kept
+        riser = home if gain > 0 else away
+        if rating[riser] > peak[riser]:
+            peak[riser] = rating[riser]
+    return np.array([rating, peak, carry])

@@ -15,10 +15,11 @@ from pitchledger.models.evaluation import evaluate
 from pitchledger.models.forest import OutcomeForest, TeamCategories, TrainingSet
 from pitchledger.models.goals_model import GoalsModel
 from pitchledger.operators import consolidation, identity, match_graph, ratings, skew, standings
+from pitchledger.operators.elo import elo
 from pitchledger.plans.catalog import named_queries
 from pitchledger.sources.tables import literal_rows
 from tests.support import MATCHES, random_matches, rows_of, write_tables
-from tests.test_ratings import assert_close, exact_ratings
+from tests.test_ratings import assert_close, exact_ratings, sequential_elo
 
 FOREST_QUERIES = (
     "model_backtest",
@@ -213,3 +214,15 @@ def test_head_to_head_tables_do_not_count_the_matches_again(spark, calls, monkey
     counts = calls(type(matches.groupBy()), "count")
     assert rows_of(standings.head_to_head_tables(matches)) == broadcast
     assert not counts
+
+
+def test_more_passes_of_elo_store_no_more_tables(spark, calls, monkeypatch):
+    monkeypatch.setattr(match_graph, "SEATS_PER_BLOCK", 20)
+    games = random_matches(120, teams=8)
+    matches = literal_rows(spark, games, MATCHES)
+    stored = calls(type(matches), "checkpoint")
+    elo(matches, slice_rows=100)
+    for_two_slices = len(stored)
+    rated = elo(matches, slice_rows=20)
+    assert len(stored) == 2 * for_two_slices
+    assert_close(rows_of(rated), sequential_elo(games), 1e-8)
