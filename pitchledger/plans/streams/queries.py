@@ -7,6 +7,7 @@ deliveries, and are stopped and resumed from their checkpoint after each, as a s
 import math
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,10 @@ from pitchledger.functions.periods import utc_month
 from pitchledger.jobs.end_to_end import run_live_path
 from pitchledger.jobs.totals import backfill_totals, compact_totals, replay, run_totals
 from pitchledger.models.encoding import with_label
-from pitchledger.models.forest import OutcomeForest, TrainingSet
+from pitchledger.models.forest import OutcomeForest, TrainingSet, tally_update
 from pitchledger.models.registry import ModelRegistry
-from pitchledger.operators.matches import overlay
 from pitchledger.plans.inputs import read_history_matches, read_season_matches
-from pitchledger.schema import SIDES
+from pitchledger.schema import PAIR, SIDES
 from pitchledger.session import concurrently
 from pitchledger.sources.channels import MessageFolder
 from pitchledger.sources.deliveries import Deliveries
@@ -182,17 +182,20 @@ def serve_prediction_requests(
     """Answer requests through a change of model, logging each once with the version that did."""
     run, requests = _new_run(spark), read_table(spark, tables, "prediction_requests")
     registry = ModelRegistry(spark, run.output("models"))
-    history = materialize(read_history_matches(spark, tables))
+    sources = concurrently(
+        spark,
+        lambda: read_history_matches(spark, tables, by=PAIR),
+        lambda: materialize(read_season_matches(spark, tables)),
+    )
+    before = F.col("match_date") < change_at.date()
+    history, season = (with_label(matches.where(before)) for matches in sources)
 
-    def fitted(matches: DataFrame) -> tuple[OutcomeForest, dict]:
-        training = TrainingSet.of(with_label(matches.where(F.col("match_date") < change_at.date())))
+    def fitted(tallies: DataFrame) -> tuple[OutcomeForest, dict]:
+        training = TrainingSet.of_tallies(tallies)
         return OutcomeForest.fit(training), {"train_rows": training.rows}
 
-    versions = concurrently(
-        spark,
-        lambda: fitted(history),
-        lambda: fitted(overlay(history, read_season_matches(spark, tables))),
-    )
+    fits = (partial(fitted, tallies) for tallies in tally_update(history, season))
+    versions = concurrently(spark, *fits)
     # After the change the whole table is sent, and with it every request that was answered before.
     arrivals = requests.where(F.col("requested_at") < change_at), requests
     for version, arrived in zip(versions, arrivals):
