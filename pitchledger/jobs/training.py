@@ -10,10 +10,9 @@ from pitchledger.functions.outcomes import PROBABILITIES, label_caption
 from pitchledger.models.classifiers import ForestSettings
 from pitchledger.models.encoding import with_label
 from pitchledger.models.evaluation import accuracy, evaluate
-from pitchledger.models.forest import CATEGORY_COLUMNS, OutcomeForest, TrainingSet
+from pitchledger.models.forest import CATEGORY_COLUMNS, OutcomeForest, TrainingSet, tally_update
 from pitchledger.models.registry import ModelRegistry, load_model
 from pitchledger.operators.exports import repair
-from pitchledger.operators.matches import overlay
 from pitchledger.schema import PAIR, SCORES
 from pitchledger.session import concurrently
 from pitchledger.sources.files import CsvInput, read_parquet, require_columns
@@ -94,29 +93,28 @@ def refresh(
     """
     spark = history.sparkSession
     registry = ModelRegistry(spark, registry_path)
-    history, season = concurrently(spark, lambda: materialize(history), lambda: materialize(season))
+    season = materialize(season)
     before = F.col("match_date") < test_from
     test = with_label(season.where(~before))
+    known, updated = tally_update(*(with_label(rows.where(before)) for rows in (history, season)))
 
     def judged(model: OutcomeForest, train_rows: int) -> tuple[OutcomeForest, dict]:
         tested = evaluate(model.predict(test))
         facts = {"train_rows": train_rows, "test_rows": tested.rows, "accuracy": tested.accuracy}
         return model, facts
 
-    def fitted(matches: DataFrame) -> tuple[OutcomeForest, dict]:
-        training = TrainingSet.of(with_label(matches.where(before)))
+    def fitted(tallies: DataFrame) -> tuple[OutcomeForest, dict]:
+        training = TrainingSet.of_tallies(tallies)
         return judged(OutcomeForest.fit(training, settings), training.rows)
 
     def judge_incumbent() -> dict:
         if (version := registry.version_in_service()) is not None:
             return judged(registry.load_in_service(), registry.describe(version)["train_rows"])[1]
-        model, facts = fitted(history)
+        model, facts = fitted(known)
         registry.put_in_service(registry.add(model, facts))
         return facts
 
-    old, (candidate, new) = concurrently(
-        spark, judge_incumbent, lambda: fitted(overlay(history, season))
-    )
+    old, (candidate, new) = concurrently(spark, judge_incumbent, lambda: fitted(updated))
     version = registry.add(candidate, new)
     if better := bool(new["test_rows"]) and new["accuracy"] > old["accuracy"]:
         registry.put_in_service(version)

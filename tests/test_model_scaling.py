@@ -21,6 +21,7 @@ LINES = [(*match[:2], *map(str, match[2:])) for match in GAMES]
 
 COUNTING_QUERIES = (
     "serve_prediction_requests",
+    "model_refresh",
 )
 
 
