@@ -22,6 +22,7 @@ from pitchledger.schema import PAIR, SCORES, SIDES
 from pitchledger.sources.storage import materialize, materialize_measured
 
 MATCHES_PER_SHARD = 500_000
+SHARD_ORDER = ("competition_id", *PAIR)
 
 # A seat is one team in one shard.
 SEATS_PER_BLOCK = 250_000
@@ -141,7 +142,7 @@ def open_graph(
     The default ``order`` keeps each competition together. Each of the ``totals`` is a function of
     the goals scored and conceded, which is added up over each team's matches.
     """
-    order = order or [name for name in ("competition_id", *PAIR) if name in matches.columns]
+    order = order or [name for name in SHARD_ORDER if name in matches.columns]
     shards, measured = materialize_measured(
         _shards(matches.orderBy(*order), matches_per_shard, totals),
         matches=F.zeroifnull(F.sum("matches")),

@@ -91,3 +91,10 @@ def test_updated_tallies_are_those_of_the_overlaid_matches(spark):
     for tallies, matches in zip(tally_update(older, newer, weight), (older, overlay(older, newer))):
         expected = tally(matches, weight=weight)
         assert rows_of(tallies.groupBy(*PAIR).sum(*expected.columns[2:])) == rows_of(expected)
+
+
+def test_matches_reach_the_goals_model_in_one_shuffle(spark, tables, stored, plan_of):
+    forecasts = named_queries()["expected_goals_model"](spark, tables)
+    (sharding,) = (plan for plan in map(plan_of, stored) if "FileScan" in plan)
+    assert "MapInArrow" in sharding and sharding.count("Exchange") == 1
+    assert forecasts.count() == len({game[1:5] for game in GAMES if game[2] >= date(2023, 8, 1)})
