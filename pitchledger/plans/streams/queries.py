@@ -169,7 +169,7 @@ def stream_request_outcomes(spark: SparkSession, tables: str) -> DataFrame:
 def stream_score_matches(spark: SparkSession, tables: str) -> DataFrame:
     """Apply a saved outcome model to results as they arrive, and track how often it is right."""
     run = _new_run(spark)
-    training = TrainingSet.of(with_label(read_history_matches(spark, tables)))
+    training = TrainingSet.of(with_label(read_history_matches(spark, tables, by=PAIR)))
     OutcomeForest.fit(training).save(run.output("model"))
     model = OutcomeForest.load(spark, run.output("model"))
     await_all(scoring.start_scoring(_archive(tables).stream(spark), model, run))

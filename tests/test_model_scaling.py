@@ -3,11 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from pitchledger.models.classifiers import ForestSettings
+from pitchledger.models import answer_grid
+from pitchledger.models.classifiers import ForestSettings, classify
 from pitchledger.models.encoding import with_label
-from pitchledger.models.forest import OutcomeForest, tally, tally_update
+from pitchledger.models.forest import CATEGORY_COLUMNS, OutcomeForest, TrainingSet, tally, tally_update
 from pitchledger.operators import skew
 from pitchledger.operators.matches import history_matches, overlay
 from pitchledger.plans.catalog import named_queries
@@ -23,6 +25,10 @@ COUNTING_QUERIES = (
     "serve_prediction_requests",
     "model_refresh",
     "season_points_projection",
+    "stream_score_matches",
+)
+SCORING_QUERIES = (
+    "stream_score_matches",
 )
 
 
@@ -99,3 +105,32 @@ def test_matches_reach_the_goals_model_in_one_shuffle(spark, tables, stored, pla
     (sharding,) = (plan for plan in map(plan_of, stored) if "FileScan" in plan)
     assert "MapInArrow" in sharding and sharding.count("Exchange") == 1
     assert forecasts.count() == len({game[1:5] for game in GAMES if game[2] >= date(2023, 8, 1)})
+
+
+@pytest.mark.parametrize("name", SCORING_QUERIES)
+def test_a_large_model_puts_only_its_cells_to_the_trees(
+    spark, tables, small_forests, monkeypatch, name
+):
+    transform, asked = PipelineModel.transform, []
+
+    def recorded(pipeline, rows):
+        asked.append(rows.columns)
+        return transform(pipeline, rows)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(PipelineModel, "transform", recorded)
+    assert rows_of(named_queries()[name](spark, tables))
+    assert asked == [["_cell", *CATEGORY_COLUMNS]]
+
+
+@pytest.mark.parametrize("kept", ["true", "away_team = 'Team 00'", "label = 0"])
+def test_the_grid_gives_exactly_the_answers_of_the_trees(spark, monkeypatch, kept):
+    labelled = with_label(literal_rows(spark, GAMES, MATCHES)).where(kept)
+    model = OutcomeForest.fit(TrainingSet.of(labelled), ForestSettings(num_trees=10))
+    known = model.categories.dictionary.table.select("category")
+    every = spark.range(-1, known.agg(F.max("category")).first()[0] + 2)
+    pairs = every.crossJoin(known).union(known.crossJoin(every)).toDF(*CATEGORY_COLUMNS)
+    grid = answer_grid.AnswerGrid.of(spark, model.pipeline, CATEGORY_COLUMNS)
+    assert rows_of(grid.classify(pairs)) == rows_of(classify(model.pipeline, pairs))
+    monkeypatch.setattr(answer_grid, "MAX_CELLS", 3)
+    assert answer_grid.AnswerGrid.of(spark, model.pipeline, CATEGORY_COLUMNS) is None
