@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchledger.models import answer_grid
 from pitchledger.models.classifiers import ForestSettings, classify
-from pitchledger.models.encoding import with_label
+from pitchledger.models.encoding import look_up_sides, with_label
 from pitchledger.models.forest import CATEGORY_COLUMNS, OutcomeForest, TrainingSet, tally, tally_update
 from pitchledger.operators import skew
 from pitchledger.operators.matches import history_matches, overlay
@@ -29,6 +29,7 @@ COUNTING_QUERIES = (
 )
 SCORING_QUERIES = (
     "stream_score_matches",
+    "predict_upcoming_fixtures",
 )
 
 
@@ -134,3 +135,17 @@ def test_the_grid_gives_exactly_the_answers_of_the_trees(spark, monkeypatch, kep
     assert rows_of(grid.classify(pairs)) == rows_of(classify(model.pipeline, pairs))
     monkeypatch.setattr(answer_grid, "MAX_CELLS", 3)
     assert answer_grid.AnswerGrid.of(spark, model.pipeline, CATEGORY_COLUMNS) is None
+
+
+@pytest.mark.parametrize("room, join", [(1000, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_rows_are_sorted_only_if_a_part_of_the_dictionary_is_too_large_to_hash(
+    spark, many_partitions, monkeypatch, plan_of, room, join
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "MAX_HASHED_BYTES", room)
+    pairs = literal_rows(spark, [("a", "a"), ("b", None)], "home_team string, away_team string")
+    entries = [("home", "a", 7), ("away", "a", 8)]
+    dictionary = skew.Lookup.of(literal_rows(spark, entries, "side string, team string, n int"))
+    found = look_up_sides(pairs, dictionary, "n")
+    assert plan_of(found).count(join) == 2
+    assert rows_of(found) == [("a", "a", 7, 8), ("b", None, None, None)]
