@@ -89,7 +89,7 @@ def settle(events: DataFrame, within: timedelta = SETTLE_WITHIN) -> DataFrame:
         "id_left": F.bitwise_not("id"),
     }
     looked_ahead = with_previous(
-        events.distinct().withColumns(backward),
+        storage.materialize(events.distinct()).withColumns(backward),
         keys=PAIR,
         order=list(backward),
         value=F.when(~is_request, F.struct("id", "at", "result")),

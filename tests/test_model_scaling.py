@@ -15,6 +15,7 @@ from pitchledger.operators.matches import history_matches, overlay
 from pitchledger.plans.catalog import named_queries
 from pitchledger.schema import PAIR
 from pitchledger.sources.tables import literal_rows
+from pitchledger.streaming.settlement import settle
 from tests.awkward_tables import awkward_rows
 from tests.support import MATCHES, random_matches, rows_of, table, write_tables
 
@@ -33,6 +34,7 @@ SCORING_QUERIES = (
     "predict_upcoming_fixtures",
     "model_calibration",
     "train_outcome_model",
+    "request_accuracy",
 )
 
 
@@ -152,3 +154,18 @@ def test_rows_are_sorted_only_if_a_part_of_the_dictionary_is_too_large_to_hash(
     found = look_up_sides(pairs, dictionary, "n")
     assert plan_of(found).count(join) == 2
     assert rows_of(found) == [("a", "a", 7, 8), ("b", None, None, None)]
+
+
+def test_settling_computes_each_event_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def result(number):
+        computed.add(1)
+        return "draw" if number % 2 else None
+
+    teams = {name: F.lit(name) for name in PAIR}
+    facts = {"at": F.timestamp_seconds("id"), "result": result("id")}
+    settled = settle(spark.range(6).withColumns(teams | facts))
+    assert rows_of(settled, "request_id", "message_id") == [(0, 1), (2, 3), (4, 5)]
+    assert computed.value == 6
