@@ -35,6 +35,7 @@ SCORING_QUERIES = (
     "model_calibration",
     "train_outcome_model",
     "request_accuracy",
+    "predict_requested_matches",
 )
 
 
@@ -169,3 +170,10 @@ def test_settling_computes_each_event_once(spark):
     settled = settle(spark.range(6).withColumns(teams | facts))
     assert rows_of(settled, "request_id", "message_id") == [(0, 1), (2, 3), (4, 5)]
     assert computed.value == 6
+
+
+def test_encoded_matches_are_stored_only_on_request(spark, stored):
+    training = TrainingSet.of(with_label(literal_rows(spark, GAMES, MATCHES)))
+    assert not any("home_category" in rows.columns for rows in stored)
+    assert rows_of(training.stored().matches) == rows_of(training.matches)
+    assert "home_category" in stored[-1].columns
