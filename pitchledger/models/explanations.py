@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchledger.functions.outcomes import OUTCOME_COUNTS, PROBABILITIES, label_caption
-from pitchledger.models.classifiers import classify
 from pitchledger.models.forest import CATEGORY_COLUMNS, OutcomeForest, tally
 from pitchledger.operators.matches import mentions
 from pitchledger.operators.shaping import sums
@@ -25,9 +24,9 @@ def explain(model: OutcomeForest, pairs: DataFrame) -> DataFrame:
     for name, hidden in what_ifs.items():
         unknown = {f"{side}_category": model.categories.unseen(side) for side in hidden}
         asked = encoded.select(F.struct("*").alias("row"), *CATEGORY_COLUMNS).withColumns(unknown)
-        answered = classify(model.pipeline, asked)
+        answered = model.classify(asked)
         encoded = answered.select("row.*", F.array(*PROBABILITIES).alias(name))
-    scored = classify(model.pipeline, encoded)
+    scored = model.classify(encoded)
 
     def of_prediction(probabilities: Column | str) -> Column:
         return F.get(probabilities, F.col("prediction").cast("int"))
