@@ -180,3 +180,24 @@ def test_encoded_matches_are_stored_only_on_request(spark, stored):
     assert not any("home_category" in rows.columns for rows in stored)
     assert rows_of(training.stored().matches) == rows_of(training.matches)
     assert "home_category" in stored[-1].columns
+
+
+@pytest.mark.parametrize("name", ["model_confusion_matrix", "model_calibration"])
+def test_a_large_model_scores_the_season_without_storing_it_again(
+    spark, tables, small_forests, stored, monkeypatch, name
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    assert rows_of(named_queries()[name](spark, tables))
+    assert [rows.columns for rows in stored].count([*PAIR, "label"]) == 1
+
+
+@pytest.mark.parametrize("home, away", [("a", "b"), (None, "b"), ("a", None), (None, None)])
+def test_names_are_ordered_without_being_grouped_again(spark, stored, plan_of, home, away):
+    matches = [("a", "b", 0.0), (home, away, 2.0), (home, away, 2.0)]
+    schema = "home_team string, away_team string, label double"
+    training = TrainingSet.of(literal_rows(spark, matches, schema))
+    names = training.categories.dictionary.table.join(training.names, ["side", "category"])
+    nameless = [("away", 0 if away else 2), ("home", 0 if home else 2)]
+    assert rows_of(names.where("team IS NULL"), "side", "weight") == nameless
+    (ordering,) = (plan_of(rows) for rows in stored if "scale" in rows.columns)
+    assert ordering.count("Exchange") == 1
