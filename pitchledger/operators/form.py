@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pitchledger.functions.outcomes import points, score_label
 from pitchledger.operators.matches import appearances
 from pitchledger.operators.skew import join_lookup, per_group, top_rows
-from pitchledger.schema import SIDES
+from pitchledger.schema import PAIR, SCORES, SIDES
+from pitchledger.sources.storage import materialize
 
 _MATCH = ("line_id", "match_date", "label")
 
@@ -71,6 +72,8 @@ def look_back(
         formed = join_lookup(games, days.select(*team_day, *figures), team_day)
         return formed.select(*_MATCH, "side", *figures)
 
+    # Stored, since measuring the careers would otherwise repeat every shuffle behind the matches.
+    matches = materialize(matches.select("line_id", "match_date", *SCORES, *PAIR))
     games = appearances(matches.withColumn("label", score_label())).select(
         *_MATCH, "side", "team", *(value.alias(name) for name, value in measures.items())
     )
@@ -79,4 +82,5 @@ def look_back(
         for side in SIDES
         for name in figures
     )
-    return per_group(games, ["team"], whole_careers, day_by_day).groupBy(*_MATCH).agg(*by_side)
+    forms = per_group(games, ["team"], whole_careers, day_by_day, stored=True)
+    return forms.groupBy(*_MATCH).agg(*by_side)

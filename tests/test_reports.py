@@ -4,12 +4,13 @@ from datetime import date
 
 import pytest
 
+from pitchledger.operators.form import recent_form
 from pitchledger.operators.matches import season_matches
 from pitchledger.plans.analytics import queries as analytics
 from pitchledger.plans.forecasts import queries as forecasts
 from pitchledger.plans.quality import queries as quality
-from pitchledger.sources.tables import read_table
-from tests.support import payload, rows_of, utc, write_tables
+from pitchledger.sources.tables import literal_rows, read_table
+from tests.support import MATCHES, payload, rows_of, utc, write_tables
 from tests.test_cards import card
 
 
@@ -162,3 +163,25 @@ def test_requests_are_judged_by_the_week_in_which_they_were_made(spark, tmp_path
         (date(2025, 9, 1), 2, 2, 1.0),
         (date(2025, 9, 8), 2, 2, 0.5),
     ]
+
+
+def test_form_takes_matches_with_gaps_and_repeated_ids(spark):
+    # Faulty rows, made up for the test.
+    games = [
+        (1, 0, date(2024, 9, 1), "Alder", "Birch", 2, 0),
+        (1, 0, date(2024, 9, 2), "Alder", "Cedar", 0, 0),
+        (2, 0, date(2024, 9, 3), "Birch", None, 1, 3),
+        (3, None, date(2024, 9, 4), None, "Alder", None, 1),
+        (4, 0, date(2024, 9, 5), "Alder", "Birch", 1, 0),
+        (4, 0, date(2024, 9, 5), "Alder", "Birch", 1, 0),
+        (None, 0, date(2024, 9, 6), "Cedar", "Birch", 0, 1),
+    ]
+    assert rows_of(recent_form(literal_rows(spark, games, MATCHES))) == [
+        (None, 2.0, 1, 1, 0, 4, 4, 0, -6, 1),
+        (1, 0.0, 0, 0, 0, None, 0, 0, 0, None),
+        (1, 1.0, 1, 3, 2, 1, 0, 0, 0, None),
+        (2, 2.0, 1, 0, -2, 2, 0, 0, 0, None),
+        (3, 1.0, 1, 3, 2, 1, 2, 4, 2, 2),
+        (4, 0.0, 3, 4, 2, 1, 2, 0, -4, 2),
+    ]
+    assert rows_of(recent_form(literal_rows(spark, [], MATCHES))) == []

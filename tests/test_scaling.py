@@ -16,6 +16,7 @@ from pitchledger.models.forest import OutcomeForest, TeamCategories, TrainingSet
 from pitchledger.models.goals_model import GoalsModel
 from pitchledger.operators import consolidation, identity, match_graph, ratings, skew, standings
 from pitchledger.operators.elo import elo
+from pitchledger.operators.form import recent_form
 from pitchledger.plans.catalog import named_queries
 from pitchledger.sources.tables import literal_rows
 from tests.support import MATCHES, random_matches, rows_of, write_tables
@@ -56,6 +57,20 @@ def calls(monkeypatch):
     return record
 
 
+@pytest.fixture
+def counted_matches(spark):
+    """300 matches of one season, and a counter that goes up whenever one of them is computed."""
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_line_id):
+        computed.add(1)
+        return True
+
+    matches = literal_rows(spark, random_matches(300, teams=80, days=300), MATCHES)
+    return matches.where(counted("line_id")), computed
+
+
 @pytest.fixture(scope="module")
 def history_tables(tmp_path_factory):
     lines = [(*match[:2], *map(str, match[2:])) for match in random_matches(600, teams=12)]
@@ -178,6 +193,12 @@ def test_votes_are_collected_in_one_shuffle(spark, capsys):
     assert set(rows_of(settled, "source", "n_sources", "n_agreeing")) == {("exports", 2, 2)}
 
 
+def test_recent_form_computes_the_matches_once(counted_matches, either_way):
+    matches, computed = counted_matches
+    assert len(rows_of(recent_form(matches))) == 300
+    assert computed.value == 300
+
+
 def test_monthly_tables_take_more_tasks_for_more_matches(spark, monkeypatch):
     games = random_matches(300, teams=6, competitions=20) + random_matches(60, teams=9, seed=2)
     matches = literal_rows(spark, games, MATCHES)
