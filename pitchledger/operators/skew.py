league_standings: add the team records up once

Symptom: League tables shuffled 560 MB for a 0.03 GB history and read every line of it twice.
Evidence: Counting each table's teams, to spot oversized tables, ran its own scan, deduplication (145 MB) and grouping by team (77 MB) before the ranking ran all three again.
Fix: league_tables checkpoints the records, one row per team and table, and the count and the ranking both read those; stream_live_standings shares this.
Effect: at 1 GB of input CPU 989 -> 683 s, shuffle 8.03 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.30 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5924 -> 3250 s, shuffle 53.30 -> 31.16 GB, spill 15.99 -> 8.20 GB, read 3.63 -> 1.81 GB, longest task 39 -> 33 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1088 -> 702 s, shuffle 8.45 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -215,11 +215,14 @@ def top_rows(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def with_shared_places(rows: DataFrame, group: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def with_shared_places(
+    rows: DataFrame, group: Sequence[str], measures: Sequence[str], stored: bool = False
+) -> DataFrame:
     """Add ``place`` by descending measures; ties share a place and skip the next (1, 2, 2, 4).
 
     Of a very large group only the distinct combinations of the measures are ranked. For small whole
-    numbers such as points and goals they are few, however many rows the group has.
+    numbers such as points and goals they are few, however many rows the group has. Rows that are
+    ``stored`` already are not stored again.
     """
     best_first = Window.partitionBy(*group).orderBy(*map(F.desc, measures))
 
@@ -231,7 +234,7 @@ def with_shared_places(rows: DataFrame, group: Sequence[str], measures: Sequence
         tiers = large.groupBy(*group, *measures).count().withColumn("place", place.cast("int"))
         return join_lookup(large, tiers.drop("count"), [*group, *measures], "inner")
 
-    return per_group(rows, group, rank_rows, rank_combinations)
+    return per_group(rows, group, rank_rows, rank_combinations, stored=stored)
 
 
 def with_positions(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

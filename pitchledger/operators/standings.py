@@ -45,7 +45,8 @@ def team_records(matches: DataFrame, by: Sequence[ColumnOrName] = ()) -> DataFra
 def league_tables(matches: DataFrame) -> DataFrame:
     """The table of every competition and season. Teams level on all tie-breakers share a place."""
     records = team_records(matches.withColumn("season_year", season_year()), LEAGUE_SEASON)
-    return with_shared_places(records, LEAGUE_SEASON, TIE_BREAKERS)
+    # Stored, since measuring the tables before ranking them would otherwise add them up twice.
+    return with_shared_places(materialize(records), LEAGUE_SEASON, TIE_BREAKERS, stored=True)
 
 
 def head_to_head_tables(matches: DataFrame) -> DataFrame:

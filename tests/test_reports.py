@@ -6,6 +6,7 @@ import pytest
 
 from pitchledger.operators.form import recent_form
 from pitchledger.operators.matches import season_matches
+from pitchledger.operators.standings import league_tables
 from pitchledger.plans.analytics import queries as analytics
 from pitchledger.plans.forecasts import queries as forecasts
 from pitchledger.plans.quality import queries as quality
@@ -185,3 +186,21 @@ def test_form_takes_matches_with_gaps_and_repeated_ids(spark):
         (4, 0.0, 3, 4, 2, 1, 2, 0, -4, 2),
     ]
     assert rows_of(recent_form(literal_rows(spark, [], MATCHES))) == []
+
+
+def test_league_tables_take_matches_with_gaps_and_repeated_ids(spark):
+    # Faulty rows, made up for the test.
+    games = [
+        (1, 0, date(2024, 9, 1), "Alder", "Birch", 2, 0),
+        (1, 0, date(2024, 9, 1), "Alder", "Birch", 2, 0),
+        (2, 0, date(2024, 9, 2), "Birch", None, None, 1),
+        (3, None, None, "Alder", "Birch", 1, 1),
+    ]
+    assert rows_of(league_tables(literal_rows(spark, games, MATCHES))) == [
+        (None, None, "Alder", 1, 0, 1, 0, 1, 1, 0, 1, 1),
+        (None, None, "Birch", 1, 0, 1, 0, 1, 1, 0, 1, 1),
+        (0, 2024, None, 1, 0, 0, 0, 1, None, None, 0, 3),
+        (0, 2024, "Alder", 2, 2, 0, 0, 4, 0, 4, 6, 1),
+        (0, 2024, "Birch", 3, 0, 0, 2, 0, 5, -4, 0, 2),
+    ]
+    assert rows_of(league_tables(literal_rows(spark, [], MATCHES))) == []

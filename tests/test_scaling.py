@@ -199,6 +199,13 @@ def test_recent_form_computes_the_matches_once(counted_matches, either_way):
     assert computed.value == 300
 
 
+def test_league_tables_compute_the_matches_once(counted_matches, either_way):
+    matches, computed = counted_matches
+    tables = standings.league_tables(matches).collect()
+    assert sum(team.played for team in tables) == 2 * 300
+    assert computed.value == 300
+
+
 def test_monthly_tables_take_more_tasks_for_more_matches(spark, monkeypatch):
     games = random_matches(300, teams=6, competitions=20) + random_matches(60, teams=9, seed=2)
     matches = literal_rows(spark, games, MATCHES)
